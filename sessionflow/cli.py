@@ -36,7 +36,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
 
     stream = parser.add_argument_group("streaming")
     stream.add_argument("--streaming", action="store_true", help="read the files as a stream")
-    stream.add_argument("--checkpoint", help="folder in which a later run finds this one's progress")
+    stream.add_argument("--checkpoint", help="folder that keeps the progress for a later run")
     stream.add_argument(
         "--more-to-come", action="store_true", help="keep the last sessions open for a later run"
     )

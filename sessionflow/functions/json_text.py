@@ -3,7 +3,7 @@
 ``from_json`` is forgiving in ways that hide broken lines: it ignores text after the first value,
 reads a number into a string field and cannot tell an absent field from a null one. So every string
 in a line, name or value, is first marked with a leading letter, and the line is then read as a map
-of texts. A marked text was a JSON string, and anything else is the source of another kind of value.
+of *tokens*. A marked token was a JSON string, and any other is the source of another kind of value.
 """
 
 from pyspark.sql import Column
@@ -23,52 +23,54 @@ def encode_json(record: Column) -> Column:
     return F.to_json(record, {"ignoreNullFields": "false", "timeZone": "UTC"})
 
 
-def object_members(text: Column) -> Column:
-    """The top-level members of ``text``; null unless it is exactly one standard JSON object.
-
-    The result maps each name to ``struct<type, text>``. Of a repeated name the last value counts.
-    ``type`` is string, integer, decimal, boolean, null, array or object; ``text`` is the decoded
-    string or the number, and null for the other types.
-    """
-    # The unmarked name "end" cannot come from the line, so meeting it right after the first value
-    # proves that nothing else followed that value.
+def parse_strictly(text: Column) -> Column:
+    """Parse ``text`` for :func:`member_tokens`. Keep the result in a column, to parse only once."""
     marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":0}]}'))
-    parsed = F.from_json(wrapped, "items array<map<string,string>>, corrupt string", _STANDARD_JSON)
+    return F.from_json(wrapped, "items array<map<string,string>>, corrupt string", _STANDARD_JSON)
 
-    # Handing the result to a lambda parses the line once, however often it is looked at.
-    return F.get(F.transform(F.array(parsed), _only_object), 0)
 
+def member_tokens(parsed: Column) -> tuple[Column, Column]:
+    """The top-level names and values; null unless the text is exactly one standard JSON object.
 
-def _only_object(parsed: Column) -> Column:
+    Both arrays run from the last member to the first, so a search finds a name's last value.
+    """
+    # The unmarked name "end" cannot come from the text, so meeting it right after the first value
+    # proves that nothing else followed that value.
     found, following = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
-    names, values = F.reverse(F.map_keys(found)), F.reverse(F.map_values(found))
+    members = F.when(parsed["corrupt"].isNull() & following["end"].isNotNull(), found)
+    return F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
 
-    def last_member(name: Column) -> Column:
-        value = F.element_at(values, F.array_position(names, name).cast("int"))
-        return F.struct(_unmarked(name), _typed(value))
 
-    return F.when(
-        parsed["corrupt"].isNull() & F.map_contains_key(following, "end"),
-        F.map_from_entries(F.transform(F.array_distinct(names), last_member)),
-    )
+def name_token(name: str) -> str:
+    """The token of the member name ``name``."""
+    return _MARK + name
 
 
-def _unmarked(text: Column) -> Column:
-    return F.substr(text, F.lit(len(_MARK) + 1))
+def value_token(names: Column, values: Column, name: Column | str) -> Column:
+    """The token of the last value under the name token ``name``; null if it is null or absent."""
+    return F.get(values, F.array_position(names, name).cast("int") - 1)
 
 
-def _typed(value: Column) -> Column:
-    def member(kind: str, text: Column | None = None) -> Column:
-        return F.struct(F.lit(kind).alias("type"), F.lit(text).cast("string").alias("text"))
-
-    # A number beyond the range of a double comes back as a quoted "Infinity".
+def token_type(token: Column) -> Column:
+    """``string``, ``integer``, ``decimal``, ``boolean``, ``null``, ``array`` or ``object``."""
     return (
-        F.when(value.isNull(), member("null"))
-        .when(value.startswith(_MARK), member("string", _unmarked(value)))
-        .when(value.startswith("{"), member("object"))
-        .when(value.startswith("["), member("array"))
-        .when(value.isin("true", "false"), member("boolean"))
-        .when(value.rlike(r"\A-?[0-9]+\z"), member("integer", value))
-        .otherwise(member("decimal", F.btrim(value, F.lit('"'))))
+        F.when(token.isNull(), "null")
+        .when(token.startswith(_MARK), "string")
+        .when(token.startswith("{"), "object")
+        .when(token.startswith("["), "array")
+        .when(token.isin("true", "false"), "boolean")
+        .when(token.rlike(r"\A-?\d+\z"), "integer")
+        .otherwise("decimal")
     )
+
+
+def string_of(token: Column) -> Column:
+    """The decoded text of a string; null for any other token."""
+    return F.when(token.startswith(_MARK), F.substr(token, F.lit(len(_MARK) + 1)))
+
+
+def number_of(token: Column) -> Column:
+    """Text that can be cast to a number only if the token is one."""
+    # A number beyond the range of a double comes back from the parser as a quoted "Infinity".
+    return F.btrim(token, F.lit('"'))

@@ -20,12 +20,8 @@ UTC_OFFSET = "+00:00"
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
-# A date, a time with up to nine fraction digits, and an optional zone of at most 18 hours.
-_ISO_TIMESTAMP = (
-    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,9})?"
-    r"(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))?\z"
-)
+# A date, a time with up to nine fraction digits, and an optional zone.
+_ISO_TIMESTAMP = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d)?\z"
 
 
 def micros(span: timedelta) -> int:
@@ -104,7 +100,8 @@ def parse_timestamp(text: Column) -> Column:
     """The instant that ISO 8601 ``text`` names, cut to microseconds; null if it is unreadable.
 
     Text without a zone is UTC. The shape is checked first because Spark's cast is generous: it
-    trims, accepts a bare year and puts today's date on a bare time.
+    trims, accepts a bare year and puts today's date on a bare time. The cast does reject dates and
+    times that do not exist, and offsets beyond 18 hours.
     """
     zoned = _has_offset(text) | text.endswith("Z")
     complete = F.when(zoned, text).otherwise(F.concat(text, F.lit("Z")))
@@ -113,7 +110,7 @@ def parse_timestamp(text: Column) -> Column:
 
 def written_offset(text: Column) -> Column:
     """The UTC offset, as ``±hh:mm``, in which the readable timestamp ``text`` is written."""
-    suffix = F.substring(text, -6, 6)
+    suffix = _ascii_part(text, -6, 6)
     return F.when(_has_offset(text) & (suffix != "-00:00"), suffix).otherwise(UTC_OFFSET)
 
 
@@ -130,13 +127,16 @@ def format_iso_offset(time: Column | str, offset: Column) -> Column:
 
 
 def _has_offset(text: Column) -> Column:
-    return F.substring(text, -6, 1).isin("+", "-")
+    return _ascii_part(text, -6, 1).isin("+", "-")
+
+
+def _ascii_part(text: Column, start: int, length: int) -> Column:
+    """A substring cut by bytes, which spares walking over the characters of the whole text."""
+    return F.substring(text.cast("binary"), start, length).cast("string")
 
 
 def _clock_text(time: Column | str) -> Column:
-    whole_seconds = utc_clock(floor_time(time, SECOND)).cast("string")
-    fraction = F.pmod(F.unix_micros(time), F.lit(micros(SECOND)))
-    digits = F.concat(F.lit("."), F.lpad(fraction.cast("string"), 6, "0"))
-    return F.concat(
-        F.replace(whole_seconds, F.lit(" "), F.lit("T")), F.when(fraction > 0, digits).otherwise("")
-    )
+    """Spark writes a zone-less timestamp without trailing zeros, which are put back here."""
+    trimmed = F.replace(utc_clock(time).cast("string"), F.lit(" "), F.lit("T"))
+    dot = F.instr(trimmed, ".")
+    return F.when(dot > 0, F.rpad(trimmed, dot + 6, "0")).otherwise(trimmed)

@@ -13,6 +13,8 @@ from sessionflow.rides.points import RIDE
 from sessionflow.rides.tracks import trip_measures
 from sessionflow.sources.storage import materialize
 
+_QUARTILES = (0.25, 0.5, 0.75)
+
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
 
@@ -38,7 +40,7 @@ def score_sessions(points: DataFrame) -> DataFrame:
     sessions = trip_measures(points).withColumns(traits).select(*RIDE, "window_start", *traits)
     sessions = materialize(sessions)
     quartiles = sessions.agg(
-        *(F.percentile_approx(F.log1p(name), [0.25, 0.5, 0.75], QUANTILE_ACCURACY) for name in traits)
+        *(F.percentile_approx(F.log1p(name), _QUARTILES, QUANTILE_ACCURACY) for name in traits)
     ).first()
 
     deviations = {name: _deviation(name, found) for name, found in zip(traits, quartiles)}

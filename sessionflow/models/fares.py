@@ -27,7 +27,8 @@ def fit_fare_model(points: DataFrame) -> DataFrame:
         )
         .dropna(subset="fare")
     )
-    var_km, var_minutes, shared = F.var_pop("km"), F.var_pop("minutes"), F.covar_pop("km", "minutes")
+    var_km, var_minutes = F.var_pop("km"), F.var_pop("minutes")
+    shared = F.covar_pop("km", "minutes")
     with_km, with_minutes = F.covar_pop("km", "fare"), F.covar_pop("minutes", "fare")
     determinant = var_km * var_minutes - shared * shared
     scale = F.avg(F.pow("km", 2)) * F.avg(F.pow("minutes", 2))

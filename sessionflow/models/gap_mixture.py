@@ -1,9 +1,11 @@
 """Telling regular reporting intervals from irregular pauses, as a basis for the session gap."""
 
+import json
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.rides.gaps import reporting_intervals
@@ -23,6 +25,37 @@ INITIAL = (Component(0.5, math.log(10), 1.0), Component(0.5, math.log(480), 1.0)
 # Meters report at very steady rates, onto one of which a component would otherwise collapse.
 LEAST_DEVIATION = 0.05
 
+# Moments are taken about the former mean, which is close, so that little precision is lost. The
+# mixture is an array that is indexed at run time, so all iterations share their generated code.
+_ITERATION = """
+WITH paired AS (
+    SELECT x, count, explode(array(1, 2)) AS component,
+        from_json(:mixture, 'array<struct<weight double, log_mean double, log_sd double>>') AS both
+    FROM {intervals}),
+rivals AS (
+    SELECT x, count, component, both[component - 1] AS own, both[2 - component] AS rival
+    FROM paired),
+memberships AS (
+    SELECT *, x - own.log_mean AS off, CASE
+        WHEN own.weight = 0 THEN 0
+        WHEN rival.weight = 0 THEN count
+        ELSE count / (1 + exp(
+            ln(rival.weight) - ln(rival.log_sd) - pow((x - rival.log_mean) / rival.log_sd, 2) / 2
+            - ln(own.weight) + ln(own.log_sd) + pow((x - own.log_mean) / own.log_sd, 2) / 2))
+        END AS share
+    FROM rivals),
+moments AS (
+    SELECT component, sum(share) / sum(count) AS weight,
+        max(own.log_mean) AS former_mean, max(own.log_sd) AS former_sd,
+        try_divide(sum(share * off), sum(share)) AS moved,
+        try_divide(sum(share * off * off), sum(share)) AS squared
+    FROM memberships GROUP BY component)
+SELECT component, weight, former_mean + coalesce(moved, 0) AS log_mean,
+    CASE WHEN moved IS NULL THEN former_sd
+        ELSE greatest(sqrt(greatest(squared - moved * moved, 0)), :least) END AS log_sd
+FROM moments
+"""
+
 
 def fit_gap_mixture(points: DataFrame, iterations: int = 20) -> DataFrame:
     """Fit two log-normal components to the reporting intervals by expectation-maximization.
@@ -34,37 +67,16 @@ def fit_gap_mixture(points: DataFrame, iterations: int = 20) -> DataFrame:
     values = materialize(counted.select(F.log("seconds").alias("x"), "count"))
     mixture = INITIAL
     for _ in range(iterations - 1):
-        mixture = [Component(*row[1:]) for row in sorted(_improve(values, mixture).collect())]
-        mixture = mixture or INITIAL
+        fitted = sorted(_improve(values, mixture).collect())
+        if not fitted:
+            break
+        mixture = [Component(*parameters) for _, *parameters in fitted]
     return _improve(values, mixture)
 
 
-def _improve(values: DataFrame, mixture: tuple[Component, Component]) -> DataFrame:
+def _improve(values: DataFrame, mixture: Sequence[Component]) -> DataFrame:
     """The components after one more iteration; no rows if there are no values."""
-    first, second = map(_log_density, mixture)
-    odds_against = (second - first, first - second)
-    updated = [
-        _updated(number, component, F.col("count") / (1 + F.exp(against)))
-        for number, (component, against) in enumerate(zip(mixture, odds_against), 1)
-    ]
-    fitted = values.agg(F.when(F.count("*") > 0, F.array(*updated)).alias("mixture"))
-    return fitted.select(F.inline("mixture"))
-
-
-def _log_density(component: Component) -> Column:
-    peak = math.log(component.weight) - math.log(component.log_sd) if component.weight else -math.inf
-    return peak - F.pow((F.col("x") - component.log_mean) / component.log_sd, 2) / 2
-
-
-def _updated(number: int, component: Component, membership: Column) -> Column:
-    """Moments are taken about the former mean, which is close, so that little precision is lost."""
-    members, offset = F.sum(membership), F.col("x") - component.log_mean
-    moved = F.try_divide(F.sum(membership * offset), members)
-    variance = F.try_divide(F.sum(membership * offset * offset), members) - moved * moved
-    deviation = F.when(variance > LEAST_DEVIATION**2, F.sqrt(variance)).otherwise(LEAST_DEVIATION)
-    return F.struct(
-        F.lit(number).alias("component"),
-        F.try_divide(members, F.sum("count")).alias("weight"),
-        (component.log_mean + F.zeroifnull(moved)).alias("log_mean"),
-        F.when(members > 0, deviation).otherwise(component.log_sd).alias("log_sd"),
+    parameters = json.dumps([component._asdict() for component in mixture])
+    return values.sparkSession.sql(
+        _ITERATION, args={"mixture": parameters, "least": LEAST_DEVIATION}, intervals=values
     )

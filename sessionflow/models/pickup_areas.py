@@ -9,7 +9,7 @@ error, never worse than that plain division of the city.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sessionflow.functions.geo import is_usable, position
@@ -80,7 +80,7 @@ def _assign(places: DataFrame, centres: Sequence[Centre]) -> DataFrame:
 
 
 def _describe(assigned: DataFrame) -> list[Row]:
-    """Each area's mean, its error, and a position drawn with a chance in proportion to its error."""
+    """Each area's mean, its error, and one of its positions, drawn in proportion to error."""
     weight = F.col("count")
     means = (F.sum(F.col(name) * weight) / F.sum(weight) for name in ("latitude", "longitude"))
     uniform = (F.pmod(F.xxhash64("latitude", "longitude"), F.lit(2**32)) + 0.5) / 2**32

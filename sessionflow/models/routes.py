@@ -50,7 +50,7 @@ def waypoints(points: DataFrame) -> DataFrame:
     fix, before = F.col("fix"), F.col("before")
     session = Window.partitionBy(*_SESSION)
     in_order = session.orderBy(fix[TIME])
-    ends = (F.struct(*(F.col(f"{end}.{name}") for name in (TIME, *_AXES))) for end in ("first", "last"))
+    ends = (F.struct(*(f"{end}.{name}" for name in (TIME, *_AXES))) for end in ("first", "last"))
     outline = period_fixes(points, MINUTE).select(
         *_SESSION, F.explode(F.array_distinct(F.array(*ends))).alias("fix")
     )
@@ -86,9 +86,11 @@ def _routes(bundles: DataFrame, cells_per_degree: int, tolerance_m: float) -> Da
     A bundle leads if none within the tolerance is larger. Since only leaders attract others, routes
     do not creep across the map from one bundle to the next.
     """
-    ends = [F.col("track")[at][axis] * cells_per_degree for at in (0, WAYPOINTS - 1) for axis in _AXES]
+    track = F.col("track")
+    ends = [track[at][axis] * cells_per_degree for at in (0, WAYPOINTS - 1) for axis in _AXES]
     others = bundles.select(
-        F.array(*map(F.floor, ends)).alias("cells"), F.struct("size", "bundle", "track").alias("other")
+        F.array(*map(F.floor, ends)).alias("cells"),
+        F.struct("size", "bundle", "track").alias("other"),
     )
     sides = F.col("sides")
     nearest_cells = (F.floor(at - 0.5) + F.getbit(sides, F.lit(bit)) for bit, at in enumerate(ends))
@@ -96,7 +98,7 @@ def _routes(bundles: DataFrame, cells_per_degree: int, tolerance_m: float) -> Da
         bundles.withColumn("sides", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(ends) - 1))))
         .withColumn("cells", F.array(*nearest_cells))
         .join(others, "cells")
-        .select("bundle", "other", _separation(F.col("track"), F.col("other.track")).alias("apart"))
+        .select("bundle", "other", _separation(track, F.col("other.track")).alias("apart"))
         .where(F.col("apart") <= tolerance_m)
     )
     largest = close.groupBy("bundle").agg(F.max("other")["bundle"].alias("leader"))

@@ -2,7 +2,7 @@
 
 The method is the alternation of large-star and small-star from Kiveris et al., "Connected
 Components in MapReduce and Beyond" (2014), which needs few passes even for long chains. Before each
-pass, tasks contract the links that they happen to hold, a bounded number at a time.
+pass, tasks shorten the links that they happen to hold, a bounded number at a time.
 """
 
 import sys

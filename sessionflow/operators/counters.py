@@ -2,6 +2,7 @@
 
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,10 +32,19 @@ class Counters:
     def report(self, query: StreamingQuery | None = None) -> dict[str, int]:
         """Log and return the counts, after an action on the table or the steps of ``query``."""
         if query is None:
-            steps = [self._observation.get]
+            steps = [self._observed()]
         else:
             observed = (progress.observedMetrics for progress in query.recentProgress)
             steps = [metrics[self.name].asDict() for metrics in observed if self.name in metrics]
         counts = {name: sum(step.get(name, 0) for step in steps) for name in self._conditions}
         logger.info("%s: %s", self.name, counts)
         return counts
+
+    def _observed(self) -> dict[str, int]:
+        try:
+            return self._observation.get
+        except Py4JJavaError as error:
+            # Spark drops a stage that turns out to have no rows, and its metrics with it.
+            if error.java_exception.getClass().getSimpleName() != "AssertionError":
+                raise
+            return {}

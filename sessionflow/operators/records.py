@@ -1,27 +1,22 @@
 """Turning JSON lines into typed records under a declared schema."""
 
 import re
-from typing import NamedTuple
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from sessionflow.functions.json_text import object_members
+from sessionflow.functions import json_text
 from sessionflow.functions.values import holds
 
-
-class _FieldRule(NamedTuple):
-    """What a field may hold: its JSON types, and the pattern of its ordinary values."""
-
-    json_types: tuple[str, ...]
-    ordinary: str
-
-
-_RULES = {
-    StringType(): _FieldRule(("string",), r'"[^"\\\x00-\x1f]*+"'),
-    LongType(): _FieldRule(("integer",), r"-?(?:0|[1-9][0-9]{0,17})|null"),
-    DoubleType(): _FieldRule(("integer", "decimal"), r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?|null"),
+# The types that a field can have, with the pattern of their values in an ordinary line.
+_ORDINARY_VALUE = {
+    StringType(): r'"[^"\\\x00-\x1f]*"',
+    LongType(): r"(?:-?(?:0|[1-9]\d{0,17})|null)",
+    DoubleType(): r"(?:-?(?:0|[1-9]\d*)(?:\.\d+)?|null)",
 }
 
 
@@ -45,59 +40,88 @@ def decode_records(lines: DataFrame, text: str, schema: StructType) -> DataFrame
     One pattern proves such a line valid, and its values stand at known places between its quotes.
     Only the other lines pay for a full parse, which costs about four times as much.
     """
-    line, pieces, members = F.col(text), F.col("_pieces"), F.col("_members")
-    ordinary = pieces.isNotNull()
-    parsed = lines.withColumn("_pieces", split_ordinary(line, schema)).withColumn(
-        "_members", F.when(~ordinary, object_members(line))
+    line, ordinary, names = F.col(text), F.col("_ordinary"), F.col("_names")
+    rows = _with_tokens(lines.withColumn("_ordinary", is_ordinary(line, schema)), line, ~ordinary)
+    declared = [json_text.name_token(name) for name in schema.names]
+    found = (json_text.value_token(names, F.col("_values"), name) for name in declared)
+    rows = evaluate_once(rows, "_tokens", F.when(~ordinary, F.array(*found)))
+
+    tokens = [F.col("_tokens")[at] for at in range(len(schema))]
+    values = list(map(_typed, tokens, schema))
+    misfits = (token.isNotNull() & value.isNull() for token, value in zip(tokens, values))
+    fault = (
+        F.when(ordinary, None)
+        .when(~holds(line.rlike(r"[^ \t]")), "blank")
+        .when(names.isNull(), "malformed")
+        .when(F.size(F.array_except(F.lit(declared), names)) > 0, "missing_field")
+        .when(F.size(F.array_distinct(names)) > len(schema), "extra_field")
+        .when(reduce(or_, misfits), "wrong_type")
+    )
+    rows = evaluate_once(rows, "reason", fault)
+
+    rows = rows.withColumn("_pieces", F.when(ordinary, F.split(line, '"')))
+    texts = ordinary_values(F.col("_pieces"), schema)
+    fields = (
+        F.when(ordinary, text.try_cast(field.dataType)).otherwise(value).alias(field.name)
+        for field, text, value in zip(schema, texts, values)
     )
-    judged = evaluate_once(parsed, "reason", F.when(~ordinary, _fault(line, members, schema)))
-    texts = ordinary_values(pieces, schema)
-    fields = {
-        field.name: F.coalesce(texts[field.name], members[field.name]["text"]).try_cast(
-            field.dataType
-        )
-        for field in schema
-    }
-    return judged.withColumns(fields).drop("_pieces", "_members")
-
-
-def split_ordinary(line: Column, schema: StructType) -> Column:
-    """An ordinary line cut at its quotes; null for any other line, valid or not."""
-    members = (f'"{re.escape(field.name)}": ?(?:{_rule(field).ordinary})' for field in schema)
-    return F.when(line.rlike(r"\A\{" + ", ?".join(members) + r"\}\z"), F.split(line, '"'))
-
-
-def ordinary_values(pieces: Column, schema: StructType) -> dict[str, Column]:
-    """The text of each field's value among the ``pieces`` of an ordinary line."""
-    values, name_at = {}, 1
+    return rows.select(*lines.columns, "reason", *fields)
+
+
+def explode_members(lines: DataFrame, text: str, expected: Sequence[str] = ()) -> DataFrame:
+    """One row per top-level name of each line that is a JSON object, whatever its schema.
+
+    The columns added are ``field_name``, ``json_type``, ``string_value`` and ``number_value``. Of
+    a repeated name the last value counts. An ``expected`` name that a line lacks is ``absent``.
+    """
+    names, name, token = F.col("_names"), F.col("_name"), F.col("_token")
+    wanted = F.lit([json_text.name_token(each) for each in expected]).cast("array<string>")
+    members = (
+        _with_tokens(lines, F.col(text), F.lit(True))
+        .withColumn("_name", F.explode(F.array_union(names, wanted)))
+        .withColumn("_token", json_text.value_token(names, F.col("_values"), name))
+    )
+    kind = F.when(F.array_contains(names, name), json_text.token_type(token)).otherwise("absent")
+    number = F.when(kind.isin("integer", "decimal"), json_text.number_of(token))
+    return members.select(
+        *lines.columns,
+        json_text.string_of(name).alias("field_name"),
+        kind.alias("json_type"),
+        json_text.string_of(token).alias("string_value"),
+        number.try_cast("double").alias("number_value"),
+    )
+
+
+def is_ordinary(line: Column, schema: StructType) -> Column:
+    """Whether ``line`` is a valid record written in the ordinary way. Never null."""
+    if others := [field.name for field in schema if field.dataType not in _ORDINARY_VALUE]:
+        raise TypeError(f"{others} must be declared as string, bigint or double")
+    members = (f'"{re.escape(field.name)}": ?{_ORDINARY_VALUE[field.dataType]}' for field in schema)
+    return holds(line.rlike(r"\A\{" + ", ?".join(members) + r"\}\z"))
+
+
+def ordinary_values(pieces: Column, schema: StructType) -> list[Column]:
+    """Each field's text, or null, among the ``pieces`` of an ordinary line cut at its quotes."""
+    values, name_at = [], 1
     for field in schema:
         if field.dataType == StringType():
-            values[field.name] = pieces[name_at + 2]
+            values.append(pieces[name_at + 2])
             name_at += 4
         else:
-            values[field.name] = F.btrim(pieces[name_at + 1], F.lit(": ,}"))
+            piece = pieces[name_at + 1]
+            values.append(F.when(~piece.contains("null"), F.btrim(piece, F.lit(": ,}"))))
             name_at += 2
     return values
 
 
-def _rule(field: StructField) -> _FieldRule:
-    if field.dataType not in _RULES:
-        raise TypeError(f"{field.name} must be declared as string, bigint or double")
-    return _RULES[field.dataType]
-
-
-def _fault(line: Column, members: Column, schema: StructType) -> Column:
-    absent = F.array_except(F.lit(schema.names), F.map_keys(members))
-    fitting = F.array(*(_fits(members[field.name], field) for field in schema))
-    return (
-        F.when(~holds(line.rlike(r"[^ \t]")), "blank")
-        .when(members.isNull(), "malformed")
-        .when(F.size(absent) > 0, "missing_field")
-        .when(F.size(members) > len(schema), "extra_field")
-        .when(F.array_contains(fitting, False), "wrong_type")
-    )
+def _with_tokens(lines: DataFrame, line: Column, wanted: Column) -> DataFrame:
+    parsed = lines.withColumn("_parsed", F.when(wanted, json_text.parse_strictly(line)))
+    names, values = json_text.member_tokens(F.col("_parsed"))
+    return parsed.withColumns({"_names": names, "_values": values}).drop("_parsed")
 
 
-def _fits(member: Column, field: StructField) -> Column:
-    in_range = member["text"].try_cast(field.dataType).isNotNull()
-    return (member["type"] == "null") | (member["type"].isin(*_rule(field).json_types) & in_range)
+def _typed(token: Column, field: StructField) -> Column:
+    """The token's value, or null if it is not of the field's type."""
+    if field.dataType == StringType():
+        return json_text.string_of(token)
+    return json_text.number_of(token).try_cast(field.dataType)

@@ -1,6 +1,6 @@
 """The window summary: when a window's events began and ended, in which status, and how many."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from sessionflow.functions.times import (
     written_offset,
 )
 from sessionflow.operators.measures import Measure, Measures, count, earliest, latest
+from sessionflow.operators.records import evaluate_once
 from sessionflow.operators.sessions import BOUNDS
 from sessionflow.operators.windows import Windowing
 
@@ -36,7 +37,7 @@ class EventLog:
     time_text: str | None = None
 
     def measures(self) -> dict[str, Measure]:
-        """The ``first`` event, the ``last`` event and the ``count``, from which the rest follows."""
+        """The ``first`` and ``last`` event and the ``count``, from which the rest follows."""
         fields = [*self.tie_break, self.status, *filter(None, [self.time_text])]
         return {
             "first": earliest(self.time, *fields),
@@ -54,25 +55,31 @@ class EventLog:
             seconds_between(first[self.time], last[self.time]).alias("duration"),
         ]
 
-    def record(self, trigger: Column | str = ON_TIME) -> list[Column]:
-        """The summary as it is published, all times as text, from bounds and :meth:`measures`."""
-        return [
-            *map(F.col, self.keys),
-            self.as_written(F.col("first")).alias("min_timestamp"),
-            self.as_written(F.col("last")).alias("max_timestamp"),
+    def with_written_times(self, windows: DataFrame) -> DataFrame:
+        """Add ``min_timestamp`` and ``max_timestamp``, each in the offset that its sender used."""
+        for name, event in (("min_timestamp", F.col("first")), ("max_timestamp", F.col("last"))):
+            offset = F.lit(UTC_OFFSET)
+            if self.time_text:
+                text = event[self.time_text]
+                readable = parse_timestamp(text).isNotNull()
+                offset = F.when(readable, written_offset(text)).otherwise(offset)
+            written = format_iso_offset(event[self.time], F.col("_offset"))
+            windows = evaluate_once(windows, "_offset", offset).withColumn(name, written)
+        return windows.drop("_offset")
+
+    def records(
+        self, windows: DataFrame, trigger: Column | str = ON_TIME, extra: Iterable[str] = ()
+    ) -> DataFrame:
+        """Summaries as they are published, all times as text, from bounds and :meth:`measures`."""
+        return self.with_written_times(windows).select(
+            *self.keys,
+            "min_timestamp",
+            "max_timestamp",
             *self.statistics(),
             *(format_rfc3339(bound).alias(bound) for bound in BOUNDS),
             F.lit(trigger).alias("trigger"),
-        ]
-
-    def as_written(self, event: Column) -> Column:
-        """The time of the first or last ``event`` as ISO text, in the offset its sender used."""
-        offset = F.lit(UTC_OFFSET)
-        if self.time_text:
-            text = event[self.time_text]
-            readable = parse_timestamp(text).isNotNull()
-            offset = F.when(readable, written_offset(text)).otherwise(offset)
-        return format_iso_offset(event[self.time], offset)
+            *extra,
+        )
 
 
 def summarize(
@@ -100,9 +107,9 @@ def summary_records(
     window_time: str | None = None,
     extra: Measures | None = None,
 ) -> DataFrame:
-    """Like :func:`summarize`, but in the published form of :meth:`EventLog.record`."""
+    """Like :func:`summarize`, but in the published form of :meth:`EventLog.records`."""
     windows = _aggregate(events, log, windowing, window_time, extra or {})
-    return windows.select(*log.record(), *(extra or {}))
+    return log.records(windows, extra=extra or ())
 
 
 def _aggregate(

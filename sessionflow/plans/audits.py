@@ -20,7 +20,8 @@ flagged AS (
     SELECT *, epoch_us(assigned_time) AS t,
         epoch_us(assigned_window.starts_at) AS opens, epoch_us(assigned_window.ends_at) AS closes,
         CASE WHEN t IS NULL THEN 'missing'
-            WHEN t NOT BETWEEN {sql.LOW} AND {sql.HIGH} THEN 'suspicious' ELSE 'ok' END AS time_flag,
+            WHEN t NOT BETWEEN {sql.LOW} AND {sql.HIGH} THEN 'suspicious'
+            ELSE 'ok' END AS time_flag,
         CASE WHEN opens IS NULL OR closes IS NULL THEN 'missing'
             WHEN opens < {sql.LOW} OR closes > {sql.HIGH} THEN 'suspicious'
             ELSE 'ok' END AS window_flag

@@ -42,7 +42,8 @@ OPEN_SESSIONS_SQL = f"""
 WITH {sql.TAGGED},
 sessions AS (SELECT min(t) AS began, max(t) AS ended FROM tagged GROUP BY ride_id, session_no),
 minutes AS (
-    SELECT *, unnest(range({sql.floor_to("began", sql.MINUTE)}, ended + {sql.GAP}, {sql.MINUTE})) AS t
+    SELECT *,
+        unnest(range({sql.floor_to("began", sql.MINUTE)}, ended + {sql.GAP}, {sql.MINUTE})) AS t
     FROM sessions)
 SELECT make_timestamp(t) AS at_minute, count(*) AS open_sessions,
     count(*) FILTER (ended < t) AS closing_sessions

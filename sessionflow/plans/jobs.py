@@ -48,7 +48,7 @@ def ride_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_stats_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the streaming job writes if it stops after half of the files and resumes with the rest."""
+    """What the streaming job writes if it stops after half the files and resumes with the rest."""
     scratch, lines = scratch_folder(spark, "restarted-job"), datasets.ride_lines(spark, data_dir)
     job, checkpoint = _job_in(scratch), (scratch / "checkpoint").path
     earlier, later = halves_by_name(lines)

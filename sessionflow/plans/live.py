@@ -14,9 +14,16 @@ from sessionflow.streaming.replay import replay
 
 HANDOVER = datetime(2023, 11, 5, tzinfo=timezone.utc)
 
+_STATUS = ("point_idx", "ride_status")
 
-def _with_progress(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return ride_points(spark, data_dir), feed_batches(spark, data_dir)
+
+def _recorded(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """The deliveries with ride and timestamp. A replay copies them, so no unused field is read."""
+    return ride_points(spark, data_dir).select("batch_no", "ride_id", "timestamp", *fields)
+
+
+def _with_progress(spark: SparkSession, data_dir: str, *fields: str) -> tuple[DataFrame, DataFrame]:
+    return _recorded(spark, data_dir, *fields), feed_batches(spark, data_dir)
 
 
 def _closing_batch(time: str) -> str:
@@ -26,7 +33,7 @@ def _closing_batch(time: str) -> str:
 
 def ride_stats_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session summaries fired once on the feed's watermark, by a job that is restarted midway."""
-    return replay(sessions.start_live_summaries, *_with_progress(spark, data_dir), runs=2)
+    return replay(sessions.start_live_summaries, *_with_progress(spark, data_dir, *_STATUS), runs=2)
 
 
 def emit_on_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +53,8 @@ WHERE batch_no <= fired_batch GROUP BY ride_id, closes, fired_batch
 
 def drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side output of the points that arrive after their session window has expired."""
-    routed = replay(deliveries.start_late_routing, *_with_progress(spark, data_dir))
+    recording = ride_points(spark, data_dir), feed_batches(spark, data_dir)
+    routed = replay(deliveries.start_late_routing, *recording)
     return routed.where(F.col("route") == deliveries.LATE_OUTPUT).select(
         "message_id",
         "batch_no",
@@ -109,12 +117,12 @@ def wall_clock_progress_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     A replay covers days in seconds, so each of its steps stands for a tick of the wall clock.
     """
     every_step = partial(panes.start_progress_panes, every=None)
-    return replay(every_step, *_with_progress(spark, data_dir)).drop("emitted_at")
+    return replay(every_step, *_with_progress(spark, data_dir, *_STATUS)).drop("emitted_at")
 
 
 def stream_session_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that each batch adds, and those that it retracts."""
-    return replay(changelog.start_session_changelog, ride_points(spark, data_dir))
+    return replay(changelog.start_session_changelog, _recorded(spark, data_dir))
 
 
 SESSION_CHANGES_SQL = f"""
@@ -139,7 +147,7 @@ SELECT batch_no, 'retract', * EXCLUDE (batch_no) FROM (FROM older EXCEPT FROM ne
 
 def stream_silent_ride_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time that a ride fell silent for eight minutes without a dropoff."""
-    return replay(ride_state.start_silence_alerts, *_with_progress(spark, data_dir))
+    return replay(ride_state.start_silence_alerts, *_with_progress(spark, data_dir, "ride_status"))
 
 
 SILENCE_ALERTS_SQL = f"""
@@ -171,12 +179,12 @@ QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY batch_no) = 1
 
 def stream_sessions_with_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions from a stream with bounded state, which waits an hour for stragglers."""
-    return replay(sessions.start_delayed_sessions, ride_points(spark, data_dir))
+    return replay(sessions.start_delayed_sessions, _recorded(spark, data_dir, "publish_time"))
 
 
 def stream_deduplicated_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions from a stream in which redelivered and resent points count once."""
-    return replay(sessions.start_distinct_sessions, ride_points(spark, data_dir))
+    return replay(sessions.start_distinct_sessions, _recorded(spark, data_dir, "point_idx"))
 
 
 DISTINCT_SESSIONS_SQL = f"""
@@ -201,7 +209,7 @@ FROM (SELECT ride_id, {sql.ENDS}, count(*) AS "count" FROM points GROUP BY ride_
 
 def stream_pickup_dropoff_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pickup with the dropoff that follows it within two hours, or with none."""
-    return replay(ride_state.start_trip_matching, ride_points(spark, data_dir))
+    return replay(ride_state.start_trip_matching, _recorded(spark, data_dir, "ride_status"))
 
 
 TRIP_MATCHES_SQL = f"""
@@ -217,16 +225,19 @@ GROUP BY pickup.ride_id, pickup.t
 
 def stream_revenue_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fleet's takings per minute, over five-minute windows that slide each minute."""
-    return replay(deliveries.start_revenue_rate, ride_points(spark, data_dir))
+    recording = _recorded(spark, data_dir, "message_id", "meter_increment")
+    return replay(deliveries.start_revenue_rate, recording)
 
 
 REVENUE_RATE_SQL = f"""
 WITH {sql.POINTS},
 once AS (FROM timed QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY batch_no) = 1)
-SELECT make_timestamp(opens) AS window_start, make_timestamp(opens + {5 * sql.MINUTE}) AS window_end,
+SELECT make_timestamp(opens) AS window_start,
+    make_timestamp(opens + {5 * sql.MINUTE}) AS window_end,
     count(*) AS messages, sum(meter_increment) / 5 AS revenue_per_minute
 FROM (
-    SELECT {sql.floor_to("t", sql.MINUTE)} - unnest(range(5)) * {sql.MINUTE} AS opens, meter_increment
+    SELECT {sql.floor_to("t", sql.MINUTE)} - unnest(range(5)) * {sql.MINUTE} AS opens,
+        meter_increment
     FROM once WHERE t IS NOT NULL AND isfinite(meter_increment))
 GROUP BY opens
 """
@@ -234,7 +245,7 @@ GROUP BY opens
 
 def stream_hourly_session_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed sessions rolled up by hour within the same streaming query."""
-    return replay(sessions.start_hourly_totals, ride_points(spark, data_dir))
+    return replay(sessions.start_hourly_totals, _recorded(spark, data_dir, *_STATUS))
 
 
 HOURLY_TOTALS_SQL = f"""
@@ -271,14 +282,14 @@ FROM batches LEFT JOIN timed USING (batch_no) GROUP BY batch_no, delivered, wate
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles, per hour of the feed, of the time from the meter to the feed."""
-    return replay(monitoring.start_arrival_lag, ride_points(spark, data_dir))
+    return replay(monitoring.start_arrival_lag, _recorded(spark, data_dir, "publish_time"))
 
 
 def bootstrap_stream_from_history(
     spark: SparkSession, data_dir: str, handover: datetime = HANDOVER
 ) -> DataFrame:
     """The session table after a batch run up to ``handover`` and a stream from there on."""
-    recording = ride_points(spark, data_dir)
+    recording = _recorded(spark, data_dir, "publish_time")
     start = partial(sessions.start_from_history, history=recording, handover=handover)
     return replay(start, recording.where(F.col("publish_time") >= instant(handover)), steps=2)
 

@@ -26,7 +26,8 @@ progress AS (
     SELECT batch_no, max(max(least(t, epoch_us(publish_time)))) OVER (
         ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
     FROM points GROUP BY batch_no),
-behind AS (SELECT ride_id, reached - t - {sql.GAP} AS overdue FROM points JOIN progress USING (batch_no))
+behind AS (
+    SELECT ride_id, reached - t - {sql.GAP} AS overdue FROM points JOIN progress USING (batch_no))
 SELECT delay_seconds, (SELECT count(*) FROM points) AS points, count(ride_id) AS dropped_points,
     count(DISTINCT ride_id) AS affected_rides
 FROM (SELECT unnest([0, 60, 300, 900, 3600, 21600, 86400])::BIGINT AS delay_seconds)

@@ -16,7 +16,8 @@ def session_gap_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 GAP_SWEEP_SQL = f"""
 WITH {sql.POINTS},
 gaps AS (SELECT unnest([30, 60, 120, 240, 480, 960, 1920])::BIGINT AS gap_seconds),
-tried AS (SELECT ride_id, t, unnest((SELECT list(gap_seconds) FROM gaps)) AS gap_seconds FROM points),
+tried AS (
+    SELECT ride_id, t, unnest((SELECT list(gap_seconds) FROM gaps)) AS gap_seconds FROM points),
 sessions AS (
     SELECT gap_seconds, session_no, count(*) AS size, {sql.DURATION} AS duration
     FROM {sql.in_sessions("tried", key="gap_seconds, ride_id", gap="gap_seconds * 1000000")}
@@ -139,11 +140,14 @@ FRAGMENT_GROUPS_SQL = f"""
 WITH RECURSIVE {sql.POINTS},
 rides AS MATERIALIZED (SELECT ride_id, {sql.ENDS} FROM points GROUP BY ride_id),
 ended AS MATERIALIZED (
-    SELECT ride_id, tail.* FROM rides WHERE tail.usable AND tail.ride_status IS DISTINCT FROM 'dropoff'),
+    SELECT ride_id, tail.* FROM rides
+    WHERE tail.usable AND tail.ride_status IS DISTINCT FROM 'dropoff'),
 began AS MATERIALIZED (
-    SELECT ride_id, head.* FROM rides WHERE head.usable AND head.ride_status IS DISTINCT FROM 'pickup'),
+    SELECT ride_id, head.* FROM rides
+    WHERE head.usable AND head.ride_status IS DISTINCT FROM 'pickup'),
 links AS MATERIALIZED (
-    SELECT unnest([ended.ride_id, began.ride_id]) AS one, unnest([began.ride_id, ended.ride_id]) AS other
+    SELECT unnest([ended.ride_id, began.ride_id]) AS one,
+        unnest([began.ride_id, ended.ride_id]) AS other
     FROM ended JOIN began ON began.t BETWEEN ended.t AND ended.t + {sql.MINUTE}
     WHERE {sql.metres("ended", "began")} <= 300),
 connected(ride_id, reached) AS (
@@ -172,7 +176,8 @@ connected(from_lat, from_lon, to_lat, to_lon) AS (
     SELECT cell_lat, cell_lon, cell_lat, cell_lon FROM weak
     UNION
     SELECT from_lat, from_lon, cell_lat, cell_lon FROM connected JOIN weak
-        ON cell_lat BETWEEN to_lat - 1 AND to_lat + 1 AND cell_lon BETWEEN to_lon - 1 AND to_lon + 1)
+        ON cell_lat BETWEEN to_lat - 1 AND to_lat + 1
+        AND cell_lon BETWEEN to_lon - 1 AND to_lon + 1)
 SELECT weak.*, min([to_lat, to_lon])[1] AS region_lat, min([to_lat, to_lon])[2] AS region_lon,
     count(*) AS region_cells
 FROM weak JOIN connected ON cell_lat = from_lat AND cell_lon = from_lon GROUP BY ALL

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.functions import times
-from sessionflow.functions.json_text import object_members
+from sessionflow.operators.records import explode_members
 from sessionflow.operators.sessions import BOUNDS
 from sessionflow.operators.summary import summary_records
 from sessionflow.operators.windows import AllTime, Sessions, Tumbling
@@ -62,16 +62,7 @@ def scan_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member of each line that is a JSON object, before any schema is applied."""
-    members = F.explode(object_members(F.col("line_text"))).alias("field_name", "member")
-    kind, text = F.col("member.type"), F.col("member.text")
-    parsed = datasets.ride_lines(spark, data_dir).select("file_name", "line_no", members)
-    return parsed.withColumns(
-        {
-            "json_type": kind,
-            "string_value": F.when(kind == "string", text),
-            "number_value": F.when(kind != "string", text.try_cast("double")),
-        }
-    ).drop("member")
+    return explode_members(datasets.ride_lines(spark, data_dir), "line_text").drop("line_text")
 
 
 JSON_MEMBERS_SQL = f"""
@@ -193,12 +184,8 @@ LAST_INSTANTS_SQL = _per_session_sql(f"make_timestamp(max(t) + {sql.GAP} - 1) AS
 
 def time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's earliest and latest timestamp, each in its own offset."""
-    return _sessions(spark, data_dir, "first", "last").select(
-        *RIDE,
-        "window_start",
-        RIDE_LOG.as_written(F.col("first")).alias("min_timestamp"),
-        RIDE_LOG.as_written(F.col("last")).alias("max_timestamp"),
-    )
+    sessions = RIDE_LOG.with_written_times(_sessions(spark, data_dir, "first", "last"))
+    return sessions.select(*RIDE, "window_start", "min_timestamp", "max_timestamp")
 
 
 TIME_BOUNDS_SQL = _per_session_sql(f"""{sql.first_of(sql.ISO_TEXT, sql.BY_TEXT)} AS min_timestamp,
@@ -283,8 +270,9 @@ def write_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def start_writing(feed: Feed, folder: Folder) -> StreamJob:
         timed = feed.wait_for_end().attach(points.timed_points(feed.deliveries()), TIME)
-        summaries, output = summary_records(timed, RIDE_LOG, Sessions(SESSION_GAP)), folder / "lines"
-        query = start(spark, text_files.json_lines_sink(summaries, output.path), folder / "progress")
-        return StreamJob(query, lambda: text_files.read_json_lines(spark, output.path, SUMMARY))
+        summaries = summary_records(timed, RIDE_LOG, Sessions(SESSION_GAP))
+        output = (folder / "output").path
+        query = start(spark, text_files.json_lines_sink(summaries, output), folder / "checkpoint")
+        return StreamJob(query, lambda: text_files.read_json_lines(spark, output, SUMMARY))
 
     return replay(start_writing, datasets.ride_points(spark, data_dir))

@@ -65,8 +65,8 @@ FROM timed
 
 def timestamp_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of correct and wrong timestamps, as a row and as named metrics of the run."""
-    counters = repair_counters()
-    parsed = counters.watch(repair_event_time(datasets.ride_points(spark, data_dir).select("timestamp")))
+    texts, counters = datasets.ride_points(spark, data_dir).select("timestamp"), repair_counters()
+    parsed = counters.watch(repair_event_time(texts))
     totals = materialize(parsed.agg(*counters.columns()))
     counters.report()
     return totals
@@ -108,6 +108,7 @@ FROM attempts
 
 
 def parse_free_form_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery's event time, however it is written. A bare time is dated by the feed's clock."""
-    parsed = parse_free_form(datasets.ride_points(spark, data_dir), "timestamp", near="publish_time")
+    """Each delivery's event time, however it is written. The feed's clock dates a bare time."""
+    deliveries = datasets.ride_points(spark, data_dir)
+    parsed = parse_free_form(deliveries, "timestamp", near="publish_time")
     return parsed.select(*_DELIVERY, "timestamp", "time_form", TIME)

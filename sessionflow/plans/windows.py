@@ -126,7 +126,8 @@ SELECT 'global', ride_id, NULL, NULL, count(*) FROM points GROUP BY ride_id
 def group_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's records, in order, as lists of at most a thousand."""
     fields = ["message_id", *(name for name in POINT.names if name not in RIDE)]
-    chunks = session_chunks(recorded_points(spark, data_dir), RIDE, POINT_ORDER, SESSION_GAP, fields)
+    points = recorded_points(spark, data_dir)
+    chunks = session_chunks(points, RIDE, POINT_ORDER, SESSION_GAP, fields)
     return chunks.withColumnRenamed("records", "points")
 
 

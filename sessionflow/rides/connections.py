@@ -40,7 +40,10 @@ def stitch_fragments(
 
 
 def dead_zones(
-    points: DataFrame, silence: timedelta = 2 * MINUTE, cells_per_degree: int = 500, one_in: int = 10
+    points: DataFrame,
+    silence: timedelta = 2 * MINUTE,
+    cells_per_degree: int = 500,
+    one_in: int = 10,
 ) -> DataFrame:
     """The map cells in which ``one_in`` so many points are followed by ``silence``, by region.
 

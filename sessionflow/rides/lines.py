@@ -66,7 +66,7 @@ def require_valid(checked: DataFrame) -> DataFrame:
 
 
 def line_counters() -> Counters:
-    """Counters of checked lines. A line that is bad for another reason has no timestamp to count."""
+    """Counters of checked lines. The timestamp of an otherwise bad line is not counted."""
     return Counters(
         "lines",
         correct_timestamps=is_valid(),

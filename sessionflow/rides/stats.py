@@ -76,7 +76,7 @@ def ride_stats_per_file(lines: DataFrame, folder: str, gap: timedelta = SESSION_
     verdicts = materialize(sessions.groupBy("file_name").agg(F.min("error").alias("error")))
 
     good = sessions.join(verdicts.where(F.col("error").isNotNull()), "file_name", "left_anti")
-    summaries = good.select("file_name", *RIDE_LOG.record()).hint("rebalance", "file_name")
+    summaries = RIDE_LOG.records(good, extra=["file_name"]).hint("rebalance", "file_name")
     write_json_lines(summaries, folder, "file_name")
 
     stored = StructType([*SUMMARY, CAPTURED_LINE["file_name"]])

@@ -27,9 +27,10 @@ from sessionflow.operators.measures import (
     total,
 )
 from sessionflow.operators.ordered import slice_in_order
-from sessionflow.operators.sessions import cell_spans, widen_spans
+from sessionflow.operators.sessions import cell_spans, number_spans, widen_spans
 from sessionflow.rides.points import POINT_ORDER, RIDE, TIME, follows_in_session, ride_sessions
 from sessionflow.schemas import SESSION_GAP
+from sessionflow.sources.storage import materialize
 
 # No cab gets further between two fixes than a receiver's error plus this speed allows.
 POSITION_ERROR_M = 100.0
@@ -126,7 +127,9 @@ def stops(
     points: DataFrame, at_least: timedelta = MINUTE, gap: timedelta = SESSION_GAP
 ) -> DataFrame:
     """Where a cab reported the very same position for ``at_least`` that long within a session."""
-    fixes = slice_in_order(points.where(is_usable(position())), RIDE, [*POINT_ORDER, *_POSITION])
+    marked = points.where(is_usable(position())).join(_bridged(points, gap), [*RIDE, TIME], "left")
+    fixes = slice_in_order(marked, RIDE, [*POINT_ORDER, *_POSITION, "bridged"])
+    same_session = follows_in_session(gap) | holds(F.col("bridged"))
     unmoved = F.struct(*(F.col("previous")[name].alias(name) for name in _POSITION)) == position()
     measures = {
         "stop_start": lowest(TIME),
@@ -136,10 +139,23 @@ def stops(
     }
     long_enough = F.col("stop_end") >= shift("stop_start", at_least)
     seconds = seconds_between("stop_start", "stop_end").alias("seconds")
-    runs = fixes.runs(follows_in_session(gap) & unmoved, measures, long_enough)
+    runs = fixes.runs(same_session & unmoved, measures, long_enough)
     return runs.select(*RIDE, "stop_start", "stop_end", seconds, *_POSITION, "count")
 
 
+def _bridged(points: DataFrame, gap: timedelta) -> DataFrame:
+    """The rare fixes that are ``gap`` or more after the fix before, and in its session even so.
+
+    Points without a position can hold a session together, as in a long tunnel with reception.
+    """
+    fixed_at = F.when(is_usable(position()), F.col(TIME))
+    cells = cell_spans(points, RIDE, TIME, gap, {TIME: lowest(fixed_at), "last": highest(fixed_at)})
+    in_order = Window.partitionBy(*RIDE, "session_no").orderBy(TIME)
+    with_fix = number_spans(cells, RIDE).dropna(subset=TIME)
+    long_after = F.col(TIME) >= shift(F.lag("last").over(in_order), gap)
+    return materialize(with_fix.select(*RIDE, TIME, long_after.alias("bridged")).where("bridged"))
+
+
 def period_fixes(points: DataFrame, period: timedelta, gap: timedelta = SESSION_GAP) -> DataFrame:
     """The ``first`` and ``last`` fix of a session in each ``period`` in which it has any.
 

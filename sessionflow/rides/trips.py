@@ -54,7 +54,9 @@ def flows(points: DataFrame, cells_per_degree: int = 100) -> DataFrame:
         finite(dropoff["meter_reading"]),
     )
     trips = materialize(trips.toDF(*cells, "micros", "fare"))
-    totals = trips.groupBy(*cells).agg(F.count("*").alias("trips"), F.avg("fare").alias("mean_fare"))
+    totals = trips.groupBy(*cells).agg(
+        F.count("*").alias("trips"), F.avg("fare").alias("mean_fare")
+    )
     medians = exact_median(trips, cells, "micros", micros(SECOND))
     return totals.join(medians, cells).select(
         *cells, "trips", (F.col("median") / 1e6).alias("median_duration"), "mean_fare"
@@ -103,9 +105,8 @@ def session_pieces(
     )
     parts = cells.where(~crossed).select(*RIDE, *BOUNDS, *extent)
     parts = parts.union(singly.select(*RIDE, *BOUNDS, TIME, TIME, F.lit(1)))
-    return parts.groupBy(
-        *RIDE, F.col("window_start").alias("session_start"), piece_of("first_time").alias("piece_no")
-    ).agg(
+    piece = F.col("window_start").alias("session_start"), piece_of("first_time").alias("piece_no")
+    return parts.groupBy(*RIDE, *piece).agg(
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
         F.sum("count").alias("count"),

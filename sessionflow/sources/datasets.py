@@ -9,8 +9,16 @@ from sessionflow.functions.times import from_utc_clock
 
 
 def ride_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Capture files of the feed, one row per raw line."""
-    return _table(spark, data_dir, "ride_lines", schemas.CAPTURED_LINE)
+    """Capture files of the feed, one row per raw line.
+
+    Lines compress so well that Spark's splits understate the work of parsing them, so a table with
+    too few splits to occupy even half of the cores is spread over all of them.
+    """
+    lines = _table(spark, data_dir, "ride_lines", schemas.CAPTURED_LINE)
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, "file_name", F.shiftright("line_no", 10))
 
 
 def ride_points(spark: SparkSession, data_dir: str) -> DataFrame:

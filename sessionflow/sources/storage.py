@@ -29,6 +29,11 @@ class Folder:
         files, path = self._resolve()
         return files.exists(path)
 
+    def is_local(self) -> bool:
+        """Whether this path is on the machine's own file system."""
+        files, _ = self._resolve()
+        return files.getUri().getScheme() == "file"
+
     def create(self) -> "Folder":
         """Make the folder and its parents, unless they exist."""
         files, path = self._resolve()

@@ -86,11 +86,8 @@ def _changes(spans: DataFrame) -> DataFrame:
 
 
 def _replay(session: Session, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    spans = (
-        span
-        for batch in batches
-        for span in zip(*(batch[name].to_pylist() for name in ("batch_no", "start", "end", "count")))
-    )
+    fields = ["batch_no", "start", "end", "count"]
+    spans = (span for batch in batches for span in zip(*batch.select(fields).to_pydict().values()))
     standing = []
     for batch_no, arriving in groupby(spans, key=itemgetter(0)):
         added, absorbed = set(), set()

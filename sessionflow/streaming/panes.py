@@ -168,12 +168,12 @@ def start_progress_panes(
         merged = merge_spans(_arriving_spans(wrapped, gap).union(held), RIDE, RIDE_LOG.measures())
         still_open = F.lit(not advance.ended) & (F.col("window_end") > advance.after)
         sessions = state.save(step, merged.withColumn("open", still_open))
-        pane = sessions.withColumn("window_start", F.col("first")[TIME]).select(
-            F.lit(step).cast("long").alias("pane_no"),
-            F.current_timestamp().alias("emitted_at"),
-            *RIDE_LOG.record(F.when(F.col("open"), EARLY).otherwise(ON_TIME)),
+        pane = RIDE_LOG.records(
+            sessions.withColumn("window_start", F.col("first")[TIME]),
+            trigger=F.when(F.col("open"), EARLY).otherwise(ON_TIME),
         )
-        output.append(step, pane)
+        now = {"pane_no": F.lit(step).cast("long"), "emitted_at": F.current_timestamp()}
+        output.append(step, pane.withColumns(now))
 
     rows = feed.stream()
     if every is None:

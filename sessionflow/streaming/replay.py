@@ -52,7 +52,7 @@ def _pack(
     numbers = deliveries.select("batch_no")
     if progress is not None:
         numbers = numbers.union(progress.select("batch_no"))
-    low, high = numbers.agg(F.zeroifnull(F.min("batch_no")), F.zeroifnull(F.max("batch_no"))).first()
+    low, high = (end or 0 for end in numbers.agg(F.min("batch_no"), F.max("batch_no")).first())
     batch = F.when(F.col("kind") == END, high).otherwise(F.col("batch_no")).cast("decimal(20,0)")
     parcel = quotient(batch - low, (high - low) // steps + 1)
 

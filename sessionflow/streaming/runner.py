@@ -15,6 +15,9 @@ from sessionflow.sources.tables import StepLog
 REQUIRED_SETTINGS = {
     # A source's own marks move the watermark although the rows beside them do not.
     "spark.sql.streaming.multipleWatermarkPolicy": "max",
+    # Rows are judged late by the watermark of the step before. Aggregations can then be chained,
+    # and it does no harm if a step finds a parcel's marks just before its deliveries.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "true",
     # Windows are emitted when the watermark has moved, even if no more input follows.
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
     # A flooding key is reduced to sessions by each task before it is shuffled to its state.
@@ -31,6 +34,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Likewise, but only for a checkpoint on a local disk, where the default starts a process per file.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _starting = Lock()
 
 
@@ -44,9 +55,11 @@ class StreamJob(NamedTuple):
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: Folder) -> StreamingQuery:
     """Start or resume ``writer``. The query gets its own settings; the session keeps its own."""
-    unset = {key: value for key, value in DEFAULT_SETTINGS.items() if not spark.conf.get(key, None)}
-    with _starting, _settings(spark, {**unset, **REQUIRED_SETTINGS}):
-        return writer.option("checkpointLocation", checkpoint.path).start()
+    defaults = DEFAULT_SETTINGS | (LOCAL_DISK_SETTINGS if checkpoint.is_local() else {})
+    with _starting:
+        unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
+        with _settings(spark, unset | REQUIRED_SETTINGS):
+            return writer.option("checkpointLocation", checkpoint.path).start()
 
 
 def run_until_idle(query: StreamingQuery) -> None:

@@ -85,7 +85,7 @@ def start_distinct_sessions(
 def start_hourly_totals(
     feed: Feed, folder: Folder, watermark: Watermark | None = None, gap: timedelta = SESSION_GAP
 ) -> StreamJob:
-    """Roll closed sessions up, in the same query, by the UTC hour of their window's last instant."""
+    """Roll closed sessions up, in the same query, by the UTC hour of their last instant."""
     points = (watermark or feed.wait_for_end()).attach(timed_points(feed.deliveries()), TIME)
     sessions = ride_sessions(points, STATUS_LOG.measures(), gap)
     closed = sessions.withColumn("closed_at", last_instant("window_end"))
@@ -105,8 +105,8 @@ def start_from_history(
 ) -> StreamJob:
     """Store the sessions of ``history`` in a batch run, and keep them current from the feed.
 
-    Deliveries published before ``handover`` are taken from ``history`` and all others from the feed,
-    so the two may overlap. A session that spans the handover is extended, not split.
+    Deliveries published before ``handover`` are taken from ``history`` and all others from the
+    feed, so the two may overlap. A session that spans the handover is extended, not split.
     """
     is_history = F.col("publish_time") < instant(handover)
     past = timed_points(history.where(is_history))
