@@ -33,6 +33,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     parser.add_argument(
         "--gap", type=seconds, default=SESSION_GAP, help="seconds of silence that end a session"
     )
+    parser.add_argument(
+        "--free-form-times", action="store_true", help="also accept timestamps that are not ISO"
+    )
 
     stream = parser.add_argument_group("streaming")
     stream.add_argument("--streaming", action="store_true", help="read the files as a stream")
@@ -61,7 +64,14 @@ def seconds(text: str) -> timedelta:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> dict[str, int]:
     """Run the job that ``options`` describe, and return its counters."""
-    job = RideStatsJob(spark, options.input, options.output, options.quarantine, options.gap)
+    job = RideStatsJob(
+        spark,
+        options.input,
+        options.output,
+        quarantine=options.quarantine,
+        gap=options.gap,
+        free_form_times=options.free_form_times,
+    )
     if not options.streaming:
         return job.run_batch()
     return job.run_stream(

@@ -14,7 +14,7 @@ from sessionflow.sources.storage import materialize
 
 # Map cells per degree, from the finest to a single cell for everywhere.
 RESOLUTIONS = (100, 50, 0)
-ENOUGH_TRIPS = 5
+ENOUGH_TRIPS = 10
 
 
 def predict_durations(points: DataFrame, cutoff: datetime) -> DataFrame:

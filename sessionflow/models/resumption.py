@@ -18,6 +18,7 @@ from sessionflow.schemas import DROPOFF, PICKUP, SESSION_GAP
 from sessionflow.sources.storage import materialize
 
 HASHED_FEATURES = 1 << 14
+ITERATIONS = 20
 
 # Before any evidence, a trait is expected to shift the log odds by about this much.
 PRIOR_DEVIATION = 0.5
@@ -42,7 +43,9 @@ def predict_resumption(
         probability = F.lit(share).cast("double")
     else:
         penalty = 1 / (size * PRIOR_DEVIATION**2)
-        learner = LogisticRegression(featuresCol="x", regParam=penalty, standardization=False)
+        learner = LogisticRegression(
+            featuresCol="x", regParam=penalty, standardization=False, maxIter=ITERATIONS
+        )
         probability = _probability(learner.fit(training), F.col("x"))
     return asked.select(*RIDE, "last_time", "resumed", probability.alias("probability"))
 

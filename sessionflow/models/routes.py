@@ -2,14 +2,15 @@
 
 A track is reduced to a few waypoints at equal shares of its length, which depend on neither speed
 nor reporting rate. Tracks that start, pass their middle and end in the same map cells form a
-*bundle*. Only bundles, whose number the map bounds, are compared with each other, and only with
-those in neighbouring cells: a bundle joins a larger one nearby, so a cell border splits no route.
+*bundle*; the longer the tracks, the larger the cells. Only bundles, whose number the map bounds,
+are compared, and only with those in neighbouring cells: a bundle joins a larger one nearby, so that
+a cell border splits no route.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionflow.functions.geo import distance_m, grid_cell
+from sessionflow.functions.geo import distance_m
 from sessionflow.functions.times import MINUTE
 from sessionflow.operators.measures import total
 from sessionflow.operators.salting import with_group_totals
@@ -19,24 +20,28 @@ from sessionflow.sources.storage import materialize
 
 WAYPOINTS = 7
 
+# The cells of scale 0 serve tracks of up to 2 km. Each further scale doubles both lengths.
+SMALLEST_CELL_DEGREES = 0.0025
+
 _SESSION = (*RIDE, "window_start")
 _AXES = ("latitude", "longitude")
 
 
-def cluster_routes(
-    points: DataFrame, cells_per_degree: int = 100, tolerance_m: float = 500.0
-) -> DataFrame:
+def cluster_routes(points: DataFrame, tolerance: float = 0.12) -> DataFrame:
     """Each session that moves, with its route, the route's size and its ``typical_track``.
 
-    ``deviation_m`` is the mean distance from the session's waypoints to the typical ones. Bundles
-    follow the same route if their mean tracks are at most ``tolerance_m`` apart in the same sense.
+    ``deviation_m`` is the mean distance from the session's waypoints to the typical ones. A bundle
+    joins another if that distance between them is at most ``tolerance`` times its length.
     """
-    marks = (F.col("track")[at] for at in (0, WAYPOINTS // 2, WAYPOINTS - 1))
-    cells = (F.concat_ws(",", *grid_cell(mark, cells_per_degree)) for mark in marks)
-    tracks = materialize(waypoints(points).withColumn("bundle", F.concat_ws(" > ", *cells)))
-    bundles = tracks.groupBy("bundle").agg(F.count("*").alias("size"), _mean_track().alias("track"))
-    routes = _routes(materialize(bundles), cells_per_degree, tolerance_m)
-    return tracks.join(materialize(routes), "bundle").select(
+    scale = F.greatest(F.floor(F.log2(F.col("length") / 1000)), F.lit(0))
+    marks = (_in_cells(at, F.col("scale")) for at in (0, WAYPOINTS // 2, WAYPOINTS - 1))
+    bundle = F.concat_ws(" ", "scale", *(F.concat_ws(",", *map(F.floor, mark)) for mark in marks))
+    tracks = materialize(waypoints(points).withColumn("scale", scale).withColumn("bundle", bundle))
+    bundles = tracks.groupBy("bundle", "scale").agg(
+        F.count("*").alias("size"), F.avg("length").alias("length"), _mean_track().alias("track")
+    )
+    routes = materialize(_routes(materialize(bundles), tolerance))
+    return tracks.join(routes, "bundle").select(
         *_SESSION,
         "route_id",
         "route_sessions",
@@ -46,7 +51,7 @@ def cluster_routes(
 
 
 def waypoints(points: DataFrame) -> DataFrame:
-    """The ``track`` of each session that moves: positions at equal shares of its length."""
+    """The ``length`` of each session that moves, and its ``track`` at equal shares of that."""
     fix, before = F.col("fix"), F.col("before")
     session = Window.partitionBy(*_SESSION)
     in_order = session.orderBy(fix[TIME])
@@ -77,29 +82,30 @@ def waypoints(points: DataFrame) -> DataFrame:
         return F.min_by(F.struct(*place), F.when(overshoot >= 0, fix[TIME]))
 
     track = F.array(*(waypoint(at / (WAYPOINTS - 1)) for at in range(WAYPOINTS)))
-    return legs.groupBy(*_SESSION).agg(track.alias("track"))
+    return legs.groupBy(*_SESSION).agg(F.max("length").alias("length"), track.alias("track"))
 
 
-def _routes(bundles: DataFrame, cells_per_degree: int, tolerance_m: float) -> DataFrame:
+def _routes(bundles: DataFrame, tolerance: float) -> DataFrame:
     """Each bundle's route: the nearest leading bundle within the tolerance, or else itself.
 
     A bundle leads if none within the tolerance is larger. Since only leaders attract others, routes
     do not creep across the map from one bundle to the next.
     """
-    track = F.col("track")
-    ends = [track[at][axis] * cells_per_degree for at in (0, WAYPOINTS - 1) for axis in _AXES]
+    scale, sides = F.col("scale"), F.col("sides")
+    ends = [*_in_cells(0, scale), *_in_cells(WAYPOINTS - 1, scale)]
     others = bundles.select(
-        F.array(*map(F.floor, ends)).alias("cells"),
+        F.array(scale, *map(F.floor, ends)).alias("cells"),
         F.struct("size", "bundle", "track").alias("other"),
     )
-    sides = F.col("sides")
     nearest_cells = (F.floor(at - 0.5) + F.getbit(sides, F.lit(bit)) for bit, at in enumerate(ends))
     close = materialize(
-        bundles.withColumn("sides", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(ends) - 1))))
-        .withColumn("cells", F.array(*nearest_cells))
+        bundles.withColumn("scale", F.explode(F.sequence(scale - 1, scale + 1)))
+        .withColumn("sides", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(ends) - 1))))
+        .withColumn("cells", F.array(scale, *nearest_cells))
         .join(others, "cells")
-        .select("bundle", "other", _separation(track, F.col("other.track")).alias("apart"))
-        .where(F.col("apart") <= tolerance_m)
+        .withColumn("apart", _separation(F.col("track"), F.col("other.track")))
+        .where(F.col("apart") <= tolerance * F.col("length"))
+        .select("bundle", "other", "apart")
     )
     largest = close.groupBy("bundle").agg(F.max("other")["bundle"].alias("leader"))
     leaders = largest.where(F.col("bundle") == F.col("leader")).select("leader")
@@ -115,6 +121,12 @@ def _routes(bundles: DataFrame, cells_per_degree: int, tolerance_m: float) -> Da
     return with_group_totals(routed, ["route_id"], {"route_sessions": total("size")}, ["bundle"])
 
 
+def _in_cells(waypoint: int, scale: Column) -> list[Column]:
+    """A waypoint's latitude and longitude, measured in cells of ``scale``."""
+    cell = SMALLEST_CELL_DEGREES * F.pow(F.lit(2), scale)
+    return [F.col("track")[waypoint][axis] / cell for axis in _AXES]
+
+
 def _mean_track() -> Column:
     def mean_waypoint(at: int) -> Column:
         return F.struct(*(F.avg(F.col("track")[at][axis]).alias(axis) for axis in _AXES))

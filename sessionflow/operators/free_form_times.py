@@ -9,7 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.functions.time_formats import epoch_format
-from sessionflow.functions.times import DAY, MICROSECOND, MINUTE, SECOND, micros, parse_timestamp
+from sessionflow.functions.times import (
+    DAY,
+    MICROSECOND,
+    MINUTE,
+    SECOND,
+    UTC_OFFSET,
+    micros,
+    parse_timestamp,
+    written_offset,
+)
+from sessionflow.functions.values import quotient
 from sessionflow.operators.records import evaluate_once
 
 # The months in order, and the zone names that are understood, with their hours ahead of UTC.
@@ -50,7 +60,7 @@ _CLOCK = (
 def parse_free_form(
     rows: DataFrame, text: str, *, near: str | None = None, day_first: bool = False
 ) -> DataFrame:
-    """Add the ``event_time`` that the column ``text`` names, and the ``time_form`` it has.
+    """Add the ``event_time`` that the column ``text`` names, its ``time_form`` and ``utc_offset``.
 
     The form is ``iso``, ``epoch`` (10, 13 or 16 digits), ``date_and_time``, ``date_only`` (read as
     midnight) or ``time_only``; both columns are null for text that is not understood. A time with
@@ -70,10 +80,13 @@ def parse_free_form(
     steps = evaluate_once(steps, "_words", F.when(F.coalesce("_iso", "_epoch").isNull(), words_of))
     without_clock = F.regexp_replace(words, f"{_CLOCK}|{_ZONE_NAME}", " ")
     steps = evaluate_once(steps, "_date", F.btrim(without_clock, F.lit(" ,.")))
-    steps = evaluate_once(steps, "_since_midnight", F.when(words.isNotNull(), _utc_clock(words)))
+    steps = evaluate_once(steps, "_clock", F.when(words.isNotNull(), _time_of_day(words)))
+    steps = evaluate_once(steps, "_ahead", F.when(words.isNotNull(), _minutes_ahead(words)))
+    steps = _with_day(steps, date, day_first)
 
-    since_midnight = F.col("_since_midnight")
-    dated = F.unix_date(_calendar_date(date, day_first)).cast("long") * micros(DAY) + since_midnight
+    ahead = F.col("_ahead")
+    since_midnight = F.col("_clock") - ahead * micros(MINUTE)
+    dated = F.unix_date("_day").cast("long") * micros(DAY) + since_midnight
     earliest = (F.unix_micros(near) if near else F.lit(None).cast("long")) - micros(DAY / 2)
     undated = earliest + F.pmod(since_midnight - earliest, F.lit(micros(DAY)))
     has_clock = words.rlike(_CLOCK)
@@ -86,43 +99,65 @@ def parse_free_form(
         .when(has_clock, "date_and_time")
         .otherwise("date_only")
     )
-    time_form = F.when(F.col("event_time").isNotNull(), form).alias("time_form")
-    return steps.select(*rows.columns, time_form, "event_time")
+    zone = F.when(ahead < 0, "-").otherwise("+"), quotient(F.abs(ahead), 60), F.abs(ahead) % 60
+    offset = (
+        F.when(F.col("_iso").isNotNull(), written_offset(written))
+        .when(ahead.isNotNull(), F.format_string("%s%02d:%02d", *zone))
+        .otherwise(UTC_OFFSET)
+    )
+    understood = F.col("event_time").isNotNull()
+    return steps.select(
+        *rows.columns,
+        F.when(understood, form).alias("time_form"),
+        "event_time",
+        F.when(understood, offset).alias("utc_offset"),
+    )
 
 
-def _utc_clock(words: Column) -> Column:
-    """Microseconds from midnight UTC of the written date; null for a clock that cannot be."""
-    part = {name: F.regexp_extract(words, _CLOCK, at) for at, name in enumerate(_CLOCK_PARTS, 1)}
+def _clock_part(words: Column, name: str) -> Column:
+    return F.regexp_extract(words, _CLOCK, 1 + _CLOCK_PARTS.index(name))
 
-    def number(name: str) -> Column:
-        return F.concat(F.lit("0"), part[name]).cast("long")
 
-    hour, minute, second = number("hour"), number("minute"), number("second")
-    full_hour = F.when(part["half"] == "", F.when(hour < 24, hour)).when(
-        hour.between(1, 12), hour % 12 + F.when(part["half"] == "p", 12).otherwise(0)
-    )
+def _clock_number(words: Column, name: str) -> Column:
+    return F.concat(F.lit("0"), _clock_part(words, name)).cast("long")
+
+
+def _minutes_ahead(words: Column) -> Column:
+    """By how much the written zone is ahead of UTC; null for a zone that cannot be."""
     zones = F.map_from_arrays(F.lit(list(ZONE_HOURS)), F.lit(list(ZONE_HOURS.values())))
-    named = F.try_element_at(zones, F.regexp_extract(words, _ZONE_NAME, 0)) * 60
-    offset = number("zone_hour") * 60 + number("zone_minute")
-    ahead = F.when(part["sign"] == "+", offset).when(part["sign"] == "-", -offset)
-    minutes = full_hour * 60 + minute - F.coalesce(ahead, named, F.lit(0))
-    fraction = F.rpad(part["fraction"], 6, "0").cast("long")
-    possible = (minute < 60) & (second < 60) & (offset <= 18 * 60)
+    named = F.zeroifnull(F.try_element_at(zones, F.regexp_extract(words, _ZONE_NAME, 0))) * 60
+    sign = _clock_part(words, "sign")
+    size = _clock_number(words, "zone_hour") * 60 + _clock_number(words, "zone_minute")
+    ahead = F.when(sign == "+", size).when(sign == "-", -size).otherwise(named)
+    return F.when(size <= 18 * 60, ahead)
+
+
+def _time_of_day(words: Column) -> Column:
+    """Microseconds since midnight on the written clock; null for a clock that cannot be."""
+    hour, minute, second = (_clock_number(words, name) for name in ("hour", "minute", "second"))
+    half = _clock_part(words, "half")
+    full_hour = F.when(half == "", F.when(hour < 24, hour)).when(
+        hour.between(1, 12), hour % 12 + F.when(half == "p", 12).otherwise(0)
+    )
+    fraction = F.rpad(_clock_part(words, "fraction"), 6, "0").cast("long")
     return F.when(
-        possible & (F.regexp_count(words, F.lit(_CLOCK)) <= 1),
-        minutes * micros(MINUTE) + second * micros(SECOND) + fraction,
+        (minute < 60) & (second < 60) & (F.regexp_count(words, F.lit(_CLOCK)) <= 1),
+        (full_hour * 60 + minute) * micros(MINUTE) + second * micros(SECOND) + fraction,
     )
 
 
-def _calendar_date(date: Column, day_first: bool) -> Column:
-    """The date written as three fields, in the first order that gives an existing one."""
-    fields = F.split(date, r"[\s,./-]+")
-    first, second, third = (F.get(fields, at) for at in range(3))
+def _with_day(rows: DataFrame, date: Column, day_first: bool) -> DataFrame:
+    """Add ``_day``: the three fields of ``date``, in the first order that gives a real date."""
+    rows = evaluate_once(rows, "_fields", F.split(date, r"[\s,./-]+"))
+    first, second, third = (F.get("_fields", at) for at in range(3))
     with_day_first = _date_of(third, second, first)
     preferred = F.when(F.lit(day_first) | date.rlike(r"\A\d+\."), with_day_first)
     with_year_first = F.when(F.length(first) == 4, _date_of(first, second, third))
-    found = F.coalesce(with_year_first, preferred, _date_of(third, first, second), with_day_first)
-    return F.when(F.size(fields) == 3, found)
+    rows = rows.withColumn("_day", F.lit(None).cast("date"))
+    for reading in (with_year_first, preferred, _date_of(third, first, second), with_day_first):
+        attempt = F.when(F.size("_fields") == 3, reading)
+        rows = evaluate_once(rows, "_day", F.coalesce("_day", attempt))
+    return rows
 
 
 def _date_of(year: Column, month: Column, day: Column) -> Column:

@@ -24,7 +24,7 @@ from sessionflow.operators.rules import Session, apply_session_rule, micros_of
 from sessionflow.operators.sessions import BOUNDS, tag_sessions
 from sessionflow.sources.storage import materialize
 
-CROWDED_INSTANTS = 5_000
+CROWDED_ROWS = 5_000
 SPACINGS_PER_BLOCK = 20
 
 # Tasks receive this module's code with the job, so executors need no installed copy of it.
@@ -41,21 +41,20 @@ def thin_sessions(
     the kept row and those skipped after it.
     """
     time, *tie_break = order
+    tagged = tag_sessions(rows.select(*keys, *order), keys, time, gap, size="_size")
+    tagged = materialize(tagged.drop("session_no"))
+    crowded = F.col("_size") > CROWDED_ROWS
+    whole = tagged.where(~crowded).withColumns({"_weight": F.lit(1), "_kept_before": F.lit(0)})
 
     # Of the rows at one instant only the first can be kept; the others just add to its weight.
-    instants = rows.groupBy(*keys, time).agg(
-        F.min(F.struct(*tie_break)).alias("_first"), F.count("*").alias("_weight")
-    )
-    tagged = tag_sessions(instants, keys, time, gap, size="_instants")
-    tagged = materialize(tagged.select("*", "_first.*").drop("_first", "session_no"))
+    by_instant = tagged.where(crowded).groupBy(*keys, *BOUNDS, time)
+    firsts = by_instant.agg(F.min(F.struct(*tie_break)).alias("it"), F.count("*").alias("_weight"))
+    instants = materialize(firsts.select(*keys, *BOUNDS, time, "it.*", "_weight"))
+    parted = _with_restarts(instants, keys, time, spacing).unionByName(whole.drop("_size"))
 
-    crowded = F.col("_instants") > CROWDED_INSTANTS
-    parted = _with_restarts(tagged.where(crowded), keys, time, spacing).unionByName(
-        tagged.where(~crowded).withColumn("_kept_before", F.lit(0))
-    )
     schema = StructType([*_longs("kept_no"), *tagged.select(*order).schema, *_longs("stands_for")])
     rule = partial(_keep_spaced, order=order, spacing=micros(spacing))
-    return apply_session_rule(parted, keys, [time], rule, schema, F.col("_kept_before"))
+    return apply_session_rule(parted, keys, order, rule, schema, F.col("_kept_before"))
 
 
 def _keep_spaced(

@@ -7,6 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import CalendarIntervalType
 
 from sessionflow.functions.times import floor_time, micros_between, shift
 from sessionflow.operators.measures import Measures, finish, partials
@@ -66,7 +67,7 @@ class Sessions(Windowing):
 
     def _on_stream(self, time):
         open_ticks = micros_between(STATE_CLOCK, state_clock(shift(time, self.gap))) - 1
-        open_for = F.make_interval(secs=open_ticks.cast("decimal(18,0)") * F.expr("0.000001BD"))
+        open_for = F.lit("1 microsecond").cast(CalendarIntervalType()) * open_ticks
         return F.session_window(STATE_CLOCK, open_for), span_bounds(time, self.gap)
 
 

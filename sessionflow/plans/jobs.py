@@ -1,7 +1,5 @@
 """The ride summary job in all its forms: as a transform, from file to file, and as a stream."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +17,7 @@ STREAM_STEPS = 2
 
 def ride_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary per ride session in the captured lines, with bad lines set aside."""
-    quarantine = scratch_folder(spark, "ride-stats") / "quarantine"
-    set_aside = partial(write_json_lines, folder=quarantine.path)
-    return datasets.ride_lines(spark, data_dir).transform(stats.ride_stats, quarantine=set_aside)
+    return stats.ride_stats(datasets.ride_lines(spark, data_dir), quarantine=_set_aside)
 
 
 RIDE_SUMMARIES_SQL = f"""
@@ -30,6 +26,12 @@ SELECT {sql.summary()} FROM {sql.in_sessions("valid")} GROUP BY ride_id, session
 """
 
 
+def ride_stats_free_form_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same, but also with the lines whose timestamp gives a date in a form other than ISO."""
+    lines = datasets.ride_lines(spark, data_dir)
+    return stats.ride_stats(lines, quarantine=_set_aside, free_form_times=True)
+
+
 def ride_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the batch job writes when it is given the captures as text files."""
     job = _job_in(scratch_folder(spark, "batch-job"))
@@ -104,6 +106,11 @@ def halves_by_name(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines.where(in_first_half), lines.where(~in_first_half)
 
 
+def _set_aside(bad_lines: DataFrame) -> None:
+    quarantine = scratch_folder(bad_lines.sparkSession, "ride-stats") / "quarantine"
+    write_json_lines(bad_lines, quarantine.path)
+
+
 def _job_in(scratch: Folder) -> RideStatsJob:
     folders = ((scratch / name).path for name in ("captures", "summaries", "quarantine"))
     return RideStatsJob(scratch.spark, *folders)

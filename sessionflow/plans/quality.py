@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.plans import sql_parts as sql
 from sessionflow.plans.windows import recorded_points
-from sessionflow.rides import connections, fleet, gaps, tracks
+from sessionflow.rides import clocks, connections, fleet, gaps, tracks
 from sessionflow.sources import datasets
 
 
@@ -131,6 +131,23 @@ FROM steps GROUP BY ride_id, session_no HAVING index_falls + meter_falls + jumps
 """
 
 
+def diagnose_meter_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each session's meter was in step with the feed, fast, slow or only uploading late."""
+    return clocks.diagnose_clocks(recorded_points(spark, data_dir))
+
+
+CLOCK_VERDICTS_SQL = f"""
+WITH {sql.POINTS}, both_clocks AS (SELECT *, epoch_us(publish_time) AS published FROM points)
+SELECT ride_id, make_timestamp(min(published)) AS window_start, count(*) AS "count",
+    min(published - t) / 1e6 AS least_lag, max(published - t) / 1e6 AS greatest_lag,
+    CASE WHEN least_lag < -120 THEN 'fast_clock' WHEN greatest_lag <= 120 THEN 'in_step'
+        WHEN least_lag > 120 AND max(t) > min(t)
+            AND 2 * (max(published) - min(published)) >= max(t) - min(t) THEN 'slow_clock'
+        ELSE 'late_upload' END AS verdict
+FROM {sql.in_sessions("both_clocks", clock="published")} GROUP BY ride_id, session_no
+"""
+
+
 def stitch_ride_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ride id with the group of ids under which the same ride went on."""
     return connections.stitch_fragments(recorded_points(spark, data_dir))

@@ -111,4 +111,4 @@ def parse_free_form_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's event time, however it is written. The feed's clock dates a bare time."""
     deliveries = datasets.ride_points(spark, data_dir)
     parsed = parse_free_form(deliveries, "timestamp", near="publish_time")
-    return parsed.select(*_DELIVERY, "timestamp", "time_form", TIME)
+    return parsed.select(*_DELIVERY, "timestamp", "time_form", TIME, "utc_offset")

@@ -35,6 +35,7 @@ class RideStatsJob:
     output: str
     quarantine: str | None = None
     gap: timedelta = SESSION_GAP
+    free_form_times: bool = False
 
     def run_batch(self) -> dict[str, int]:
         """Process all matching files at once. The output folders must not exist yet."""
@@ -50,6 +51,7 @@ class RideStatsJob:
             read_lines(self.spark, self.input),
             quarantine=set_aside if self.quarantine else None,
             gap=self.gap,
+            free_form_times=self.free_form_times,
             counters=counters,
         )
         write_json_lines(summaries, self.output)
@@ -88,6 +90,7 @@ class RideStatsJob:
                 stream_lines(self.spark, self.input, files_per_step),
                 quarantine=set_aside if self.quarantine else None,
                 gap=self.gap,
+                free_form_times=self.free_form_times,
                 watermark=Watermark(delay, marks),
                 counters=counters,
             )

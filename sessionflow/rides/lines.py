@@ -5,23 +5,25 @@ from pyspark.sql import functions as F
 
 from sessionflow.operators.counters import Counters
 from sessionflow.operators.records import decode_records
-from sessionflow.rides.points import TIME, assign_event_time
+from sessionflow.rides.points import TIME, assign_event_time, rewrite_timestamps
 from sessionflow.schemas import POINT
 
 POINT_COLUMNS = (*POINT.names, TIME)
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, free_form_times: bool = False) -> DataFrame:
     """Add the nine fields, ``event_time`` and ``reason``, which is null for a valid line.
 
     Beyond the reasons of :func:`~sessionflow.operators.records.decode_records`, a line is bad if it
-    has ``no_ride_id`` or a ``bad_timestamp``.
+    has ``no_ride_id`` or a ``bad_timestamp``. Only ISO timestamps are good, unless
+    ``free_form_times`` is set.
     """
     unusable = F.when(F.col("ride_id").isNull(), "no_ride_id").when(
         F.col(TIME).isNull(), "bad_timestamp"
     )
-    decoded = assign_event_time(decode_records(lines, "line_text", POINT))
-    return decoded.withColumn("reason", F.coalesce("reason", unusable))
+    decoded = decode_records(lines, "line_text", POINT)
+    timed = assign_event_time(rewrite_timestamps(decoded) if free_form_times else decoded)
+    return timed.withColumn("reason", F.coalesce("reason", unusable))
 
 
 def is_valid() -> Column:

@@ -6,8 +6,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.functions.times import instant, parse_timestamp, shift
+from sessionflow.functions.times import format_iso_offset, instant, parse_timestamp, shift
 from sessionflow.operators.counters import Counters
+from sessionflow.operators.free_form_times import parse_free_form
 from sessionflow.operators.measures import Measures
 from sessionflow.operators.records import evaluate_once
 from sessionflow.operators.summary import EventLog
@@ -30,6 +31,14 @@ def assign_event_time(records: DataFrame) -> DataFrame:
     return evaluate_once(records, TIME, parse_timestamp(F.col("timestamp")))
 
 
+def rewrite_timestamps(records: DataFrame) -> DataFrame:
+    """Rewrite as ISO text each ``timestamp`` that gives a whole date in some other, free form."""
+    as_iso = format_iso_offset(TIME, F.col("utc_offset"))
+    rewritten = F.when(F.col("time_form") != "iso", as_iso).otherwise(F.col("timestamp"))
+    parsed = parse_free_form(records, "timestamp")
+    return evaluate_once(parsed, "timestamp", rewritten).select(*records.columns)
+
+
 def timed_points(records: DataFrame) -> DataFrame:
     """The records that can be put in a session: those with a ride and a readable timestamp."""
     return assign_event_time(records).where(F.col("ride_id").isNotNull() & F.col(TIME).isNotNull())

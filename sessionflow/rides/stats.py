@@ -34,18 +34,20 @@ def ride_stats(
     *,
     quarantine: Callable[[DataFrame], object] | None = None,
     gap: timedelta = SESSION_GAP,
+    free_form_times: bool = False,
     watermark: Watermark | None = None,
     counters: Counters | None = None,
 ) -> DataFrame:
     """Summarize the sessions in ``lines``, a table or a stream with a column ``line_text``.
 
     A bad line fails the job, unless ``quarantine`` is given. That function is called once, with the
-    table or stream of bad lines and their reasons, and should write it somewhere. A stream needs a
+    table or stream of bad lines and their reasons, and should write it somewhere. With
+    ``free_form_times``, timestamps such as "November 4 2023 1pm" are good too. A stream needs a
     ``watermark`` to close its sessions. ``counters`` are taken over the checked lines.
     """
     if lines.isStreaming and watermark is None:
         raise ValueError("a stream of lines needs a watermark to close its sessions")
-    checked = check_lines(lines)
+    checked = check_lines(lines, free_form_times)
     if counters:
         checked = counters.watch(checked)
 

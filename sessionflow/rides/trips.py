@@ -100,9 +100,10 @@ def session_pieces(
     extent = {"first_time": lowest(TIME), "last_time": highest(TIME), "count": count()}
     cells = materialize(widen_spans(cell_spans(points, RIDE, TIME, gap, extent), RIDE))
     crossed = piece_of("first_time") != piece_of("last_time")
-    singly = with_cell(points.select(*RIDE, TIME), TIME, gap).join(
-        cells.where(crossed).select(*RIDE, CELL, *BOUNDS), [*RIDE, CELL]
-    )
+
+    # Once stored, the crossed cells have a known size, so Spark can spare the points a shuffle.
+    to_split = materialize(cells.where(crossed).select(*RIDE, CELL, *BOUNDS))
+    singly = with_cell(points.select(*RIDE, TIME), TIME, gap).join(to_split, [*RIDE, CELL])
     parts = cells.where(~crossed).select(*RIDE, *BOUNDS, *extent)
     parts = parts.union(singly.select(*RIDE, *BOUNDS, TIME, TIME, F.lit(1)))
     piece = F.col("window_start").alias("session_start"), piece_of("first_time").alias("piece_no")

@@ -29,6 +29,9 @@ ENVELOPE = StructType(
     ]
 )
 
+# Within a parcel, the few envelopes that are no deliveries lie in a folder of their own.
+CHANNEL, _DATA, _CONTROL = "channel", "data", "control"
+
 _AFTER_ALL_BATCHES = 2**63 - 1
 
 
@@ -59,7 +62,10 @@ def envelopes(
     earlier_progress: DataFrame | None = None,
     end: bool = False,
 ) -> DataFrame:
-    """Wrap and stamp ``deliveries`` and ``progress``, followed by the end if ``end`` is set."""
+    """Wrap and stamp ``deliveries`` and ``progress``, followed by the end if ``end`` is set.
+
+    The result is to be written in partitions by its further column ``channel``.
+    """
     ending = spark.range(1).select(F.lit(_AFTER_ALL_BATCHES).alias("batch_no")) if end else None
     rows = empty_table(spark, ENVELOPE).drop("arrival_watermark")
     for kind, part in {DELIVERED: deliveries, PROGRESS: progress, END: ending}.items():
@@ -70,7 +76,8 @@ def envelopes(
     for part in (earlier_progress, progress):
         if part is not None:
             claims = claims.unionByName(part)
-    return with_arrival_watermark(rows, claims)
+    channel = F.when(F.col("kind") == DELIVERED, _DATA).otherwise(_CONTROL)
+    return with_arrival_watermark(rows, claims).withColumn(CHANNEL, channel)
 
 
 def deliveries_in(wrapped: DataFrame) -> DataFrame:
@@ -120,7 +127,7 @@ class Feed:
             self.folder.spark, deliveries, progress, earlier_progress=self.progress(), end=end
         )
         with self.next_parcel().publishing() as draft:
-            parcel.write.parquet(draft.path)
+            parcel.write.partitionBy(CHANNEL).parquet(draft.path)
 
     def next_parcel(self) -> Folder:
         """Where the next envelopes go. They must appear there by a rename, all files at once."""
@@ -128,30 +135,34 @@ class Feed:
 
     def stream(self) -> DataFrame:
         """All envelopes as a stream. Each step takes every parcel that is waiting."""
-        return self.folder.spark.readStream.schema(ENVELOPE).parquet(self._parcels().path)
+        return self._stream("*")
 
     def deliveries(self) -> DataFrame:
         """The deliveries as a stream."""
-        return deliveries_in(self.stream())
+        return deliveries_in(self._stream(_DATA))
 
     def progress(self) -> DataFrame:
         """The progress reports so far, as a table."""
-        spark = self.folder.spark
-        if not self._parcels().has_match():
+        spark, reports = self.folder.spark, self._parcels() / f"{CHANNEL}={_CONTROL}"
+        if not reports.has_match():
             return empty_table(spark, FEED_PROGRESS)
-        return progress_in(spark.read.schema(ENVELOPE).parquet(self._parcels().path))
+        return progress_in(spark.read.schema(ENVELOPE).parquet(reports.path))
 
     def own_watermark(self, *, flush: bool = True) -> Watermark:
         """Close windows on the feed's claims and, if ``flush`` is set, all others at its end."""
         ended = F.lit(flush) & (F.col("kind") == END)
         claim = F.when(ended, end_of_time()).otherwise(F.col("watermark_time"))
-        marks = self.stream().where(F.col("kind") != DELIVERED).select(claim.alias("claim"))
-        return Watermark(marks=marks.dropna())
+        return Watermark(marks=self._stream(_CONTROL).select(claim.alias("claim")).dropna())
 
     def wait_for_end(self) -> Watermark:
         """Close no window before the feed ends, so that no point is ever late."""
-        ends = self.stream().where(F.col("kind") == END)
+        ends = self._stream(_CONTROL).where(F.col("kind") == END)
         return Watermark(marks=ends.select(end_of_time().alias("claim")))
 
+    def _stream(self, channel: str) -> DataFrame:
+        folders = self._parcels() / f"{CHANNEL}={channel}"
+        reader = self.folder.spark.readStream.schema(ENVELOPE)
+        return reader.parquet(folders.path, recursiveFileLookup=True)
+
     def _parcels(self) -> Folder:
         return self.folder / "parcel-*"

@@ -8,14 +8,18 @@ rewritten. A table has one writer at a time, on a file system with atomic rename
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from sessionflow.functions.times import utc_date
 from sessionflow.sources.storage import Folder, remove_own
 
 STEP = "step"
 
+# A partition is shuffled in this many parts, which Spark then packs or splits further by size.
+LEAST_WRITERS = 8
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of ``schema``, in a form that the optimizer knows to be empty."""
@@ -23,10 +27,23 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).where(F.lit(False))
 
 
+def on_dates_of(rows: DataFrame, time: str, partition: str) -> Column:
+    """A filter on the date ``partition`` that prunes a table to the UTC dates found in ``rows``.
+
+    The dates are listed in the plan. The calendar bounds their number, however many rows there are.
+    """
+    days = rows.select(F.unix_date(utc_date(time))).distinct().collect()
+    return F.unix_date(partition).isin([day for (day,) in days])
+
+
 def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new Parquet table. Large partitions are split and small ones packed, by size."""
+    """Write a new Parquet table, with a few files per partition and more for a large one.
+
+    Left as they are, all tasks would write a sliver of every partition that stray rows fall in.
+    """
     if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+        salted = rows.withColumn("_writer", F.pmod(F.hash(*rows.columns), F.lit(LEAST_WRITERS)))
+        rows = salted.hint("rebalance", *partition_by, "_writer").drop("_writer")
     rows.write.partitionBy(*partition_by).parquet(path)
 
 

@@ -29,7 +29,7 @@ from sessionflow.sources.feed import (
     with_closing_batch,
 )
 from sessionflow.sources.storage import Folder, cached
-from sessionflow.sources.tables import StepLog, StepState, empty_table
+from sessionflow.sources.tables import StepLog, StepState, empty_table, on_dates_of
 from sessionflow.streaming.runner import StreamJob, append_stateful, on_each_step, start
 
 _WINDOW = struct_of(ride_id=StringType(), window_start=TimestampType())
@@ -111,10 +111,9 @@ def start_accumulating_panes(feed: Feed, folder: Folder, size: timedelta = HOUR)
         advance = advance_in(wrapped)
         added = _windowed_points(wrapped, size).groupBy(*_WINDOW.names, "batch_no").count()
         with cached(added):
-            touched = added.select(F.unix_date(utc_date("window_start"))).distinct().collect()
             closing_days = (utc_date(shift(at, -size)) for at in (advance.before, advance.after))
             earlier = output.before(step)
-            added_to = earlier.where(F.unix_date("day").isin([day for (day,) in touched]))
+            added_to = earlier.where(on_dates_of(added, "window_start", "day"))
             closed_now = earlier.where(F.col("day").between(*closing_days) & (end > advance.before))
             known = added_to.join(added, _WINDOW.names, "left_semi").unionByName(closed_now)
             so_far = known.groupBy(*_WINDOW.names).agg(F.max("count").alias("count"))

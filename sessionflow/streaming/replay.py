@@ -5,8 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.functions.values import quotient
-from sessionflow.sources.feed import END, Feed, envelopes
+from sessionflow.sources.feed import CHANNEL, Feed, envelopes
 from sessionflow.sources.storage import Folder, scratch_folder
 from sessionflow.streaming.runner import StreamJob
 
@@ -53,9 +52,10 @@ def _pack(
     if progress is not None:
         numbers = numbers.union(progress.select("batch_no"))
     low, high = (end or 0 for end in numbers.agg(F.min("batch_no"), F.max("batch_no")).first())
-    batch = F.when(F.col("kind") == END, high).otherwise(F.col("batch_no")).cast("decimal(20,0)")
-    parcel = quotient(batch - low, (high - low) // steps + 1)
+    width = (high - low) // steps + 1
+    passed = ((F.col("batch_no") >= at).cast("int") for at in range(low + width, high + 1, width))
 
     wrapped = envelopes(folder.spark, deliveries, progress, end=True)
-    wrapped.withColumn("parcel", parcel).write.partitionBy("parcel").parquet(folder.path)
+    packed = wrapped.withColumn("parcel", sum(passed, F.lit(0)))
+    packed.write.partitionBy("parcel", CHANNEL).parquet(folder.path)
     return [part for at in range(steps) if (part := folder / f"parcel={at}").exists()]

@@ -55,7 +55,11 @@ class StreamJob(NamedTuple):
 
 def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: Folder) -> StreamingQuery:
     """Start or resume ``writer``. The query gets its own settings; the session keeps its own."""
-    defaults = DEFAULT_SETTINGS | (LOCAL_DISK_SETTINGS if checkpoint.is_local() else {})
+    defaults = DEFAULT_SETTINGS
+    if checkpoint.is_local():
+        # State is not coalesced at run time, so on one machine 200 partitions would only cost time.
+        cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        defaults = DEFAULT_SETTINGS | LOCAL_DISK_SETTINGS | cores
     with _starting:
         unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
         with _settings(spark, unset | REQUIRED_SETTINGS):

@@ -1,22 +1,28 @@
-"""Session jobs on the live feed, held in Spark's state store and appended once as they close.
-
-Jobs that take a ``watermark`` wait for the end of the feed by default, so that nothing is dropped
-as late. On a feed without an end, pass ``feed.own_watermark()`` or a delay to bound their state.
-"""
+"""Session jobs on the live feed."""
 
 from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from sessionflow.functions.times import HOUR, MINUTE, instant, last_instant, seconds_between, shift
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, TimestampType
+
+from sessionflow.functions.times import (
+    HOUR,
+    MINUTE,
+    instant,
+    last_instant,
+    seconds_between,
+    shift,
+    utc_date,
+)
+from sessionflow.functions.values import holds
 from sessionflow.operators.counters import Counters
 from sessionflow.operators.measures import count, total
 from sessionflow.operators.session_table import SessionTable
 from sessionflow.operators.sessions import BOUNDS
 from sessionflow.operators.summary import summary_records
-from sessionflow.operators.watermarks import STATE_CLOCK, Watermark
+from sessionflow.operators.watermarks import Watermark, start_of_time
 from sessionflow.operators.windows import Sessions, Tumbling
 from sessionflow.rides.lateness import is_late
 from sessionflow.rides.points import (
@@ -28,11 +34,23 @@ from sessionflow.rides.points import (
     ride_sessions,
     timed_points,
 )
-from sessionflow.schemas import DROPOFF, PICKUP, SESSION_GAP
-from sessionflow.sources.feed import Feed
+from sessionflow.schemas import DROPOFF, PICKUP, SESSION_GAP, struct_of
+from sessionflow.sources.feed import Feed, advance_in, deliveries_in
 from sessionflow.sources.storage import Folder
+from sessionflow.sources.tables import StepLog, on_dates_of
 from sessionflow.streaming.runner import StreamJob, append_to_table, on_each_step
 
+_DISTINCT_POINT = struct_of(
+    ride_id=StringType(), point_idx=LongType(), event_time=TimestampType(), day=DateType()
+)
+_DISTINCT_SESSION = struct_of(
+    ride_id=StringType(),
+    window_start=TimestampType(),
+    window_end=TimestampType(),
+    count=LongType(),
+    duration=DoubleType(),
+)
+
 
 def start_live_summaries(feed: Feed, folder: Folder, gap: timedelta = SESSION_GAP) -> StreamJob:
     """Emit each session's summary once, when the feed's watermark reaches its end, and forget it.
@@ -70,22 +88,51 @@ def start_delayed_sessions(
 
 
 def start_distinct_sessions(
-    feed: Feed, folder: Folder, watermark: Watermark | None = None, gap: timedelta = SESSION_GAP
+    feed: Feed, folder: Folder, lateness: timedelta | None = None, gap: timedelta = SESSION_GAP
 ) -> StreamJob:
-    """Count sessions in which all rows with the same ride, point index and time are one point."""
-    points = (watermark or feed.wait_for_end()).attach(timed_points(feed.deliveries()), TIME)
+    """Count sessions in which all rows with the same ride, point index and time are one point.
 
-    # Unlike dropDuplicates, an aggregation collapses a flood of copies before it is shuffled.
-    distinct = points.groupBy(*RIDE, "point_idx", STATE_CLOCK).agg(F.min(TIME).alias(TIME))
-    duration = seconds_between("window_start", "last_time").alias("duration")
-    sessions = ride_sessions(distinct, {"count": count()}, gap)
-    return append_to_table(sessions.select(*RIDE, *BOUNDS, "count", duration), folder)
+    Sessions are appended when the feed ends. With a ``lateness``, points further behind the feed's
+    watermark than that are dropped, and a session is appended as soon as no point can reach it.
+
+    Every point has to be remembered. A Parquet table does that in a few bytes each, and a step
+    reads back only the dates that it touches, which is far cheaper than a state row per point.
+    """
+    seen = StepLog(folder / "points", _DISTINCT_POINT, ["day"])
+    table = SessionTable(folder / "sessions", _DISTINCT_POINT, RIDE, TIME, gap, {"count": count()})
+    output = StepLog(folder / "output", _DISTINCT_SESSION)
+    identity = [*RIDE, "point_idx", TIME]
+
+    def settled(watermark: Column) -> Column:
+        return start_of_time() if lateness is None else shift(watermark, -lateness)
+
+    def advance_sessions(wrapped: DataFrame, step: int) -> None:
+        overdue = holds(F.col(TIME) < settled(F.col("arrival_watermark")))
+        points = timed_points(deliveries_in(wrapped)).where(~overdue).select(*identity)
+        known = seen.before(step).where(on_dates_of(points, TIME, "day"))
+        same = [points[name].eqNullSafe(known[name]) for name in identity]
+        new = points.distinct().join(known, same, "left_anti")
+        seen.append(step, new.withColumn("day", utc_date(TIME)))
+        table.merge(f"step{step}", seen.at(step))
+
+        advance, end = advance_in(wrapped), F.col("window_end")
+        if advance.ended or lateness is not None:
+            closed = F.lit(advance.ended) | (end <= settled(advance.after))
+            sessions = table.read().where(closed & (end > settled(advance.before)))
+            duration = seconds_between("window_start", shift(end, -gap))
+            output.append(step, sessions.withColumn("duration", duration))
+
+    return StreamJob(on_each_step(feed.stream(), folder, advance_sessions), output.read)
 
 
 def start_hourly_totals(
     feed: Feed, folder: Folder, watermark: Watermark | None = None, gap: timedelta = SESSION_GAP
 ) -> StreamJob:
-    """Roll closed sessions up, in the same query, by the UTC hour of their last instant."""
+    """Roll closed sessions up, in the same query, by the UTC hour of their last instant.
+
+    By default this waits for the end of the feed, so that nothing is dropped as late. On a feed
+    without an end, pass ``feed.own_watermark()`` or a delay as the ``watermark``.
+    """
     points = (watermark or feed.wait_for_end()).attach(timed_points(feed.deliveries()), TIME)
     sessions = ride_sessions(points, STATUS_LOG.measures(), gap)
     closed = sessions.withColumn("closed_at", last_instant("window_end"))

@@ -198,7 +198,7 @@ def thinned(sessions: list[list[dict]]) -> list[tuple]:
 def test_thinning_is_the_same_in_one_piece_and_in_blocks(
     spark, data, monkeypatch, tables, crowded, block
 ):
-    monkeypatch.setattr(thinning, "CROWDED_INSTANTS", crowded)
+    monkeypatch.setattr(thinning, "CROWDED_ROWS", crowded)
     monkeypatch.setattr(thinning, "SPACINGS_PER_BLOCK", block)
     expected = thinned(brute_force.sessions(brute_force.points(data[tables])))
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "37"):

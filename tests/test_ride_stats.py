@@ -1,7 +1,8 @@
 """The core transform and its checks, on rides that are made up for these tests."""
 
 import json
-from datetime import timedelta
+from contextlib import suppress
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,11 +12,13 @@ from pyspark.sql.types import BooleanType, LongType, StringType
 from sessionflow import Tumbling, ride_stats, summary_records
 from sessionflow.functions.times import MINUTE
 from sessionflow.operators.records import decode_records
+from sessionflow.plans import captures, jobs
 from sessionflow.rides.lines import accepted, check_lines, require_valid
 from sessionflow.rides.points import RIDE_LOG, key_by_ride
 from sessionflow.schemas import POINT, SUMMARY, struct_of
+from tests import brute_force
 from tests.awkward import GAP, SECOND, START, odd_lines, point
-from tests.compare import assert_same_rows, records_of, rows_of
+from tests.compare import assert_same_rows, records_of, rows_of, run_sql
 from tests.frames import frame, lines_of, points_of
 
 
@@ -148,6 +151,32 @@ def test_bad_lines_can_be_set_aside_instead(spark):
     assert_same_rows(kept[0], [("missing_field", "{}"), ("blank", ""), ("blank", "")])
 
 
+def test_free_form_times_join_their_sessions_in_their_own_offset(spark):
+    texts = ("November 4 2023 6pm EDT", "2023-11-04T22:01:00Z", "5 Nov 2023 03:32 +0530", "22:03")
+    kept, lines = [], lines_of(spark, [point(timestamp=text) for text in texts])
+    summaries = ride_stats(lines, quarantine=kept.append, free_form_times=True)
+    assert rows_of(summaries.select("min_timestamp", "max_timestamp", "count")) == [
+        ("2023-11-04T18:00:00-04:00", "2023-11-05T03:32:00+05:30", 3)
+    ]
+    assert rows_of(kept[0].select("reason")) == [("bad_timestamp",)]
+
+
+def test_free_form_times_recover_recorded_lines(spark, data):
+    def has_date(text):
+        formats = ("%m/%d/%Y %X", "%d/%m/%Y %X", "%d.%m.%Y %X", "%B %d %Y %I%p")
+        for known in formats:
+            with suppress(ValueError):
+                return bool(datetime.strptime(text, known))
+        return len(text) == 13 and text.isdigit()
+
+    bad = records_of(run_sql(captures.BAD_LINES_SQL, data["medium"]))
+    untimed = [json.loads(row["line_text"]) for row in bad if row["reason"] == "bad_timestamp"]
+    recovered = sum(has_date(record["timestamp"] or "") for record in untimed)
+    valid = len(brute_force.table(data["medium"], "ride_lines")) - len(bad)
+    summaries = jobs.ride_stats_free_form_times(spark, data["medium"])
+    assert recovered and rows_of(summaries.agg(F.sum("count"))) == [(valid + recovered,)]
+
+
 def test_checking_keeps_the_declared_types(spark):
     checked = check_lines(lines_of(spark, []))
     assert checked.select(*POINT.names).schema == POINT

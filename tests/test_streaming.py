@@ -150,6 +150,16 @@ def test_totals_appear_while_the_feed_runs_if_its_watermark_is_trusted(folder):
         assert rows_of(job.result().select("hour_start", "sessions")) == [(START, 1)]
 
 
+def test_distinct_sessions_close_while_the_feed_runs_if_lateness_is_limited(folder):
+    start = partial(sessions.start_distinct_sessions, lateness=timedelta(hours=1))
+    with running(start, folder) as (job, deliver):
+        deliver(point(), point("open", START + 1), watermark=START + HOUR)
+        deliver(point(), point(point_idx=None), watermark=START + GAP + HOUR)
+        assert rows_of(job.result().select("ride_id", "count")) == [("ride", 2)]
+        deliver(point(time=START + GAP - 1), end=True)
+        assert_same_rows(job.result().select("ride_id", "count"), [("ride", 2), ("open", 1)])
+
+
 def test_closed_sessions_leave_the_display_as_the_live_summaries(spark, data):
     shown = live.wall_clock_progress_panes(spark, data["awkward"])
     fired, _ = brute_force.live_sessions(data["awkward"])
