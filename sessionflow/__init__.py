@@ -11,7 +11,7 @@ from sessionflow.rides.job import RideStatsJob
 from sessionflow.rides.stats import ride_stats
 from sessionflow.sources.feed import Feed
 from sessionflow.sources.storage import Folder
-from sessionflow.sources.text_files import read_lines, stream_lines
+from sessionflow.sources.text_files import read_lines, read_numbered_lines, stream_lines
 
 __all__ = [
     "AllTime",
@@ -27,6 +27,7 @@ __all__ = [
     "describe_records",
     "measures",
     "read_lines",
+    "read_numbered_lines",
     "ride_stats",
     "stream_lines",
     "summarize",

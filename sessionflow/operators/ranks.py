@@ -16,16 +16,14 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bin_width: in
     A histogram with bins of ``bin_width`` finds where the middle lies, and only the distinct values
     of those bins are then ranked. A task sees one group's bins, or one bin's distinct values.
     """
-    binned = rows.where(F.col(value).isNotNull()).select(
-        *keys, value, quotient(F.col(value), bin_width).alias("_bin")
-    )
-    size = F.sum("count").over(Window.partitionBy(*keys))
-    bins = binned.groupBy(*keys, "_bin").count().withColumn("_size", size)
-    middle_bins = _middle(bins, keys, "_bin", F.lit(0)).drop("count")
-
-    values = binned.join(middle_bins, [*keys, "_bin"])
-    counted = values.groupBy(*values.columns).count()
-    middle = _middle(counted, [*keys, "_bin"], value, F.col("_before"))
+    values = rows.dropna(subset=value).groupBy(*keys, value).count()
+    values = values.withColumn("_bin", quotient(F.col(value), bin_width))
+    bins = values.groupBy(*keys, "_bin").agg(F.sum("count").alias("count"))
+    sized = bins.withColumn("_size", F.sum("count").over(Window.partitionBy(*keys)))
+    middle_bins = _middle(sized, keys, "_bin", F.lit(0)).drop("count")
+
+    candidates = values.join(middle_bins, [*keys, "_bin"])
+    middle = _middle(candidates, [*keys, "_bin"], value, F.col("_before"))
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
 
 

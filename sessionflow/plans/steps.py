@@ -45,11 +45,14 @@ def _captures(spark: SparkSession, data_dir: str) -> str:
 
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that the batch job reads from the capture files."""
-    return text_files.read_lines(spark, _captures(spark, data_dir))
+    """The lines that are read from the capture files, each with its place in its file."""
+    return text_files.read_numbered_lines(spark, _captures(spark, data_dir))
 
 
-CAPTURED_LINES_SQL = "SELECT file_name, line_text FROM ride_lines"
+NUMBERED_LINES_SQL = """
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS line_no, line_text
+FROM ride_lines
+"""
 
 
 def scan_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +63,9 @@ def scan_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result()
 
 
+CAPTURED_LINES_SQL = "SELECT file_name, line_text FROM ride_lines"
+
+
 def parse_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member of each line that is a JSON object, before any schema is applied."""
     return explode_members(datasets.ride_lines(spark, data_dir), "line_text").drop("line_text")

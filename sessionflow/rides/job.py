@@ -5,7 +5,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from sessionflow.operators.watermarks import Watermark, end_of_time
 from sessionflow.rides.lines import line_counters
@@ -76,34 +75,29 @@ class RideStatsJob:
         ending = state / "control" / "end"
         ended_before = ending.exists()
         marks = self.spark.readStream.text(f"{ending.path}*").select(end_of_time().alias("claim"))
-        counters, queries = line_counters(), []
-
-        def write(records: DataFrame, folder: str, name: str) -> StreamingQuery:
-            queries.append(start(self.spark, json_lines_sink(records, folder), state / name))
-            return queries[-1]
-
-        def set_aside(bad_lines: DataFrame) -> None:
-            write(bad_lines, self.quarantine, "quarantine")
-
+        counters, bad_lines = line_counters(), []
+        summaries = ride_stats(
+            stream_lines(self.spark, self.input, files_per_step),
+            quarantine=bad_lines.append if self.quarantine else None,
+            gap=self.gap,
+            free_form_times=self.free_form_times,
+            watermark=Watermark(delay, marks),
+            counters=counters,
+        )
+        sessions = start(self.spark, json_lines_sink(summaries, self.output), state / "sessions")
         try:
-            summaries = ride_stats(
-                stream_lines(self.spark, self.input, files_per_step),
-                quarantine=set_aside if self.quarantine else None,
-                gap=self.gap,
-                free_form_times=self.free_form_times,
-                watermark=Watermark(delay, marks),
-                counters=counters,
-            )
-            sessions = write(summaries, self.output, "sessions")
-            for query in queries:
-                query.processAllAvailable()
+            sessions.processAllAvailable()
             if not (more_to_come or ended_before):
                 with ending.publishing() as draft:
                     self.spark.range(0, 1, 1, 1).select(F.lit("end")).write.text(draft.path)
-                sessions.processAllAvailable()
+
+            # Started only now, the quarantine finds every file that the sessions have read.
+            for stream in bad_lines:
+                sink = json_lines_sink(stream, self.quarantine).trigger(availableNow=True)
+                start(self.spark, sink, state / "quarantine").awaitTermination()
+            sessions.processAllAvailable()
         finally:
-            for query in queries:
-                query.stop()
+            sessions.stop()
 
         counts = counters.report(sessions)
         if ended_before and counts["correct_timestamps"]:

@@ -1,15 +1,12 @@
 """Newline-delimited text files, as tables and as streams."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from sessionflow.functions.json_text import encode_json
-from sessionflow.functions.values import quotient
-from sessionflow.sources.storage import Folder
-
-LINES_PER_PART = 250_000
+from sessionflow.sources.storage import Folder, materialize
 
 _CAPTURE_PREFIX = "file_name="
 
@@ -19,6 +16,22 @@ def read_lines(spark: SparkSession, pattern: str | list[str]) -> DataFrame:
     return _named_lines(spark.read.text(pattern, recursiveFileLookup=True))
 
 
+def read_numbered_lines(spark: SparkSession, pattern: str | list[str]) -> DataFrame:
+    """:func:`read_lines` with each line's ``line_no`` in its file, from 1. It reads twice.
+
+    A task knows only the order of the lines within its own blocks of a file. So the lines of each
+    block are counted first, and a block's numbers start after those of the blocks before it.
+    """
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block")
+    files = spark.read.text(pattern, recursiveFileLookup=True)
+    lines = _named_lines(files, block, F.monotonically_increasing_id().alias("serial"))
+    through = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
+    blocks = lines.groupBy("file_name", "block").agg((through - F.max("serial")).alias("shift"))
+    numbered = lines.join(materialize(blocks.drop("file_name")), "block")
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    return numbered.select("file_name", line_no, "line_text")
+
+
 def stream_lines(spark: SparkSession, pattern: str, files_per_step: int | None = None) -> DataFrame:
     """:func:`read_lines` as a stream, which also picks up files that appear later."""
     reader = spark.readStream
@@ -31,10 +44,10 @@ def write_captures(lines: DataFrame, folder: str) -> None:
     """Write ``line_text``, unchanged and in ``line_no`` order, as one capture per ``file_name``.
 
     A capture is a folder of part files, so that many tasks can share the writing of a very long
-    one. The readers above report its lines under the capture's name, as for a plain file.
+    one. The readers here report its lines under the capture's name, as for a plain file.
     """
-    part = quotient(F.col("line_no"), LINES_PER_PART)
-    in_order = lines.repartition("file_name", part).sortWithinPartitions("file_name", "line_no")
+    place = ("file_name", "line_no")
+    in_order = lines.repartitionByRange(*place).sortWithinPartitions(*place)
     with Folder(lines.sparkSession, folder).publishing() as draft:
         in_order.select("file_name", "line_text").write.partitionBy("file_name").text(draft.path)
 
@@ -66,7 +79,7 @@ def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> Dat
     return spark.read.json(folder, schema=schema, mode="FAILFAST")
 
 
-def _named_lines(files: DataFrame) -> DataFrame:
+def _named_lines(files: DataFrame, *extra: Column) -> DataFrame:
     path = F.col("_metadata.file_path")
     parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
 
@@ -75,7 +88,8 @@ def _named_lines(files: DataFrame) -> DataFrame:
     name = F.when(parent.startswith(_CAPTURE_PREFIX), capture).otherwise(
         F.substring_index(path, "/", -1)
     )
-    return files.select(_unescape(name).alias("file_name"), F.col("value").alias("line_text"))
+    text = F.col("value").alias("line_text")
+    return files.select(_unescape(name).alias("file_name"), text, *extra)
 
 
 def _unescape(text: Column) -> Column:

@@ -15,10 +15,10 @@ from sessionflow.rides.lines import accepted, check_lines
 from sessionflow.rides.stats import ride_stats_per_file
 from sessionflow.schemas import SUMMARY
 from sessionflow.sources import datasets
-from sessionflow.sources.text_files import write_captures
+from sessionflow.sources.text_files import read_numbered_lines, write_captures
 from tests.awkward import GAP, HOUR, SECOND, START, point
 from tests.compare import assert_same_rows, rows_of
-from tests.frames import frame
+from tests.frames import frame, setting
 
 
 def put(path: Path, *lines: dict | str) -> None:
@@ -124,6 +124,17 @@ def test_plain_and_compressed_files_are_read_under_their_names(spark, tmp_path):
     assert capture_inventory(spark, str(tmp_path / "*.GZ")).isEmpty()
 
 
+def test_lines_are_numbered_although_many_tasks_read_a_file(spark, tmp_path):
+    files = {"long.txt": [f"line {n}" * (n % 4) for n in range(300)], "short.txt": ["", "end"]}
+    for name, lines in files.items():
+        put(tmp_path / name, *lines)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "200"):
+        assert_same_rows(
+            read_numbered_lines(spark, str(tmp_path)),
+            [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)],
+        )
+
+
 def test_only_good_files_leave_output(spark, tmp_path):
     good = json.dumps(point())
     rows = [("good", 1, good), ("bad", 1, good), ("bad", 2, "")]

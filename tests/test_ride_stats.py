@@ -39,6 +39,12 @@ def test_each_odd_line_gets_its_reason(spark):
     assert dict(rows_of(checked.select("line_text", "reason"))) == odd_lines()
 
 
+def test_very_long_texts_are_kept_whole(spark):
+    statuses = ["🚕" * 50_000, '\\"' * 50_000, "x" * 1_000_000]
+    checked = check_lines(lines_of(spark, [point(ride_status=status) for status in statuses]))
+    assert rows_of(checked.select("reason", "ride_status")) == [(None, it) for it in statuses]
+
+
 def test_records_of_another_schema(spark):
     lines = frame(spark, "raw string", [('{"n": 1, "s": "a"}',), ('{"s": "b", "n": 2}',), (None,)])
     decoded = decode_records(lines, "raw", struct_of(n=LongType(), s=StringType()))
