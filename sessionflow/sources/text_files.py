@@ -17,14 +17,15 @@ def read_lines(spark: SparkSession, pattern: str | list[str]) -> DataFrame:
 
 
 def read_numbered_lines(spark: SparkSession, pattern: str | list[str]) -> DataFrame:
-    """:func:`read_lines` with each line's ``line_no`` in its file, from 1. It reads twice.
+    """:func:`read_lines` with each line's ``line_no`` in its file, from 1.
 
     A task knows only the order of the lines within its own blocks of a file. So the lines of each
     block are counted first, and a block's numbers start after those of the blocks before it.
+    The lines are stored in between, because a second read might cut the files differently.
     """
     block = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block")
     files = spark.read.text(pattern, recursiveFileLookup=True)
-    lines = _named_lines(files, block, F.monotonically_increasing_id().alias("serial"))
+    lines = materialize(_named_lines(files, block, F.monotonically_increasing_id().alias("serial")))
     through = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
     blocks = lines.groupBy("file_name", "block").agg((through - F.max("serial")).alias("shift"))
     numbered = lines.join(materialize(blocks.drop("file_name")), "block")
