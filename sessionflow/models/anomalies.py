@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.values import finite
 from sessionflow.operators.ranks import with_rank
-from sessionflow.rides.fleet import QUANTILE_ACCURACY
+from sessionflow.operators.ranks import QUANTILE_ACCURACY
 from sessionflow.rides.points import RIDE
 from sessionflow.rides.tracks import trip_measures
 from sessionflow.sources.storage import materialize

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.geo import grid_cell
 from sessionflow.functions.times import instant
-from sessionflow.rides.fleet import quantile_columns
+from sessionflow.operators.ranks import quantile_columns
 from sessionflow.rides.points import RIDE, TIME
 from sessionflow.rides.trips import LONGEST_TRIP, complete_trips
 from sessionflow.sources.storage import materialize

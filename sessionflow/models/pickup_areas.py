@@ -9,7 +9,7 @@ error, never worse than that plain division of the city.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sessionflow.functions.geo import is_usable, position
@@ -17,10 +17,13 @@ from sessionflow.rides.points import has_status
 from sessionflow.schemas import PICKUP
 from sessionflow.sources.storage import materialize
 
-SETTLED_DEGREES = 0.0005
+CELL_DEGREES = 0.001
+SETTLED_DEGREES = 0.0008
 
 Centre = tuple[float, float]
 
+_AXES = ("latitude", "longitude")
+
 
 def pickup_areas(deliveries: DataFrame, areas: int = 8) -> DataFrame:
     """The centres of so many ``areas``, from south to north, with their pickups and squared error.
@@ -31,7 +34,7 @@ def pickup_areas(deliveries: DataFrame, areas: int = 8) -> DataFrame:
     places = materialize(pickups.groupBy("latitude", "longitude").count())
     centres = [(row.latitude, row.longitude) for row in places.take(areas + 1)]
     if len(centres) > areas:
-        centres = _settle(places, areas)
+        centres = _find_centres(places, areas)
 
     ordered = sorted(centres) or [(0.0, 0.0)]
     latitudes, longitudes = (F.lit(list(values)) for values in zip(*ordered))
@@ -46,12 +49,22 @@ def pickup_areas(deliveries: DataFrame, areas: int = 8) -> DataFrame:
     )
 
 
-def _settle(places: DataFrame, areas: int) -> list[Centre]:
-    (everywhere,) = _describe(_assign(places, [(0.0, 0.0)]))
-    north, east = F.col("latitude") > everywhere.mean[0], F.col("longitude") > everywhere.mean[1]
-    quadrant = (2 * north.cast("int") + east.cast("int")) % areas
-    quadrants = _describe(places.withColumns({"area": quadrant, "error": F.lit(0.0)}))
-    centres = [tuple(group.mean) for group in quadrants]
+def _find_centres(places: DataFrame, areas: int) -> list[Centre]:
+    """Settle the centres on a map of small cells first, so that few passes read all ``places``.
+
+    The cells are aligned to the mean, so that each lies within one quadrant.
+    """
+    middle = places.agg(*_means()).first()
+    north, east = (F.ceil((F.col(axis) - middle[axis]) / CELL_DEGREES) for axis in _AXES)
+    cells = places.groupBy(north.alias("north"), east.alias("east"))
+    cells = materialize(cells.agg(*_means(), F.sum("count").alias("count")))
+    quadrant = (2 * (F.col("north") > 0).cast("int") + (F.col("east") > 0).cast("int")) % areas
+    quadrants = cells.groupBy(quadrant).agg(*_means()).select(*_AXES).collect()
+    return _settle(places, _settle(cells, sorted(map(tuple, quadrants)), areas), areas)
+
+
+def _settle(places: DataFrame, centres: list[Centre], areas: int) -> list[Centre]:
+    """Move each centre to its mean until none moves far, and add centres to the worst areas."""
     while True:
         groups = _describe(_assign(places, centres))
         moved = max(math.dist(centres[group.area], group.mean) for group in groups)
@@ -81,12 +94,19 @@ def _assign(places: DataFrame, centres: Sequence[Centre]) -> DataFrame:
 
 def _describe(assigned: DataFrame) -> list[Row]:
     """Each area's mean, its error, and one of its positions, drawn in proportion to error."""
-    weight = F.col("count")
-    means = (F.sum(F.col(name) * weight) / F.sum(weight) for name in ("latitude", "longitude"))
     uniform = (F.pmod(F.xxhash64("latitude", "longitude"), F.lit(2**32)) + 0.5) / 2**32
     groups = assigned.groupBy("area").agg(
-        F.array(*means).alias("mean"),
+        F.array(*_means()).alias("mean"),
         F.sum("error").alias("error"),
         F.max_by(position(), F.col("error") / -F.log(uniform)).alias("candidate"),
     )
     return sorted(groups.collect())
+
+
+def _means() -> list[Column]:
+    """The weighted mean position, clamped so that it is exact for a lone position."""
+    means = {axis: F.sum(F.col(axis) * F.col("count")) / F.sum("count") for axis in _AXES}
+    return [
+        F.least(F.greatest(mean, F.min(axis)), F.max(axis)).alias(axis)
+        for axis, mean in means.items()
+    ]

@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+# How many steps of a stream can be added up. For longer runs, use a query listener.
+REMEMBERED_STEPS = 2_000
+
 logger = logging.getLogger(__name__)
 
 
@@ -34,7 +37,9 @@ class Counters:
         if query is None:
             steps = [self._observed()]
         else:
-            observed = (progress.observedMetrics for progress in query.recentProgress)
+            observed = [progress.observedMetrics for progress in query.recentProgress]
+            if len(observed) >= REMEMBERED_STEPS - 1:
+                logger.warning("%s: only the last %d steps are counted", self.name, len(observed))
             steps = [metrics[self.name].asDict() for metrics in observed if self.name in metrics]
         counts = {name: sum(step.get(name, 0) for step in steps) for name in self._conditions}
         logger.info("%s: %s", self.name, counts)

@@ -20,7 +20,7 @@ from sessionflow.functions.times import (
     written_offset,
 )
 from sessionflow.functions.values import quotient
-from sessionflow.operators.records import evaluate_once
+from sessionflow.operators.barriers import evaluate_once
 
 # The months in order, and the zone names that are understood, with their hours ahead of UTC.
 MONTHS = (

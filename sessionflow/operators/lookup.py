@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.times import MINUTE, floor_time
 from sessionflow.functions.values import quotient
-from sessionflow.operators.records import evaluate_once
+from sessionflow.operators.barriers import evaluate_once
 
 INLINE_STEPS = 4096
 

@@ -10,6 +10,7 @@ The sample decides where work is done and has no effect on any result.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -76,7 +77,7 @@ def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """
     rows = rows.select(*keys, *order)
     row = F.struct(*order)
-    cuts = _sample_cuts(rows, keys, row)
+    cuts = _sample_cuts(rows, keys, row, SLICES_PER_PARTITION * shuffle_partitions(rows))
     if any(cuts["repeats"].to_pylist()):
         rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     else:
@@ -91,33 +92,23 @@ def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     )
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], row: Column):
-    """An Arrow table of the sorted cuts per key, within ``BROADCAST_BYTES``.
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], row: Column, lots: int) -> pa.Table:
+    """The sorted ``_cuts`` per key, how many they are, and whether any of them ``repeats``.
 
-    Each cut is the winner of one of a fixed number of lots, which bounds their number by the size
-    of the cluster instead of the data. If the rows are too wide even so, there are fewer lots.
+    Each cut is the winner of one of so many ``lots``, which bounds their number by the size of the
+    cluster instead of the data. If they are too large to broadcast even so, there are fewer lots.
     """
-    lots = SLICES_PER_PARTITION * shuffle_partitions(rows)
-    drawn = rows.sample(1 / SMALLEST_MEAN_SLICE, seed=0).withColumn("_ticket", F.rand(seed=1))
-    entry = F.struct(*keys, row.alias("cut"))
-    while True:
-        lot = F.floor(F.col("_ticket") * lots)
-        winners = drawn.groupBy(lot).agg(F.min_by(entry, "_ticket").alias("winner"))
-        by_key = (
-            winners.select("winner.*")
-            .where(F.lit(lots > 0))
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
-        )
-        cuts = by_key.withColumns(
-            {
-                "length": F.size("_cuts"),
-                "repeats": F.exists(
-                    F.sequence(F.lit(1), F.size("_cuts")),
-                    lambda at: F.get("_cuts", at) == F.get("_cuts", at - 1),
-                ),
-            }
-        ).toArrow()
-        if cuts.nbytes <= BROADCAST_BYTES or lots == 0:
-            return cuts
-        lots //= 4
+    drawn = rows.sample(1 / SMALLEST_MEAN_SLICE if lots else 0.0, seed=0)
+    ticket, cuts = F.col("_ticket"), F.col("_cuts")
+    sample = (
+        drawn.withColumn("_ticket", F.rand(seed=1))
+        .groupBy(F.floor(ticket * lots))
+        .agg(F.min_by(F.struct(*keys, row.alias("_cut")), ticket).alias("winner"))
+        .select("winner.*")
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"), F.count("*").alias("length"))
+    )
+    equals_next = F.transform(cuts, lambda cut, at: cut == F.get(cuts, at + 1))
+    table = sample.withColumn("repeats", F.array_contains(equals_next, True)).toArrow()
+    fits = table.nbytes <= BROADCAST_BYTES or not lots
+    return table if fits else _sample_cuts(rows, keys, row, lots // 4)

@@ -1,6 +1,6 @@
-"""Exact medians and ranks from histograms, so that no large group is sorted in one task."""
+"""Quantiles, medians and ranks, without sorting any large group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,15 @@ from sessionflow.functions.values import quotient
 from sessionflow.operators.lookup import with_highest_before
 from sessionflow.operators.ordered import SLICE, slice_in_order
 
+# An estimated quantile is off by at most one row in this many.
+QUANTILE_ACCURACY = 10_000
+
+
+def quantile_columns(value: Column | str, quantiles: Mapping[str, float]) -> list[Column]:
+    """Aggregates that estimate named quantiles of ``value``, all from one mergeable summary."""
+    estimates = F.percentile_approx(value, list(quantiles.values()), QUANTILE_ACCURACY)
+    return [estimates[at].alias(name) for at, name in enumerate(quantiles)]
+
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bin_width: int) -> DataFrame:
     """``keys`` and the ``median`` of the whole number ``value``; the mean of two middle values.

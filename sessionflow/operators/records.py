@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from sessionflow.functions import json_text
 from sessionflow.functions.values import holds
+from sessionflow.operators.barriers import evaluate_once
 
 # The types that a field can have, with the pattern of their values in an ordinary line.
 _ORDINARY_VALUE = {
@@ -20,15 +21,6 @@ _ORDINARY_VALUE = {
 }
 
 
-def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column in such a way that filtering on it does not compute it again.
-
-    Catalyst moves a filter below a projection by copying the projected expression into it. It
-    cannot move one below a generator, so the value is produced by exploding an array of one.
-    """
-    return rows.withColumn(name, F.explode_outer(F.array(value)))
-
-
 def decode_records(lines: DataFrame, text: str, schema: StructType) -> DataFrame:
     """Add the fields of ``schema``, read from the JSON column ``text``, and a ``reason`` column.
 

@@ -15,8 +15,8 @@ from sessionflow.functions.times import (
     seconds_between,
     written_offset,
 )
+from sessionflow.operators.barriers import evaluate_once
 from sessionflow.operators.measures import Measure, Measures, count, earliest, latest
-from sessionflow.operators.records import evaluate_once
 from sessionflow.operators.sessions import BOUNDS
 from sessionflow.operators.windows import Windowing
 

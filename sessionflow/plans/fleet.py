@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.plans import sql_parts as sql
-from sessionflow.plans.windows import recorded_points
+from sessionflow.plans.inputs import recorded_points
 from sessionflow.rides import fleet, tracks, trips
 from sessionflow.sources import datasets
 from sessionflow.sources.storage import scratch_folder

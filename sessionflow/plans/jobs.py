@@ -1,16 +1,17 @@
 """The ride summary job in all its forms: as a transform, from file to file, and as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from sessionflow import cli
 from sessionflow.plans import sql_parts as sql
+from sessionflow.plans.inputs import as_capture_files, halves_by_name
 from sessionflow.rides import stats
-from sessionflow.rides.job import RideStatsJob
 from sessionflow.rides.publishing import local_time_report
+from sessionflow.schemas import SUMMARY
 from sessionflow.sources import datasets
 from sessionflow.sources.storage import Folder, scratch_folder
 from sessionflow.sources.tables import publish_table
-from sessionflow.sources.text_files import write_captures, write_json_lines
+from sessionflow.sources.text_files import read_json_lines, write_captures, write_json_lines
 
 STREAM_STEPS = 2
 
@@ -34,31 +35,27 @@ def ride_stats_free_form_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the batch job writes when it is given the captures as text files."""
-    job = _job_in(scratch_folder(spark, "batch-job"))
-    write_captures(datasets.ride_lines(spark, data_dir), job.input)
-    job.run_batch()
-    return job.summaries()
+    captures = as_capture_files(datasets.ride_lines(spark, data_dir))
+    return _run_job(captures, scratch_folder(spark, "batch-job"))
 
 
 def ride_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the streaming job writes when it reads the same files in several steps."""
-    scratch, lines = scratch_folder(spark, "stream-job"), datasets.ride_lines(spark, data_dir)
-    job, files = _job_in(scratch), lines.select("file_name").distinct().count()
-    write_captures(lines, job.input)
-    job.run_stream((scratch / "checkpoint").path, files_per_step=files // STREAM_STEPS + 1)
-    return job.summaries()
+    lines = datasets.ride_lines(spark, data_dir)
+    files_per_step = lines.select("file_name").distinct().count() // STREAM_STEPS + 1
+    options = ("--streaming", f"--files-per-step={files_per_step}")
+    return _run_job(as_capture_files(lines), scratch_folder(spark, "stream-job"), *options)
 
 
 def ride_stats_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the streaming job writes if it stops after half the files and resumes with the rest."""
-    scratch, lines = scratch_folder(spark, "restarted-job"), datasets.ride_lines(spark, data_dir)
-    job, checkpoint = _job_in(scratch), (scratch / "checkpoint").path
-    earlier, later = halves_by_name(lines)
-    write_captures(earlier, f"{job.input}/earlier")
-    job.run_stream(checkpoint, more_to_come=True)
-    write_captures(later, f"{job.input}/later")
-    job.run_stream(checkpoint)
-    return job.summaries()
+    scratch = scratch_folder(spark, "restarted-job")
+    inbox, options = scratch / "inbox", ("--streaming", f"--checkpoint={scratch.path}/checkpoint")
+    earlier, later = halves_by_name(datasets.ride_lines(spark, data_dir))
+    write_captures(earlier, (inbox / "earlier").path)
+    _run_job(inbox.path, scratch, *options, "--more-to-come")
+    write_captures(later, (inbox / "later").path)
+    return _run_job(inbox.path, scratch, *options)
 
 
 def ride_stats_strict_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,19 +95,14 @@ GROUP BY ROLLUP (local_date, local_hour)
 """
 
 
-def halves_by_name(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines of the first half of the files by name, and those of the other files."""
-    names = lines.select("file_name").distinct()
-    middle = names.orderBy("file_name").offset(names.count() // 2).first()
-    in_first_half = F.col("file_name") < (middle.file_name if middle else "")
-    return lines.where(in_first_half), lines.where(~in_first_half)
-
-
 def _set_aside(bad_lines: DataFrame) -> None:
     quarantine = scratch_folder(bad_lines.sparkSession, "ride-stats") / "quarantine"
     write_json_lines(bad_lines, quarantine.path)
 
 
-def _job_in(scratch: Folder) -> RideStatsJob:
-    folders = ((scratch / name).path for name in ("captures", "summaries", "quarantine"))
-    return RideStatsJob(scratch.spark, *folders)
+def _run_job(pattern: str, folder: Folder, *options: str) -> DataFrame:
+    """Run the command line in quarantine mode, and read back all summaries in ``folder``."""
+    output, quarantine = (folder / "summaries").path, (folder / "quarantine").path
+    places = (f"--input={pattern}", f"--output={output}", f"--quarantine={quarantine}")
+    cli.run(folder.spark, cli.parse_arguments([*places, *options]))
+    return read_json_lines(folder.spark, output, SUMMARY)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.plans import sql_parts as sql
-from sessionflow.plans.windows import recorded_points
+from sessionflow.plans.inputs import recorded_points
 from sessionflow.rides import lateness
 from sessionflow.rides.publishing import DailySessionTable, SessionsByDate
 from sessionflow.sources import datasets

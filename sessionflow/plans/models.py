@@ -13,7 +13,7 @@ from sessionflow.models import (
     resumption,
     routes,
 )
-from sessionflow.plans.windows import recorded_points
+from sessionflow.plans.inputs import recorded_points
 from sessionflow.sources import datasets
 
 # Predictions are made from this time on, by models that know only what came before.

@@ -9,7 +9,7 @@ from sessionflow.operators.sessions import BOUNDS
 from sessionflow.operators.summary import summary_records
 from sessionflow.operators.windows import AllTime, Sessions, Tumbling
 from sessionflow.plans import sql_parts as sql
-from sessionflow.plans.windows import recorded_points
+from sessionflow.plans.inputs import as_capture_files, recorded_points
 from sessionflow.rides import points
 from sessionflow.rides.lines import check_lines, is_valid
 from sessionflow.rides.points import RIDE, RIDE_LOG, TIME
@@ -38,15 +38,10 @@ def _sessions(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
     return points.ride_sessions(recorded_points(spark, data_dir), chosen)
 
 
-def _captures(spark: SparkSession, data_dir: str) -> str:
-    folder = (scratch_folder(spark, "captures") / "files").path
-    text_files.write_captures(datasets.ride_lines(spark, data_dir), folder)
-    return folder
-
-
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that are read from the capture files, each with its place in its file."""
-    return text_files.read_numbered_lines(spark, _captures(spark, data_dir))
+    captures = as_capture_files(datasets.ride_lines(spark, data_dir))
+    return text_files.read_numbered_lines(spark, captures)
 
 
 NUMBERED_LINES_SQL = """
@@ -57,7 +52,7 @@ FROM ride_lines
 
 def scan_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the streaming job reads from the same files."""
-    lines = text_files.stream_lines(spark, _captures(spark, data_dir))
+    lines = text_files.stream_lines(spark, as_capture_files(datasets.ride_lines(spark, data_dir)))
     job = append_to_table(lines, scratch_folder(spark, "scanned-lines"))
     run_until_idle(job.query)
     return job.result()

@@ -13,6 +13,7 @@ from sessionflow.operators.summary import EventLog, summarize, summary_records
 from sessionflow.operators.thinning import thin_sessions
 from sessionflow.operators.windows import AllTime, Sessions, Tumbling
 from sessionflow.plans import sql_parts as sql
+from sessionflow.plans.inputs import recorded_points
 from sessionflow.rides import trips
 from sessionflow.rides.points import (
     POINT_ORDER,
@@ -21,7 +22,6 @@ from sessionflow.rides.points import (
     TIME,
     repair_counters,
     repair_event_time,
-    timed_points,
 )
 from sessionflow.schemas import POINT, SESSION_GAP
 from sessionflow.sources import datasets
@@ -33,11 +33,6 @@ USER_LOG = EventLog(keys=("user_id",), time="ts", status="event_type", tie_break
 VISITS = Sessions(6 * HOUR)
 
 
-def recorded_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded deliveries that have a ride and a readable timestamp."""
-    return timed_points(datasets.ride_points(spark, data_dir))
-
-
 def session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point with the number and the bounds of its session."""
     points = recorded_points(spark, data_dir).select("message_id", "batch_no", *RIDE, TIME)

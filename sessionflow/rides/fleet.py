@@ -1,9 +1,8 @@
 """Reports on the fleet as a whole: its load, its sessions and its busiest ids."""
 
-from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.times import (
@@ -18,6 +17,7 @@ from sessionflow.functions.times import (
     utc_date,
 )
 from sessionflow.operators.measures import count, total
+from sessionflow.operators.ranks import quantile_columns
 from sessionflow.operators.salting import with_group_totals
 from sessionflow.operators.summary import summarize
 from sessionflow.operators.windows import Sessions
@@ -28,15 +28,6 @@ from sessionflow.sources.storage import materialize
 # A sketch of 2**15 buckets takes 16 KiB and has a standard error of 0.6%.
 SKETCH_BITS = 15
 
-# An estimated quantile is off by at most one row in this many.
-QUANTILE_ACCURACY = 10_000
-
-
-def quantile_columns(value: Column | str, quantiles: Mapping[str, float]) -> list[Column]:
-    """Aggregates that estimate named quantiles of ``value``, all from one mergeable summary."""
-    estimates = F.percentile_approx(value, list(quantiles.values()), QUANTILE_ACCURACY)
-    return [estimates[at].alias(name) for at, name in enumerate(quantiles)]
-
 
 def dated_sessions(points: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each session's UTC date, ride, start, size and duration."""

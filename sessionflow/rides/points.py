@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.functions.times import format_iso_offset, instant, parse_timestamp, shift
+from sessionflow.operators.barriers import evaluate_once
 from sessionflow.operators.counters import Counters
 from sessionflow.operators.free_form_times import parse_free_form
 from sessionflow.operators.measures import Measures
-from sessionflow.operators.records import evaluate_once
 from sessionflow.operators.summary import EventLog
 from sessionflow.operators.windows import Sessions
 from sessionflow.schemas import FALLBACK_TIME, POINT, SESSION_GAP

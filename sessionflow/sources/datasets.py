@@ -6,17 +6,20 @@ from pyspark.sql.types import StructType, TimestampNTZType
 
 from sessionflow import schemas
 from sessionflow.functions.times import from_utc_clock
+from sessionflow.sources.storage import Folder
+
+_BYTES_PER_CORE = 2 << 20
 
 
 def ride_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture files of the feed, one row per raw line.
 
-    Lines compress so well that Spark's splits understate the work of parsing them, so a table with
-    too few splits to occupy even half of the cores is spread over all of them.
+    Lines compress so well that Spark's splits understate the work of parsing them, so a table too
+    small to be split among the cores is spread over them by a shuffle.
     """
     lines = _table(spark, data_dir, "ride_lines", schemas.CAPTURED_LINE)
     cores = spark.sparkContext.defaultParallelism
-    if 2 * lines.rdd.getNumPartitions() >= cores:
+    if Folder(spark, f"{data_dir}/ride_lines.parquet").size() >= cores * _BYTES_PER_CORE:
         return lines
     return lines.repartition(cores, "file_name", F.shiftright("line_no", 10))
 

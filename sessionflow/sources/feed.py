@@ -143,10 +143,10 @@ class Feed:
 
     def progress(self) -> DataFrame:
         """The progress reports so far, as a table."""
-        spark, reports = self.folder.spark, self._parcels() / f"{CHANNEL}={_CONTROL}"
-        if not reports.has_match():
+        spark, reports = self.folder.spark, (self._parcels() / f"{CHANNEL}={_CONTROL}").matches()
+        if not reports:
             return empty_table(spark, FEED_PROGRESS)
-        return progress_in(spark.read.schema(ENVELOPE).parquet(reports.path))
+        return progress_in(spark.read.schema(ENVELOPE).parquet(*reports))
 
     def own_watermark(self, *, flush: bool = True) -> Watermark:
         """Close windows on the feed's claims and, if ``flush`` is set, all others at its end."""

@@ -29,6 +29,11 @@ class Folder:
         files, path = self._resolve()
         return files.exists(path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        files, path = self._resolve()
+        return files.getContentSummary(path).getLength()
+
     def is_local(self) -> bool:
         """Whether this path is on the machine's own file system."""
         files, _ = self._resolve()
@@ -74,7 +79,7 @@ class Folder:
             raise
 
     def _resolve(self) -> tuple[Any, Any]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 

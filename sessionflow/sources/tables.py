@@ -23,8 +23,7 @@ LEAST_WRITERS = 8
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of ``schema``, in a form that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).where(F.lit(False))
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def on_dates_of(rows: DataFrame, time: str, partition: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.functions.times import HOUR, floor_time, seconds_between
-from sessionflow.rides.fleet import quantile_columns
+from sessionflow.operators.ranks import quantile_columns
 from sessionflow.rides.lateness import is_late
 from sessionflow.rides.points import TIME, assign_event_time
 from sessionflow.schemas import SESSION_GAP

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sessionflow.operators.counters import Counters
+from sessionflow.operators.counters import REMEMBERED_STEPS, Counters
 from sessionflow.sources.storage import Folder
 from sessionflow.sources.tables import StepLog
 
@@ -30,7 +30,7 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.numRecentProgressUpdates": "100000",
+    "spark.sql.streaming.numRecentProgressUpdates": str(REMEMBERED_STEPS),
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 

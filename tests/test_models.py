@@ -18,7 +18,7 @@ from sessionflow.models import (
     routes,
 )
 from sessionflow.plans import models
-from sessionflow.plans.windows import recorded_points
+from sessionflow.plans.inputs import recorded_points
 from tests import brute_force
 from tests.awkward import HOUR, SECOND, START, at, point
 from tests.compare import records_of, rows_of
@@ -194,6 +194,12 @@ def test_few_positions_are_areas_of_their_own(spark):
     assert found == [(1, 1.0, -69.8, 1, 0.0), (2, 2.0, -69.8, 2, 0.0)]
 
 
+def test_positions_within_one_cell_still_give_all_areas(spark):
+    sent = [point(latitude=38.6 + step * 1e-6, ride_status="pickup") for step in range(9)] * 3
+    found = records_of(pickup_areas.pickup_areas(deliveries_of(spark, sent)))
+    assert sorted(row["pickups"] for row in found) == [3] * 7 + [6]
+
+
 def test_planted_faults_rank_first_with_their_cause(spark):
     draw, way = random.Random(9), [(38.6, -69.8), (38.63, -69.8)]
     sent = [point("lone point")]

@@ -43,9 +43,9 @@ def test_only_each_tasks_longest_sessions_are_shuffled(spark, data, plan_of):
     assert names.count("WindowGroupLimit") == 2
 
 
-def test_a_small_table_of_lines_is_spread_over_the_cores(spark, data):
-    splits = datasets.ride_lines(spark, data["small"]).rdd.getNumPartitions()
-    assert 2 * splits >= spark.sparkContext.defaultParallelism
+def test_a_small_table_of_lines_is_spread_over_the_cores(spark, data, plan_of):
+    plan = plan_of(datasets.ride_lines(spark, data["small"]))
+    assert f"{spark.sparkContext.defaultParallelism}), REPARTITION_BY_NUM" in plan
 
 
 @pytest.mark.parametrize(
