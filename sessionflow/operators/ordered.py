@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 
 from sessionflow.operators.lookup import with_count_below
 from sessionflow.operators.measures import Measures, finish, merges, partials
-from sessionflow.operators.salting import shuffle_partitions
+from sessionflow.operators.salting import BROADCAST_BYTES, shuffle_partitions
 
 SLICE = "_slice"
 
 SMALLEST_MEAN_SLICE = 2_000
 SLICES_PER_PARTITION = 16
-BROADCAST_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Giving rows the totals of their group when one group may be very large."""
+"""Joining rows to facts about their group when one group may be very large."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.operators.measures import Measures, finish, partials
+from sessionflow.sources.storage import materialize
+
+CROWDED_GROUP = 20_000
+BROADCAST_BYTES = 64 << 20
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -13,6 +17,47 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def join_groups(
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    size: str,
+    *,
+    wanted: Column | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows`` to the ``wanted`` ones of ``groups``, which has their ``size`` per ``keys``.
+
+    The largest groups are salted. Adaptive execution cannot be relied on for that: it measures
+    compressed bytes, and a flood of equal rows compresses to next to nothing. The groups are stored
+    first, which also tells Spark their size, so that it spares ``rows`` a shuffle where it can.
+    """
+    most = 4 * shuffle_partitions(rows)
+    crowded = F.col(size) > CROWDED_GROUP
+    marked = groups.withColumn("_wanted", F.lit(True) if wanted is None else wanted)
+    stored = materialize(marked.where(F.col("_wanted") | crowded))
+    lookup = stored.where("_wanted").drop("_wanted")
+
+    # Any group beyond so many largest ones is too small a share of the rows to need salts.
+    salts = F.least(F.ceil(F.col(size) / CROWDED_GROUP), F.lit(most)).alias("_salts")
+    largest = stored.where(crowded).orderBy(F.desc(size)).limit(most).select(*keys, salts).toArrow()
+    while largest.num_rows and largest.nbytes > BROADCAST_BYTES:
+        largest = largest.slice(0, largest.num_rows // 2)
+    if not largest.num_rows:
+        return rows.join(lookup, list(keys), how)
+
+    known = F.broadcast(rows.sparkSession.createDataFrame(largest))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(known, list(keys), "left").withColumn("_salt", salt).drop("_salts")
+
+    # The partition number spreads even equal rows, and is the same when a task is run again.
+    ways = F.coalesce("_salts", F.lit(1))
+    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), ways))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], measures: Measures, spread_by: Sequence[Column | str]
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.times import floor_time, shift
 from sessionflow.operators.measures import Measures, count, merges, partials
+from sessionflow.operators.salting import join_groups
 
 CELL = "_cell"
 BOUNDS = ("window_start", "window_end")
@@ -87,9 +88,10 @@ def tag_sessions(
 
     ``size`` names a further column for the number of rows in the session. Rows find their session
     by a join on key and cell, which spreads a busy key over its cells. Should one cell be crowded
-    too, as under a stuck clock, adaptive execution splits it.
+    too, as under a stuck clock, it is salted.
     """
     totals = {size: count()} if size else {}
-    sessions = widen_spans(cell_spans(rows, keys, time, gap, totals), keys, list(totals))
-    tagged = with_cell(rows, time, gap).join(sessions, [*keys, CELL])
+    cells = cell_spans(rows, keys, time, gap, {"_rows": count(), **totals})
+    sessions = widen_spans(cells, keys, list(totals))
+    tagged = join_groups(with_cell(rows, time, gap), sessions, [*keys, CELL], "_rows")
     return tagged.select(*rows.columns, "session_no", *BOUNDS, *totals)

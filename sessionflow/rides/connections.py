@@ -2,16 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.geo import grid_cell, is_usable, position
-from sessionflow.functions.times import MINUTE
-from sessionflow.functions.values import quotient
+from sessionflow.functions.times import MINUTE, shift
+from sessionflow.functions.values import holds, quotient
 from sessionflow.operators.components import with_components
+from sessionflow.operators.measures import count
 from sessionflow.operators.proximity import connecting_links
+from sessionflow.operators.salting import join_groups
+from sessionflow.operators.sessions import CELL, cell_spans, with_cell
 from sessionflow.operators.windows import AllTime
-from sessionflow.rides.gaps import bursts
 from sessionflow.rides.points import RIDE, TIME, has_status
 from sessionflow.rides.trips import end_points
 from sessionflow.schemas import DROPOFF, PICKUP
@@ -50,19 +52,7 @@ def dead_zones(
     A region is all such cells that are connected by sides or corners, and is named by the first of
     them. A ride's very last points say nothing about the connection and are left out.
     """
-    ends = bursts(points, silence).select(
-        *RIDE, F.col("last_time").alias(TIME), F.col("next_time").isNotNull().alias("resumes")
-    )
-    row, column = grid_cell(position(), cells_per_degree)
-    placed = points.where(is_usable(position())).select(
-        *RIDE, TIME, row.alias("cell_lat"), column.alias("cell_lon")
-    )
-    cells = (
-        placed.join(ends, [*RIDE, TIME], "left")
-        .where(F.col("resumes").isNull() | F.col("resumes"))
-        .groupBy("cell_lat", "cell_lon")
-        .agg(F.count("*").alias("points"), F.count("resumes").alias("losses"))
-    )
+    cells = _losses_by_cell(points, silence, cells_per_degree)
 
     # Cells are numbered row by row, with a margin so that no row's end touches the next row.
     margin = 181 * cells_per_degree
@@ -80,3 +70,28 @@ def dead_zones(
         (F.col("component") % width - margin).cast("int").alias("region_lon"),
         F.col("component_size").alias("region_cells"),
     )
+
+
+def _losses_by_cell(points: DataFrame, silence: timedelta, cells_per_degree: int) -> DataFrame:
+    """Per map cell, the points whose ride is heard again, and those followed by ``silence``.
+
+    Only the last instant of a span can begin a silence or end a ride, so no points are sorted.
+    """
+    spans = cell_spans(points, RIDE, TIME, silence, {"size": count()})
+    heard_again = F.lead("window_start").over(Window.partitionBy(*RIDE).orderBy("window_start"))
+    falls_silent = F.when(~holds(heard_again < F.col("window_end")), shift("window_end", -silence))
+    ends = spans.select(
+        *RIDE, CELL, "size", falls_silent.alias("end"), heard_again.isNotNull().alias("resumes")
+    )
+
+    row, column = grid_cell(position(), cells_per_degree)
+    placed = with_cell(points.where(is_usable(position())), TIME, silence).select(
+        *RIDE, CELL, TIME, row.alias("cell_lat"), column.alias("cell_lon")
+    )
+    at_end = F.col(TIME).eqNullSafe(F.col("end"))
+    return (
+        join_groups(placed, ends, [*RIDE, CELL], "size", wanted=F.isnotnull("end"), how="left")
+        .where(~at_end | F.col("resumes"))
+        .groupBy("cell_lat", "cell_lon")
+        .agg(F.count("*").alias("points"), F.count_if(at_end).alias("losses"))
+    )

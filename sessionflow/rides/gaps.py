@@ -10,9 +10,9 @@ from sessionflow.functions.times import MINUTE, SECOND, micros, micros_between,
 from sessionflow.functions.values import holds
 from sessionflow.operators.measures import Measures, count, highest
 from sessionflow.operators.ordered import slice_in_order
+from sessionflow.operators.salting import join_groups
 from sessionflow.rides.points import RIDE, TIME, has_status, ride_sessions
 from sessionflow.schemas import DROPOFF, POINT, SESSION_GAP
-from sessionflow.sources.storage import materialize
 
 CANDIDATE_GAPS = tuple(seconds * SECOND for seconds in (30, 60, 120, 240, 480, 960, 1920))
 
@@ -106,25 +106,26 @@ def missing_ranges(deliveries: DataFrame) -> DataFrame:
 def repeated_points(points: DataFrame) -> DataFrame:
     """Each point that arrived more than once, and whether by redelivery, resend or conflict."""
     identity = (*RIDE, "point_idx", TIME)
-    numbered = points.dropna(subset="point_idx").withColumn("print", F.xxhash64(*identity))
+    version = F.struct(*(name for name in POINT.names if name not in (*identity, "timestamp")))
+    numbered = points.dropna(subset="point_idx").select(
+        *identity, "message_id", version.alias("version"), F.xxhash64(*identity).alias("print")
+    )
 
     # Few points repeat. Counting 8-byte fingerprints finds them cheaply, and a collision only adds
     # a candidate that the exact grouping then clears.
     counted = numbered.groupBy("print").count()
-    suspects = materialize(counted.where(F.col("count") > 1).select("print"))
-    version = F.struct(*(name for name in POINT.names if name not in (*identity, "timestamp")))
     cause = (
         F.when(F.col("versions") > 1, "conflict")
         .when(F.col("messages") > 1, "resend")
         .otherwise("redelivery")
     )
     return (
-        numbered.join(suspects, "print", "left_semi")
+        join_groups(numbered, counted, ["print"], "count", wanted=F.col("count") > 1)
         .groupBy(*identity)
         .agg(
             F.count("*").alias("deliveries"),
             F.count_distinct("message_id").alias("messages"),
-            F.count_distinct(version).alias("versions"),
+            F.count_distinct("version").alias("versions"),
         )
         .where(F.col("deliveries") > 1)
         .withColumn("cause", cause)

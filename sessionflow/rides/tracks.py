@@ -27,10 +27,10 @@ from sessionflow.operators.measures import (
     total,
 )
 from sessionflow.operators.ordered import slice_in_order
-from sessionflow.operators.sessions import cell_spans, number_spans, widen_spans
+from sessionflow.operators.salting import join_groups
+from sessionflow.operators.sessions import CELL, cell_spans, number_spans, widen_spans, with_cell
 from sessionflow.rides.points import POINT_ORDER, RIDE, TIME, follows_in_session, ride_sessions
 from sessionflow.schemas import SESSION_GAP
-from sessionflow.sources.storage import materialize
 
 # No cab gets further between two fixes than a receiver's error plus this speed allows.
 POSITION_ERROR_M = 100.0
@@ -127,9 +127,8 @@ def stops(
     points: DataFrame, at_least: timedelta = MINUTE, gap: timedelta = SESSION_GAP
 ) -> DataFrame:
     """Where a cab reported the very same position for ``at_least`` that long within a session."""
-    marked = points.where(is_usable(position())).join(_bridged(points, gap), [*RIDE, TIME], "left")
-    fixes = slice_in_order(marked, RIDE, [*POINT_ORDER, *_POSITION, "bridged"])
-    same_session = follows_in_session(gap) | holds(F.col("bridged"))
+    fixes = slice_in_order(_marked_fixes(points, gap), RIDE, [*POINT_ORDER, *_POSITION, "bridged"])
+    same_session = follows_in_session(gap) | F.col("bridged")
     unmoved = F.struct(*(F.col("previous")[name].alias(name) for name in _POSITION)) == position()
     measures = {
         "stop_start": lowest(TIME),
@@ -143,17 +142,23 @@ def stops(
     return runs.select(*RIDE, "stop_start", "stop_end", seconds, *_POSITION, "count")
 
 
-def _bridged(points: DataFrame, gap: timedelta) -> DataFrame:
-    """The rare fixes that are ``gap`` or more after the fix before, and in its session even so.
+def _marked_fixes(points: DataFrame, gap: timedelta) -> DataFrame:
+    """The fixes, ``bridged`` where the one before is ``gap`` or more away yet in the session.
 
     Points without a position can hold a session together, as in a long tunnel with reception.
     """
-    fixed_at = F.when(is_usable(position()), F.col(TIME))
-    cells = cell_spans(points, RIDE, TIME, gap, {TIME: lowest(fixed_at), "last": highest(fixed_at)})
-    in_order = Window.partitionBy(*RIDE, "session_no").orderBy(TIME)
-    with_fix = number_spans(cells, RIDE).dropna(subset=TIME)
-    long_after = F.col(TIME) >= shift(F.lag("last").over(in_order), gap)
-    return materialize(with_fix.select(*RIDE, TIME, long_after.alias("bridged")).where("bridged"))
+    usable = is_usable(position())
+    fixed_at = F.when(usable, F.col(TIME))
+    extent = {"first": lowest(fixed_at), "last": highest(fixed_at), "fixes": count(usable)}
+    cells = number_spans(cell_spans(points, RIDE, TIME, gap, extent), RIDE).dropna(subset="first")
+    in_order = Window.partitionBy(*RIDE, "session_no").orderBy("first")
+    long_after = F.col("first") >= shift(F.lag("last").over(in_order), gap)
+    bridges = cells.select(*RIDE, CELL, "fixes", F.when(long_after, F.col("first")).alias("bridge"))
+
+    fixes = with_cell(points.where(usable).select(*RIDE, *POINT_ORDER, *_POSITION), TIME, gap)
+    wanted = F.col("bridge").isNotNull()
+    joined = join_groups(fixes, bridges, [*RIDE, CELL], "fixes", wanted=wanted, how="left")
+    return joined.withColumn("bridged", F.col(TIME).eqNullSafe(F.col("bridge")))
 
 
 def period_fixes(points: DataFrame, period: timedelta, gap: timedelta = SESSION_GAP) -> DataFrame:

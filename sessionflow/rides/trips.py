@@ -11,6 +11,7 @@ from sessionflow.functions.values import finite, quotient
 from sessionflow.operators.measures import Measure, count, earliest, highest, latest, lowest, total
 from sessionflow.operators.ordered import slice_in_order
 from sessionflow.operators.ranks import exact_median
+from sessionflow.operators.salting import join_groups
 from sessionflow.operators.sessions import BOUNDS, CELL, cell_spans, widen_spans, with_cell
 from sessionflow.rides.points import RIDE, TIME, follows_in_session, has_status, ride_sessions
 from sessionflow.schemas import DROPOFF, PICKUP, SESSION_GAP
@@ -100,10 +101,8 @@ def session_pieces(
     extent = {"first_time": lowest(TIME), "last_time": highest(TIME), "count": count()}
     cells = materialize(widen_spans(cell_spans(points, RIDE, TIME, gap, extent), RIDE))
     crossed = piece_of("first_time") != piece_of("last_time")
-
-    # Once stored, the crossed cells have a known size, so Spark can spare the points a shuffle.
-    to_split = materialize(cells.where(crossed).select(*RIDE, CELL, *BOUNDS))
-    singly = with_cell(points.select(*RIDE, TIME), TIME, gap).join(to_split, [*RIDE, CELL])
+    placed = with_cell(points.select(*RIDE, TIME), TIME, gap)
+    singly = join_groups(placed, cells, [*RIDE, CELL], "count", wanted=crossed)
     parts = cells.where(~crossed).select(*RIDE, *BOUNDS, *extent)
     parts = parts.union(singly.select(*RIDE, *BOUNDS, TIME, TIME, F.lit(1)))
     piece = F.col("window_start").alias("session_start"), piece_of("first_time").alias("piece_no")

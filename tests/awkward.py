@@ -68,7 +68,14 @@ UNREADABLE = (
 STATUSES = ("pickup", "dropoff", "enroute", "enroute", "enroute", None, "dropoff ", "", "🚕", "ｚ")
 RIDE_IDS = ("", " ", "a", "A", "a ", "véh", "véh", "🚕", "ｚ", 'q"\\', "x" * 300)
 ODD_PLACES = ((0.0, 0.0), (None, 1.0), (999.0, 1.0), (math.nan, 1.0), (-90.0, 180.0), (39.0, 0.0))
-FILE_NAMES = ("a_60min.txt", "b c+d%20e=é_60min.txt", "_f_60MIN.txt", "007", "g_05min.txt.gz")
+FILE_NAMES = (
+    "a_60min.txt",
+    "b c+d%20e=é_60min.txt",
+    ".[h]*{i}?:#\\'_60min.txt",
+    "_f_60MIN.txt",
+    "007",
+    "g_05min.txt.gz",
+)
 
 
 def at(text: str) -> int:

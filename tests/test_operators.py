@@ -11,13 +11,13 @@ from pyspark.sql.types import LongType, StringType
 
 from sessionflow import AllTime, EventLog, Sessions, Tumbling, measures, summarize, tag_sessions
 from sessionflow.functions.times import MINUTE, SECOND
-from sessionflow.operators import ordered, thinning
+from sessionflow.operators import ordered, salting, thinning
 from sessionflow.operators.chunks import session_chunks
 from sessionflow.operators.lookup import with_highest_before
 from sessionflow.operators.ranks import exact_median, with_rank
 from sessionflow.operators.rules import apply_session_rule
 from sessionflow.operators.salting import with_group_totals
-from sessionflow.plans import fleet, quality, windows
+from sessionflow.plans import captures, fleet, quality, windows
 from sessionflow.rides.tracks import trip_measures
 from sessionflow.schemas import struct_of
 from tests import awkward, brute_force
@@ -27,7 +27,8 @@ from tests.frames import frame, points_of, setting
 
 @pytest.fixture
 def many_cuts(monkeypatch):
-    """Cut even small tables into as many slices as large ones get."""
+    """Cut even small tables into as many slices, and salts, as large ones get."""
+    monkeypatch.setattr(salting, "CROWDED_GROUP", 2)
     monkeypatch.setattr(ordered, "SMALLEST_MEAN_SLICE", 2)
 
 
@@ -108,15 +109,20 @@ def test_cuts_that_are_too_large_to_broadcast_are_thinned(spark, many_cuts, monk
         (quality.point_sequence_faults, quality.SEQUENCE_FAULTS_SQL),
         (fleet.session_trip_measures, fleet.TRIP_MEASURES_SQL),
         (fleet.ride_stops, fleet.STOPS_SQL),
+        (windows.session_windows, windows.TAGGED_POINTS_SQL),
+        (windows.length_limited_sessions, windows.SESSION_PIECES_SQL),
+        (quality.repeated_points, quality.REPEATED_POINTS_SQL),
+        (quality.dead_zone_regions, quality.DEAD_ZONES_SQL),
+        (captures.extract_complete_rides, captures.COMPLETE_RIDE_LINES_SQL),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_results_survive_many_cuts_and_a_flood_of_copies(
     spark, tmp_path, many_cuts, query, statement
 ):
-    deliveries = awkward.tables(seed=1)["ride_points"]
-    flood = awkward.delivered([awkward.point("flood", batch_no=-999)]) * 1200
-    tables = awkward.write_tables(tmp_path, ride_points=deliveries + flood)
+    rows = awkward.tables(seed=1)
+    rows["ride_points"] += awkward.delivered([awkward.point("flood", batch_no=-999)]) * 1200
+    tables = awkward.write_tables(tmp_path, **rows)
     assert_matches_sql(query(spark, tables), statement, tables)
 
 

@@ -3,10 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from sessionflow import ride_stats
+from sessionflow import ride_stats, tag_sessions
+from sessionflow.operators import salting
 from sessionflow.plans import fleet, maintenance, quality, steps, windows
+from sessionflow.schemas import SESSION_GAP
 from sessionflow.sources import datasets
+from tests.frames import setting
 
 
 @pytest.fixture
@@ -48,6 +52,22 @@ def test_a_small_table_of_lines_is_spread_over_the_cores(spark, data, plan_of):
     assert f"{spark.sparkContext.defaultParallelism}), REPARTITION_BY_NUM" in plan
 
 
+def test_a_flood_of_equal_rows_is_tagged_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(salting, "CROWDED_GROUP", 100)
+    number = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(0, 30_000, 1, 32).select(
+        number.alias("key"), F.timestamp_micros(number).alias("t")
+    )
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        tagged = tag_sessions(rows, ["key"], "t", SESSION_GAP)
+        per_task = dict(tagged.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 30_000
+    assert max(per_task.values()) < 30_000 / 4
+
+
 @pytest.mark.parametrize(
     "query",
     [
