@@ -1,6 +1,7 @@
-"""Null-aware helpers for plain values."""
+"""Helpers for truth values and numbers."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,3 +20,8 @@ def finite(number: Column) -> Column:
 def quotient(dividend: Column, divisor: int) -> Column:
     """Exact integer division, cut towards zero."""
     return F.call_function("div", dividend, F.lit(divisor))
+
+
+def long_array(numbers: Iterable[int]) -> Column:
+    """A literal array of one or more whole numbers, as a single node of the plan however long."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")

@@ -27,8 +27,19 @@ MONTHS = (
     "january february march april may june july august september october november december"
 ).split()
 ZONE_HOURS = {
-    **{"z": 0, "utc": 0, "gmt": 0, "cet": 1, "cest": 2},
-    **{"est": -5, "edt": -4, "cst": -6, "cdt": -5, "mst": -7, "mdt": -6, "pst": -8, "pdt": -7},
+    "z": 0,
+    "utc": 0,
+    "gmt": 0,
+    "cet": 1,
+    "cest": 2,
+    "est": -5,
+    "edt": -4,
+    "cst": -6,
+    "cdt": -5,
+    "mst": -7,
+    "mdt": -6,
+    "pst": -8,
+    "pdt": -7,
 }
 
 _EPOCHS = (
@@ -63,7 +74,7 @@ def parse_free_form(
     """Add the ``event_time`` that the column ``text`` names, its ``time_form`` and ``utc_offset``.
 
     The form is ``iso``, ``epoch`` (10, 13 or 16 digits), ``date_and_time``, ``date_only`` (read as
-    midnight) or ``time_only``; both columns are null for text that is not understood. A time with
+    midnight) or ``time_only``; all three are null for text that is not understood. A time with
     no date is read as the nearest such time to the column ``near``, if one is given. Text without a
     zone is UTC. A numeric date that ends with its year starts with the month, unless it is written
     with dots, cannot start with a month, or ``day_first`` is set.

@@ -1,13 +1,13 @@
 """As-of lookups without range joins, such as the watermark in force when a row arrived."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.times import MINUTE, floor_time
-from sessionflow.functions.values import quotient
+from sessionflow.functions.values import long_array, quotient
 from sessionflow.operators.barriers import evaluate_once
 
 INLINE_STEPS = 4096
@@ -51,8 +51,8 @@ def _inlined(
     if not steps:
         return rows.withColumn(name, F.lit(None).cast("long"))
     positions, values = zip(*sorted(steps))
-    passed = with_count_below(rows, "_passed", _long_array(positions), len(steps), position)
-    highest = F.get(_long_array(accumulate(values, max)), F.col("_passed") - 1)
+    passed = with_count_below(rows, "_passed", long_array(positions), len(steps), position)
+    highest = F.get(long_array(accumulate(values, max)), F.col("_passed") - 1)
     return passed.withColumn(name, highest).drop("_passed")
 
 
@@ -80,10 +80,6 @@ def _joined(rows: DataFrame, name: str, position: Column, steps: DataFrame) -> D
     return rows.withColumn("_asked", asked).join(answers, "_asked", "left").drop("_asked")
 
 
-def _long_array(numbers: Iterable[int]) -> Column:
-    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
-
-
 def with_next_event(
     rows: DataFrame, name: str, keys: Sequence[str], time: str, event: Column
 ) -> DataFrame:

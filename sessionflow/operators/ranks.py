@@ -1,12 +1,12 @@
 """Quantiles, medians and ranks, without sorting any large group in one task."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionflow.functions.values import quotient
-from sessionflow.operators.lookup import with_highest_before
+from sessionflow.functions.values import long_array, quotient
 from sessionflow.operators.ordered import SLICE, slice_in_order
 
 # An estimated quantile is off by at most one row in this many.
@@ -50,9 +50,8 @@ def with_rank(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     sliced = slice_in_order(rows.withColumn("_all", F.lit(0)), ["_all"], [*order, *others])
 
     # There is one size per slice, and the number of slices does not grow with the rows.
-    sizes = sliced.rows.groupBy("_all", SLICE).count()
-    through = F.sum("count").over(Window.partitionBy("_all").orderBy(SLICE))
-    steps = sizes.select(F.col(SLICE).alias("position"), through.alias("value"))
-    placed = with_highest_before(sliced.rows, "_skipped", F.col(SLICE), steps)
-    rank = F.coalesce("_skipped", F.lit(0)) + F.row_number().over(sliced.window)
-    return placed.select(*rows.columns, rank.alias(name))
+    sizes = dict(sliced.rows.groupBy(SLICE).count().collect())
+    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    skipped = long_array(accumulate(in_order, initial=0))[F.col(SLICE)]
+    rank = skipped + F.row_number().over(sliced.window)
+    return sliced.rows.select(*rows.columns, rank.alias(name))

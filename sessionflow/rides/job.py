@@ -1,17 +1,21 @@
 """The file-to-file job: telemetry lines in text files in, summaries as JSON lines out."""
 
+import logging
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionflow.operators.counters import Counters
 from sessionflow.operators.watermarks import Watermark, end_of_time
 from sessionflow.rides.lines import line_counters
 from sessionflow.rides.stats import ride_stats
 from sessionflow.schemas import SESSION_GAP, SUMMARY
 from sessionflow.sources.storage import Folder
 from sessionflow.sources.text_files import (
+    json_lines,
     json_lines_sink,
     read_json_lines,
     read_lines,
@@ -20,6 +24,8 @@ from sessionflow.sources.text_files import (
 )
 from sessionflow.streaming.runner import start
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RideStatsJob:
@@ -42,18 +48,15 @@ class RideStatsJob:
             if Folder(self.spark, folder).exists():
                 raise FileExistsError(f"{folder} already exists")
 
-        def set_aside(bad_lines: DataFrame) -> None:
-            write_json_lines(bad_lines, self.quarantine)
+        counters, bad_lines = line_counters(), []
+        summaries = self._summarize(read_lines(self.spark, self.input), counters, bad_lines)
 
-        counters = line_counters()
-        summaries = ride_stats(
-            read_lines(self.spark, self.input),
-            quarantine=set_aside if self.quarantine else None,
-            gap=self.gap,
-            free_form_times=self.free_form_times,
-            counters=counters,
-        )
-        write_json_lines(summaries, self.output)
+        # The quarantine appears only once the summaries have, so a failed run can be repeated.
+        with ExitStack() as pending:
+            for table in bad_lines:
+                draft = pending.enter_context(Folder(self.spark, self.quarantine).publishing())
+                json_lines(table).write.text(draft.path)
+            write_json_lines(summaries, self.output)
         return counters.report()
 
     def run_stream(
@@ -74,16 +77,12 @@ class RideStatsJob:
         state = Folder(self.spark, checkpoint)
         ending = state / "control" / "end"
         ended_before = ending.exists()
+
+        # The end of the input is a second stream, which gets its one row when that folder appears.
         marks = self.spark.readStream.text(f"{ending.path}*").select(end_of_time().alias("claim"))
+        lines = stream_lines(self.spark, self.input, files_per_step)
         counters, bad_lines = line_counters(), []
-        summaries = ride_stats(
-            stream_lines(self.spark, self.input, files_per_step),
-            quarantine=bad_lines.append if self.quarantine else None,
-            gap=self.gap,
-            free_form_times=self.free_form_times,
-            watermark=Watermark(delay, marks),
-            counters=counters,
-        )
+        summaries = self._summarize(lines, counters, bad_lines, Watermark(delay, marks))
         sessions = start(self.spark, json_lines_sink(summaries, self.output), state / "sessions")
         try:
             sessions.processAllAvailable()
@@ -105,8 +104,29 @@ class RideStatsJob:
                 f"the input of {checkpoint} had already ended, so {counts['correct_timestamps']} "
                 "new points were too late for any session; process them with a new checkpoint"
             )
+        if delay is not None:
+            operators = (each for step in sessions.recentProgress for each in step.stateOperators)
+            if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+                logger.warning("at least %d points overstayed the delay and were dropped", dropped)
         return counts
 
     def summaries(self) -> DataFrame:
         """What has been written so far."""
         return read_json_lines(self.spark, self.output, SUMMARY)
+
+    def _summarize(
+        self,
+        lines: DataFrame,
+        counters: Counters,
+        bad_lines: list[DataFrame],
+        watermark: Watermark | None = None,
+    ) -> DataFrame:
+        """The summaries. In quarantine mode, what is to be set aside is added to ``bad_lines``."""
+        return ride_stats(
+            lines,
+            quarantine=bad_lines.append if self.quarantine else None,
+            gap=self.gap,
+            free_form_times=self.free_form_times,
+            watermark=watermark,
+            counters=counters,
+        )

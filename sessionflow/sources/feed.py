@@ -17,7 +17,7 @@ from sessionflow.operators.lookup import with_highest_before
 from sessionflow.operators.watermarks import Watermark, end_of_time, start_of_time
 from sessionflow.schemas import DELIVERY, FEED_PROGRESS, struct_of
 from sessionflow.sources.storage import Folder
-from sessionflow.sources.tables import empty_table
+from sessionflow.sources.tables import empty_table, read_matches
 
 DELIVERED, PROGRESS, END = "delivery", "progress", "end"
 
@@ -46,6 +46,7 @@ def with_arrival_watermark(rows: DataFrame, progress: DataFrame) -> DataFrame:
 
 def with_closing_batch(rows: DataFrame, name: str, time: Column, progress: DataFrame) -> DataFrame:
     """Add the lowest ``batch_no`` of ``progress`` whose watermark has reached ``time``, if any."""
+    # With both axes reversed, the lowest batch from a time on is the highest one before it.
     mirrored = progress.select(
         (-F.unix_micros("watermark_time")).alias("position"),
         F.bitwise_not("batch_no").alias("value"),
@@ -122,16 +123,21 @@ class Feed:
         *,
         end: bool = False,
     ) -> None:
-        """Add whole batches with their progress reports; ``end`` says that no more will follow."""
-        parcel = envelopes(
+        """Add whole batches with their progress reports; ``end`` says that no more will follow.
+
+        They form one parcel, named by its first batch, so a call that is repeated does nothing.
+        """
+        wrapped = envelopes(
             self.folder.spark, deliveries, progress, earlier_progress=self.progress(), end=end
         )
-        with self.next_parcel().publishing() as draft:
-            parcel.write.partitionBy(CHANNEL).parquet(draft.path)
+        (first_batch,) = wrapped.agg(F.min("batch_no")).first()
+        if first_batch is not None and not self.parcel(first_batch).exists():
+            with self.parcel(first_batch).publishing() as draft:
+                wrapped.write.partitionBy(CHANNEL).parquet(draft.path)
 
-    def next_parcel(self) -> Folder:
-        """Where the next envelopes go. They must appear there by a rename, all files at once."""
-        return self.folder.create() / f"parcel-{len(self._parcels().matches()):09d}"
+    def parcel(self, first_batch: int) -> Folder:
+        """Where the envelopes from ``first_batch`` on go. They must appear by a single rename."""
+        return self.folder.create() / f"parcel-{first_batch:09d}"
 
     def stream(self) -> DataFrame:
         """All envelopes as a stream. Each step takes every parcel that is waiting."""
@@ -143,10 +149,7 @@ class Feed:
 
     def progress(self) -> DataFrame:
         """The progress reports so far, as a table."""
-        spark, reports = self.folder.spark, (self._parcels() / f"{CHANNEL}={_CONTROL}").matches()
-        if not reports:
-            return empty_table(spark, FEED_PROGRESS)
-        return progress_in(spark.read.schema(ENVELOPE).parquet(*reports))
+        return progress_in(read_matches(self._parcels() / f"{CHANNEL}={_CONTROL}", ENVELOPE))
 
     def own_watermark(self, *, flush: bool = True) -> Watermark:
         """Close windows on the feed's claims and, if ``flush`` is set, all others at its end."""

@@ -26,6 +26,13 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def read_matches(pattern: Folder, schema: StructType) -> DataFrame:
+    """The Parquet rows at all paths that match ``pattern``, if there are any."""
+    if paths := pattern.matches():
+        return pattern.spark.read.schema(schema).parquet(*paths)
+    return empty_table(pattern.spark, schema)
+
+
 def on_dates_of(rows: DataFrame, time: str, partition: str) -> Column:
     """A filter on the date ``partition`` that prunes a table to the UTC dates found in ``rows``.
 
@@ -135,7 +142,7 @@ class LoadedTable:
 
     def has_load(self, name: str) -> bool:
         """Whether a load of this name has been published."""
-        return any(path.rsplit("/", 1)[1].split("_", 1)[1] == name for path in self._loads())
+        return name in self._loads().values()
 
     def append(self, name: str, rows: DataFrame, **side_tables: DataFrame) -> None:
         """Publish ``rows`` and ``side_tables`` as the next load."""
@@ -147,13 +154,11 @@ class LoadedTable:
 
     def side_table(self, name: str, schema: StructType) -> DataFrame:
         """The side table ``name`` of all loads together."""
-        files = self.folder / f"load=*/_{name}/*.parquet"
-        if not files.has_match():
-            return empty_table(files.spark, schema)
-        return files.spark.read.schema(schema).parquet(files.path)
+        return read_matches(self.folder / f"load=*/_{name}/*.parquet", schema)
 
-    def _loads(self) -> list[str]:
-        return (self.folder / "load=*").matches()
+    def _loads(self) -> dict[int, str]:
+        labels = (path.rsplit("/load=", 1)[1] for path in (self.folder / "load=*").matches())
+        return {int(number): name for number, name in (label.split("_", 1) for label in labels)}
 
     def _partition_folders(self) -> list[str]:
         return (self.folder / f"load=*/{self.partition}=*").matches()
@@ -161,7 +166,8 @@ class LoadedTable:
     def _publish(
         self, name: str, rows: DataFrame, covers: Collection[str], side_tables: dict[str, DataFrame]
     ) -> None:
-        with (self.folder / f"load={len(self._loads()):09d}_{name}").publishing() as draft:
+        number = max(self._loads(), default=0) + 1
+        with (self.folder / f"load={number:09d}_{name}").publishing() as draft:
             write_partitioned(rows.select(*self.schema.names), draft.path, [self.partition])
             for value in covers:
                 (draft / f"{self.partition}={value}").create()
@@ -176,7 +182,10 @@ class LoadedTable:
 
 
 class ReplacingTable(LoadedTable):
-    """A loaded table in which each partition is that of the newest load that covers it."""
+    """A loaded table in which each partition is that of the newest load that covers it.
+
+    Older versions stay in the folder, so the table has to be read with :meth:`read`.
+    """
 
     def replace(
         self, name: str, rows: DataFrame, partitions: Collection[str], **side_tables: DataFrame

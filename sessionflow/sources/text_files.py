@@ -35,7 +35,8 @@ def read_numbered_lines(spark: SparkSession, pattern: str | list[str]) -> DataFr
 
 def stream_lines(spark: SparkSession, pattern: str, files_per_step: int | None = None) -> DataFrame:
     """:func:`read_lines` as a stream, which also picks up files that appear later."""
-    reader = spark.readStream
+    # By default Spark would silently pass over a new file that was written over a week ago.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_step is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_step)
     return _named_lines(reader.text(pattern, recursiveFileLookup=True))

@@ -1,6 +1,8 @@
 """Running a streaming job over a recording of the feed, to backfill it or to try it out."""
 
+import math
 from collections.abc import Callable
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,14 +30,18 @@ def replay(
     """
     scratch = scratch_folder(deliveries.sparkSession, "replay")
     parcels = _pack(deliveries, progress, steps, scratch / "recording")
-    feed, per_run = Feed(scratch / "feed"), -(-len(parcels) // runs)
-    for first in range(0, len(parcels), per_run):
-        parcels[first].move_to(feed.next_parcel())
+    feed = Feed(scratch / "feed")
+
+    def hand_over(first_batch: int) -> None:
+        parcels[first_batch].move_to(feed.parcel(first_batch))
+
+    for waiting, *arriving in batched(parcels, math.ceil(len(parcels) / runs)):
+        hand_over(waiting)
         job = start_job(feed, scratch / "job")
         try:
             job.query.processAllAvailable()
-            for parcel in parcels[first + 1 : first + per_run]:
-                parcel.move_to(feed.next_parcel())
+            for parcel in arriving:
+                hand_over(parcel)
                 job.query.processAllAvailable()
         finally:
             job.query.stop()
@@ -46,16 +52,17 @@ def replay(
 
 def _pack(
     deliveries: DataFrame, progress: DataFrame | None, steps: int, folder: Folder
-) -> list[Folder]:
-    """Write the recording as folders of consecutive whole batches, in one pass with no shuffle."""
+) -> dict[int, Folder]:
+    """Write the recording as parcels of consecutive batches, by first batch, with no shuffle."""
     numbers = deliveries.select("batch_no")
     if progress is not None:
         numbers = numbers.union(progress.select("batch_no"))
     low, high = (end or 0 for end in numbers.agg(F.min("batch_no"), F.max("batch_no")).first())
-    width = (high - low) // steps + 1
-    passed = ((F.col("batch_no") >= at).cast("int") for at in range(low + width, high + 1, width))
+    firsts = range(low, high + 1, (high - low) // steps + 1)
+    passed = ((F.col("batch_no") >= first).cast("int") for first in firsts[1:])
 
     wrapped = envelopes(folder.spark, deliveries, progress, end=True)
     packed = wrapped.withColumn("parcel", sum(passed, F.lit(0)))
     packed.write.partitionBy("parcel", CHANNEL).parquet(folder.path)
-    return [part for at in range(steps) if (part := folder / f"parcel={at}").exists()]
+    parcels = {first: folder / f"parcel={number}" for number, first in enumerate(firsts)}
+    return {first: parcel for first, parcel in parcels.items() if parcel.exists()}

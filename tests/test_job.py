@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -88,6 +89,7 @@ def test_a_restart_neither_loses_nor_splits_nor_repeats(spark, tmp_path):
     assert written(tmp_path / "out") == []
 
     put(tmp_path / "in/b.txt", point(time=START + 400 * SECOND), point("long ago", -HOUR), "{}")
+    os.utime(tmp_path / "in/b.txt", (0, 0))
     assert job.run_stream(state)["correct_timestamps"] == 2
     files = sorted(tmp_path.glob("[ob]*/part-*"))
     assert job.run_stream(state)["correct_timestamps"] == 0
@@ -100,13 +102,18 @@ def test_a_restart_neither_loses_nor_splits_nor_repeats(spark, tmp_path):
         job.run_stream(state)
 
 
-def test_with_a_delay_sessions_are_written_while_the_input_goes_on(spark, tmp_path):
+def test_with_a_delay_sessions_are_written_while_the_input_goes_on(spark, tmp_path, caplog):
     newest = START + GAP + HOUR
     put(tmp_path / "in/a.txt", point("closed"), point("open", START + SECOND), point("new", newest))
     job = job_in(spark, tmp_path, quarantine=False)
     job.run_stream(str(tmp_path / "state"), more_to_come=True, delay=timedelta(hours=1))
     assert rows_of(job.summaries().select("ride_id")) == [("closed",)]
 
+    put(tmp_path / "in/b.txt", point("too late"))
+    job.run_stream(str(tmp_path / "state"), delay=timedelta(hours=1))
+    assert_same_rows(job.summaries().select("ride_id"), [("closed",), ("open",), ("new",)])
+    assert "at least 1 points overstayed the delay and were dropped" in caplog.messages
+
 
 def test_a_stream_needs_a_watermark(spark, tmp_path):
     with pytest.raises(ValueError, match="watermark"):

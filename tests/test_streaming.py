@@ -71,6 +71,13 @@ def test_live_summaries_are_those_of_one_batch_at_a_time(spark, data, caplog, ta
     assert sum(report["dropped_points"] for report in reports) == dropped
 
 
+def test_a_delivery_that_is_repeated_adds_nothing(spark, folder):
+    feed = Feed(folder)
+    for claims in ({1: START}, {1: START}, {2: None, 3: START}, {}):
+        feed.deliver(progress=progress_of(spark, claims))
+    assert_same_rows(feed.progress().select("batch_no"), [(1,), (2,), (3,)])
+
+
 def test_late_panes_come_at_once_and_their_window_is_then_forgotten(spark, folder):
     with running(panes.start_discarding_panes, folder) as (job, deliver):
 
