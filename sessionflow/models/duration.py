@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.functions.geo import grid_cell
-from sessionflow.functions.times import instant
-from sessionflow.operators.ranks import quantile_columns
+from sessionflow.functions.times import SECOND, instant, micros, micros_between
+from sessionflow.operators.ranks import exact_median
 from sessionflow.rides.points import RIDE, TIME
 from sessionflow.rides.trips import LONGEST_TRIP, complete_trips
 from sessionflow.sources.storage import materialize
@@ -34,18 +34,17 @@ def predict_durations(points: DataFrame, cutoff: datetime) -> DataFrame:
             F.array(*(_area(pickup, resolution) for resolution in RESOLUTIONS)).alias("areas"),
         )
     )
-    medians = materialize(
-        trips.where(F.col("dropoff_time") < instant(cutoff))
-        .select(F.explode("areas").alias("area"), "actual_seconds")
-        .groupBy("area")
-        .agg(F.count("*").alias("trips"), *quantile_columns("actual_seconds", {"median": 0.5}))
-        .where((F.col("trips") >= ENOUGH_TRIPS) | (F.col("area.resolution") == RESOLUTIONS[-1]))
+    training = trips.where(F.col("dropoff_time") < instant(cutoff)).select(
+        F.explode("areas").alias("area"),
+        micros_between("pickup_time", "dropoff_time").alias("took"),
     )
+    trusted = (F.col("size") >= ENOUGH_TRIPS) | (F.col("area.resolution") == RESOLUTIONS[-1])
+    medians = materialize(exact_median(training, ["area"], "took", micros(SECOND)).where(trusted))
 
     asked = trips.where(F.col("pickup_time") >= instant(cutoff))
     estimates = [f"median_{resolution}" for resolution in RESOLUTIONS]
     for level, estimate in enumerate(estimates):
-        known = medians.select("area", F.col("median").alias(estimate))
+        known = medians.select("area", (F.col("median") / 1e6).alias(estimate))
         asked = asked.withColumn("area", F.col("areas")[level]).join(known, "area", "left")
     predicted = F.coalesce(*estimates).alias("predicted_seconds")
     return asked.select(*RIDE, "pickup_time", "actual_seconds", predicted)

@@ -20,7 +20,7 @@ def quantile_columns(value: Column | str, quantiles: Mapping[str, float]) -> lis
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bin_width: int) -> DataFrame:
-    """``keys`` and the ``median`` of the whole number ``value``; the mean of two middle values.
+    """Each group's ``size`` and ``median`` of the whole number ``value``, ignoring nulls.
 
     A histogram with bins of ``bin_width`` finds where the middle lies, and only the distinct values
     of those bins are then ranked. A task sees one group's bins, or one bin's distinct values.
@@ -33,7 +33,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bin_width: in
 
     candidates = values.join(middle_bins, [*keys, "_bin"])
     middle = _middle(candidates, [*keys, "_bin"], value, F.col("_before"))
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+    return middle.groupBy(*keys).agg(F.max("_size").alias("size"), F.avg(value).alias("median"))
 
 
 def _middle(counts: DataFrame, within: Sequence[str], order: str, skipped: Column) -> DataFrame:

@@ -5,12 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from sessionflow.functions.panes import ON_TIME
 from sessionflow.functions.times import (
     UTC_OFFSET,
     format_iso_offset,
     format_rfc3339,
+    from_utc_clock,
     parse_timestamp,
     seconds_between,
     written_offset,
@@ -23,7 +25,7 @@ from sessionflow.operators.windows import Windowing
 
 @dataclass(frozen=True)
 class EventLog:
-    """The columns that play each role in a log of events.
+    """The columns that play each role in a log of events. A zone-less ``time`` is read as UTC.
 
     Among events at the same instant the highest ``tie_break`` columns win, at both ends of a
     window; then the highest status, and then the highest ``time_text``. That optional column holds
@@ -118,4 +120,7 @@ def _aggregate(
     standard = log.measures()
     if taken := sorted(extra.keys() & {*standard, *log.keys, *BOUNDS}):
         raise ValueError(f"the summary already uses the names {taken}")
+    for clock in {log.time, window_time or log.time}:
+        if events.schema[clock].dataType == TimestampNTZType():
+            events = events.withColumn(clock, from_utc_clock(F.col(clock)))
     return windowing.aggregate(events, log.keys, window_time or log.time, {**standard, **extra})

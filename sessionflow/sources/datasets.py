@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
 from sessionflow import schemas
-from sessionflow.functions.times import from_utc_clock
 from sessionflow.sources.storage import Folder
 
 _BYTES_PER_CORE = 2 << 20
@@ -40,11 +39,8 @@ def stage_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A log of user events. A ``ts`` stored without a zone is read as UTC."""
-    log = spark.read.parquet(f"{data_dir}/events.parquet")
-    if isinstance(log.schema["ts"].dataType, TimestampNTZType):
-        return log.withColumn("ts", from_utc_clock(F.col("ts")))
-    return log
+    """A log of user events, to show the same analysis on other data."""
+    return spark.read.parquet(f"{data_dir}/events.parquet")
 
 
 def _table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:

@@ -152,8 +152,9 @@ def test_exact_median(spark):
     draw = random.Random(3)
     groups = {size: [draw.randrange(-40, 90) for _ in range(size)] for size in (*range(1, 30), 900)}
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]]
-    found = exact_median(frame(spark, "size long, value long", rows), ["size"], "value", 10)
-    assert_same_rows(found, [(size, float(statistics.median(all))) for size, all in groups.items()])
+    found = exact_median(frame(spark, "key long, value long", rows), ["key"], "value", 10)
+    medians = {size: float(statistics.median(values)) for size, values in groups.items()}
+    assert_same_rows(found, [(size, size, median) for size, median in medians.items()])
 
 
 def test_ranks_have_no_ties_or_holes(spark, many_cuts):
