@@ -13,7 +13,6 @@ from sessionflow.functions.times import (
     format_iso_offset,
     format_rfc3339,
     from_utc_clock,
-    parse_timestamp,
     seconds_between,
     written_offset,
 )
@@ -29,7 +28,8 @@ class EventLog:
 
     Among events at the same instant the highest ``tie_break`` columns win, at both ends of a
     window; then the highest status, and then the highest ``time_text``. That optional column holds
-    the time as its sender wrote it, and supplies the UTC offset in which it is reported.
+    the time as its sender wrote it, and supplies the UTC offset in which it is reported. It must be
+    readable, except where the column ``repaired`` says that the time is a stand-in.
     """
 
     keys: Sequence[str]
@@ -37,10 +37,11 @@ class EventLog:
     status: str
     tie_break: Sequence[str] = ()
     time_text: str | None = None
+    repaired: str | None = None
 
     def measures(self) -> dict[str, Measure]:
         """The ``first`` and ``last`` event and the ``count``, from which the rest follows."""
-        fields = [*self.tie_break, self.status, *filter(None, [self.time_text])]
+        fields = [*self.tie_break, self.status, *filter(None, [self.time_text, self.repaired])]
         return {
             "first": earliest(self.time, *fields),
             "last": latest(self.time, *fields),
@@ -59,15 +60,13 @@ class EventLog:
 
     def with_written_times(self, windows: DataFrame) -> DataFrame:
         """Add ``min_timestamp`` and ``max_timestamp``, each in the offset that its sender used."""
-        for name, event in (("min_timestamp", F.col("first")), ("max_timestamp", F.col("last"))):
-            offset = F.lit(UTC_OFFSET)
-            if self.time_text:
-                text = event[self.time_text]
-                readable = parse_timestamp(text).isNotNull()
-                offset = F.when(readable, written_offset(text)).otherwise(offset)
-            written = format_iso_offset(event[self.time], F.col("_offset"))
-            windows = evaluate_once(windows, "_offset", offset).withColumn(name, written)
-        return windows.drop("_offset")
+        ends = {"min_timestamp": F.col("first"), "max_timestamp": F.col("last")}
+        offsets = F.struct(*(self._offset(event).alias(name) for name, event in ends.items()))
+        texts = {
+            name: format_iso_offset(event[self.time], F.col("_offsets")[name])
+            for name, event in ends.items()
+        }
+        return evaluate_once(windows, "_offsets", offsets).withColumns(texts).drop("_offsets")
 
     def records(
         self, windows: DataFrame, trigger: Column | str = ON_TIME, extra: Iterable[str] = ()
@@ -83,6 +82,12 @@ class EventLog:
             *extra,
         )
 
+    def _offset(self, event: Column) -> Column:
+        if not self.time_text:
+            return F.lit(UTC_OFFSET)
+        repaired = event[self.repaired] if self.repaired else F.lit(False)
+        return F.when(repaired, UTC_OFFSET).otherwise(written_offset(event[self.time_text]))
+
 
 def summarize(
     events: DataFrame,

@@ -17,6 +17,7 @@ from sessionflow.plans.inputs import recorded_points
 from sessionflow.rides import trips
 from sessionflow.rides.points import (
     POINT_ORDER,
+    REPAIRED_LOG,
     RIDE,
     RIDE_LOG,
     TIME,
@@ -78,7 +79,7 @@ def two_clock_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     counters = repair_counters()
     points = counters.watch(repair_event_time(deliveries))
     summaries = materialize(
-        summary_records(points, RIDE_LOG, Sessions(SESSION_GAP), window_time="publish_time")
+        summary_records(points, REPAIRED_LOG, Sessions(SESSION_GAP), window_time="publish_time")
     )
     counters.report()
     return summaries

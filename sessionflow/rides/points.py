@@ -21,8 +21,10 @@ TIME = "event_time"
 # The order of a ride's deliveries. Rows that are equal in all of these are copies of each other.
 POINT_ORDER = (TIME, "point_idx", "message_id", "batch_no")
 
-# The second log leaves the timestamp text out of the shuffle, for jobs that publish no times.
 RIDE_LOG = EventLog(RIDE, TIME, "ride_status", tie_break=("point_idx",), time_text="timestamp")
+REPAIRED_LOG = replace(RIDE_LOG, repaired="repaired")
+
+# This log leaves the timestamp text out of the shuffle, for jobs that publish no times as text.
 STATUS_LOG = replace(RIDE_LOG, time_text=None)
 
 

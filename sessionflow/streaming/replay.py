@@ -13,6 +13,8 @@ from sessionflow.streaming.runner import StreamJob
 
 JobStarter = Callable[[Feed, Folder], StreamJob]
 
+_LEAST_ROWS_PER_FILE = 20_000
+
 
 def replay(
     start_job: JobStarter,
@@ -57,12 +59,17 @@ def _pack(
     numbers = deliveries.select("batch_no")
     if progress is not None:
         numbers = numbers.union(progress.select("batch_no"))
-    low, high = (end or 0 for end in numbers.agg(F.min("batch_no"), F.max("batch_no")).first())
+    extent = numbers.agg(F.min("batch_no"), F.max("batch_no"), F.count("*")).first()
+    low, high, size = (number or 0 for number in extent)
     firsts = range(low, high + 1, (high - low) // steps + 1)
     passed = ((F.col("batch_no") >= first).cast("int") for first in firsts[1:])
 
     wrapped = envelopes(folder.spark, deliveries, progress, end=True)
     packed = wrapped.withColumn("parcel", sum(passed, F.lit(0)))
-    packed.write.partitionBy("parcel", CHANNEL).parquet(folder.path)
+
+    # A recording in batch order would otherwise give parcels of too few files to occupy all cores.
+    share = size // (steps * folder.spark.sparkContext.defaultParallelism)
+    writer = packed.write.option("maxRecordsPerFile", max(share, _LEAST_ROWS_PER_FILE))
+    writer.partitionBy("parcel", CHANNEL).parquet(folder.path)
     parcels = {first: folder / f"parcel={number}" for number, first in enumerate(firsts)}
     return {first: parcel for first, parcel in parcels.items() if parcel.exists()}
