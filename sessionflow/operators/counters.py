@@ -16,7 +16,8 @@ logger = logging.getLogger(__name__)
 class Counters:
     """Counts the rows that meet each of ``conditions``, in one run of one table or stream.
 
-    They are Spark's observed metrics, so query listeners also receive them, under ``name``.
+    They are Spark's observed metrics, so query listeners also receive them, under ``name``. Like
+    all metrics, they can count rows twice if a stage has to be run again.
     """
 
     def __init__(self, name: str, **conditions: Column) -> None:

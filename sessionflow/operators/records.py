@@ -13,11 +13,12 @@ from sessionflow.functions import json_text
 from sessionflow.functions.values import holds
 from sessionflow.operators.barriers import evaluate_once
 
-# The types that a field can have, with the pattern of their values in an ordinary line.
+# The types that a field can have, with the pattern of their values in an ordinary line. Flat lists
+# of alternatives match faster than nested optional parts.
 _ORDINARY_VALUE = {
     StringType(): r'"[^"\\\x00-\x1f]*"',
-    LongType(): r"(?:-?(?:0|[1-9]\d{0,17})|null)",
-    DoubleType(): r"(?:-?(?:0|[1-9]\d*)(?:\.\d+)?|null)",
+    LongType(): r"(?:[1-9]\d{0,17}|0|-[1-9]\d{0,17}|null)",
+    DoubleType(): r"(?:[1-9]\d*\.\d+|-[1-9]\d*\.\d+|-?0\.\d+|0|-?[1-9]\d*|null)",
 }
 
 
@@ -88,8 +89,14 @@ def is_ordinary(line: Column, schema: StructType) -> Column:
     """Whether ``line`` is a valid record written in the ordinary way. Never null."""
     if others := [field.name for field in schema if field.dataType not in _ORDINARY_VALUE]:
         raise TypeError(f"{others} must be declared as string, bigint or double")
-    members = (f'"{re.escape(field.name)}": ?{_ORDINARY_VALUE[field.dataType]}' for field in schema)
-    return holds(line.rlike(r"\A\{" + ", ?".join(members) + r"\}\z"))
+
+    def members(space: str) -> str:
+        return f",{space}".join(
+            f'"{re.escape(field.name)}":{space}{_ORDINARY_VALUE[field.dataType]}'
+            for field in schema
+        )
+
+    return holds(line.rlike(r"\A\{(?:" + members(" ") + "|" + members("") + r")\}\z"))
 
 
 def ordinary_values(pieces: Column, schema: StructType) -> list[Column]:

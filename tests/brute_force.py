@@ -1,5 +1,6 @@
 """The rules in plain Python, row by row, for results that SQL cannot state."""
 
+import json
 import math
 import re
 from collections import defaultdict
@@ -10,6 +11,7 @@ from itertools import pairwise
 
 import pyarrow.parquet as pq
 
+from sessionflow.schemas import POINT
 from tests.awkward import GAP, at, written
 from tests.compare import records_of
 
@@ -28,6 +30,23 @@ def time_of(text: str | None) -> int | None:
         return None
 
 
+def record_of(line: str) -> dict | None:
+    """The nine fields of a valid line."""
+    try:
+        record = json.loads(line, parse_constant=int)
+    except ValueError:
+        return None
+    if not isinstance(record, dict) or record.keys() != set(POINT.names):
+        return None
+    allowed = {"string": (str,), "bigint": (int,), "double": (int, float)}
+    well_typed = all(
+        type(record[field.name]) in (*allowed[field.dataType.simpleString()], type(None))
+        for field in POINT
+    )
+    valid = well_typed and None not in (record["ride_id"], time_of(record["timestamp"]))
+    return record if valid else None
+
+
 @cache
 def table(data_dir: str, name: str) -> list[dict]:
     """The rows of a table."""

@@ -1,6 +1,7 @@
 """The core transform and its checks, on rides that are made up for these tests."""
 
 import json
+import random
 from contextlib import suppress
 from datetime import datetime, timedelta
 
@@ -9,13 +10,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType
 
-from sessionflow import Tumbling, ride_stats, summary_records
+from sessionflow import Sessions, Tumbling, measures, ride_stats, summary_records
 from sessionflow.functions.times import MINUTE
 from sessionflow.operators.records import decode_records
 from sessionflow.plans import captures, jobs
 from sessionflow.rides.lines import accepted, check_lines, require_valid
-from sessionflow.rides.points import RIDE_LOG, key_by_ride
-from sessionflow.schemas import POINT, SUMMARY, struct_of
+from sessionflow.rides.points import RIDE, RIDE_LOG, TIME, key_by_ride
+from sessionflow.schemas import POINT, SESSION_GAP, SUMMARY, struct_of
 from tests import brute_force
 from tests.awkward import GAP, SECOND, START, odd_lines, point
 from tests.compare import assert_same_rows, records_of, rows_of, run_sql
@@ -39,6 +40,21 @@ def test_each_odd_line_gets_its_reason(spark):
     assert dict(rows_of(checked.select("line_text", "reason"))) == odd_lines()
 
 
+def test_randomly_corrupted_lines_are_read_as_by_a_strict_json_parser(spark):
+    # The corrupted lines are made up: a good line with one or two characters changed at random.
+    draw, lines = random.Random(10), set()
+    for _ in range(6000):
+        line = json.dumps(point(), separators=draw.choice([(", ", ": "), (",", ":")]))
+        for _ in range(draw.choice((1, 1, 2))):
+            at, put = draw.randrange(len(line) + 1), draw.choice(["", *'"\\,:{}[] \t-+.0019eEn/é'])
+            line = line[:at] + put + line[at + draw.randrange(2) :]
+        lines.add(line)
+
+    valid = records_of(accepted(check_lines(lines_of(spark, list(lines)))))
+    found = {row["line_text"]: {name: row[name] for name in POINT.names} for row in valid}
+    assert found == {line: record for line in lines if (record := brute_force.record_of(line))}
+
+
 def test_very_long_texts_are_kept_whole(spark):
     statuses = ["🚕" * 50_000, '\\"' * 50_000, "x" * 1_000_000]
     checked = check_lines(lines_of(spark, [point(ride_status=status) for status in statuses]))
@@ -53,6 +69,12 @@ def test_records_of_another_schema(spark):
         decode_records(lines, "raw", struct_of(flag=BooleanType()))
 
 
+def test_each_ride_has_windows_of_its_own(spark):
+    points = points_of(spark, [point("1", 0), point("2", SECOND)])
+    windows = Sessions(SESSION_GAP).aggregate(points, RIDE, TIME, {"count": measures.count()})
+    assert_same_rows(windows, [("1", 0, 480 * SECOND, 1), ("2", SECOND, 481 * SECOND, 1)])
+
+
 def test_three_lines_make_one_session(spark):
     sent = [
         point("1", point_idx=1, timestamp="2023-04-21T16:17:00Z", ride_status="pickup"),
