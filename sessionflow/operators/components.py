@@ -17,7 +17,7 @@ from sessionflow.operators.measures import count, lowest
 from sessionflow.operators.salting import with_group_totals
 from sessionflow.sources.storage import materialize
 
-NODES_PER_CONTRACTION = 500_000
+NODES_IN_MEMORY = 500_000
 
 # Tasks receive this module's code with the job, so executors need no installed copy of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,9 +29,9 @@ def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     ``links`` has two columns of nodes. Their direction does not matter, and a node without links is
     a component of its own.
     """
-    edges = _contracted(links)
+    edges = _shortened(links)
     while not _are_stars(edges):
-        edges = _contracted(_small_star(materialize(_large_star(edges))))
+        edges = _shortened(_small_star(materialize(_large_star(edges))))
 
     roots = edges.select("low").distinct().select(F.col("low").alias("high"), "low")
     members = edges.unionByName(roots).toDF(node, "component")
@@ -76,12 +76,12 @@ def _are_stars(edges: DataFrame) -> bool:
     return per_node.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
 
 
-def _contracted(links: DataFrame) -> DataFrame:
+def _shortened(links: DataFrame) -> DataFrame:
     edges = _edges(links)
-    return materialize(edges.mapInArrow(_contract, edges.schema))
+    return materialize(edges.mapInArrow(_shorten, edges.schema))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace edges with equivalent ones that lead straight to the lowest node in reach."""
     leader = {}
 
@@ -102,7 +102,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low, high = sorted(map(root, edge))
             if low != high:
                 leader[high] = low
-        if len(leader) >= NODES_PER_CONTRACTION:
+        if len(leader) >= NODES_IN_MEMORY:
             yield stars(batch.schema)
     if leader:
         yield stars(batch.schema)

@@ -8,7 +8,7 @@ links, but far fewer are needed to connect the same nodes. A group is settled in
 * If its sides lie wholly within reach, only time decides. Within a group that is a one-sided
   condition, so whoever has a link at all has one to the best-timed row of the other side.
 
-Any other group is split along the side that covers more ground, and the parts are judged again.
+Any other group is split along the side that covers more ground, and the parts are assessed again.
 """
 
 import math
@@ -45,9 +45,9 @@ def connecting_links(
     chord = 2 * EARTH_RADIUS_M * math.sin(reach_m / (2 * EARTH_RADIUS_M))
     pending, candidates = _first_groups(ends, starts, within, chord + _TOLERANCE_M), []
     while True:
-        judged = materialize(_judge(pending, chord))
-        candidates.append(_candidates(judged.where("settled")))
-        unsettled = judged.where(~F.col("settled"))
+        assessed = materialize(_assess(pending, chord))
+        candidates.append(_candidates(assessed.where("settled")))
+        unsettled = assessed.where(~F.col("settled"))
         if unsettled.isEmpty():
             break
         part = F.explode(F.coalesce("own_part", F.sequence(F.lit(0), F.lit(2 ** len(_AXES) - 1))))
@@ -87,7 +87,7 @@ def _first_groups(ends: DataFrame, starts: DataFrame, within: timedelta, reach:
     return placed(ends, "end", reach).union(placed(starts, "start", 0.0))
 
 
-def _judge(rows: DataFrame, chord: float) -> DataFrame:
+def _assess(rows: DataFrame, chord: float) -> DataFrame:
     """Drop groups without links, and mark each remaining row.
 
     ``settled`` says whether its group is, and ``tried`` whether the other side is tried against

@@ -67,8 +67,10 @@ def with_group_totals(
     a hash of ``spread_by`` salts the join, and a total is copied only to the salts that its own
     rows have, so small groups cost nothing extra.
     """
-    salts = 4 * shuffle_partitions(rows)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    # Unlike a remainder, a mask is known not to be null. Spark then adds no null check to one side
+    # of the join, and both sides can share the shuffles that produce the rows.
+    mask = 2 ** (2 * shuffle_partitions(rows)).bit_length() - 1
+    salted = rows.withColumn("_salt", F.xxhash64(*spread_by).bitwiseAND(mask))
     totals = salted.groupBy(*keys).agg(*partials(measures), F.collect_set("_salt").alias("_salt"))
     copies = finish(totals, measures).withColumn("_salt", F.explode("_salt"))
     return salted.join(copies, [*keys, "_salt"]).select(*rows.columns, *measures)

@@ -15,7 +15,7 @@ from sessionflow.sources.tables import StepLog
 REQUIRED_SETTINGS = {
     # A source's own marks move the watermark although the rows beside them do not.
     "spark.sql.streaming.multipleWatermarkPolicy": "max",
-    # Rows are judged late by the watermark of the step before. Aggregations can then be chained,
+    # Rows count as late by the watermark of the step before. Aggregations can then be chained,
     # and it does no harm if a step finds a parcel's marks just before its deliveries.
     "spark.sql.streaming.statefulOperator.allowMultiple": "true",
     # Windows are emitted when the watermark has moved, even if no more input follows.

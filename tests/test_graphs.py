@@ -26,7 +26,7 @@ def test_components_of_chains_and_hubs_that_no_task_sees_whole(spark, monkeypatc
     nodes = random.Random(5).sample(range(10**6), 400)
     links = [*zip(nodes[:149], nodes[1:150]), *((nodes[150], spoke) for spoke in nodes[150:300])]
     links += [*zip(nodes[300:340], nodes[340:380]), *links[:20]]
-    monkeypatch.setattr(components, "NODES_PER_CONTRACTION", 1)
+    monkeypatch.setattr(components, "NODES_IN_MEMORY", 1)
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "20"):
         found = components.with_components(
             frame(spark, "node long", [(node,) for node in nodes]),

@@ -62,6 +62,19 @@ def test_callers_add_measures_of_their_own(spark):
     assert_same_rows(measured(Tumbling(MINUTE)), [(50.0, 1.5, 1, 1), (0.0, 9.0, 0, 1)])
 
 
+@pytest.mark.parametrize("gap_micros", [1, 10**6, 7_300_001, 10**10])
+def test_sessions_of_any_gap_however_the_rows_are_arranged(spark, gap_micros):
+    sessions, rows = Sessions(timedelta(microseconds=gap_micros)), skewed(spark, 5)
+    points = awkward.delivered([awkward.point(key, t=t) for key, t, _ in skewed_rows(5)])
+    expected = [
+        (session[0]["ride_id"], session[0]["t"], session[-1]["t"] + gap_micros, len(session))
+        for session in brute_force.sessions(points, gap_micros)
+    ]
+    for arranged in (rows.repartition(7), rows.orderBy(F.desc("t")).coalesce(1)):
+        found = sessions.aggregate(arranged, ["key"], "t", {"count": measures.count()})
+        assert_same_rows(found, expected)
+
+
 def test_trip_measures_take_further_measures(spark):
     sent = [awkward.point(time=awkward.START + n * 300 * awkward.SECOND) for n in range(3)]
     trips = trip_measures(points_of(spark, sent), {"charged": measures.total("meter_increment")})

@@ -47,6 +47,11 @@ def test_only_each_tasks_longest_sessions_are_shuffled(spark, data, plan_of):
     assert names.count("WindowGroupLimit") == 2
 
 
+def test_rows_and_their_group_totals_share_one_scan(spark, data, plan_of):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        assert operators(plan_of(fleet.approx_hot_rides(spark, data["small"]))).count("Scan") == 1
+
+
 def test_a_small_table_of_lines_is_spread_over_the_cores(spark, data, plan_of):
     plan = plan_of(datasets.ride_lines(spark, data["small"]))
     assert f"{spark.sparkContext.defaultParallelism}), REPARTITION_BY_NUM" in plan

@@ -103,6 +103,7 @@ def test_free_form_times(spark):
         "1699304492": "2023-11-06T21:01:32",
         "1699304492183": "2023-11-06T21:01:32.183",
     }
+    # Broken timestamps that are made up for this test.
     nonsense = [
         *(None, "", "no clock", "16:17:00", "November 2023", "November 31 2023", "13/13/2023"),
         *("Nov 4 2023 13pm", "Nov 4 2023 25:00", "Nov 4 2023 1pm or so", "Nov 4 2023 1pm 2pm"),
