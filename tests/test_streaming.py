@@ -71,6 +71,12 @@ def test_live_summaries_are_those_of_one_batch_at_a_time(spark, data, caplog, ta
     assert sum(report["dropped_points"] for report in reports) == dropped
 
 
+def test_starting_a_job_leaves_the_sessions_settings_alone(spark, folder):
+    before = spark.conf.getAll
+    with running(sessions.start_live_summaries, folder):
+        assert spark.conf.getAll == before
+
+
 def test_a_delivery_that_is_repeated_adds_nothing(spark, folder):
     feed = Feed(folder)
     for claims in ({1: START}, {1: START}, {2: None, 3: START}, {}):
