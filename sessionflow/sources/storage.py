@@ -7,7 +7,7 @@ of their own and then renamed into place, so they appear whole or not at all.
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -45,6 +45,18 @@ class Folder:
         files.mkdirs(path)
         return self
 
+    def write_bytes(self, data: bytes) -> None:
+        """Write a small file at this path, which must not exist yet."""
+        files, path = self._resolve()
+        with closing(files.create(path, False)) as file:
+            file.write(data)
+
+    def read_bytes(self) -> bytes:
+        """The contents of the small file at this path."""
+        files, path = self._resolve()
+        with closing(files.open(path)) as file:
+            return bytes(file.readAllBytes())
+
     def has_match(self) -> bool:
         """Whether any path matches this one as a glob pattern."""
         files, path = self._resolve()
