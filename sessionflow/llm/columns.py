@@ -1,12 +1,13 @@
 """Adding computed columns to tables whose other columns may have any name."""
 
+import json
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.llm.arrays import bounds_of, lengths_of, run_starts
@@ -31,6 +32,21 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return nested.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def constant(value: list | dict, kind: str) -> Column:
+    """A nested literal of type ``kind``, as a single node of the plan however large it is."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def constant_table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
+    """A small table that lives in the plan, so that reading it starts no Python worker."""
+    return spark.range(0, 1, 1, 1).select(F.inline(constant(rows, f"array<struct<{fields}>>")))
+
+
 def whole_text() -> Column:
     """A document's text, with null read as empty."""
     return F.coalesce("text", F.lit(""))

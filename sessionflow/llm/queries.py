@@ -1,25 +1,41 @@
 """Ready-made queries over the Parquet tables ``documents``, ``pages`` and ``embeddings``."""
 
 import hashlib
+import logging
 import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.llm.arrays import bounds_of, flat, lengths_of
 from sessionflow.llm.bpe import BytePairCodec
 from sessionflow.llm.columns import vectorized
+from sessionflow.llm.curve_search import CurveSearch
+from sessionflow.llm.exact_search import exact_top_k, quantize
+from sessionflow.llm.language import LanguageIdentifier
+from sessionflow.llm.language_model import LanguageModel
+from sessionflow.llm.licenses import LicenseScanner
 from sessionflow.llm.packing import pack
+from sessionflow.llm.pages import as_documents
+from sessionflow.llm.pseudonyms import pseudonymize
 from sessionflow.llm.repeats import remove_repeats
+from sessionflow.llm.secret_examples import starter_findings
+from sessionflow.llm.secret_scan import SecretScanner
 from sessionflow.llm.simhash import near_duplicate_groups
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
+# Spark hides the value of a setting with "secret" in its name from logs and listings.
+PSEUDONYM_KEY_SETTING = "spark.sessionflow.pseudonym.secret"
+TRIAL_PSEUDONYM_KEY = "a public key, for trials only"
+
+_LOG = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``."""
@@ -32,6 +48,49 @@ def word_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> BytePai
     return BytePairCodec.load(spark, os.path.join(folder, TOKENIZER))
 
 
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return LicenseScanner().report(_texts(spark, data_dir))
+
+
+BASE_PHRASE_PLACES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+), labelled AS (
+    SELECT doc_id, len(words) AS n_words, list_filter(
+        list_transform(range(len(words)), lambda n: {start: n, label: CASE
+            WHEN words[n + 1] = 'cc' AND words[n + 2] = 'by' THEN 'cc-by'
+            WHEN words[n + 1] = 'general' AND words[n + 2] = 'public'
+                AND words[n + 3] = 'license' THEN 'gpl'
+            WHEN words[n + 1] = 'all' AND words[n + 2] = 'rights'
+                AND words[n + 3] = 'reserved' THEN 'reserved' END}),
+        lambda place: place.label IS NOT NULL) AS places
+    FROM split
+)
+SELECT doc_id, n_words, len(places) AS n_base,
+       places[1].start AS first_word, places[-1].start AS last_word,
+       coalesce(array_to_string(list_sort(list_distinct([p.label FOR p IN places])), ','), '')
+           AS base_labels
+FROM labelled
+"""
+
+
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document and each web page; a row has a ``doc_id`` or a ``page_id``.
+
+    Pages declare a language in their markup and have an address. For documents, which also train
+    the text model, ``lang`` is the declaration and ``source`` the host.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    identifier = LanguageIdentifier(LanguageModel.train(docs))
+    pages = identifier.identify(as_documents(read_table(spark, data_dir, "pages")))
+    pages = pages.withColumnRenamed("doc_id", "page_id")
+    return identifier.identify(docs).unionByName(pages, allowMissingColumns=True)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the first document of its group of near copies."""
     groups = near_duplicate_groups(_texts(spark, data_dir))
@@ -79,6 +138,55 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redacted_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with its credentials redacted, and what kinds of them it held."""
+    docs = read_table(spark, data_dir, "documents")
+    scanned = SecretScanner.train(starter_findings(spark)).redact(docs)
+    n_secrets = F.size("secrets").alias("n_secrets")
+    return scanned.select("doc_id", "text", "n_candidates", n_secrets, _kinds("secrets"))
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th id, the five vectors with the highest inner product after quantizing."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"))
+    return exact_top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+TOP_INNER_PRODUCTS_SQL = """
+WITH levels AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS levels
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.levels, c.levels)::BIGINT AS score
+    FROM levels q JOIN levels c ON q.vec_id % 50 = 0 AND q.vec_id <> c.vec_id
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+       vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with pseudonyms for its personal data, keyed by ``PSEUDONYM_KEY_SETTING``."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_PSEUDONYM_KEY)
+    if key == TRIAL_PSEUDONYM_KEY:
+        _LOG.warning("anyone can undo these pseudonyms; set %s", PSEUDONYM_KEY_SETTING)
+    rewritten = pseudonymize(_texts(spark, data_dir), key.encode())
+    n_findings = F.size("findings").alias("n_findings")
+    return rewritten.select("doc_id", "text", n_findings, _kinds("findings"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 20th id, about the twenty vectors with the highest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return CurveSearch(k=20).nearest(vectors.where(F.col("vec_id") % 20 == 0), vectors)
+
+
+def _kinds(findings: str) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(f"{findings}.kind")), ",").alias("kinds")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

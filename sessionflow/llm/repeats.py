@@ -41,6 +41,9 @@ from sessionflow.llm.arrays import (
 from sessionflow.llm.columns import whole_text
 from sessionflow.llm.suffix_sort import SuffixSorter
 
+BLOCK_BYTES = 8 << 20
+CROWDED_ANCHOR = 20_000
+
 _LAST_ID = np.iinfo(np.int64).max
 _WINDOWS_IN_CACHE = 1 << 15
 _UNIQUE, _SHARED, _CROWDED = range(3)
@@ -57,21 +60,41 @@ def remove_repeats(
     docs: DataFrame,
     *,
     min_bytes: int = 50,
-    whole_characters: bool = False,
-    block_bytes: int = 8 << 20,
-    crowded_anchor: int = 20_000,
+    block_bytes: int = BLOCK_BYTES,
+    crowded_anchor: int = CROWDED_ANCHOR,
 ) -> DataFrame:
     """Remove each byte under a string of ``min_bytes`` that a smaller ``doc_id`` also holds.
 
     ``text`` gives way to ``kept``, its remaining UTF-8 bytes, and ``removed``, the maximal removed
     runs as byte offsets ``start`` and ``end``. Strings are judged on the input and never cross
-    documents. With ``whole_characters``, runs shrink so that ``kept`` is valid UTF-8.
+    documents.
 
     Every row gives one row. A null text is empty. Rows with equal ids remove nothing from each
     other, and a null id comes after all others. A task holds about ``block_bytes`` of text, or one
     longer document. The windows of an anchor that occurs more than ``crowded_anchor`` times are
     dealt out one by one. Neither setting changes the result.
     """
+    cut = _cut(docs, min_bytes, block_bytes, crowded_anchor, whole_characters=False)
+    others = docs.drop("text", "kept", "removed").columns
+    return cut.select(*(F.col("carried")[name].alias(name) for name in others), "kept", "removed")
+
+
+def without_repeats(docs: DataFrame, *, min_bytes: int = 50) -> DataFrame:
+    """``docs`` with what :func:`remove_repeats` finds cut out of ``text``, in whole characters.
+
+    A document goes if nothing but white space is left of it. One without repeats stays as it is.
+    """
+    cut = _cut(docs, min_bytes, BLOCK_BYTES, CROWDED_ANCHOR, whole_characters=True)
+    rest = F.col("kept").cast("string")
+    text = F.when(F.col("carried.text"), rest)
+    left = cut.where((F.size("removed") == 0) | rest.rlike(r"\S"))
+    return left.select(F.col("carried").withField("text", text).alias("row")).select("row.*")
+
+
+def _cut(
+    docs: DataFrame, min_bytes: int, block_bytes: int, crowded_anchor: int, whole_characters: bool
+) -> DataFrame:
+    """``kept``, ``removed``, and the ``carried`` row, whose ``text`` only says if it had one."""
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0]
@@ -82,7 +105,7 @@ def remove_repeats(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
         whole_text().cast("binary").alias("text"),
-        F.struct("*").dropFields("text").alias("carried"),
+        F.struct("*").withField("text", F.col("text").isNotNull()).alias("carried"),
     )
     cut_schema = dealt.select(
         "carried",
@@ -103,9 +126,7 @@ def remove_repeats(
     census = per_shard(anchors, search.count_anchors, _CENSUS)
     passages = per_block(census, search.send_passages, _PASSAGES)
     spans = per_shard(passages, search.find_repeats, _SPANS)
-    cut = per_block(spans, search.cut, cut_schema)
-    others = docs.drop("text", "kept", "removed").columns
-    return cut.select(*(F.col("carried")[name].alias(name) for name in others), "kept", "removed")
+    return per_block(spans, search.cut, cut_schema)
 
 
 class _Block:

@@ -3,6 +3,8 @@
 import random
 from collections.abc import Iterable
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,3 +54,11 @@ def stored(data_dir: str, table: str, *columns: str) -> list[tuple]:
     """The rows of a stored table."""
     found = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
     return list(zip(*(found[name].to_pylist() for name in columns)))
+
+
+def by_sql(statement: str, **tables: DataFrame) -> pa.Table:
+    """The result of ``statement`` in DuckDB, over ``tables`` under their names."""
+    with duckdb.connect() as database:
+        for name, rows in tables.items():
+            database.register(name, rows.toArrow())
+        return database.sql(statement).to_arrow_table()

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sessionflow.llm import queries
-from sessionflow.llm.repeats import remove_repeats
+from sessionflow.llm.repeats import remove_repeats, without_repeats
 from sessionflow.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 from tests.compare import assert_same_rows, records_of
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose, stored, with_clashing_columns
@@ -91,7 +91,15 @@ def test_whole_characters_stay_whole(spark):
     middle = prose(5, 30)
     docs = documents(spark, [(1, f"©{middle}é"), (2, f"é{middle}è")])
     assert remove_repeats(docs).where("doc_id = 2").first().kept == b"\xc3\xa8"
-    assert remove_repeats(docs, whole_characters=True).where("doc_id = 2").first().kept == "éè".encode()
+    assert without_repeats(docs).where("doc_id = 2").first().text == "éè"
+
+
+def test_only_emptied_documents_go(spark):
+    text = prose(5, 30)
+    rows = [(1, text), (2, f"{text}\n"), (3, f"New. {text}"), (4, None), (5, "")]
+    left = without_repeats(with_clashing_columns(documents(spark, rows)))
+    expected = [(1, text), (3, "New. "), (4, None), (5, "")]
+    assert_same_rows(left, [(*row, *CLASHING) for row in expected])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "short"), (2, "short")]])
