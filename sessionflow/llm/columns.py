@@ -64,7 +64,7 @@ def document_key(*content: str) -> Column:
 
 
 def vectorized(compute: Callable[[pa.Array], pa.Array], values: Column, kind: str) -> Column:
-    """Apply ``compute``, which returns values of type ``kind``, to the :func:`slices` of a column."""
+    """Apply ``compute``, which gives values of type ``kind``, to a column's :func:`slices`."""
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -102,7 +102,8 @@ class CurveSearch:
                 sides = (_at_one_place(side) for side in (probes, pa.table(batch)))
                 yield from _best_in_windows(*sides, index.value.width, 0, k).to_batches()
 
-        truth = best_ranked(items.mapInArrow(brute_force, _SCORES), k).join(items, "vec_id").toArrow()
+        truth = best_ranked(items.mapInArrow(brute_force, _SCORES), k)
+        truth = truth.join(items, "vec_id").toArrow()
         asker = np.searchsorted(probes["vec_id"].to_numpy(), truth["query_id"].to_numpy())
         own = fitted.places(probes["vec_id"], probes["embedding"], as_queries=True)[asker]
         needed = np.abs(fitted.places(truth["vec_id"], truth["embedding"]) - own).min(axis=1)
@@ -135,7 +136,9 @@ def _on_sphere(vectors: np.ndarray, radius: float | None) -> np.ndarray:
     return np.column_stack([scaled, np.sqrt((1 - (scaled**2).sum(axis=1)).clip(min=0))])
 
 
-def _best_in_windows(queries: pa.Table, items: pa.Table, width: int, reach: int, k: int) -> pa.Table:
+def _best_in_windows(
+    queries: pa.Table, items: pa.Table, width: int, reach: int, k: int
+) -> pa.Table:
     """Each query's ``k`` best among the items at most ``reach`` from its ``place``."""
     query_ids, query_places, asked = _by_place(queries, width)
     item_ids, item_places, held = _by_place(items, width)

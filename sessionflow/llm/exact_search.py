@@ -45,7 +45,9 @@ def exact_top_k(
     shards = math.ceil(items.count() / shard_rows) or 1
     batches = math.ceil(queries.count() / batch_queries) or 1
     id_range = F.shiftright("vec_id", _RANGE_BITS)
-    held = one_per_id(items).select("*", _one_of(shards, id_range, "shard"), _each(batches, "batch"))
+    held = one_per_id(items).select(
+        "*", _one_of(shards, id_range, "shard"), _each(batches, "batch")
+    )
     asked = one_per_id(queries).select(
         "*", _one_of(batches, F.col("vec_id"), "batch"), _each(shards, "shard")
     )

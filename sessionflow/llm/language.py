@@ -83,7 +83,7 @@ class LanguageIdentifier:
 
         prior = F.coalesce(self._suffix_hints(corpus)[F.col("suffix")], F.lit(corpus.tolist()))
         for level in ("in_suffix", "in_domain", "in_host"):
-            others = F.zip_with(level, "own", lambda total, own: F.greatest(total - own, F.lit(0.0)))
+            others = F.zip_with(level, "own", lambda total, own: F.abs(total - own))
             prior = _normalized(F.zip_with(others, prior, lambda n, p: n + self.smoothing * p))
         origin = F.zip_with(prior, declarations[F.col("declared")], lambda p, q: F.log(p * q))
         posterior = _softmax(F.zip_with("likelihoods", origin, lambda a, b: a + b))
@@ -130,8 +130,8 @@ class LanguageIdentifier:
         sites = scored.groupBy("host").agg(
             self._sum(F.col("own")).alias("in_host"), F.count("*").alias("documents")
         )
-        suffix = F.regexp_extract("host", r"\.([^.]*)$", 1)
-        sites = sites.withColumns({"domain": F.regexp_extract("host", _DOMAIN, 1), "suffix": suffix})
+        parts = {"domain": _DOMAIN, "suffix": r"\.([^.]*)$"}
+        sites = sites.withColumns({it: F.regexp_extract("host", parts[it], 1) for it in parts})
         total = Measure(self._sum(F.col("in_host")), self._sum)
         for level in ("domain", "suffix"):
             sites = with_group_totals(sites, [level], {f"in_{level}": total}, ["host"])

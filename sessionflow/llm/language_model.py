@@ -36,7 +36,7 @@ def language_code(tag: Column) -> Column:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The last of the ``languages`` is ``UNDETERMINED``, in which all trigrams are equally likely."""
+    """The last of the ``languages`` is ``UNDETERMINED``, where all trigrams are equally likely."""
 
     languages: tuple[str, ...]
     weights: Broadcast[np.ndarray]

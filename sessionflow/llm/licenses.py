@@ -11,7 +11,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sessionflow.llm.columns import constant_table, document_key, let, whole_text
@@ -70,8 +70,8 @@ class LicenseScanner:
     def _matches(self, docs: DataFrame) -> DataFrame:
         templates, grams, gram_sizes = self._tables(docs.sparkSession)
         diagonal = (F.col("position") - F.col("place")).alias("diagonal")
-        hits = self._hits(docs, grams, gram_sizes)
-        votes = hits.groupBy("key", "template", diagonal).agg(F.collect_set("place").alias("places"))
+        hits = self._hits(docs, grams, gram_sizes).groupBy("key", "template", diagonal)
+        votes = hits.agg(F.collect_set("place").alias("places"))
         spans = _verified(self._peaks(votes).join(F.broadcast(templates), "template"))
 
         quality = F.when(~F.col("exact"), F.struct("similarity", "length"))
@@ -80,10 +80,11 @@ class LicenseScanner:
         return good.withColumn("best", best).where(F.col("exact") | (quality == F.col("best")))
 
     def _hits(self, docs: DataFrame, grams: DataFrame, sizes: set[int]) -> DataFrame:
-        """Where a document has the ``gram`` at a template's ``place``; equal hashes are not enough."""
+        """Where a document has the very ``gram``, not only the hash, of a template's ``place``."""
         words = docs.select(document_key("text").alias("key"), _words().alias("words"))
         shifted = [F.slice("words", n + 1, F.size("words")) for n in range(self.gram_words)]
-        placed = words.select("key", F.posexplode_outer(F.arrays_zip(*shifted)).alias("position", "run"))
+        runs = F.posexplode_outer(F.arrays_zip(*shifted)).alias("position", "run")
+        placed = words.select("key", runs)
         run = [F.col("run")[str(n)] for n in range(self.gram_words)]
         hashes = F.array(*(F.xxhash64(*run[:size]) for size in sorted(sizes)))
         gram_hash = F.xxhash64(*(F.get("gram", n) for n in range(self.gram_words)))
@@ -102,8 +103,9 @@ class LicenseScanner:
             }
         ).where(F.size("places") == F.col("most"))
 
-    def _around(self, order: str, *keys: str):
-        return Window.partitionBy(*keys).orderBy(order).rangeBetween(-self.max_shift, self.max_shift)
+    def _around(self, order: str, *keys: str) -> WindowSpec:
+        in_order = Window.partitionBy(*keys).orderBy(order)
+        return in_order.rangeBetween(-self.max_shift, self.max_shift)
 
     def _tables(self, spark: SparkSession) -> tuple[DataFrame, DataFrame, set[int]]:
         """The templates, each word of one spelled as a single symbol, and all their grams."""
@@ -142,9 +144,8 @@ class LicenseScanner:
 def _verified(peaks: DataFrame) -> DataFrame:
     """Compare each span with its template. A word that no hit covers counts as a wrong one."""
     own = F.array(F.struct("diagonal", "places"))
-    merged = peaks.withColumns(
-        {"merged": F.when(F.col("exact"), own).otherwise(F.col("merged")), "length": F.length("symbols")}
-    )
+    allowed = F.when(F.col("exact"), own).otherwise(F.col("merged"))
+    merged = peaks.withColumns({"merged": allowed, "length": F.length("symbols")})
     coverable = F.size(F.flatten("merged.places")) * F.col("size")
     promising = merged.where(coverable >= F.col("needed") * F.col("length"))
 
@@ -157,7 +158,8 @@ def _verified(peaks: DataFrame) -> DataFrame:
 
     def span(symbol_at: Column) -> Column:
         start, last = F.array_min(F.map_keys(symbol_at)), F.array_max(F.map_keys(symbol_at))
-        spelled = F.array_join(F.transform(F.sequence(start, last), lambda n: symbol_at[n]), "", "?")
+        known = F.transform(F.sequence(start, last), lambda position: symbol_at[position])
+        spelled = F.array_join(known, "", "?")
         similarity = (F.col("length") - F.levenshtein(spelled, "symbols")) / F.col("length")
         return F.struct(
             start.cast("long").alias("start"),

@@ -68,7 +68,7 @@ def pack(
 
 
 def assemble(pieces: DataFrame, *, window: int = 4096, pad_id: int = 0) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, padded to ``window``, and its pieces' ``offsets``."""
+    """Per ``sequence_id``, its ``ids``, padded to ``window``, and its pieces' ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
     ids = F.flatten("parts.ids")
     return (
@@ -171,7 +171,8 @@ def _piece_rows(sequences: Iterable[tuple[int, list[Piece]]]) -> pa.RecordBatch:
         for piece, offset in zip(pieces, bounds_of([len(piece.ids) for piece in pieces]).tolist())
     ]
     doc_ids, starts, doc_tokens, ids, sequence_ids, offsets = zip(*rows)
-    numbers = [pa.array(it, pa.int64()) for it in (doc_ids, starts, doc_tokens, sequence_ids, offsets)]
+    columns = doc_ids, starts, doc_tokens, sequence_ids, offsets
+    numbers = [pa.array(column, pa.int64()) for column in columns]
     return pa.record_batch(
         [*numbers, lists(bounds_of(list(map(len, ids))), np.concatenate(ids))],
         names=["doc_id", "start", "doc_tokens", "sequence_id", "offset", "ids"],

@@ -135,8 +135,8 @@ def _symbols(text: str) -> str:
 def _refilled(layout: str, symbols: Iterable[str]) -> str:
     """``layout`` with ``symbols`` for its letters and digits, keeping its ASCII capitals."""
     supply = iter(symbols)
-    filled = (next(supply) if old.isalnum() else old for old in layout)
-    return "".join(new.upper() if old in ascii_uppercase else new for old, new in zip(layout, filled))
+    pairs = ((old, next(supply) if old.isalnum() else old) for old in layout)
+    return "".join(new.upper() if old in ascii_uppercase else new for old, new in pairs)
 
 
 _SIXTEEN_DIGITS = "[0-9]{16}|[0-9]{4}(?:[ -][0-9]{4}){3}"

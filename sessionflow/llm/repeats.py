@@ -186,7 +186,7 @@ class _Search:
         """Answer each block with the kind of each anchor that it listed."""
         _, anchor = np.unique(flat(parcels["tags"]), return_inverse=True)
         totals = np.bincount(anchor, flat(parcels["counts"]))
-        kinds = np.select([totals == 1, totals <= self.crowded_anchor], [_UNIQUE, _SHARED], _CROWDED)
+        kinds = np.select([totals == 1, totals > self.crowded_anchor], [_UNIQUE, _CROWDED], _SHARED)
         answers = lists(bounds_of(lengths_of(parcels["tags"])), kinds.astype(np.int8)[anchor])
         return parcels.select(["shard", "block"]).append_column("kinds", answers)
 
@@ -328,8 +328,8 @@ def _parcels(addresses: np.ndarray, *columns: np.ndarray) -> list:
 def _passage_rows(
     block: _Block, starts: np.ndarray, ends: np.ndarray, shards: np.ndarray, *, texts: bool = True
 ) -> pa.Table:
-    ids = block.ids[block.row_at(starts)]
-    shards, starts, ends, ids = _parcels(shards, starts.astype(np.int32), ends.astype(np.int32), ids)
+    columns = starts.astype(np.int32), ends.astype(np.int32), block.ids[block.row_at(starts)]
+    shards, starts, ends, ids = _parcels(shards, *columns)
     packed = [None] * len(shards)
     if texts:
         bounds, data = byte_view(block.slices(flat(starts), flat(ends)))

@@ -98,8 +98,8 @@ class _Draw(random.Random):
     def code(self) -> str:
         one, other = self.word(), self.choice([self.word(), self.syllables()])
         variable = f"{one}_{other}"
-        forms = [f"{one}.{other}(", f"{one}.{other}[", f"${{{variable.upper()}}}", one + other.title()]
-        return self.choice([*forms, variable, other, other.title()])
+        lookups = [f"{one}.{other}(", f"{one}.{other}[", f"${{{variable.upper()}}}"]
+        return self.choice([*lookups, one + other.title(), variable, other, other.title()])
 
     def name(self) -> str:
         parts = [self.choice([self.word, self.syllables])() for _ in range(self.randint(3, 6))]
@@ -109,7 +109,8 @@ class _Draw(random.Random):
         dated = f"{parts[0]}-{number}.{self.randint(0, 20)}.{self.randint(0, 9)}-x86_64.{parts[1]}"
         forms = [camel_case, f"{camel_case}{number}", f"{joined}.{number}", dated]
         address = f"//www.{parts[0]}.com/{number}/{joined}"
-        return self.choice([*forms, forms[2].upper(), address, self.text(digits, self.randint(20, 40))])
+        serial = self.text(digits, self.randint(20, 40))
+        return self.choice([*forms, forms[2].upper(), address, serial])
 
     def credential_setting(self) -> tuple[str, str]:
         name = self.choice(["", f"{self.word()}_"]) + self.word(lexicon.CREDENTIAL_WORDS)
@@ -137,8 +138,8 @@ class _Draw(random.Random):
         return f"{self.choice([name, name.upper(), quote + name + quote])}{sign}{quote}", quote
 
     def syllables(self) -> str:
-        pairs = range(self.randint(2, 4))
-        return "".join(self.word("b ch d g l m n nd r s st t th w") + self.choice("aeiou") for _ in pairs)
+        onsets = (self.word("b ch d g l m n nd r s st t th w") for _ in range(self.randint(2, 4)))
+        return "".join(onset + self.choice("aeiou") for onset in onsets)
 
     def word(self, words: str = lexicon.DICTIONARY) -> str:
         return self.choice(words.split())

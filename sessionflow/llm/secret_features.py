@@ -26,21 +26,23 @@ PLACEHOLDER_WORDS = "changeme dummy example fake here placeholder redacted repla
 
 # Words in the paths of files that tend to hold real credentials, and of files that tend not to.
 SENSITIVE_PATHS = "conf config credentials deploy env ini prod properties secrets settings"
-HARMLESS_PATHS = "changelog doc docs example examples fixtures lock mock readme sum test tests vendor"
+HARMLESS_PATHS = (
+    "changelog doc docs example examples fixtures lock mock readme sum test tests vendor"
+)
 
 # Common words of identifiers, paths and prose. Random strings are hardly covered by them.
 DICTIONARY = """
     abstract access account action adapter admin api app array assets auth base bean buffer builder
     cache change check class client code com common component config connection content context
     controller core create current data default delete dev doc element empty entry env environ error
-    event exception factory false field file filter format from function get handler header home host
-    html http image index info input insert instance interface item java json key lib list load local
-    log main manager max message method model module name new node none not null number object option
-    org output package page param parser pass path pool port private process property provider proxy
-    public query read release request require resource response result secret server service session
-    set setting share size source src state static status store stream string system table target
-    test text the time token true type undefined update url user usr util value var view with word
-    write www
+    event exception factory false field file filter format from function get handler header home
+    host html http image index info input insert instance interface item java json key lib list load
+    local log main manager max message method model module name new node none not null number object
+    option org output package page param parser pass path pool port private process property
+    provider proxy public query read release request require resource response result secret server
+    service session set setting share size source src state static status store stream string system
+    table target test text the time token true type undefined update url user usr util value var
+    view with word write www
 """
 
 _ANY_PREFIX = "|".join(PREFIXES.values())
@@ -92,7 +94,7 @@ def features(value: Column, before: Column, after: Column, path: Column) -> Colu
         share("(?i)[aeiou](?=[b-df-hj-np-tv-z])|[b-df-hj-np-tv-z](?=[aeiou])"),
         share(r"(.)(?=\1)"),
     ]
-    coverage = [share(_any_of(f"{DICTIONARY} {PLACEHOLDER_WORDS}")), share(_any_of(PLACEHOLDER_WORDS))]
+    coverage = [share(_any_of(DICTIONARY + PLACEHOLDER_WORDS)), share(_any_of(PLACEHOLDER_WORDS))]
     place = [path.rlike(_whole(SENSITIVE_PATHS)), path.rlike(_whole(HARMLESS_PATHS))]
     neighbours = [
         before.rlike(rf"{_any_of(CREDENTIAL_WORDS)}[sS]?(?: is)?\W{{1,6}}\z"),

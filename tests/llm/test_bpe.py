@@ -29,7 +29,8 @@ def hard_texts() -> list[str]:
         "aaaa aaaaa !!!!!!!!! ababababab </w> x</w>y 12345 ²½ can't''s",
         "".join(chance.choices("abcdefgh", k=20_000)),
         " ".join(f"a{one}{one}1{one}.{one}" for one in every[:0x250]),
-        *("".join(chance.choices(every[:top] + [" "] * (top // 5), k=4_000)) for top in (256, 0x3000)),
+        "".join(chance.choices(every[:0x100] + [" "] * 50, k=4_000)),
+        "".join(chance.choices(every[:0x3000] + [" "] * 2_500, k=4_000)),
         " ".join("".join(chance.choices(every, k=4)) for _ in range(2_000)),
     ]
 

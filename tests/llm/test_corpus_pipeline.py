@@ -33,7 +33,8 @@ def test_planted_cases(spark, tmp_path, tokenizer):
     found = defaultdict(list)
     for piece in records_of(corpus_pipeline.run(spark, str(tmp_path)).orderBy("start")):
         found[piece["doc_id"]] += piece["ids"]
-    left = {12: planted[12], 13: f"{prose(13, 40)};!", 14: planted[14].replace(secret, "<REDACTED>")}
+    redacted = planted[14].replace(secret, "<REDACTED>")
+    left = {12: planted[12], 13: f"{prose(13, 40)};!", 14: redacted}
     assert found == {n: [*tokenizer.encode(text).ids, 2] for n, text in (clean | left).items()}
 
 

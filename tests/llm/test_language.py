@@ -27,7 +27,7 @@ def table(spark, rows):
 
 @pytest.fixture(scope="module")
 def identifier(spark) -> LanguageIdentifier:
-    rows = [(n, written_in(language, n), language, None) for language in SYLLABLES for n in range(9)]
+    rows = [(n, written_in(code, n), code, None) for code in SYLLABLES for n in range(9)]
     return LanguageIdentifier(LanguageModel.train(table(spark, rows + [(0, "x", None, None)])))
 
 
@@ -88,5 +88,6 @@ def test_held_out_accuracy_without_declarations(spark, data):
 
 def test_query(spark, data):
     found = queries.identified_languages(spark, data["small"]).where("accepted")
-    sizes = [queries.read_table(spark, data["small"], name).count() for name in ("documents", "pages")]
+    tables = (queries.read_table(spark, data["small"], name) for name in ("documents", "pages"))
+    sizes = [rows.count() for rows in tables]
     assert list(found.agg(F.count("doc_id"), F.count("page_id")).first()) == sizes

@@ -45,13 +45,15 @@ def test_diagonals_merge_across_edits_and_spans_are_verified(spark):
     texts = [edited, words[:20], reordered, random.Random(1).sample(words, 40), words + words]
     scanner = LicenseScanner([Template("own", " ".join(words))])
     found = scanner.find(documents(spark, enumerate(map(" ".join, texts))))
-    assert_same_rows(found, [(0, "own", 0, 41, 0.9), (4, "own", 0, 40, 1.0), (4, "own", 40, 80, 1.0)])
+    expected = [(0, "own", 0, 41, 0.9), (4, "own", 0, 40, 1.0), (4, "own", 40, 80, 1.0)]
+    assert_same_rows(found, expected)
 
 
 def test_labels_of_the_method_join_the_base_ones(spark):
     rows = [(1, "Licensed under CC BY-NC 4.0. Released under the MIT License."), (2, prose(1, 50))]
-    report = LicenseScanner().report(documents(spark, rows)).select("base_labels", "labels", "score")
-    assert_same_rows(report, [("cc-by", "cc-by,cc-by-nc,mit", 1.0), ("", "", 0.0)])
+    report = LicenseScanner().report(documents(spark, rows))
+    expected = [("cc-by", "cc-by,cc-by-nc,mit", 1.0), ("", "", 0.0)]
+    assert_same_rows(report.select("base_labels", "labels", "score"), expected)
 
 
 def test_empty_table(spark):

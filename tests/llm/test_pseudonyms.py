@@ -99,7 +99,8 @@ def test_odd_rows_and_invalid_values_pass_unchanged(spark):
 
 def test_only_the_chosen_kinds_change(spark):
     docs = documents(spark, [(1, "4111111111111112 on 1984-02-29")])
-    assert pseudonymize(docs, KEY, kinds=["card", "date"]).first().text[:20] == "4111111111111112 on "
+    [row] = pseudonymize(docs, KEY, kinds=["card", "date"]).collect()
+    assert row.text.startswith("4111111111111112 on ") and "1984-02-29" not in row.text
 
 
 def test_query(spark, data):

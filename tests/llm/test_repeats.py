@@ -1,6 +1,7 @@
 """Suffix sorting and the removal of repeated passages equal their definitions."""
 
 import hashlib
+import operator
 import random
 from itertools import groupby
 
@@ -15,9 +16,8 @@ from sessionflow.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 from tests.compare import assert_same_rows, records_of
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose, stored, with_clashing_columns
 
-REPETITIVE = st.lists(
-    st.tuples(st.sampled_from([b"a", b"ab", b"\0", b"abc", b"\xff"]), st.integers(1, 90)), max_size=8
-).map(lambda parts: b"".join(unit * times for unit, times in parts))
+UNITS = st.sampled_from([b"a", b"ab", b"\0", b"abc", b"\xff"])
+REPETITIVE = st.lists(st.builds(operator.mul, UNITS, st.integers(1, 90)), max_size=8).map(b"".join)
 
 
 def by_definition(rows: list[tuple], length: int = 50) -> list[tuple]:
@@ -83,7 +83,8 @@ def test_other_lengths(spark, length):
 def test_matches_do_not_cross_documents(spark):
     text = prose(5, 30, "ka lo mi nu pe")[:80]
     rows = [(1, text[:40]), (2, text[40:]), (3, text), (4, text[:49]), (5, text[:50])]
-    removed = {row.doc_id: len(row.removed) for row in remove_repeats(documents(spark, rows)).collect()}
+    found = remove_repeats(documents(spark, rows)).collect()
+    removed = {row.doc_id: len(row.removed) for row in found}
     assert removed == {1: 0, 2: 0, 3: 0, 4: 0, 5: 1}
 
 
@@ -120,5 +121,6 @@ def test_query(spark, data):
     expected = []
     for doc_id, kept, spans in by_definition(stored(data["medium"], "documents", "doc_id", "text")):
         gone = sum(span["end"] - span["start"] for span in spans)
-        expected.append((doc_id, len(kept) + gone, gone, len(spans), hashlib.sha256(kept).hexdigest()))
+        digest = hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, len(kept) + gone, gone, len(spans), digest))
     assert_same_rows(queries.repeated_passages(spark, data["medium"]), expected)

@@ -67,7 +67,8 @@ def test_scores_beyond_a_long_are_clamped(spark):
 
 def test_blocks_are_pruned_when_neighbouring_ids_are_alike():
     chance = np.random.default_rng(2)
-    rows = chance.integers(-50, 51, (40, 32)).repeat(64, axis=0) + chance.integers(-3, 4, (2560, 32))
+    centres = chance.integers(-50, 51, (40, 32))
+    rows = centres.repeat(64, axis=0) + chance.integers(-3, 4, (2560, 32))
     index = BlockIndex(np.arange(2560), rows.astype(np.float32), 16)
     ids, _ = index.search(70, rows[70].astype(np.float32), 5)
     assert ids.tolist() == [row[2] for row in brute_force(dict(enumerate(rows.tolist())), [70], 5)]
@@ -93,9 +94,10 @@ def test_narrow_windows_suffice_for_clusters_in_any_ranges(spark, caplog):
     points = chance.normal(size=(100, 48)).repeat(20, axis=0) + chance.normal(0, 0.1, (2000, 48))
     items = dict(enumerate(points.tolist())) | dict.fromkeys(range(2000, 3000), points[0].tolist())
     table = vectors(spark, items.items())
+    asked = table.where("vec_id % 37 = 0")
+    searches = [CurveSearch(10, curves=8, sample_queries=30, range_rows=n) for n in (150, 9_999)]
     with caplog.at_level("INFO", "sessionflow"):
-        searches = [CurveSearch(10, curves=8, sample_queries=30, range_rows=n) for n in (150, 9_999)]
-        found = [sorted(rows_of(it.nearest(table.where("vec_id % 37 = 0"), table))) for it in searches]
+        found = [sorted(rows_of(search.nearest(asked, table))) for search in searches]
     assert found[0] == found[1]
     assert recall(found[0], brute_force(items, range(0, 3000, 37), 10)) >= 0.9
     assert all(record.args[0] < 40 for record in caplog.records)
