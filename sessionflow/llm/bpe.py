@@ -6,6 +6,7 @@ Every other word is merged where it occurs. The ids never depend on what the lex
 """
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -18,11 +19,14 @@ from pyspark.sql import functions as F
 
 from sessionflow.llm.arrays import bounds_of, lengths_of, lists
 from sessionflow.llm.columns import slices, vectorized, whole_text
+from sessionflow.llm.shipping import broadcast_with_code
 from sessionflow.llm.transducer import Lexicon, compile_lexicon
-from sessionflow.llm.vocabulary import Vocabulary, byte_symbols, interleave
+from sessionflow.llm.vocabulary import Vocabulary, interleave
 from sessionflow.sources.storage import scratch_folder
 
-LONGEST_LEXICON_WORD = 64
+# Within these bounds, a state of the transducer and a byte always fit 31 bits together.
+LARGEST_LEXICON = 250_000
+LONGEST_LEXICON_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -36,10 +40,12 @@ class BytePairCodec:
     def load(cls, spark: SparkSession, tokenizer_file: str) -> "BytePairCodec":
         """The codec of a ``tokenizers`` JSON file, which only this process needs to reach."""
         with open(tokenizer_file, encoding="utf-8") as file:
-            return cls(spark.sparkContext.broadcast(Vocabulary(file.read())))
+            return cls(broadcast_with_code(spark, Vocabulary(file.read())))
 
     def with_lexicon(self, docs: DataFrame, size: int = 100_000) -> "BytePairCodec":
         """This codec, sped up for the ``size`` most frequent of the repeated words in ``docs``."""
+        if size > LARGEST_LEXICON:
+            raise ValueError(f"a lexicon holds at most {LARGEST_LEXICON} words")
         vocabulary, spark = self.vocabulary.value, docs.sparkSession
         short = F.octet_length("word") <= LONGEST_LEXICON_WORD
         repeated = self.word_counts(docs).where(short & (F.col("count") > 1))
@@ -55,83 +61,62 @@ class BytePairCodec:
 
     def word_counts(self, docs: DataFrame) -> DataFrame:
         """The ``count`` of each ``word``, as the tokenizer splits and normalizes them."""
-
-        def count(batches):
-            for batch in batches:
-                yield from map(partial(_word_counts, self.vocabulary.value), slices(batch["text"]))
-
-        partial_counts = docs.select(whole_text().alias("text")).mapInArrow(
-            count, "word string, count long"
-        )
-        return partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
+        texts = docs.select(whole_text().alias("text"))
+        counts = texts.mapInArrow(partial(_count_words, self.vocabulary), "word string, count long")
+        return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
     def encode(self, text: Column) -> Column:
         """The ids of the whole ``text``; none if it is null. Special tokens in it get their ids."""
-        return vectorized(self._encode, F.coalesce(text, F.lit("")), "array<int>")
+        encode = partial(_encode, self.vocabulary, self.lexicon_file)
+        return vectorized(encode, F.coalesce(text, F.lit("")), "array<int>")
 
     def decode(self, ids: Column) -> Column:
-        """The tokens, as the vocabulary spells them, joined by spaces.
-
-        Null and unknown ids are skipped, and a null list is empty.
-        """
-        return vectorized(self._decode, ids, "string")
+        """The text of :meth:`Vocabulary.decode`."""
+        vocabulary = self.vocabulary
+        return vectorized(lambda rows: vocabulary.value.decode(rows), ids, "string")
 
     def restore(self, ids: Column) -> Column:
-        """Like :meth:`decode`, but as readable text: the normalized words, joined by spaces."""
-        return vectorized(self._restore, ids, "string")
-
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        """Only distinct chunks between spaces are split, and only distinct words are looked up."""
-        vocabulary = self.vocabulary.value
-        chunks_by_text = pc.ascii_split_whitespace(texts)
-        chunks = chunks_by_text.flatten().dictionary_encode()
-        words_by_chunk = vocabulary.split(chunks.dictionary)
-        words = words_by_chunk.flatten().dictionary_encode()
+        """The text of :meth:`Vocabulary.restore`."""
+        vocabulary = self.vocabulary
+        return vectorized(lambda rows: vocabulary.value.restore(rows), ids, "string")
+
 
-        known, ids = self._lexicon().lookup(words.dictionary)
-        ids = interleave(known, ids, vocabulary.merge(words.dictionary.filter(~known)))
-        ids = _concatenated(ids.take(words.indices), words_by_chunk)
-        return _concatenated(ids.take(chunks.indices), chunks_by_text)
+def _encode(shared: Broadcast[Vocabulary], lexicon_file: str | None, texts: pa.Array) -> pa.Array:
+    """Only distinct chunks between spaces are split, and only distinct words are looked up."""
+    vocabulary = shared.value
+    chunks_by_text = pc.ascii_split_whitespace(texts)
+    chunks = chunks_by_text.flatten().dictionary_encode()
+    words_by_chunk = vocabulary.split(chunks.dictionary)
+    words = words_by_chunk.flatten().dictionary_encode()
 
-    def _decode(self, ids: pa.Array) -> pa.Array:
-        return _joined(self.vocabulary.value.tokens, ids, " ")
+    known, ids = _open_lexicon(vocabulary, lexicon_file).lookup(words.dictionary)
+    ids = interleave(known, ids, vocabulary.merge(words.dictionary.filter(~known)))
+    ids = _concatenated(ids.take(words.indices), words_by_chunk)
+    return _concatenated(ids.take(chunks.indices), chunks_by_text)
 
-    def _restore(self, ids: pa.Array) -> pa.Array:
-        vocabulary = self.vocabulary.value
-        space = byte_symbols()[ord(" ")]
-        tokens = pc.replace_substring(vocabulary.tokens, vocabulary.word_end, space)
-        as_bytes = {ord(symbol): byte for byte, symbol in enumerate(byte_symbols())}
-        spelled = _joined(tokens, ids, "").to_pylist()
-        data = (text.translate(as_bytes).encode("latin-1").rstrip(b" ") for text in spelled)
-        return pa.array([text.decode(errors="replace") for text in data], pa.string())
 
-    def _lexicon(self) -> Lexicon:
-        if self.lexicon_file is None:
-            return Lexicon(compile_lexicon(_special_entries(self.vocabulary.value)))
-        return Lexicon(np.memmap(SparkFiles.get(self.lexicon_file), np.int32, mode="r"))
+def _open_lexicon(vocabulary: Vocabulary, file: str | None) -> Lexicon:
+    if file is None:
+        return Lexicon(compile_lexicon(_special_entries(vocabulary)))
+    return Lexicon(np.memmap(SparkFiles.get(file), np.int32, mode="r"))
 
 
 def _special_entries(vocabulary: Vocabulary) -> dict[str, list[int]]:
     return {token: [number] for token, number in vocabulary.special.items()}
 
 
-def _word_counts(vocabulary: Vocabulary, texts: pa.Array) -> pa.RecordBatch:
-    chunks, chunk_counts = pc.ascii_split_whitespace(texts).flatten().value_counts().flatten()
-    words_by_chunk = vocabulary.split(chunks)
-    words = words_by_chunk.flatten().dictionary_encode()
-    weights = np.repeat(chunk_counts.to_numpy(), lengths_of(words_by_chunk))
-    counts = np.bincount(words.indices.to_numpy(), weights).astype(np.int64)
-    return pa.record_batch([words.dictionary, counts], names=["word", "count"])
+def _count_words(
+    shared: Broadcast[Vocabulary], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for texts in (texts for batch in batches for texts in slices(batch["text"])):
+        chunks, chunk_counts = pc.ascii_split_whitespace(texts).flatten().value_counts().flatten()
+        words_by_chunk = shared.value.split(chunks)
+        words = words_by_chunk.flatten().dictionary_encode()
+        weights = np.repeat(chunk_counts.to_numpy(), lengths_of(words_by_chunk))
+        counts = np.bincount(words.indices.to_numpy(), weights).astype(np.int64)
+        yield pa.record_batch([words.dictionary, counts], names=["word", "count"])
 
 
 def _concatenated(parts: pa.ListArray, groups: pa.ListArray) -> pa.ListArray:
     """Join consecutive lists, as many at a time as each of ``groups`` has elements."""
     return lists(bounds_of(lengths_of(parts))[bounds_of(lengths_of(groups))], parts.flatten())
-
-
-def _joined(tokens: pa.Array, ids: pa.Array, separator: str) -> pa.Array:
-    numbers = ids.flatten().fill_null(-1).to_numpy()
-    in_use = np.append(tokens.is_valid().to_numpy(zero_copy_only=False), False)
-    known = in_use[numbers.clip(-1, len(tokens))]
-    bounds = bounds_of(known)[bounds_of(lengths_of(ids))]
-    return pc.binary_join(lists(bounds, tokens.take(numbers[known])), separator)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.llm.arrays import lists
 from sessionflow.llm.hilbert import ShiftedCurves
+from sessionflow.llm.shipping import broadcast_with_code
 from sessionflow.llm.vectors import best_ranked, matrix, one_per_id
 from sessionflow.sources.storage import materialize
 
@@ -61,7 +62,7 @@ class CurveSearch:
             return best_ranked(items.sparkSession.createDataFrame([], _SCORES), self.k)
         index = self._fit(queries, items)
         reach = self._measured_reach(queries, items, index)
-        marks = index.value.marks.shape[1]
+        k, width, marks = self.k, index.value.width, index.value.marks.shape[1]
         per_range = max(1, self.range_rows * marks // items.count())
 
         place = F.col("place")
@@ -71,7 +72,7 @@ class CurveSearch:
         held = _on_curves(items, index).withColumn("range", F.floor(place / per_range))
 
         def search(asking: pa.Table, holding: pa.Table) -> pa.Table:
-            return _best_in_windows(asking, holding, index.value.width, reach, self.k)
+            return _best_in_windows(asking, holding, width, reach, k)
 
         ranges = asked.groupBy("curve", "range").cogroup(held.groupBy("curve", "range"))
         scores = ranges.applyInArrow(search, _SCORES)
@@ -90,7 +91,7 @@ class CurveSearch:
         points = _on_sphere(matrix(sample["embedding"], width), radius)
         curves = ShiftedCurves.fit(points, self.curves)
         marks = np.sort(curves.keys(sample["vec_id"].to_numpy(), points))
-        return items.sparkSession.sparkContext.broadcast(_Index(width, radius, curves, marks))
+        return broadcast_with_code(items.sparkSession, _Index(width, radius, curves, marks))
 
     def _measured_reach(self, queries: DataFrame, items: DataFrame, index: Broadcast) -> int:
         """How many places a window needs on either side. It always spans ``k`` other items."""

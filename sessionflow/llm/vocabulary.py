@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
-from sessionflow.llm.arrays import bounds_of, byte_view, lists
+from sessionflow.llm.arrays import bounds_of, byte_view, lengths_of, lists
 
 _NO_MERGE = np.iinfo(np.int32).max
 _WORD_LAYOUT = (["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"])
@@ -28,15 +28,15 @@ class Vocabulary:
         if layout != _WORD_LAYOUT or not model.get("end_of_word_suffix"):
             raise ValueError("expected a lower-casing, byte-level BPE tokenizer with word ends")
 
-        ids, self.word_end = model["vocab"], model["end_of_word_suffix"]
+        ids, self._word_end = model["vocab"], model["end_of_word_suffix"]
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         by_id = {number: token for token, number in (ids | self.special).items()}
-        self.tokens = pa.array([by_id.get(number) for number in range(max(by_id) + 1)])
+        self._tokens = pa.array([by_id.get(number) for number in range(max(by_id) + 1)])
 
         self._pattern = splitters[0]["pattern"]["Regex"]
         self._normalizer = Tokenizer.from_str(description).normalizer
-        self._inner_bytes = np.array([ids[symbol] for symbol in byte_symbols()])
-        self._last_bytes = np.array([ids[symbol + self.word_end] for symbol in byte_symbols()])
+        self._inner_bytes = np.array([ids[symbol] for symbol in _byte_symbols()])
+        self._last_bytes = np.array([ids[symbol + self._word_end] for symbol in _byte_symbols()])
         self._merged = np.array([ids[left + right] for left, right in model["merges"]])
         pairs = np.array([ids[left] << 32 | ids[right] for left, right in model["merges"]])
         self._pairs, self._pair_ranks = np.sort(pairs), np.argsort(pairs).astype(np.int32)
@@ -72,6 +72,21 @@ class Vocabulary:
                 ranks[changed] = self._ranks(symbols, changed)
         return lists(bounds_of(final >= 0)[bounds], final[final >= 0].astype(np.int32))
 
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The tokens, as the vocabulary spells them, joined by spaces.
+
+        Null and unknown ids are skipped, and a null list is empty.
+        """
+        return _joined(self._tokens, ids, " ")
+
+    def restore(self, ids: pa.ListArray) -> pa.Array:
+        """Like :meth:`decode`, but as readable text: the normalized words, joined by spaces."""
+        tokens = pc.replace_substring(self._tokens, self._word_end, _byte_symbols()[ord(" ")])
+        as_bytes = {ord(symbol): byte for byte, symbol in enumerate(_byte_symbols())}
+        spelled = _joined(tokens, ids, "").to_pylist()
+        data = (text.translate(as_bytes).encode("latin-1").rstrip(b" ") for text in spelled)
+        return pa.array([text.decode(errors="replace") for text in data], pa.string())
+
     def _ranks(self, symbols: np.ndarray, lefts: np.ndarray) -> np.ndarray:
         """The rank of merging each of ``lefts`` with the next. No merge starts with a word end."""
         pairs = symbols[lefts] << 32 | symbols.take(lefts + 1, mode="wrap")
@@ -100,7 +115,7 @@ class Vocabulary:
         return pa.array(split, pa.list_(pa.string()))
 
 
-def byte_symbols() -> list[str]:
+def _byte_symbols() -> list[str]:
     """How tokens spell each byte: as itself if it is visible, or else as a letter past U+00FF."""
     stand_ins = map(chr, range(0x100, 0x200))
     characters = map(chr, range(0x100))
@@ -117,3 +132,11 @@ def _without_overlaps(lefts: np.ndarray) -> np.ndarray:
     """Of pairs that overlap, as in "aaaa", every other one from the left."""
     run_firsts = np.maximum.accumulate(lefts * (np.diff(lefts, prepend=-2) != 1))
     return lefts[(lefts - run_firsts) % 2 == 0]
+
+
+def _joined(tokens: pa.Array, ids: pa.ListArray, separator: str) -> pa.Array:
+    numbers = ids.flatten().fill_null(-1).to_numpy()
+    in_use = np.append(tokens.is_valid().to_numpy(zero_copy_only=False), False)
+    known = in_use[numbers.clip(-1, len(tokens))]
+    bounds = bounds_of(known)[bounds_of(lengths_of(ids))]
+    return pc.binary_join(lists(bounds, tokens.take(numbers[known])), separator)
