@@ -5,7 +5,7 @@ nothing. Text with anything else in it is not read at all: a guessed event time
 in the wrong window, which is worse than setting it aside.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.functions.time_formats import epoch_format
@@ -17,9 +17,10 @@ from sessionflow.functions.times import (
     UTC_OFFSET,
     micros,
     parse_timestamp,
+    utc_date,
     written_offset,
 )
-from sessionflow.functions.values import quotient
+from sessionflow.functions.values import long_array, quotient
 from sessionflow.operators.barriers import evaluate_once
 
 # The months in order, and the zone names that are understood, with their hours ahead of UTC.
@@ -30,8 +31,20 @@ ZONE_HOURS = {
     "z": 0,
     "utc": 0,
     "gmt": 0,
+    "bst": 1,
     "cet": 1,
     "cest": 2,
+    "eet": 2,
+    "eest": 3,
+    "msk": 3,
+    "hkt": 8,
+    "sgt": 8,
+    "jst": 9,
+    "kst": 9,
+    "aest": 10,
+    "aedt": 11,
+    "nzst": 12,
+    "nzdt": 13,
     "est": -5,
     "edt": -4,
     "cst": -6,
@@ -40,6 +53,9 @@ ZONE_HOURS = {
     "mdt": -6,
     "pst": -8,
     "pdt": -7,
+    "akst": -9,
+    "akdt": -8,
+    "hst": -10,
 }
 
 _EPOCHS = (
@@ -53,17 +69,28 @@ _REWRITES = (
     (r"\A(\d{4})(\d\d)(\d\d)t?(\d\d)(\d\d)(\d\d)(?!\d)", "$1-$2-$3 $4:$5:$6"),
     (r"\A(\d{4})(\d\d)(\d\d)(?!\d)", "$1-$2-$3"),
     (r"(?<=\d)t(?=\d)|(?<=/\d{4}):(?=\d)", " "),
+    (rf"(?<=\d)((?:{'|'.join(name[:3] for name in MONTHS)})[a-z]*)", " $1 "),
+    (r"(?<!\d)(\d\d?)h(\d\d)m(\d\d)s?\b", "$1:$2:$3"),
+    (r"(?<!\d)(\d\d?)h(\d\d)m?\b", "$1:$2"),
+    (r"(?<!\d)(\d\d?)h\b", "$1:00"),
+    (r"(?<=[+-]\d{4})\s*\([a-z ]+ time\)", ""),
+    (r"\(([a-z]+)\)", " $1 "),
     (r"(?<![a-z])([ap])\.m\.?", "$1m"),
     (r"\bnoon\b", "12pm"),
     (r"\bmidnight\b", "12am"),
     (r"(?<=\d)(?:st|nd|rd|th)\b", ""),
     (r"\b(?:(?:mon|tues?|wed(?:nes)?|thu(?:rs)?|fri|sat(?:ur)?|sun)(?:day)?|at|on|of|the)\b", " "),
+    (r"\s+", " "),
 )
 
+# A zone of the time zone database, such as America/New_York, which may stand in square brackets.
+_AREAS = "Africa America Antarctica Arctic Asia Atlantic Australia Europe Indian Pacific"
+_REGION = rf"\[?\b((?:{'|'.join(_AREAS.split())})(?:/[A-Za-z_-]+)+)\]?"
+
 _ZONE_NAME = rf"(?<![a-z])(?:{'|'.join(ZONE_HOURS)})\b"
 _CLOCK_PARTS = ("hour", "minute", "second", "fraction", "half", "sign", "zone_hour", "zone_minute")
 _CLOCK = (
-    r"(?<![\d:])(\d\d?)(?=:\d\d|\s?[ap]m\b)(?::(\d\d)(?::(\d\d)(?:[.,](\d{1,9}))?)?)?(?![\d:])"
+    r"(?<![\d:])(\d\d?)(?=:\d\d|\s?[ap]m\b)(?::(\d\d)(?::(\d\d)(?:[.,](\d+))?)?)?(?![\d:])"
     r"(?:\s?([ap])m\b)?(?:\s?(?:utc|gmt)?([+-])(\d\d?)(?::?([0-5]\d))?(?![\d:]))?"
 )
 
@@ -76,11 +103,12 @@ def parse_free_form(
     The form is ``iso``, ``epoch`` (10, 13 or 16 digits), ``date_and_time``, ``date_only`` (read as
     midnight) or ``time_only``; all three are null for text that is not understood. A time with
     no date is read as the nearest such time to the column ``near``, if one is given. Text without a
-    zone is UTC. A numeric date that ends with its year starts with the month, unless it is written
-    with dots, cannot start with a month, or ``day_first`` is set.
+    zone is UTC, and text whose zones disagree is not understood. A numeric date that ends with its
+    year starts with the month, unless it is written with dots, cannot start with a month, or
+    ``day_first`` is set.
     """
     written, words, date = F.col(text), F.col("_words"), F.col("_date")
-    words_of = F.lower(F.trim(written))
+    words_of = F.lower(F.trim(F.regexp_replace(written, _REGION, " ")))
     for pattern, replacement in _REWRITES:
         words_of = F.regexp_replace(words_of, pattern, replacement)
     epoch = F.coalesce(*(form.parse(F.trim(written)) for form in _EPOCHS))
@@ -92,8 +120,12 @@ def parse_free_form(
     without_clock = F.regexp_replace(words, f"{_CLOCK}|{_ZONE_NAME}", " ")
     steps = evaluate_once(steps, "_date", F.btrim(without_clock, F.lit(" ,.")))
     steps = evaluate_once(steps, "_clock", F.when(words.isNotNull(), _time_of_day(words)))
-    steps = evaluate_once(steps, "_ahead", F.when(words.isNotNull(), _minutes_ahead(words)))
     steps = _with_day(steps, date, day_first)
+    day = F.coalesce("_day", utc_date(near)) if near else F.col("_day")
+    zones = F.concat(_written_zones(words), _regional_zone(rows.sparkSession, written, day))
+    steps = evaluate_once(steps, "_zones", F.when(words.isNotNull(), F.array_distinct(zones)))
+    agreed = F.when(F.size("_zones") == 0, 0).when(F.size("_zones") == 1, F.get("_zones", 0))
+    steps = evaluate_once(steps, "_ahead", agreed)
 
     ahead = F.col("_ahead")
     since_midnight = F.col("_clock") - ahead * micros(MINUTE)
@@ -133,14 +165,31 @@ def _clock_number(words: Column, name: str) -> Column:
     return F.concat(F.lit("0"), _clock_part(words, name)).cast("long")
 
 
-def _minutes_ahead(words: Column) -> Column:
-    """By how much the written zone is ahead of UTC; null for a zone that cannot be."""
-    zones = F.map_from_arrays(F.lit(list(ZONE_HOURS)), F.lit(list(ZONE_HOURS.values())))
-    named = F.zeroifnull(F.try_element_at(zones, F.regexp_extract(words, _ZONE_NAME, 0))) * 60
+def _written_zones(words: Column) -> Column:
+    """The minutes ahead of UTC of each offset and zone name; null for a zone that cannot be."""
+    known = F.split(F.lit(" ".join(ZONE_HOURS)), " ")
+    zones = F.map_from_arrays(known, long_array(ZONE_HOURS.values()))
+    names = F.regexp_extract_all(F.regexp_replace(words, _CLOCK, " "), F.lit(_ZONE_NAME), 0)
+    named = F.transform(names, lambda name: zones[name] * 60)
     sign = _clock_part(words, "sign")
     size = _clock_number(words, "zone_hour") * 60 + _clock_number(words, "zone_minute")
-    ahead = F.when(sign == "+", size).when(sign == "-", -size).otherwise(named)
-    return F.when(size <= 18 * 60, ahead)
+    offset = F.when(size <= 18 * 60, F.when(sign == "-", -size).otherwise(size))
+    return F.when(sign == "", named).otherwise(F.array_append(named, offset))
+
+
+def _regional_zone(spark: SparkSession, written: Column, day: Column) -> Column:
+    """Like :func:`_written_zones`, for a region, whose offset depends on ``day`` and ``_clock``."""
+    regions = F.regexp_extract_all(written, F.lit(_REGION), 1)
+    # Spark fails on a region that its JVM does not know.
+    java = spark._jvm.java
+    known = F.split(F.lit(java.lang.String.join(" ", java.time.ZoneId.getAvailableZoneIds())), " ")
+    region = F.when(F.array_contains(known, F.get(regions, 0)), F.get(regions, 0))
+
+    minutes = quotient(F.col("_clock"), micros(MINUTE))
+    shown = F.year(day), F.month(day), F.day(day), quotient(minutes, 60), minutes % 60, F.lit(0)
+    meant = F.unix_seconds(F.try_make_timestamp_ltz(*shown, region))
+    ahead = F.unix_date(day).cast("long") * (DAY // MINUTE) + minutes - quotient(meant, 60)
+    return F.array_repeat(F.when(F.size(regions) == 1, ahead), F.size(regions))
 
 
 def _time_of_day(words: Column) -> Column:

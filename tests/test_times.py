@@ -100,6 +100,18 @@ def test_free_form_times(spark):
         "11/04/2023 22:42:52": "2023-11-04T22:42:52",
         "13/06/2023 21:49:27": "2023-06-13T21:49:27",
         "04.11.2023 22:16:10": "2023-11-04T22:16:10",
+        "Sat Nov 04 2023 10:00:00 GMT-0400 (EDT)": "2023-11-04T14:00",
+        "Sat Nov 04 2023 10:00:00 GMT-0400 (Eastern Daylight Time)": "2023-11-04T14:00",
+        "04Nov2023 10:00": "2023-11-04T10:00",
+        "4 Nov 2023 10h30": "2023-11-04T10:30",
+        "4 Nov 2023 10h": "2023-11-04T10:00",
+        "2023-11-04T10:00:00.1234567890Z": "2023-11-04T10:00:00.123456",
+        "2023-11-04 10:00:00  +02:00": "2023-11-04T08:00",
+        "4 July 2023 10:00 BST": "2023-07-04T09:00",
+        "2023/11/04 10:00 JST": "2023-11-04T01:00",
+        "2023-11-04 10:00 America/New_York": "2023-11-04T14:00",
+        "Nov 5 2023 10am America/New_York": "2023-11-05T15:00",
+        "2023-11-04T10:00+05:30[Asia/Kolkata]": "2023-11-04T04:30",
         "1699304492": "2023-11-06T21:01:32",
         "1699304492183": "2023-11-06T21:01:32.183",
     }
@@ -107,7 +119,9 @@ def test_free_form_times(spark):
     nonsense = [
         *(None, "", "no clock", "16:17:00", "November 2023", "November 31 2023", "13/13/2023"),
         *("Nov 4 2023 13pm", "Nov 4 2023 25:00", "Nov 4 2023 1pm or so", "Nov 4 2023 1pm 2pm"),
-        *("Nov 4 2023 10:00 +19:00", "Nov 4 2023 10:00 XYZ", "12345"),
+        *("Nov 4 2023 10:00 +19:00", "Nov 4 2023 10:00 XYZ", "12345", "Nov 4 2023 1pm EST PST"),
+        *("Nov 4 2023 10:00 -0400 (PST)", "Nov 4 2023 1pm Europe/Nowhere"),
+        *("Nov 4 2023 1pm UTC Asia/Tokyo", "Nov 4 2023 1pm Asia/Tokyo Europe/Paris"),
     ]
     parsed = parse_free_form(texts(spark, [*expected, *nonsense]), "text")
     wanted = {text: at(time) for text, time in expected.items()} | dict.fromkeys(nonsense)
