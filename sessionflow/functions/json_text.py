@@ -9,6 +9,8 @@ of *tokens*. A marked token was a JSON string, and any other is the source of an
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sessionflow.functions.json_limits import within_parser_limits
+
 _MARK = "s"
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _STANDARD_JSON = {
@@ -25,7 +27,7 @@ def encode_json(record: Column) -> Column:
 
 def parse_strictly(text: Column) -> Column:
     """Parse ``text`` for :func:`member_tokens`. Keep the result in a column, to parse only once."""
-    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+    marked = F.regexp_replace(within_parser_limits(text), _STRING, f'"{_MARK}$1')
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":0}]}'))
     return F.from_json(wrapped, "items array<map<string,string>>, corrupt string", _STANDARD_JSON)
 

@@ -55,6 +55,31 @@ def test_randomly_corrupted_lines_are_read_as_by_a_strict_json_parser(spark):
     assert found == {line: record for line in lines if (record := brute_force.record_of(line))}
 
 
+def test_the_size_of_its_parts_does_not_change_a_lines_verdict(spark):
+    line, digits = json.dumps(point(meter_reading=7)), "1" * 1_200
+
+    def with_extra(name: str, value: str) -> str:
+        return f'{line[:-1]}, "{name}": {value}}}'
+
+    # Oversized lines, some of them broken, that are made up for this test.
+    expected = {
+        line.replace(": 7", f": 0.{digits}"): (None, 1 / 9),
+        line.replace(": 7", f":  0.{digits}"): (None, 1 / 9),
+        line.replace(": 7", f": {digits}"): (None, float("inf")),
+        line.replace(": 7", f":  {digits}"): (None, float("inf")),
+        line.replace(": 7", f": {digits}e-1200"): (None, 1 / 9),
+        line.replace(": 7", f": 0{digits}"): ("malformed", None),
+        line.replace(": 0,", f": {digits},"): ("wrong_type", 7.0),
+        with_extra("n" * 50_001, "1"): ("extra_field", 7.0),
+        with_extra("n" * 50_001 + "\\x", "1"): ("malformed", None),
+        with_extra("deep", '[{"]": 1, "a":' * 550 + "null" + "}]" * 550): ("extra_field", 7.0),
+        with_extra("deep", "[" * 1_100 + "1,]" + "]" * 1_099): ("malformed", None),
+        line.replace(": 7", ": " + "[" * 1_100 + "]" * 1_100): ("wrong_type", None),
+    }
+    checked = check_lines(lines_of(spark, list(expected))).select("reason", "meter_reading")
+    assert rows_of(checked) == list(expected.values())
+
+
 def test_very_long_texts_are_kept_whole(spark):
     statuses = ["🚕" * 50_000, '\\"' * 50_000, "x" * 1_000_000]
     checked = check_lines(lines_of(spark, [point(ride_status=status) for status in statuses]))
