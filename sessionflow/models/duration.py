@@ -6,15 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.functions.geo import grid_cell
-from sessionflow.functions.times import SECOND, instant, micros, micros_between
+from sessionflow.functions.times import DAY, SECOND, instant, micros, micros_between
 from sessionflow.operators.ranks import exact_median
+from sessionflow.operators.salting import join_groups
 from sessionflow.rides.points import RIDE, TIME
 from sessionflow.rides.trips import LONGEST_TRIP, complete_trips
 from sessionflow.sources.storage import materialize
 
 # Map cells per degree, from the finest to a single cell for everywhere.
 RESOLUTIONS = (100, 50, 0)
-ENOUGH_TRIPS = 10
+
+# The candidates for how many trips a cell needs before its median is trusted.
+ENOUGH_TRIPS = (5, 10, 20, 40)
 
 
 def predict_durations(points: DataFrame, cutoff: datetime) -> DataFrame:
@@ -22,6 +25,7 @@ def predict_durations(points: DataFrame, cutoff: datetime) -> DataFrame:
 
     Where a trip starts says most about its length. The prediction is the median duration from the
     finest cell around the pickup that has enough trips, since the median minimizes absolute error.
+    How many are enough is tried out on the last day before ``cutoff``.
     """
     pickup = F.col("pickup")
     trips = complete_trips(points).where(F.col("seconds") <= LONGEST_TRIP.total_seconds())
@@ -34,20 +38,38 @@ def predict_durations(points: DataFrame, cutoff: datetime) -> DataFrame:
             F.array(*(_area(pickup, resolution) for resolution in RESOLUTIONS)).alias("areas"),
         )
     )
+    trial = _with_medians(trips.where(F.col("dropoff_time") < instant(cutoff)), cutoff - DAY)
+    misses = (F.sum(F.abs(_estimate(enough) - F.col("actual_seconds"))) for enough in ENOUGH_TRIPS)
+    _, enough = min(zip(trial.agg(*map(F.zeroifnull, misses)).first(), ENOUGH_TRIPS))
+    predicted = _estimate(enough).alias("predicted_seconds")
+    return _with_medians(trips, cutoff).select(*RIDE, "pickup_time", "actual_seconds", predicted)
+
+
+def _with_medians(trips: DataFrame, cutoff: datetime) -> DataFrame:
+    """The trips from ``cutoff`` on, with the size and median of earlier ones in their cells.
+
+    Busy cells are salted, and the one cell for everywhere is a literal instead of a join key.
+    """
     training = trips.where(F.col("dropoff_time") < instant(cutoff)).select(
         F.explode("areas").alias("area"),
         micros_between("pickup_time", "dropoff_time").alias("took"),
     )
-    trusted = (F.col("size") >= ENOUGH_TRIPS) | (F.col("area.resolution") == RESOLUTIONS[-1])
-    medians = materialize(exact_median(training, ["area"], "took", micros(SECOND)).where(trusted))
+    medians = materialize(exact_median(training, ["area"], "took", micros(SECOND)))
+    *by_level, everywhere = (medians.where(F.col("area.resolution") == it) for it in RESOLUTIONS)
+    (overall,) = everywhere.agg(F.max("median")).first()
 
     asked = trips.where(F.col("pickup_time") >= instant(cutoff))
-    estimates = [f"median_{resolution}" for resolution in RESOLUTIONS]
-    for level, estimate in enumerate(estimates):
-        known = medians.select("area", (F.col("median") / 1e6).alias(estimate))
-        asked = asked.withColumn("area", F.col("areas")[level]).join(known, "area", "left")
-    predicted = F.coalesce(*estimates).alias("predicted_seconds")
-    return asked.select(*RIDE, "pickup_time", "actual_seconds", predicted)
+    for level, cells in enumerate(by_level):
+        placed = asked.withColumn("area", F.col("areas")[level])
+        known = cells.toDF("area", f"size_{level}", f"median_{level}")
+        asked = join_groups(placed, known, ["area"], f"size_{level}", how="left")
+    return asked.withColumn("overall", F.lit(overall).cast("double"))
+
+
+def _estimate(enough: int) -> Column:
+    levels = range(len(RESOLUTIONS) - 1)
+    trusted = (F.when(F.col(f"size_{n}") >= enough, F.col(f"median_{n}")) for n in levels)
+    return F.coalesce(*trusted, "overall") / 1e6
 
 
 def _area(place: Column, resolution: int) -> Column:

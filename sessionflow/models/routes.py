@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sessionflow.functions.geo import distance_m
 from sessionflow.functions.times import MINUTE
 from sessionflow.operators.measures import total
-from sessionflow.operators.salting import with_group_totals
+from sessionflow.operators.salting import join_groups, with_group_totals
 from sessionflow.rides.points import RIDE, TIME
 from sessionflow.rides.tracks import is_jump, period_fixes
 from sessionflow.sources.storage import materialize
@@ -40,8 +40,8 @@ def cluster_routes(points: DataFrame, tolerance: float = 0.12) -> DataFrame:
     bundles = tracks.groupBy("bundle", "scale").agg(
         F.count("*").alias("size"), F.avg("length").alias("length"), _mean_track().alias("track")
     )
-    routes = materialize(_routes(materialize(bundles), tolerance))
-    return tracks.join(routes, "bundle").select(
+    routes = _routes(materialize(bundles), tolerance)
+    return join_groups(tracks, routes, ["bundle"], "size").select(
         *_SESSION,
         "route_id",
         "route_sessions",

@@ -17,12 +17,14 @@ from sessionflow.models import (
     resumption,
     routes,
 )
+from sessionflow.operators import salting
 from sessionflow.plans import models
 from sessionflow.plans.inputs import recorded_points
+from sessionflow.rides.clocks import diagnose_clocks
 from tests import brute_force
 from tests.awkward import HOUR, SECOND, START, at, point
 from tests.compare import records_of, rows_of
-from tests.frames import deliveries_of, points_of
+from tests.frames import deliveries_of, points_of, setting
 
 CUTOFF = at("2023-11-06T00:00")
 
@@ -245,3 +247,52 @@ def test_routes_ignore_rate_speed_gaps_spikes_and_cell_borders(spark):
         assert all(row["route_sessions"] == len(group) for row in group)
         assert all(row["deviation_m"] < 200 for row in group)
         assert len(group[0]["typical_track"]) == routes.WAYPOINTS
+
+
+def test_a_noisy_fleet_is_grouped_by_its_planted_routes(spark):
+    draw, sent = random.Random(4), []
+    for route in range(10):
+        corners = [(38.6 + draw.uniform(0, 0.1), -69.8 + draw.uniform(0, 0.1)) for _ in range(3)]
+        for cab in range(15):
+            pace = {"seconds": draw.randrange(1200, 2400, 60), "every": draw.choice([15, 30, 60])}
+            for fix in drive(f"{route} {cab}", corners, **pace):
+                noise = {axis: draw.gauss(fix[axis], 0.0002) for axis in ("latitude", "longitude")}
+                sent += [fix | noise] * (fix["ride_status"] != "enroute" or draw.random() < 0.8)
+
+    found = records_of(routes.cluster_routes(points_of(spark, sent)))
+    groups = brute_force.grouped(found, "route_id").values()
+    assert len(found) == 150
+    assert all(len({row["ride_id"].split()[0] for row in group}) == 1 for group in groups)
+    assert sum(sorted(map(len, groups))[-10:]) >= 0.95 * 150
+
+
+@pytest.mark.parametrize(
+    "fit", [routes.cluster_routes, lambda points: duration.predict_durations(points, models.CUTOFF)]
+)
+def test_one_popular_route_is_shared_among_tasks(spark, monkeypatch, fit):
+    monkeypatch.setattr(salting, "CROWDED_GROUP", 5)
+    way = [(38.605, -69.805), (38.635, -69.805)]
+    days = (drive(f"{n}", way, every=200, began=[START, CUTOFF][n % 2]) for n in range(400))
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        result = fit(points_of(spark, [each for trip in days for each in trip]))
+        per_task = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 0.4 * sum(per_task)
+
+
+def test_planted_clock_faults_get_their_verdicts(spark):
+    published_at = {
+        "in_step": lambda time: time + 5 * SECOND,
+        "fast_clock": lambda time: time - HOUR,
+        "slow_clock": lambda time: time + HOUR,
+        "late_upload": lambda time: START + HOUR,
+    }
+    sent = [
+        point(fault, time, publish_time=published(time))
+        for fault, published in published_at.items()
+        for time in range(START, START + 600 * SECOND, 30 * SECOND)
+    ]
+    verdicts = diagnose_clocks(points_of(spark, sent)).select("ride_id", "verdict")
+    assert sorted(rows_of(verdicts)) == sorted(zip(published_at, published_at))
