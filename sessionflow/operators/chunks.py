@@ -6,10 +6,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionflow.functions.times import shift
 from sessionflow.functions.values import quotient
-from sessionflow.operators.measures import total
 from sessionflow.operators.ordered import SLICE, Sliced, slice_in_order
-from sessionflow.operators.sessions import BOUNDS, CELL, cell_spans, widen_spans, with_cell
+from sessionflow.operators.sessions import BOUNDS, span_bounds, widen_spans
+from sessionflow.sources.storage import materialize
 
 
 def session_chunks(
@@ -23,17 +24,60 @@ def session_chunks(
     """Each session as ``records``: lists of ``size`` structs of ``fields``, the last one shorter.
 
     Records follow the columns ``order``, of which the first is the time, and ``chunk_no`` counts a
-    session's lists from 1. Rows learn their place in the session before they are collected, so no
-    group is ever larger than a chunk, however long the session.
+    session's lists from 1. Rows are shuffled once and collected into pieces of at most ``size``.
+    Nearly every session is then one finished list; only the others are cut up again.
     """
     carried = [name for name in fields if name not in (*keys, *order)]
-    placed = _with_place(slice_in_order(rows, keys, [*order, *carried]), gap)
+    sliced = slice_in_order(rows.where(F.col(order[0]).isNotNull()), keys, [*order, *carried])
+    pieces = materialize(_pieces(sliced, gap, fields, size))
+    first = F.lit(1).cast("long").alias("chunk_no")
+    finished = pieces.where("_finished").select(*keys, *BOUNDS, first, "records")
+    return finished.union(_cut_again(pieces.where(~F.col("_finished")), keys, size))
+
+
+def _pieces(sliced: Sliced, gap: timedelta, fields: Sequence[str], size: int) -> DataFrame:
+    """Spans with the ``records`` of consecutive rows of one session, and the ``copies`` of each."""
+    keys, time = sliced.keys, sliced.order[0]
+    runs = sliced.with_local_runs(F.col(time) < shift(F.col("previous")[time], gap))
+    in_run = Window.partitionBy(*keys, SLICE, "_run").orderBy(*sliced.order)
+    numbered = runs.withColumn("_row", F.row_number().over(in_run) - 1)
+    piece = quotient(F.col("_row"), size).alias("_piece")
+    entry = F.struct("_row", "copies", F.struct(*fields).alias("record"))
+    pieces = numbered.groupBy(*keys, SLICE, "_run", piece).agg(
+        *span_bounds(time, gap),
+        F.sum("copies").alias("_size"),
+        F.max("_ends").alias("_ends"),
+        F.sort_array(F.collect_list(entry)).alias("_entries"),
+    )
+    whole = (F.col("_run") > 0) & ~F.col("_ends") & (F.col("_piece") == 0) & (F.col("_size") < size)
+    return pieces.withColumns(
+        {
+            "_finished": whole & (F.col("_size") == F.size("_entries")),
+            "records": F.col("_entries.record"),
+            "copies": F.col("_entries.copies"),
+        }
+    ).drop("_entries", "_ends")
+
+
+def _cut_again(pieces: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Rank the pieces of each session, to learn each record's place in it and so its chunk."""
+    identity = [SLICE, "_run", "_piece"]
+    in_session = Window.partitionBy(*keys, "session_no").orderBy(*identity)
+    skipped = (F.sum("_size").over(in_session) - F.col("_size")).alias("_skipped")
+    ranked = widen_spans(pieces, keys).select(*keys, *identity, *BOUNDS, skipped)
+
+    entries = F.posexplode(F.arrays_zip("records", "copies")).alias("_row", "_entry")
+    rows = pieces.drop(*BOUNDS).join(ranked, [*keys, *identity]).select(*ranked.columns, entries)
+    in_piece = Window.partitionBy(*keys, *identity).orderBy("_row")
+    placed = rows.withColumn("_beyond", F.col("_skipped") + F.sum("_entry.copies").over(in_piece))
 
     # A row that stands for several copies can reach into several chunks.
-    place, beyond, chunk = F.col("_place"), F.col("_place") + F.col("copies"), F.col("_chunk")
+    beyond, chunk = F.col("_beyond"), F.col("_chunk")
+    place = beyond - F.col("_entry.copies")
     reached = F.sequence(quotient(place, size), quotient(beyond - 1, size))
     share = F.least(beyond, (chunk + 1) * size) - F.greatest(place, chunk * size)
-    entry = F.struct(place, share.cast("int").alias("share"), F.struct(*fields).alias("record"))
+    record = F.col("_entry.records").alias("record")
+    entry = F.struct(place, share.cast("int").alias("share"), record)
     repeated = F.transform(
         F.sort_array(F.collect_list(entry)), lambda it: F.array_repeat(it["record"], it["share"])
     )
@@ -42,18 +86,3 @@ def session_chunks(
         .groupBy(*keys, *BOUNDS, (chunk + 1).alias("chunk_no"))
         .agg(F.flatten(repeated).alias("records"))
     )
-
-
-def _with_place(sliced: Sliced, gap: timedelta) -> DataFrame:
-    """Add the session's bounds and ``_place``, the number of its rows that come earlier."""
-    keys, time = sliced.keys, sliced.order[0]
-    piece = [*keys, SLICE, CELL]
-    sizes = cell_spans(sliced.rows, [*keys, SLICE], time, gap, {"_size": total("copies")})
-    in_session = Window.partitionBy(*keys, "session_no").orderBy(SLICE, CELL)
-    skipped = F.sum("_size").over(in_session) - F.col("_size")
-    pieces = widen_spans(sizes, keys).select(*piece, *BOUNDS, skipped.alias("_skipped"))
-
-    in_piece = Window.partitionBy(*piece).orderBy(*sliced.order)
-    through = F.sum("copies").over(in_piece.rowsBetween(Window.unboundedPreceding, 0))
-    joined = with_cell(sliced.rows, time, gap).join(pieces, piece)
-    return joined.withColumn("_place", F.col("_skipped") + through - F.col("copies"))

@@ -42,17 +42,24 @@ class Sliced:
         within = F.lag(F.struct(*self.order)).over(self.window)
         return self.rows.withColumn("previous", F.coalesce(within, "_before")).drop("_before")
 
-    def runs(self, continues: Column, measures: Measures, keep: Column | None = None) -> DataFrame:
-        """The keys and ``measures`` of each longest run of consecutive rows.
+    def with_local_runs(self, continues: Column) -> DataFrame:
+        """The rows with ``_run``, counted within the slice, and ``_ends`` for the slice's last.
 
-        ``continues`` says whether a row is in the same run as its ``previous``. ``keep`` selects
-        runs by the partials of their measures, before they are shuffled wherever that is safe.
+        ``continues`` says whether a row is in the same run as its ``previous``. Run 0 carries on
+        from the slice before, and only a run that ``_ends`` a slice can carry on in the next.
         """
         opens = F.when(F.col("previous").isNotNull() & continues, 0).otherwise(1)
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        numbered = self.with_previous().withColumns(
-            {"_run": F.sum(opens).over(so_far), "_ends": F.lead(SLICE).over(self.window).isNull()}
-        )
+        ends = F.col("_is_cut") & F.lead(SLICE).over(self.window).isNull()
+        return self.with_previous().withColumns({"_run": F.sum(opens).over(so_far), "_ends": ends})
+
+    def runs(self, continues: Column, measures: Measures, keep: Column | None = None) -> DataFrame:
+        """The keys and ``measures`` of each longest run of consecutive rows.
+
+        ``continues`` is as in :meth:`with_local_runs`. ``keep`` selects runs by the partials of
+        their measures, before they are shuffled wherever that is safe.
+        """
+        numbered = self.with_local_runs(continues)
         pieces = numbered.groupBy(*self.keys, SLICE, "_run").agg(
             F.max("_ends").alias("_ends"), *partials(measures)
         )
@@ -86,9 +93,11 @@ def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     longest = max(cuts["length"].to_pylist(), default=0)
     rows = rows.join(F.broadcast(by_key), list(keys), "left")
     rows = with_count_below(rows, SLICE, F.col("_cuts"), longest, row)
-    return Sliced(
-        rows.withColumn("_before", F.get("_cuts", F.col(SLICE) - 1)).drop("_cuts"), keys, order
-    )
+    neighbours = {
+        "_before": F.get("_cuts", F.col(SLICE) - 1),
+        "_is_cut": F.get("_cuts", F.col(SLICE)).isNotNull(),
+    }
+    return Sliced(rows.withColumns(neighbours).drop("_cuts"), keys, order)
 
 
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], row: Column, lots: int) -> pa.Table:

@@ -1,16 +1,13 @@
 """Queries that put points into windows and summarize them."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sessionflow.functions.times import HOUR, MINUTE
 from sessionflow.operators.chunks import session_chunks
-from sessionflow.operators.measures import count
 from sessionflow.operators.sessions import tag_sessions
 from sessionflow.operators.summary import EventLog, summarize, summary_records
 from sessionflow.operators.thinning import thin_sessions
+from sessionflow.operators.window_counts import count_in_all_windows
 from sessionflow.operators.windows import AllTime, Sessions, Tumbling
 from sessionflow.plans import sql_parts as sql
 from sessionflow.plans.inputs import recorded_points
@@ -28,8 +25,6 @@ from sessionflow.schemas import POINT, SESSION_GAP
 from sessionflow.sources import datasets
 from sessionflow.sources.storage import materialize
 
-WINDOW_KINDS = {"session": Sessions(SESSION_GAP), "tumbling": Tumbling(MINUTE), "global": AllTime()}
-
 USER_LOG = EventLog(keys=("user_id",), time="ts", status="event_type", tie_break=("event_id",))
 VISITS = Sessions(6 * HOUR)
 
@@ -98,13 +93,7 @@ FROM {sql.in_sessions("mended", clock="published")} GROUP BY ride_id, session_no
 def count_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points per ride and window, for each kind of window."""
     points = recorded_points(spark, data_dir)
-    counts = (
-        windowing.aggregate(points, RIDE, TIME, {"count": count()}).select(
-            F.lit(kind).alias("window_kind"), "*"
-        )
-        for kind, windowing in WINDOW_KINDS.items()
-    )
-    return reduce(DataFrame.unionByName, counts)
+    return count_in_all_windows(points, RIDE, TIME, Sessions(SESSION_GAP), Tumbling(MINUTE))
 
 
 WINDOW_COUNTS_SQL = f"""
