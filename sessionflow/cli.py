@@ -5,6 +5,7 @@ import json
 import logging
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,7 @@ from sessionflow.rides.job import RideStatsJob
 from sessionflow.schemas import SESSION_GAP
 from sessionflow.sources.storage import scratch_folder
 
-_STREAM_OPTIONS = ("checkpoint", "more_to_come", "delay", "files_per_step")
+_STREAM_OPTIONS = ("checkpoint", "more_to_come", "delay", "files_per_step", "bytes_per_step")
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
@@ -36,6 +37,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     parser.add_argument(
         "--free-form-times", action="store_true", help="also accept timestamps that are not ISO"
     )
+    parser.add_argument(
+        "--merge", action="store_true", help="share the output folders with other merging runs"
+    )
 
     stream = parser.add_argument_group("streaming")
     stream.add_argument("--streaming", action="store_true", help="read the files as a stream")
@@ -46,7 +50,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     stream.add_argument(
         "--delay", type=seconds, help="close sessions this many seconds behind the newest point"
     )
-    stream.add_argument("--files-per-step", type=int, help="most files to read in one step")
+    step = stream.add_mutually_exclusive_group()
+    step.add_argument("--files-per-step", type=int, help="most files to read in one step")
+    step.add_argument("--bytes-per-step", type=int, help="most bytes to read in one step")
 
     options = parser.parse_args(arguments)
     for name in _STREAM_OPTIONS:
@@ -54,6 +60,8 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
             parser.error(f"--{name.replace('_', '-')} needs --streaming")
     if options.more_to_come and not options.checkpoint:
         parser.error("--more-to-come needs a --checkpoint to keep the open sessions in")
+    if options.merge and options.checkpoint:
+        parser.error("a run with --merge starts afresh, and so takes no --checkpoint")
     return options
 
 
@@ -72,13 +80,19 @@ def run(spark: SparkSession, options: argparse.Namespace) -> dict[str, int]:
         gap=options.gap,
         free_form_times=options.free_form_times,
     )
+    run_once = partial(_run_once, options)
+    return job.run_merging(run_once) if options.merge else run_once(job)
+
+
+def _run_once(options: argparse.Namespace, job: RideStatsJob) -> dict[str, int]:
     if not options.streaming:
         return job.run_batch()
     return job.run_stream(
-        options.checkpoint or scratch_folder(spark, "checkpoint").path,
+        options.checkpoint or scratch_folder(job.spark, "checkpoint").path,
         more_to_come=options.more_to_come,
         delay=options.delay,
         files_per_step=options.files_per_step,
+        bytes_per_step=options.bytes_per_step,
     )
 
 

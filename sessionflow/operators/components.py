@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.operators.measures import count, lowest
 from sessionflow.operators.salting import with_group_totals
-from sessionflow.sources.storage import materialize
+from sessionflow.sources.storage import ScratchTable
 
 NODES_IN_MEMORY = 500_000
 
@@ -29,10 +29,14 @@ def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     ``links`` has two columns of nodes. Their direction does not matter, and a node without links is
     a component of its own.
     """
-    edges = _shortened(links)
-    while not _are_stars(edges):
-        edges = _shortened(_small_star(materialize(_large_star(edges))))
-
+    current = _shortened(links)
+    while not _are_stars(current.rows):
+        former, halfway = current, ScratchTable(_large_star(current.rows))
+        current = _shortened(_small_star(halfway.rows))
+        former.release()
+        halfway.release()
+
+    edges = current.rows
     roots = edges.select("low").distinct().select(F.col("low").alias("high"), "low")
     members = edges.unionByName(roots).toDF(node, "component")
     sized = with_group_totals(members, ["component"], {"component_size": count()}, [node])
@@ -76,9 +80,9 @@ def _are_stars(edges: DataFrame) -> bool:
     return per_node.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
 
 
-def _shortened(links: DataFrame) -> DataFrame:
+def _shortened(links: DataFrame) -> ScratchTable:
     edges = _edges(links)
-    return materialize(edges.mapInArrow(_shorten, edges.schema))
+    return ScratchTable(edges.mapInArrow(_shorten, edges.schema))
 
 
 def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

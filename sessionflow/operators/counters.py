@@ -5,10 +5,7 @@ import logging
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-# How many steps of a stream can be added up. For longer runs, use a query listener.
-REMEMBERED_STEPS = 2_000
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 logger = logging.getLogger(__name__)
 
@@ -33,19 +30,17 @@ class Counters:
         """``rows``, unchanged but counted on their way through."""
         return rows.observe(self.name if rows.isStreaming else self._observation, *self.columns())
 
-    def report(self, query: StreamingQuery | None = None) -> dict[str, int]:
-        """Log and return the counts, after an action on the table or the steps of ``query``."""
-        if query is None:
-            steps = [self._observed()]
-        else:
-            observed = [progress.observedMetrics for progress in query.recentProgress]
-            if len(observed) >= REMEMBERED_STEPS - 1:
-                logger.warning("%s: only the last %d steps are counted", self.name, len(observed))
-            steps = [metrics[self.name].asDict() for metrics in observed if self.name in metrics]
-        counts = {name: sum(step.get(name, 0) for step in steps) for name in self._conditions}
+    def report(self) -> dict[str, int]:
+        """Log and return the counts, after an action on the watched table."""
+        counts = dict.fromkeys(self._conditions, 0) | self._observed()
         logger.info("%s: %s", self.name, counts)
         return counts
 
+    def in_step(self, progress: StreamingQueryProgress) -> dict[str, int]:
+        """The counts of one step of the watched stream."""
+        observed = progress.observedMetrics.get(self.name)
+        return {name: observed[name] if observed else 0 for name in self._conditions}
+
     def _observed(self) -> dict[str, int]:
         try:
             return self._observation.get

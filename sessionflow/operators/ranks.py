@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionflow.functions.values import long_array, quotient
+from sessionflow.functions.values import long_array
 from sessionflow.operators.ordered import SLICE, slice_in_order
 
 # An estimated quantile is off by at most one row in this many.
@@ -20,13 +20,13 @@ def quantile_columns(value: Column | str, quantiles: Mapping[str, float]) -> lis
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bin_width: int) -> DataFrame:
-    """Each group's ``size`` and ``median`` of the whole number ``value``, ignoring nulls.
+    """Each group's ``size`` and ``median`` of the finite number ``value``, ignoring nulls.
 
     A histogram with bins of ``bin_width`` finds where the middle lies, and only the distinct values
     of those bins are then ranked. A task sees one group's bins, or one bin's distinct values.
     """
     values = rows.dropna(subset=value).groupBy(*keys, value).count()
-    values = values.withColumn("_bin", quotient(F.col(value), bin_width))
+    values = values.withColumn("_bin", F.floor(F.col(value) / bin_width))
     bins = values.groupBy(*keys, "_bin").agg(F.sum("count").alias("count"))
     sized = bins.withColumn("_size", F.sum("count").over(Window.partitionBy(*keys)))
     middle_bins = _middle(sized, keys, "_bin", F.lit(0)).drop("count")

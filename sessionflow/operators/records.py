@@ -27,7 +27,7 @@ def decode_records(lines: DataFrame, text: str, schema: StructType) -> DataFrame
 
     ``reason`` is null if the line is one standard JSON object with exactly the declared names, each
     null or of its type. Otherwise it is the first of ``blank``, ``malformed``, ``missing_field``,
-    ``extra_field`` and ``wrong_type`` that applies, and the fields mean nothing.
+    ``extra_field`` and ``wrong_type`` that applies. Absent and wrongly typed fields are null.
 
     Nearly all lines of a machine-written feed are ordinary: fields in declared order, no escapes.
     One pattern proves such a line valid, and its values stand at known places between its quotes.

@@ -54,21 +54,24 @@ class SessionTable:
     ) -> None:
         self._keys, self._time, self._gap, self._measures = keys, time, gap, measures
         layout = self._sessions_of(empty_table(folder.spark, row_schema)).withColumn(SHELF, shelf())
-        self._table = ReplacingTable(folder, layout.schema.toNullable(), SHELF)
+        self.stored = ReplacingTable(folder, layout.schema.toNullable(), SHELF)
 
     def merge(self, load: str, rows: DataFrame) -> None:
         """Merge ``rows`` into the table, unless a load named ``load`` has been merged before."""
-        if self._table.has_load(load):
-            return
+        if not self.stored.has_load(load):
+            self.absorb(load, rows)
+
+    def absorb(self, load: str, rows: DataFrame, **side_tables: DataFrame) -> None:
+        """Merge ``rows`` in any case, and publish ``side_tables`` together with the result."""
         with cached(self._sessions_of(rows)) as new:
             shelves = shelves_in_reach(new)
-            both = new.unionByName(self._table.read(shelves).drop(SHELF))
+            both = new.unionByName(self.stored.read(shelves).drop(SHELF))
             merged = merge_spans(both, self._keys, self._measures)
-            self._table.replace(load, merged.withColumn(SHELF, shelf()), shelves)
+            self.stored.replace(load, merged.withColumn(SHELF, shelf()), shelves, **side_tables)
 
     def read(self) -> DataFrame:
         """The keys, bounds and measures of each session."""
-        return finish(self._table.read().drop(SHELF), self._measures)
+        return finish(self.stored.read().drop(SHELF), self._measures)
 
     def _sessions_of(self, rows: DataFrame) -> DataFrame:
         cells = cell_spans(rows, self._keys, self._time, self._gap, self._measures)

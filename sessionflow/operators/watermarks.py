@@ -8,14 +8,15 @@ State is kept by a *state clock* derived from the event time, for two reasons:
   excludes its end; ending a session on the half tick before its end expresses that exactly.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from sessionflow.functions.times import DAY, instant, micros, shift
+from sessionflow.functions.times import DAY, MICROSECOND, instant, micros, shift
+from sessionflow.functions.values import quotient
 
 STATE_CLOCK = "_state_clock"
 TICKS_PER_MICROSECOND = 2
@@ -49,6 +50,11 @@ def state_clock(time: Column | str) -> Column:
     return F.timestamp_micros(F.unix_micros(time) * TICKS_PER_MICROSECOND + epoch_ticks())
 
 
+def event_time_at(ticks: Column) -> Column:
+    """The instant at which the state clock shows so many ``ticks``."""
+    return F.timestamp_micros(quotient(ticks - epoch_ticks(), TICKS_PER_MICROSECOND))
+
+
 @dataclass(frozen=True)
 class Watermark:
     """What closes a stream's windows. With both parts given, whichever is further ahead counts.
@@ -70,8 +76,31 @@ class Watermark:
 
     def attach(self, rows: DataFrame, time: Column | str) -> DataFrame:
         """Add the watermarked state clock, set from ``time``, that windows on a stream group by."""
+        return self._attach(rows, state_clock(time))
+
+    def attach_distinct(self, rows: DataFrame, time: str) -> DataFrame:
+        """:meth:`attach`, and drop repeats of a row until the watermark has passed it."""
+        # Spark also discards rows that are exactly at the watermark, so these go half a tick later.
+        return self._attach(rows, shift(state_clock(time), MICROSECOND)).dropDuplicates()
+
+    def attach_for_timers(self, rows: DataFrame) -> DataFrame:
+        """Let the marks set off a state function's timers, while no row counts as late.
+
+        The state clock is beyond the range of pandas, so the function gets it as a number.
+        """
+        timed = self.attach(rows, instant(datetime.max))
+        is_watermarked = timed.schema[STATE_CLOCK].metadata
+        ticks = F.unix_micros(STATE_CLOCK).alias(STATE_CLOCK, metadata=is_watermarked)
+        return timed.select(*rows.columns, ticks)
+
+    def held_back(self, lateness: timedelta) -> "Watermark":
+        """This watermark with its marks ``lateness`` earlier."""
+        (claim,) = self.marks.columns
+        return replace(self, marks=self.marks.withColumn(claim, shift(claim, -lateness)))
+
+    def _attach(self, rows: DataFrame, clock: Column) -> DataFrame:
         delay = _LONGER_THAN_THE_CALENDAR if self.delay is None else self.delay
-        timed = rows.withColumn(STATE_CLOCK, state_clock(time)).withWatermark(
+        timed = rows.withColumn(STATE_CLOCK, clock).withWatermark(
             STATE_CLOCK, f"{state_ticks(delay)} microseconds"
         )
         if self.marks is None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import CalendarIntervalType
 
 from sessionflow.functions.times import floor_time, micros_between, shift
-from sessionflow.operators.measures import Measures, finish, partials
+from sessionflow.operators.measures import Measures, finish, merges, partials
 from sessionflow.operators.sessions import BOUNDS, cell_spans, merge_spans, span_bounds
 from sessionflow.operators.watermarks import STATE_CLOCK, epoch_ticks, state_clock, state_ticks
 
@@ -66,9 +66,26 @@ class Sessions(Windowing):
         return merge_spans(cell_spans(rows, keys, time, self.gap, measures), keys, measures)
 
     def _on_stream(self, time):
-        open_ticks = micros_between(STATE_CLOCK, state_clock(shift(time, self.gap))) - 1
-        open_for = F.lit("1 microsecond").cast(CalendarIntervalType()) * open_ticks
-        return F.session_window(STATE_CLOCK, open_for), span_bounds(time, self.gap)
+        return _open_until(shift(time, self.gap)), span_bounds(time, self.gap)
+
+
+def sessions_of_spans(spans: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    """The sessions that spans with the partials of ``measures`` make up, as a table or a stream.
+
+    A stream must have a watermark attached to ``window_start``.
+    """
+    if not spans.isStreaming:
+        return finish(merge_spans(spans, keys, measures), measures)
+    bounds = F.min("window_start").alias("window_start"), F.max("window_end").alias("window_end")
+    sessions = spans.groupBy(*keys, _open_until("window_end").alias("_window"))
+    return finish(sessions.agg(*bounds, *merges(measures)).drop("_window"), measures)
+
+
+def _open_until(end: Column | str) -> Column:
+    """The session window that lasts from a row's state clock to the half tick before ``end``."""
+    open_ticks = micros_between(STATE_CLOCK, state_clock(end)) - 1
+    open_for = F.lit("1 microsecond").cast(CalendarIntervalType()) * open_ticks
+    return F.session_window(STATE_CLOCK, open_for)
 
 
 @dataclass(frozen=True)

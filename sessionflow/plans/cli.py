@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +13,12 @@ from sessionflow import plans
 from sessionflow.sources.storage import Folder
 from sessionflow.sources.tables import publish_table
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 _WITHOUT_QUERIES = {"__main__", "cli", "inputs", "sql_parts"}
 
 
-def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def available_queries() -> dict[str, Query]:
     """The public functions of ``(spark, data_dir)`` in this package, by name."""
     names = {found.name for found in pkgutil.iter_modules(plans.__path__)} - _WITHOUT_QUERIES
     modules = (import_module(f"{plans.__name__}.{name}") for name in sorted(names))
@@ -29,12 +31,16 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one of the :func:`available_queries`."""
+    run_one_of(available_queries(), plans.__name__, arguments)
+
+
+def run_one_of(queries: Mapping[str, Query], program: str, arguments: Sequence[str] | None) -> None:
     """Run one query and write its result as a new Parquet table."""
-    queries = available_queries()
     purposes = (f"  {name}\n      {it.__doc__.splitlines()[0]}" for name, it in queries.items())
     parser = argparse.ArgumentParser(
-        prog="sessionflow.plans",
-        description=main.__doc__,
+        prog=program,
+        description=run_one_of.__doc__,
         epilog="queries:\n" + "\n".join(purposes),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )

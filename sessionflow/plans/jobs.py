@@ -1,19 +1,19 @@
 """The ride summary job in all its forms: as a transform, from file to file, and as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sessionflow import cli
+from sessionflow import RideStatsJob, cli
 from sessionflow.plans import sql_parts as sql
 from sessionflow.plans.inputs import as_capture_files, halves_by_name
 from sessionflow.rides import stats
 from sessionflow.rides.publishing import local_time_report
-from sessionflow.schemas import SUMMARY
 from sessionflow.sources import datasets
 from sessionflow.sources.storage import Folder, scratch_folder
 from sessionflow.sources.tables import publish_table
-from sessionflow.sources.text_files import read_json_lines, write_captures, write_json_lines
+from sessionflow.sources.text_files import write_captures, write_json_lines
 
-STREAM_STEPS = 2
+STEP_BYTES_PER_CORE = 128 << 20
 
 
 def ride_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +39,13 @@ def ride_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_job(captures, scratch_folder(spark, "batch-job"))
 
 
-def ride_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the streaming job writes when it reads the same files in several steps."""
-    lines = datasets.ride_lines(spark, data_dir)
-    files_per_step = lines.select("file_name").distinct().count() // STREAM_STEPS + 1
-    options = ("--streaming", f"--files-per-step={files_per_step}")
-    return _run_job(as_capture_files(lines), scratch_folder(spark, "stream-job"), *options)
+def ride_stats_stream(
+    spark: SparkSession, data_dir: str, step_bytes_per_core: int = STEP_BYTES_PER_CORE
+) -> DataFrame:
+    """What the streaming job writes when it reads the same files in steps of bounded size."""
+    captures = as_capture_files(datasets.ride_lines(spark, data_dir))
+    step = f"--bytes-per-step={step_bytes_per_core * spark.sparkContext.defaultParallelism}"
+    return _run_job(captures, scratch_folder(spark, "stream-job"), "--streaming", step)
 
 
 def ride_stats_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +59,32 @@ def ride_stats_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_job(inbox.path, scratch, *options)
 
 
+def rerun_into_same_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One output folder after a batch run and two streaming runs have been merged into it.
+
+    They take the captures of 20 minutes, those of 10 minutes and all others, in that order.
+    """
+    lines, shared = datasets.ride_lines(spark, data_dir), scratch_folder(spark, "merged-runs")
+    twenty, ten = (F.col("file_name").endswith(f"_{minutes}min.txt") for minutes in (20, 10))
+    _run_job(as_capture_files(lines.where(twenty)), shared, "--merge")
+    _run_job(as_capture_files(lines.where(ten)), shared, "--merge", "--streaming")
+    return _run_job(as_capture_files(lines.where(~twenty & ~ten)), shared, "--merge", "--streaming")
+
+
+MERGED_RUNS_SQL = f"""
+WITH {sql.LINES},
+dealt AS (
+    SELECT *, CASE WHEN ends_with(file_name, '_20min.txt') THEN 1
+        WHEN ends_with(file_name, '_10min.txt') THEN 2 ELSE 3 END AS run
+    FROM valid),
+written AS (
+    SELECT run, {sql.summary()} FROM {sql.in_sessions("dealt", key="run, ride_id")}
+    GROUP BY run, ride_id, session_no)
+SELECT * EXCLUDE (run) FROM written
+QUALIFY run = max(run) OVER (PARTITION BY ride_id, window_start, window_end)
+"""
+
+
 def ride_stats_strict_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the strict job fares on each capture file by itself."""
     output = scratch_folder(spark, "per-file") / "summaries"
@@ -105,4 +132,4 @@ def _run_job(pattern: str, folder: Folder, *options: str) -> DataFrame:
     output, quarantine = (folder / "summaries").path, (folder / "quarantine").path
     places = (f"--input={pattern}", f"--output={output}", f"--quarantine={quarantine}")
     cli.run(folder.spark, cli.parse_arguments([*places, *options]))
-    return read_json_lines(folder.spark, output, SUMMARY)
+    return RideStatsJob(folder.spark, pattern, output).summaries()

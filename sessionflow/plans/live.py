@@ -1,17 +1,31 @@
 """Queries that run the streaming jobs over a replay of the recorded feed."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.functions.times import instant
+from sessionflow.functions.times import HOUR, MINUTE, SECOND, instant
 from sessionflow.plans import sql_parts as sql
+from sessionflow.rides.points import timed_points
+from sessionflow.rides.trips import usual_fares
 from sessionflow.sources.datasets import feed_batches, ride_points
-from sessionflow.streaming import changelog, deliveries, monitoring, panes, ride_state, sessions
-from sessionflow.streaming.replay import replay
-
+from sessionflow.sources.storage import scratch_folder
+from sessionflow.sources.tables import empty_table, publish_table
+from sessionflow.streaming import (
+    alerts,
+    changelog,
+    deliveries,
+    monitoring,
+    panes,
+    ride_state,
+    sessions,
+)
+from sessionflow.streaming.replay import StepSize, replay
+from sessionflow.streaming.runner import StreamJob, await_step
+
+BATCH_INTERVAL = 15 * MINUTE
 HANDOVER = datetime(2023, 11, 5, tzinfo=timezone.utc)
 
 _STATUS = ("point_idx", "ride_status")
@@ -111,13 +125,28 @@ WHERE windowed.batch_no <= firing GROUP BY ride_id, opens, firing, closing
 """
 
 
-def wall_clock_progress_panes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Provisional summaries of the open sessions, pane by pane, as a live display would get them.
+def wall_clock_progress_panes(
+    spark: SparkSession, data_dir: str, every: timedelta = 30 * SECOND
+) -> DataFrame:
+    """Provisional summaries of the open sessions, as a live display gets them ``every`` so often.
 
-    A replay covers days in seconds, so each of its steps stands for a tick of the wall clock.
+    The replay is held back, where it has to be, to one step per pane.
     """
-    every_step = partial(panes.start_progress_panes, every=None)
-    return replay(every_step, *_with_progress(spark, data_dir, *_STATUS)).drop("emitted_at")
+    folder, display, steps = scratch_folder(spark, "display"), None, 0
+
+    def show(job: StreamJob) -> None:
+        nonlocal display, steps
+        display = display or panes.start_progress_panes(job.open_windows, folder, every)
+        await_step(display.query, steps)
+        steps += 1
+
+    recording = _with_progress(spark, data_dir, *_STATUS)
+    try:
+        replay(sessions.start_live_summaries, *recording, between_steps=show)
+    finally:
+        if display:
+            display.query.stop()
+    return display.result() if display else empty_table(spark, panes.PROGRESS_PANE)
 
 
 def stream_session_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +176,7 @@ SELECT batch_no, 'retract', * EXCLUDE (batch_no) FROM (FROM older EXCEPT FROM ne
 
 def stream_silent_ride_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time that a ride fell silent for eight minutes without a dropoff."""
-    return replay(ride_state.start_silence_alerts, *_with_progress(spark, data_dir, "ride_status"))
+    return replay(alerts.start_silence_alerts, *_with_progress(spark, data_dir, "ride_status"))
 
 
 SILENCE_ALERTS_SQL = f"""
@@ -177,9 +206,16 @@ QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY batch_no) = 1
 """
 
 
-def stream_sessions_with_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions from a stream with bounded state, which waits an hour for stragglers."""
-    return replay(sessions.start_delayed_sessions, _recorded(spark, data_dir, "publish_time"))
+def stream_sessions_with_delay(
+    spark: SparkSession, data_dir: str, delay: timedelta = HOUR
+) -> DataFrame:
+    """Sessions from a stream with bounded state, which waits ``delay`` for stragglers.
+
+    The watermark moves once per step, so a step covers no more of the feed than twice the delay.
+    """
+    start = partial(sessions.start_delayed_sessions, delay=delay)
+    step = StepSize(batches=max(2 * delay // BATCH_INTERVAL, 1))
+    return replay(start, _recorded(spark, data_dir, "publish_time"), step=step)
 
 
 def stream_deduplicated_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +327,7 @@ def bootstrap_stream_from_history(
     """The session table after a batch run up to ``handover`` and a stream from there on."""
     recording = _recorded(spark, data_dir, "publish_time")
     start = partial(sessions.start_from_history, history=recording, handover=handover)
-    return replay(start, recording.where(F.col("publish_time") >= instant(handover)), steps=2)
+    return replay(start, recording.where(F.col("publish_time") >= instant(handover)))
 
 
 HANDED_OVER_SESSIONS_SQL = f"""
@@ -301,3 +337,35 @@ SELECT ride_id, {sql.SESSION_BOUNDS},
     count(*) - history_points AS stream_points
 FROM tagged GROUP BY ride_id, session_no
 """
+
+
+def stream_fare_check(
+    spark: SparkSession, data_dir: str, handover: datetime = HANDOVER
+) -> DataFrame:
+    """Each trip on the feed from ``handover`` on, beside the usual fare of its route until then."""
+    recording, is_history = ride_points(spark, data_dir), F.col("publish_time") < instant(handover)
+    fares = usual_fares(timed_points(recording.where(is_history)))
+    stored = publish_table(fares, scratch_folder(spark, "usual-fares"))
+    start = partial(ride_state.start_fare_check, usual_fares=stored)
+    return replay(start, recording.where(~is_history))
+
+
+FARE_CHECKS_SQL = f"""
+WITH {sql.POINTS},
+sided AS (
+    SELECT *, epoch_us(publish_time) < epoch_us(TIMESTAMP '2023-11-05') AS past FROM points),
+trips AS MATERIALIZED (
+    SELECT past, ride_id, make_timestamp(head.t) AS pickup_time, tail.meter_reading AS fare,
+        [floor(degrees * 100)::INT
+         FOR degrees IN [head.latitude, head.longitude, tail.latitude, tail.longitude]] AS route
+    FROM (
+        SELECT past, ride_id, {sql.ENDS} FROM {sql.in_sessions("sided", key="past, ride_id")}
+        GROUP BY past, ride_id, session_no)
+    WHERE head.ride_status = 'pickup' AND tail.ride_status = 'dropoff'
+        AND head.usable AND tail.usable AND isfinite(tail.meter_reading))
+SELECT ride_id, pickup_time, fare, coalesce(past_trips, 0) AS past_trips, usual_fare
+FROM trips LEFT JOIN (
+    SELECT route, count(*) AS past_trips, median(fare) AS usual_fare
+    FROM trips WHERE past GROUP BY route) USING (route)
+WHERE NOT past
+"""

@@ -1,18 +1,27 @@
-"""Queries about late data: what it costs, and how stored session tables take it in."""
+"""Queries about late data and mishaps: what they cost, and how stored sessions recover."""
 
-from datetime import date
+from contextlib import suppress
+from datetime import date, datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sessionflow.functions.times import instant
+from sessionflow.operators.measures import count
 from sessionflow.plans import sql_parts as sql
 from sessionflow.plans.inputs import recorded_points
 from sessionflow.rides import lateness
+from sessionflow.rides.points import ride_sessions
 from sessionflow.rides.publishing import DailySessionTable, SessionsByDate
+from sessionflow.rides.recovery import SessionsWithQuarantine
 from sessionflow.sources import datasets
 from sessionflow.sources.feed import with_arrival_watermark
-from sessionflow.sources.storage import scratch_folder
+from sessionflow.sources.storage import Folder, scratch_folder
+from sessionflow.sources.tables import SnapshotTable
 
 BACKFILL_DAY = date(2023, 11, 4)
+FIRST_PUBLICATION = datetime(2023, 11, 5, tzinfo=timezone.utc)
 
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +105,57 @@ SELECT make_timestamp(min(t))::DATE AS session_date, ride_id, {sql.SESSION_BOUND
 FROM {sql.in_sessions("arrived")}
 GROUP BY ride_id, session_no HAVING session_date = '{BACKFILL_DAY}'
 """
+
+
+def replay_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sessions after the quarantined lines that can be mended have been merged in."""
+    table = SessionsWithQuarantine(scratch_folder(spark, "recovered-sessions"))
+    table.load("captures", datasets.ride_lines(spark, data_dir))
+    table.replay_quarantine()
+    return table.sessions()
+
+
+RECOVERED_SESSIONS_SQL = f"""
+WITH {sql.LINES},
+named AS (FROM members WHERE field_name = 'ride_id' AND json_type = 'string'),
+placed AS (FROM checked SEMI JOIN named USING (file_name, line_no) WHERE t IS NOT NULL)
+SELECT ride_id, {sql.SESSION_BOUNDS}, count(*) AS "count", count(reason) AS recovered
+FROM {sql.in_sessions("placed")} GROUP BY ride_id, session_no
+"""
+
+
+def publish_all_or_nothing(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """A drill for the storage at ``output``: what readers see after each of three publishing runs.
+
+    The first publishes the sessions known at ``FIRST_PUBLICATION``. The second is to replace them
+    with all sessions, but is interrupted when it has stored some. The third does its job again.
+    """
+    points, cutoff = recorded_points(spark, data_dir), instant(FIRST_PUBLICATION)
+    early, whole = (
+        ride_sessions(some, {"count": count()}).drop("last_time")
+        for some in (points.where(F.col("publish_time") < cutoff), points)
+    )
+    folder = Folder(spark, output) if output else scratch_folder(spark, "published")
+    table, seen = SnapshotTable(folder, whole.schema), []
+    stored_before_the_end = whole.where(F.col("window_start") >= cutoff)
+    for run, rows in {"first": early, "interrupted": stored_before_the_end, "retry": whole}.items():
+        with suppress(InterruptedError), table.replacing(run) as store:
+            store(rows)
+            if run == "interrupted":
+                raise InterruptedError
+        seen.append(table.read().select(F.lit(run).alias("after_run"), "*"))
+    return reduce(DataFrame.union, seen)
+
+
+PUBLISHED_SESSIONS_SQL = f"""
+WITH {sql.TAGGED},
+early AS (FROM points WHERE epoch_us(publish_time) < epoch_us(TIMESTAMP '2023-11-05'))
+SELECT unnest(['first', 'interrupted']) AS after_run, *
+FROM (
+    SELECT ride_id, {sql.SESSION_BOUNDS}, count(*) AS "count"
+    FROM {sql.in_sessions("early")} GROUP BY ride_id, session_no)
+UNION ALL
+SELECT 'retry', ride_id, {sql.SESSION_BOUNDS}, count(*) FROM tagged GROUP BY ride_id, session_no
+"""

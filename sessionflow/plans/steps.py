@@ -239,12 +239,12 @@ WITH {sql.TAGGED} SELECT {sql.summary()} FROM tagged GROUP BY ride_id, session_n
 
 
 def discard_after_emit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ride, the points in all live summaries, from a job that restarts after every step.
+    """Per ride, the points in all live summaries, from a job that is restarted twice.
 
     These are exactly the ride's points that were not late, since nothing is ever emitted again.
     """
     recording = datasets.ride_points(spark, data_dir), datasets.feed_batches(spark, data_dir)
-    summaries = replay(start_live_summaries, *recording, steps=3, runs=3)
+    summaries = replay(start_live_summaries, *recording, runs=3)
     return summaries.groupBy(*RIDE).agg(F.sum("count").alias("emitted_points"))
 
 

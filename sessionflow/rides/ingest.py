@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType, TimestampType
 
 from sessionflow.functions.times import utc_date
-from sessionflow.rides.lines import accepted, check_lines, rejected, without_valid_text
+from sessionflow.rides.lines import accepted, check_lines, is_valid, without_valid_text
 from sessionflow.rides.points import TIME
 from sessionflow.schemas import POINT, struct_of
-from sessionflow.sources.storage import Folder, cached
+from sessionflow.sources.storage import Folder, ScratchTable
 from sessionflow.sources.tables import LoadedTable, ReplacingTable
 
 _FILES = struct_of(file_name=StringType())
@@ -19,33 +19,38 @@ LOADED_POINT = StructType([*_PLACED_POINT, *struct_of(event_date=DateType())])
 MERGED_POINT = StructType([*_PLACED_POINT, *struct_of(copies=LongType(), event_date=DateType())])
 QUARANTINED_LINE = StructType([*_PLACE, *struct_of(reason=StringType(), line_text=StringType())])
 
+_ROUTED_LINE = StructType(
+    [*LOADED_POINT, *struct_of(reason=StringType(), line_text=StringType(), route=StringType())]
+)
+
 
 class PointTable:
     """Every valid line as a typed point, by UTC date, and every bad line in a quarantine."""
 
     def __init__(self, folder: Folder) -> None:
-        self._table = LoadedTable(folder, LOADED_POINT, "event_date")
+        self._table = LoadedTable(folder, _ROUTED_LINE, "route", ["event_date"])
 
     def load(self, lines: DataFrame) -> None:
-        """Load the files in ``lines`` that are new. Points and quarantine appear together."""
+        """Load the files in ``lines`` that are new. One write stores points and quarantine."""
         new = _of_new_files(lines, self._table)
         if new.isEmpty():
             return
-        with cached(without_valid_text(check_lines(new))) as checked:
-            self._table.append(
-                "files",
-                accepted(checked).withColumn("event_date", utc_date(TIME)),
-                quarantine=rejected(checked),
-                files=checked.select("file_name").distinct(),
-            )
+        routed = without_valid_text(check_lines(new)).withColumns(
+            {
+                "route": F.when(is_valid(), "points").otherwise("quarantine"),
+                "event_date": F.when(is_valid(), utc_date(TIME)),
+            }
+        )
+        self._table.append("files", routed, files=new.select("file_name").distinct())
 
     def points(self) -> DataFrame:
         """The points, each with the place of its line."""
-        return self._table.read()
+        return self._table.read().where(F.col("route") == "points").select(LOADED_POINT.names)
 
     def quarantine(self) -> DataFrame:
         """The bad lines, each with its place and a reason."""
-        return self._table.side_table("quarantine", QUARANTINED_LINE)
+        bad_lines = self._table.read().where(F.col("route") == "quarantine")
+        return bad_lines.select(QUARANTINED_LINE.names)
 
 
 class DistinctPointTable:
@@ -66,11 +71,12 @@ class DistinctPointTable:
         points = accepted(check_lines(new)).withColumns(
             {"copies": F.lit(1).cast("long"), "event_date": utc_date(TIME)}
         )
-        with cached(points.select(*MERGED_POINT.names)) as offered:
-            touched = offered.select("event_date").distinct()
-            dates = [day for (day,) in touched.select(F.col("event_date").cast("string")).collect()]
-            merged = _last_versions(offered.unionByName(self._table.read(dates)))
-            self._table.replace("files", merged, dates, files=new.select("file_name").distinct())
+        offered = ScratchTable(points.select(*MERGED_POINT.names))
+        touched = offered.rows.select("event_date").distinct()
+        dates = [day for (day,) in touched.select(F.col("event_date").cast("string")).collect()]
+        merged = _last_versions(offered.rows.unionByName(self._table.read(dates)))
+        self._table.replace("files", merged, dates, files=new.select("file_name").distinct())
+        offered.release()
 
     def points(self) -> DataFrame:
         """The distinct points."""

@@ -1,28 +1,34 @@
 """The file-to-file job: telemetry lines in text files in, summaries as JSON lines out."""
 
 import logging
-from contextlib import ExitStack
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from sessionflow.operators.counters import Counters
+from sessionflow.operators.sessions import BOUNDS
 from sessionflow.operators.watermarks import Watermark, end_of_time
-from sessionflow.rides.lines import line_counters
-from sessionflow.rides.stats import ride_stats
-from sessionflow.schemas import SESSION_GAP, SUMMARY
-from sessionflow.sources.storage import Folder
+from sessionflow.operators.windows import Sessions
+from sessionflow.rides.lines import check_lines, require_valid
+from sessionflow.rides.points import RIDE
+from sessionflow.rides.sifting import bad_lines_in, counts_in, sift, summaries_in
+from sessionflow.schemas import REJECTED_LINE, SESSION_GAP, SUMMARY
+from sessionflow.sources.storage import Folder, ScratchTable, scratch_folder
+from sessionflow.sources.tables import MergedJsonLines
 from sessionflow.sources.text_files import (
-    json_lines,
     json_lines_sink,
     read_json_lines,
     read_lines,
     stream_lines,
     write_json_lines,
 )
-from sessionflow.streaming.runner import start
+from sessionflow.streaming.runner import run_until_idle, start
+from sessionflow.streaming.totals import StreamTotals
 
 logger = logging.getLogger(__name__)
 
@@ -31,8 +37,9 @@ logger = logging.getLogger(__name__)
 class RideStatsJob:
     """Summarize the files that match ``input`` into the folder ``output``.
 
-    A bad line fails the job, unless there is a ``quarantine`` folder to set it aside in. Both kinds
-    of run return their counters: ``correct_timestamps``, ``wrong_timestamps`` and ``bad_lines``.
+    A bad line fails the job, unless there is a ``quarantine`` folder to set it aside in. Every run
+    returns its counters: ``correct_timestamps``, ``wrong_timestamps`` and ``bad_lines``. They are
+    taken from stored results, so neither a retried task nor a restart can distort them.
     """
 
     spark: SparkSession
@@ -43,21 +50,15 @@ class RideStatsJob:
     free_form_times: bool = False
 
     def run_batch(self) -> dict[str, int]:
-        """Process all matching files at once. The output folders must not exist yet."""
-        for folder in filter(None, (self.output, self.quarantine)):
-            if Folder(self.spark, folder).exists():
-                raise FileExistsError(f"{folder} already exists")
-
-        counters, bad_lines = line_counters(), []
-        summaries = self._summarize(read_lines(self.spark, self.input), counters, bad_lines)
-
-        # The quarantine appears only once the summaries have, so a failed run can be repeated.
-        with ExitStack() as pending:
-            for table in bad_lines:
-                draft = pending.enter_context(Folder(self.spark, self.quarantine).publishing())
-                json_lines(table).write.text(draft.path)
-            write_json_lines(summaries, self.output)
-        return counters.report()
+        """Process all matching files at once. The output folders must be unused."""
+        self._require_unused_outputs()
+        sifted = ScratchTable(self._sift(read_lines(self.spark, self.input)))
+        if self.quarantine:
+            write_json_lines(bad_lines_in(sifted.rows), self.quarantine)
+        write_json_lines(summaries_in(sifted.rows), self.output)
+        counts = _reported(sifted.rows)
+        sifted.release()
+        return counts
 
     def run_stream(
         self,
@@ -66,67 +67,112 @@ class RideStatsJob:
         more_to_come: bool = False,
         delay: timedelta | None = None,
         files_per_step: int | None = None,
+        bytes_per_step: int | None = None,
     ) -> dict[str, int]:
         """Process, as a stream, the matching files that no earlier run on ``checkpoint`` has read.
 
-        Afterwards the input counts as ended, and all remaining sessions are written. With
+        The output folders must be unused when the checkpoint is new, and the counters cover all its
+        runs. Afterwards the input counts as ended, and all remaining sessions are written. With
         ``more_to_come`` they stay open in the checkpoint for the next run instead. No line is ever
-        late, unless a ``delay`` is given: a session is then written as soon as the newest point is
-        that far past its end, which bounds the state, and points that come too late are dropped.
+        late, unless a ``delay`` is given: a session is then written once the newest points are that
+        far past its end, which bounds the state, and points that come too late are dropped.
         """
         state = Folder(self.spark, checkpoint)
-        ending = state / "control" / "end"
-        ended_before = ending.exists()
+        self._claim_outputs(state / "outputs")
+        lines = stream_lines(self.spark, self.input, files_per_step, bytes_per_step)
+
+        # One query sifts each step's lines into this folder, from which both sinks are fed.
+        staged, layout = (state / "sifted").create(), self._sift(lines).schema
+        sifted = self.spark.readStream.schema(layout).parquet(staged.path, recursiveFileLookup=True)
 
         # The end of the input is a second stream, which gets its one row when that folder appears.
+        ending = state / "control" / "end"
         marks = self.spark.readStream.text(f"{ending.path}*").select(end_of_time().alias("claim"))
-        lines = stream_lines(self.spark, self.input, files_per_step)
-        counters, bad_lines = line_counters(), []
-        summaries = self._summarize(lines, counters, bad_lines, Watermark(delay, marks))
-        sessions = start(self.spark, json_lines_sink(summaries, self.output), state / "sessions")
+        sink = json_lines_sink(summaries_in(sifted, Watermark(delay, marks)), self.output)
+        losses = StreamTotals("overdue", state / "counters", _dropped_in)
+        sessions = start(self.spark, sink, state / "sessions", losses)
+
+        def stage(step_lines: DataFrame, step: int) -> None:
+            if ending.exists():
+                raise RuntimeError(f"the input of {checkpoint} had already ended; use a new one")
+            if not (staged / str(step)).exists():
+                with (staged / str(step)).appearing_whole() as draft:
+                    self._sift(step_lines).write.parquet(draft.path)
+            if delay is not None:
+                sessions.processAllAvailable()
+
         try:
-            sessions.processAllAvailable()
-            if not (more_to_come or ended_before):
-                with ending.publishing() as draft:
-                    self.spark.range(0, 1, 1, 1).select(F.lit("end")).write.text(draft.path)
-
-            # Started only now, the quarantine finds every file that the sessions have read.
-            for stream in bad_lines:
-                sink = json_lines_sink(stream, self.quarantine).trigger(availableNow=True)
-                start(self.spark, sink, state / "quarantine").awaitTermination()
+            self._drain(lines.writeStream.foreachBatch(stage), state / "lines")
+            if not (more_to_come or ending.exists()):
+                with ending.appearing_whole() as draft:
+                    (draft / "mark").write_bytes(b"end")
+            if self.quarantine:
+                bad_lines = json_lines_sink(bad_lines_in(sifted), self.quarantine)
+                self._drain(bad_lines, state / "quarantine")
             sessions.processAllAvailable()
         finally:
             sessions.stop()
 
-        counts = counters.report(sessions)
-        if ended_before and counts["correct_timestamps"]:
-            raise RuntimeError(
-                f"the input of {checkpoint} had already ended, so {counts['correct_timestamps']} "
-                "new points were too late for any session; process them with a new checkpoint"
-            )
-        if delay is not None:
-            operators = (each for step in sessions.recentProgress for each in step.stateOperators)
-            if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-                logger.warning("at least %d points overstayed the delay and were dropped", dropped)
+        if dropped := losses.report(sessions).get("dropped_spans"):
+            logger.warning("at least %d points overstayed the delay and were dropped", dropped)
+        reader = self.spark.read.schema(layout)
+        return _reported(reader.parquet(staged.path, recursiveFileLookup=True))
+
+    def run_merging(self, run: Callable[["RideStatsJob"], dict[str, int]]) -> dict[str, int]:
+        """Do a whole ``run`` of this job, and merge its results with those of earlier such runs.
+
+        Its summaries replace stored ones with the same ride and window. Repeating a run changes
+        nothing, and one that fails shows nothing of itself, also on an object store.
+        """
+        scratch = scratch_folder(self.spark, "run")
+        aside = self.quarantine and (scratch / "quarantine").path
+        own = replace(self, output=(scratch / "summaries").path, quarantine=aside)
+        counts = run(own)
+        if aside:
+            bad_lines = read_json_lines(self.spark, aside, REJECTED_LINE)
+            MergedJsonLines(Folder(self.spark, self.quarantine), REJECTED_LINE).merge(bad_lines)
+        self._merged_output().merge(own.summaries())
         return counts
 
     def summaries(self) -> DataFrame:
         """What has been written so far."""
-        return read_json_lines(self.spark, self.output, SUMMARY)
+        merged = self._merged_output()
+        if merged.is_foreign():
+            return read_json_lines(self.spark, self.output, SUMMARY)
+        return merged.read()
 
-    def _summarize(
-        self,
-        lines: DataFrame,
-        counters: Counters,
-        bad_lines: list[DataFrame],
-        watermark: Watermark | None = None,
-    ) -> DataFrame:
-        """The summaries. In quarantine mode, what is to be set aside is added to ``bad_lines``."""
-        return ride_stats(
-            lines,
-            quarantine=bad_lines.append if self.quarantine else None,
-            gap=self.gap,
-            free_form_times=self.free_form_times,
-            watermark=watermark,
-            counters=counters,
-        )
+    def _sift(self, lines: DataFrame) -> DataFrame:
+        checked = check_lines(lines, self.free_form_times)
+        if not self.quarantine:
+            checked = require_valid(checked).withColumn("reason", F.lit(None).cast("string"))
+        return sift(checked, Sessions(self.gap))
+
+    def _drain(self, writer: DataStreamWriter, checkpoint: Folder) -> None:
+        run_until_idle(start(self.spark, writer, checkpoint))
+
+    def _merged_output(self) -> MergedJsonLines:
+        return MergedJsonLines(Folder(self.spark, self.output), SUMMARY, [*RIDE, *BOUNDS])
+
+    def _outputs(self) -> list[Folder]:
+        return [Folder(self.spark, path) for path in (self.output, self.quarantine) if path]
+
+    def _require_unused_outputs(self) -> None:
+        for folder in self._outputs():
+            folder.require_unused()
+
+    def _claim_outputs(self, claims: Folder) -> None:
+        """A sink would silently skip the steps that its folder has seen from another checkpoint."""
+        for folder in self._outputs():
+            claim = claims / sha256(folder.path.rstrip("/").encode()).hexdigest()
+            if not claim.exists():
+                claim.write_bytes(folder.require_unused().path.encode())
+
+
+def _reported(sifted: DataFrame) -> dict[str, int]:
+    counts = counts_in(sifted)
+    logger.info("lines: %s", counts)
+    return counts
+
+
+def _dropped_in(step: StreamingQueryProgress) -> dict[str, int]:
+    return {"dropped_spans": sum(each.numRowsDroppedByWatermark for each in step.stateOperators)}

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sessionflow.operators.counters import Counters
 from sessionflow.operators.records import decode_records
 from sessionflow.rides.points import TIME, assign_event_time, rewrite_timestamps
 from sessionflow.schemas import POINT
@@ -65,13 +64,3 @@ def require_valid(checked: DataFrame) -> DataFrame:
 
     fields = {name: guarded(F.col(name)) for name in POINT_COLUMNS}
     return checked.where(guarded(F.lit(True))).withColumns(fields).drop("reason")
-
-
-def line_counters() -> Counters:
-    """Counters of checked lines. The timestamp of an otherwise bad line is not counted."""
-    return Counters(
-        "lines",
-        correct_timestamps=is_valid(),
-        wrong_timestamps=F.col("reason") == "bad_timestamp",
-        bad_lines=~is_valid(),
-    )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sessionflow.operators.counters import Counters
 from sessionflow.operators.measures import lowest
 from sessionflow.operators.summary import summary_records
 from sessionflow.operators.watermarks import Watermark
@@ -19,15 +18,13 @@ from sessionflow.rides.lines import (
     is_valid,
     rejected,
     require_valid,
-    without_valid_text,
 )
 from sessionflow.rides.points import RIDE, RIDE_LOG, TIME
+from sessionflow.rides.sifting import bad_lines_in, sift, summaries_in
 from sessionflow.schemas import CAPTURED_LINE, SESSION_GAP, SUMMARY
 from sessionflow.sources.storage import materialize
 from sessionflow.sources.text_files import read_json_lines, write_json_lines
 
-_NOT_SUMMARIZED = ("latitude", "longitude", "meter_reading", "meter_increment", "passenger_count")
-
 
 def ride_stats(
     lines: DataFrame,
@@ -36,29 +33,26 @@ def ride_stats(
     gap: timedelta = SESSION_GAP,
     free_form_times: bool = False,
     watermark: Watermark | None = None,
-    counters: Counters | None = None,
 ) -> DataFrame:
     """Summarize the sessions in ``lines``, a table or a stream with a column ``line_text``.
 
     A bad line fails the job, unless ``quarantine`` is given. That function is called once, with the
     table or stream of bad lines and their reasons, and should write it somewhere. With
     ``free_form_times``, timestamps such as "November 4 2023 1pm" are good too. A stream needs a
-    ``watermark`` to close its sessions. ``counters`` are taken over the checked lines.
+    ``watermark`` to close its sessions.
     """
     if lines.isStreaming and watermark is None:
         raise ValueError("a stream of lines needs a watermark to close its sessions")
     checked = check_lines(lines, free_form_times)
-    if counters:
-        checked = counters.watch(checked)
-
     if quarantine is None:
         points = require_valid(checked)
-    else:
-        if not lines.isStreaming:
-            # Reading and checking the text is most of the work, so both outputs share one pass.
-            checked = materialize(without_valid_text(checked).drop(*_NOT_SUMMARIZED))
+    elif lines.isStreaming:
         quarantine(rejected(checked))
         points = accepted(checked)
+    else:
+        sifted = materialize(sift(checked, Sessions(gap)))
+        quarantine(bad_lines_in(sifted))
+        return summaries_in(sifted)
 
     if lines.isStreaming:
         points = watermark.attach(points, TIME)

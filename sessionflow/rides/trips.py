@@ -20,6 +20,9 @@ from sessionflow.sources.storage import materialize
 # Anything longer is a meter that was left running, not a trip.
 LONGEST_TRIP = 2 * HOUR
 
+# The map cells in which a trip begins and ends.
+ROUTE = ["from_lat", "from_lon", "to_lat", "to_lon"]
+
 
 def end_points(*fields: str) -> dict[str, Measure]:
     """The ``first`` and ``last`` delivery, with time, status, position and further ``fields``."""
@@ -44,23 +47,40 @@ def complete_trips(points: DataFrame, *fields: str, gap: timedelta = SESSION_GAP
     return sessions.where(complete & is_usable(pickup) & is_usable(dropoff))
 
 
-def flows(points: DataFrame, cells_per_degree: int = 100) -> DataFrame:
-    """The trips between each two map cells, with their exact median duration and mean fare."""
-    cells = ["from_lat", "from_lon", "to_lat", "to_lon"]
+def routed_trips(points: DataFrame, cells_per_degree: int = 100) -> DataFrame:
+    """Each complete trip's ``ROUTE``, ``pickup_time``, ``micros`` and finite ``fare``, if any."""
     pickup, dropoff = F.col("pickup"), F.col("dropoff")
     trips = complete_trips(points, "meter_reading").select(
+        *RIDE,
         *grid_cell(pickup, cells_per_degree),
         *grid_cell(dropoff, cells_per_degree),
+        pickup[TIME],
         micros_between(pickup[TIME], dropoff[TIME]),
         finite(dropoff["meter_reading"]),
     )
-    trips = materialize(trips.toDF(*cells, "micros", "fare"))
-    totals = trips.groupBy(*cells).agg(
+    return trips.toDF(*RIDE, *ROUTE, "pickup_time", "micros", "fare")
+
+
+def priced_trips(points: DataFrame) -> DataFrame:
+    """The :func:`routed_trips` that have a fare."""
+    return routed_trips(points).dropna(subset="fare")
+
+
+def usual_fares(points: DataFrame) -> DataFrame:
+    """Per route, the number of its ``past_trips`` and their exact median as the ``usual_fare``."""
+    medians = exact_median(priced_trips(points), ROUTE, "fare", bin_width=1)
+    return medians.toDF(*ROUTE, "past_trips", "usual_fare")
+
+
+def flows(points: DataFrame, cells_per_degree: int = 100) -> DataFrame:
+    """The trips between each two map cells, with their exact median duration and mean fare."""
+    trips = materialize(routed_trips(points, cells_per_degree).select(*ROUTE, "micros", "fare"))
+    totals = trips.groupBy(*ROUTE).agg(
         F.count("*").alias("trips"), F.avg("fare").alias("mean_fare")
     )
-    medians = exact_median(trips, cells, "micros", micros(SECOND))
-    return totals.join(medians, cells).select(
-        *cells, "trips", (F.col("median") / 1e6).alias("median_duration"), "mean_fare"
+    medians = exact_median(trips, ROUTE, "micros", micros(SECOND))
+    return totals.join(medians, ROUTE).select(
+        *ROUTE, "trips", (F.col("median") / 1e6).alias("median_duration"), "mean_fare"
     )
 
 

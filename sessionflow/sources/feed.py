@@ -17,7 +17,7 @@ from sessionflow.operators.lookup import with_highest_before
 from sessionflow.operators.watermarks import Watermark, end_of_time, start_of_time
 from sessionflow.schemas import DELIVERY, FEED_PROGRESS, struct_of
 from sessionflow.sources.storage import Folder
-from sessionflow.sources.tables import empty_table, read_matches
+from sessionflow.sources.tables import empty_table
 
 DELIVERED, PROGRESS, END = "delivery", "progress", "end"
 
@@ -92,22 +92,20 @@ def progress_in(wrapped: DataFrame) -> DataFrame:
 
 
 class Advance(NamedTuple):
-    """How far a step moves the feed: its watermark before and after, and whether it has ended."""
+    """How far a step moves the feed: its watermark before and after."""
 
     before: Column
     after: Column
-    ended: bool
 
 
 def advance_in(wrapped: DataFrame) -> Advance:
     """The advance made by a step's envelopes. Where there is no watermark, a very early one."""
-    before, after, ends = wrapped.agg(
+    bounds = wrapped.agg(
         F.unix_micros(F.min_by("arrival_watermark", "batch_no")),
         F.unix_micros(F.max(F.greatest("arrival_watermark", "watermark_time"))),
-        F.count_if(F.col("kind") == END),
     ).first()
-    known = (F.timestamp_micros(F.lit(at).cast("long")) for at in (before, after))
-    return Advance(*(F.coalesce(at, start_of_time()) for at in known), ended=ends > 0)
+    known = (F.timestamp_micros(F.lit(at).cast("long")) for at in bounds)
+    return Advance(*(F.coalesce(at, start_of_time()) for at in known))
 
 
 @dataclass(frozen=True)
@@ -132,7 +130,7 @@ class Feed:
         )
         (first_batch,) = wrapped.agg(F.min("batch_no")).first()
         if first_batch is not None and not self.parcel(first_batch).exists():
-            with self.parcel(first_batch).publishing() as draft:
+            with self.parcel(first_batch).appearing_whole() as draft:
                 wrapped.write.partitionBy(CHANNEL).parquet(draft.path)
 
     def parcel(self, first_batch: int) -> Folder:
@@ -147,9 +145,16 @@ class Feed:
         """The deliveries as a stream."""
         return deliveries_in(self._stream(_DATA))
 
-    def progress(self) -> DataFrame:
-        """The progress reports so far, as a table."""
-        return progress_in(read_matches(self._parcels() / f"{CHANNEL}={_CONTROL}", ENVELOPE))
+    def progress(self, since: int | None = None) -> DataFrame:
+        """The progress reports so far, as a table; at least those from the batch ``since`` on."""
+        paths = (self._parcels() / f"{CHANNEL}={_CONTROL}").matches()
+        firsts = [int(path.split("/")[-2].removeprefix("parcel-")) for path in paths]
+        if passed := [first for first in firsts if since is not None and first <= since]:
+            oldest = max(passed)
+            paths = [path for path, first in zip(paths, firsts) if first >= oldest]
+        if not paths:
+            return empty_table(self.folder.spark, FEED_PROGRESS)
+        return progress_in(self.folder.spark.read.schema(ENVELOPE).parquet(*paths))
 
     def own_watermark(self, *, flush: bool = True) -> Watermark:
         """Close windows on the feed's claims and, if ``flush`` is set, all others at its end."""

@@ -1,7 +1,7 @@
 """Folders on any file system that Spark can reach, and scratch space for intermediate tables.
 
-Nothing here overwrites or removes a path that it was given. Results are written to a hidden folder
-of their own and then renamed into place, so they appear whole or not at all.
+Nothing here overwrites or removes a path that it was given. Results are written in place and count
+once a marker says that they are whole, which needs no rename and so also holds on object stores.
 """
 
 import tempfile
@@ -9,10 +9,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+FINISHED = "_FINISHED"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -63,9 +67,29 @@ class Folder:
         return bool(files.globStatus(path))
 
     def matches(self) -> list[str]:
-        """The paths that match this one as a glob pattern, in order."""
+        """The paths that match this one as a glob pattern, in order, fetched all at once."""
+        files, path = self._resolve()
+        found = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(files.globStatus(path))
+        if not found:
+            return []
+        return sorted(self._java("scala.Predef").genericWrapArray(found).mkString("\0").split("\0"))
+
+    def require_unused(self) -> "Folder":
+        """This folder, if it is empty or does not exist yet."""
         files, path = self._resolve()
-        return sorted(status.getPath().toString() for status in files.globStatus(path) or ())
+        if files.exists(path) and files.listStatusIterator(path).hasNext():
+            raise FileExistsError(f"{self.path} is already in use")
+        return self
+
+    @contextmanager
+    def finishing(self) -> Iterator["Folder"]:
+        """Yield this unused folder to write to, and mark it as finished if the block succeeds."""
+        yield self.require_unused()
+        (self / FINISHED).write_bytes(b"")
+
+    def finished(self) -> list[str]:
+        """Those of the :meth:`matches` that have been marked as finished."""
+        return [marker.removesuffix(f"/{FINISHED}") for marker in (self / FINISHED).matches()]
 
     def move_to(self, target: "Folder") -> None:
         """Rename this folder to ``target``, which must not exist yet."""
@@ -76,8 +100,11 @@ class Folder:
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     @contextmanager
-    def publishing(self) -> Iterator["Folder"]:
-        """Yield a new hidden path to write to, which becomes this folder if the block succeeds."""
+    def appearing_whole(self) -> Iterator["Folder"]:
+        """Yield a new hidden path to write to, which becomes this folder if the block succeeds.
+
+        This is for the input of a file stream, which heeds no marker. It needs atomic renames.
+        """
         if self.exists():
             raise FileExistsError(f"{self.path} already exists")
         files, path = self._resolve()
@@ -87,15 +114,18 @@ class Folder:
             yield draft
             draft.move_to(self)
         except Exception:
-            remove_own(draft)
+            _remove_own(draft)
             raise
 
     def _resolve(self) -> tuple[Any, Any]:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _java(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, class_name)
 
-def remove_own(folder: Folder) -> None:
+
+def _remove_own(folder: Folder) -> None:
     """Remove a folder that the caller itself made, earlier in this run."""
     files, path = folder._resolve()
     files.delete(path, True)
@@ -109,12 +139,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return folder
 
 
+class ScratchTable:
+    """``rows`` computed once into a scratch folder, which outlives any executor, and read back."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._folder = scratch_folder(rows.sparkSession, "table")
+        path = (self._folder / "rows").path
+        rows.write.parquet(path)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def release(self) -> None:
+        """Free the space now. Nothing may read the rows afterwards."""
+        _remove_own(self._folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which outlives any executor, and read it back."""
-    spark = rows.sparkSession
-    table = scratch_folder(spark, "table") / "rows"
-    rows.write.parquet(table.path)
-    return spark.read.schema(rows.schema).parquet(table.path)
+    """The rows of a :class:`ScratchTable` that is kept until the application ends."""
+    return ScratchTable(rows).rows
 
 
 @contextmanager
@@ -132,5 +173,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sessionflow-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="sessionflow-")).as_uri()

@@ -1,21 +1,22 @@
-"""Parquet tables that change load by load, safely and without a table format.
+"""Tables that change load by load, safely and without a table format.
 
-Each load is a folder that is published by one rename, so a reader never sees half of it, and a load
-that is repeated after a failure finds its folder and does nothing. Published files are never
-rewritten. A table has one writer at a time, on a file system with atomic renames.
+Each load is written in place to a folder of its own, and readers take only the folders that are
+marked as finished. So a failed load shows nothing of itself, and its retry needs no cleaning up.
+Stored files are never rewritten or renamed. A table has one writer at a time.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from sessionflow.functions.times import utc_date
-from sessionflow.sources.storage import Folder, remove_own
+from sessionflow.sources.storage import Folder, materialize
+from sessionflow.sources.text_files import json_lines
 
-STEP = "step"
+STEP, LOAD = "step", "load"
 
 # A partition is shuffled in this many parts, which Spark then packs or splits further by size.
 LEAST_WRITERS = 8
@@ -26,20 +27,13 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def read_matches(pattern: Folder, schema: StructType) -> DataFrame:
-    """The Parquet rows at all paths that match ``pattern``, if there are any."""
-    if paths := pattern.matches():
-        return pattern.spark.read.schema(schema).parquet(*paths)
-    return empty_table(pattern.spark, schema)
+def in_partitions_of(rows: DataFrame, partition: str) -> Column:
+    """A filter that prunes a table to the values of ``partition`` found in ``rows``.
 
-
-def on_dates_of(rows: DataFrame, time: str, partition: str) -> Column:
-    """A filter on the date ``partition`` that prunes a table to the UTC dates found in ``rows``.
-
-    The dates are listed in the plan. The calendar bounds their number, however many rows there are.
+    They are listed in the plan, so the calendar must bound their number, as with dates or hours.
     """
-    days = rows.select(F.unix_date(utc_date(time))).distinct().collect()
-    return F.unix_date(partition).isin([day for (day,) in days])
+    found = rows.select(partition).distinct().collect()
+    return F.col(partition).isin([value for (value,) in found])
 
 
 def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -54,15 +48,14 @@ def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str] =
 
 
 def publish_table(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Write ``rows`` as the new table ``folder``, whole or not at all, and read it back."""
-    with folder.publishing() as draft:
-        rows.write.parquet(draft.path)
+    """Write ``rows`` to the unused ``folder`` and read them back. ``_SUCCESS`` marks them whole."""
+    rows.write.mode("append").parquet(folder.require_unused().path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @dataclass(frozen=True)
 class StepLog:
-    """A table to which each step of a stream appends once. It is plain Parquet, by ``step``."""
+    """A Parquet table to which each step of a stream appends once: ``step=<n>/attempt=<n>``."""
 
     folder: Folder
     schema: StructType
@@ -70,62 +63,41 @@ class StepLog:
 
     def append(self, step: int, rows: DataFrame) -> bool:
         """Store ``rows`` as the part of ``step``. False if an earlier attempt already has."""
-        part = self.folder / f"{STEP}={step}"
-        if part.exists():
+        attempts = self._attempts(step)
+        if attempts.finished():
             return False
-        with part.publishing() as draft:
-            write_partitioned(rows.select(*self.schema.names), draft.path, self.partition_by)
+        attempt = self.folder / f"{STEP}={step}/attempt={len(attempts.matches())}"
+        with attempt.finishing():
+            write_partitioned(rows.select(*self.schema.names), attempt.path, self.partition_by)
         return True
 
     def read(self) -> DataFrame:
         """The rows of all steps."""
-        return self._with_step().drop(STEP)
+        return self._with_step("*").drop(STEP)
 
     def before(self, step: int) -> DataFrame:
         """The rows of the steps before ``step``, which are the same however often it is retried."""
-        return self._with_step().where(F.col(STEP) < step).drop(STEP)
+        return self._with_step("*").where(F.col(STEP) < step).drop(STEP)
 
     def at(self, step: int) -> DataFrame:
         """The rows of ``step`` alone."""
-        part = self.folder / f"{STEP}={step}"
-        if not part.exists():
-            return empty_table(part.spark, self.schema)
-        return part.spark.read.schema(self.schema).parquet(part.path).select(*self.schema.names)
+        return self._with_step(step).drop(STEP)
+
+    def stream_at(self, step: int) -> DataFrame:
+        """The rows of the stored ``step`` as a stream."""
+        (path,) = self._attempts(step).finished()
+        return self.folder.spark.readStream.schema(self.schema).parquet(path)
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """The table as a keyed one, in which a step's row replaces earlier rows of its key."""
-        values = [name for name in self.schema.names if name not in keys]
-        newest = F.max_by(F.struct(*values), STEP).alias("newest")
-        current = self._with_step().groupBy(*keys).agg(newest).select(*keys, "newest.*")
-        return current.select(*self.schema.names)
-
-    def _with_step(self) -> DataFrame:
-        stored = StructType([*self.schema, StructField(STEP, LongType())])
-        rows = self.folder.spark.read.schema(stored).parquet(self.folder.create().path)
-        return rows.select(*stored.names)
-
+        return _newest(self._with_step("*"), keys, STEP)
 
-class StepState:
-    """A table that each step of a stream hands on to the next, such as the windows still open."""
+    def _attempts(self, step: int | str) -> Folder:
+        return self.folder / f"{STEP}={step}/attempt=*"
 
-    def __init__(self, folder: Folder, schema: StructType) -> None:
-        self._versions = StepLog(folder, schema)
-        self._saved_here: list[int] = []
-
-    def at(self, step: int) -> DataFrame:
-        """The state after ``step``; no rows before the first."""
-        return self._versions.at(step)
-
-    def save(self, step: int, rows: DataFrame) -> DataFrame:
-        """Store the state after ``step`` and read it back.
-
-        A retry needs only the version before, so older ones are removed if this run wrote them.
-        """
-        if self._versions.append(step, rows):
-            self._saved_here.append(step)
-        while self._saved_here and self._saved_here[0] < step - 1:
-            remove_own(self._versions.folder / f"{STEP}={self._saved_here.pop(0)}")
-        return self.at(step)
+    def _with_step(self, step: int | str) -> DataFrame:
+        stored = StructType([*self.schema, StructField(STEP, LongType())])
+        return _scan(self.folder, self._attempts(step).finished(), stored)
 
 
 @dataclass(frozen=True)
@@ -139,10 +111,11 @@ class LoadedTable:
     folder: Folder
     schema: StructType
     partition: str
+    subpartitions: Sequence[str] = ()
 
     def has_load(self, name: str) -> bool:
         """Whether a load of this name has been published."""
-        return name in self._loads().values()
+        return any(_label(load).split("_", 1)[1] == name for load in _loads(self.folder))
 
     def append(self, name: str, rows: DataFrame, **side_tables: DataFrame) -> None:
         """Publish ``rows`` and ``side_tables`` as the next load."""
@@ -150,35 +123,32 @@ class LoadedTable:
 
     def read(self) -> DataFrame:
         """The rows of all loads."""
-        return self._scan(self._partition_folders())
+        return _scan(self.folder, self._partition_folders(), self.schema)
 
-    def side_table(self, name: str, schema: StructType) -> DataFrame:
-        """The side table ``name`` of all loads together."""
-        return read_matches(self.folder / f"load=*/_{name}/*.parquet", schema)
-
-    def _loads(self) -> dict[int, str]:
-        labels = (path.rsplit("/load=", 1)[1] for path in (self.folder / "load=*").matches())
-        return {int(number): name for number, name in (label.split("_", 1) for label in labels)}
+    def side_table(self, name: str, schema: StructType, *, newest: bool = False) -> DataFrame:
+        """The side table ``name`` of all loads together, or of the ``newest`` that has one."""
+        folders = self._in_loads(f"side_{name}")
+        if not folders:
+            return empty_table(self.folder.spark, schema)
+        return self.folder.spark.read.schema(schema).parquet(*folders[-1 if newest else 0 :])
 
     def _partition_folders(self) -> list[str]:
-        return (self.folder / f"load=*/{self.partition}=*").matches()
+        return self._in_loads(f"{self.partition}=*")
+
+    def _in_loads(self, pattern: str) -> list[str]:
+        loads, found = set(_loads(self.folder)), (self.folder / f"{LOAD}=*/{pattern}").matches()
+        return [path for path in found if path.rsplit("/", 1)[0] in loads]
 
     def _publish(
         self, name: str, rows: DataFrame, covers: Collection[str], side_tables: dict[str, DataFrame]
     ) -> None:
-        number = max(self._loads(), default=0) + 1
-        with (self.folder / f"load={number:09d}_{name}").publishing() as draft:
-            write_partitioned(rows.select(*self.schema.names), draft.path, [self.partition])
+        with _next_load(self.folder, name).finishing() as load:
+            partition_by = [self.partition, *self.subpartitions]
+            write_partitioned(rows.select(*self.schema.names), load.path, partition_by)
             for value in covers:
-                (draft / f"{self.partition}={value}").create()
+                (load / f"{self.partition}={value}").create()
             for side_name, side_rows in side_tables.items():
-                side_rows.hint("rebalance").write.parquet((draft / f"_{side_name}").path)
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_table(self.folder.spark, self.schema)
-        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+                side_rows.hint("rebalance").write.parquet((load / f"side_{side_name}").path)
 
 
 class ReplacingTable(LoadedTable):
@@ -200,7 +170,7 @@ class ReplacingTable(LoadedTable):
         """The current rows, of all partitions or of those whose values are listed as text."""
         current = self._current()
         chosen = current.keys() if partitions is None else current.keys() & set(partitions)
-        return self._scan([current[value] for value in sorted(chosen)])
+        return _scan(self.folder, [current[value] for value in sorted(chosen)], self.schema)
 
     def superseded(self) -> list[str]:
         """The partition folders that no reader needs any more, for a retention job to expire."""
@@ -208,3 +178,82 @@ class ReplacingTable(LoadedTable):
 
     def _current(self) -> dict[str, str]:
         return {path.rsplit("=", 1)[1]: path for path in self._partition_folders()}
+
+
+@dataclass(frozen=True)
+class SnapshotTable:
+    """A Parquet table that each load replaces as a whole."""
+
+    folder: Folder
+    schema: StructType
+
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[Callable[[DataFrame], None]]:
+        """Yield a function that stores rows, which become the table if the block succeeds."""
+        with _next_load(self.folder, name).finishing() as load:
+            yield lambda rows: rows.select(self.schema.names).write.parquet(load.path, "append")
+
+    def read(self) -> DataFrame:
+        """The rows of the last load that was finished."""
+        return _scan(self.folder, _loads(self.folder)[-1:], self.schema)
+
+
+@dataclass(frozen=True)
+class MergedJsonLines:
+    """JSON lines from any number of runs, each of which stores only the records that are new.
+
+    A record replaces earlier ones with the same ``keys``, if there are any. Those stay in their
+    files, so the table has to be read with :meth:`read`.
+    """
+
+    folder: Folder
+    schema: StructType
+    keys: Sequence[str] = ()
+
+    def is_foreign(self) -> bool:
+        """Whether the folder holds what a plain writer has left instead."""
+        return (self.folder / "{part-*,_spark_metadata}").has_match()
+
+    def merge(self, records: DataFrame) -> None:
+        """Add ``records``. Merging the same ones again writes nothing."""
+        if self.is_foreign():
+            raise FileExistsError(f"{self.folder.path} holds the output of a run without merging")
+        new = materialize(records.select(*self.schema.names).exceptAll(self.read()))
+        if not new.isEmpty():
+            with _next_load(self.folder, "run").finishing() as load:
+                json_lines(new).write.text(load.path)
+
+    def read(self) -> DataFrame:
+        """The current records."""
+        stored = StructType([*self.schema, StructField(LOAD, StringType())])
+        records = _scan(self.folder, _loads(self.folder), stored, "json")
+        return _newest(records, self.keys, LOAD) if self.keys else records.drop(LOAD)
+
+
+def _loads(table: Folder) -> list[str]:
+    return (table / f"{LOAD}=*").finished()
+
+
+def _label(load: str) -> str:
+    return load.rsplit(f"/{LOAD}=", 1)[1]
+
+
+def _next_load(table: Folder, name: str) -> Folder:
+    """A folder that is numbered after all loads so far, finished or not."""
+    numbers = (int(_label(load).split("_")[0]) for load in (table / f"{LOAD}=*").matches())
+    return table / f"{LOAD}={max(numbers, default=0) + 1:09d}_{name}"
+
+
+def _scan(
+    table: Folder, folders: list[str], schema: StructType, kind: str = "parquet"
+) -> DataFrame:
+    if not folders:
+        return empty_table(table.spark, schema)
+    rows = table.spark.read.load(folders, kind, schema, basePath=table.path, mode="FAILFAST")
+    return rows.select(*schema.names)
+
+
+def _newest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    newest = F.max_by(F.struct(*rows.drop(*keys, version).columns), version).alias("newest")
+    current = rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+    return current.select(*rows.drop(version).columns)

@@ -1,5 +1,10 @@
 """Newline-delimited text files, as tables and as streams."""
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,10 +14,21 @@ from sessionflow.functions.json_text import encode_json
 from sessionflow.sources.storage import Folder, materialize
 
 _CAPTURE_PREFIX = "file_name="
+_BYTE_ORDER_MARK = "\ufeff"
+
+# What writers and file managers leave beside data files.
+_BOOKKEEPING = re.compile(
+    r"_(SUCCESS|FINISHED|temporary|spark_metadata|draft-.*)|\.(.*\.crc|spark-staging-.*|DS_Store)"
+)
 
 
 def read_lines(spark: SparkSession, pattern: str | list[str]) -> DataFrame:
-    """``file_name`` and ``line_text`` of every line in or below the paths matching ``pattern``."""
+    """``file_name`` and ``line_text`` of every line in or below the paths matching ``pattern``.
+
+    Spark cannot read a file whose name starts with "_" or ".". If ``pattern`` matches such a file,
+    or the folder that holds it, that is an error rather than a silent loss.
+    """
+    _refuse_hidden_files(spark, pattern)
     return _named_lines(spark.read.text(pattern, recursiveFileLookup=True))
 
 
@@ -23,6 +39,7 @@ def read_numbered_lines(spark: SparkSession, pattern: str | list[str]) -> DataFr
     block are counted first, and a block's numbers start after those of the blocks before it.
     The lines are stored in between, because a second read might cut the files differently.
     """
+    _refuse_hidden_files(spark, pattern)
     block = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block")
     files = spark.read.text(pattern, recursiveFileLookup=True)
     lines = materialize(_named_lines(files, block, F.monotonically_increasing_id().alias("serial")))
@@ -33,12 +50,21 @@ def read_numbered_lines(spark: SparkSession, pattern: str | list[str]) -> DataFr
     return numbered.select("file_name", line_no, "line_text")
 
 
-def stream_lines(spark: SparkSession, pattern: str, files_per_step: int | None = None) -> DataFrame:
-    """:func:`read_lines` as a stream, which also picks up files that appear later."""
+def stream_lines(
+    spark: SparkSession,
+    pattern: str,
+    files_per_step: int | None = None,
+    bytes_per_step: int | None = None,
+) -> DataFrame:
+    """:func:`read_lines` as a stream, which also picks up files that appear later.
+
+    A step takes all waiting files, or as many as one of the two limits allows, but at least one.
+    """
+    _refuse_hidden_files(spark, pattern)
+    limits = {"maxFilesPerTrigger": files_per_step, "maxBytesPerTrigger": bytes_per_step}
+    reader = spark.readStream.options(**{name: most for name, most in limits.items() if most})
     # By default Spark would silently pass over a new file that was written over a week ago.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if files_per_step is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_step)
+    reader = reader.option("maxFileAge", "36500d")
     return _named_lines(reader.text(pattern, recursiveFileLookup=True))
 
 
@@ -49,8 +75,11 @@ def write_captures(lines: DataFrame, folder: str) -> None:
     one. The readers here report its lines under the capture's name, as for a plain file.
     """
     place = ("file_name", "line_no")
-    in_order = lines.repartitionByRange(*place).sortWithinPartitions(*place)
-    with Folder(lines.sparkSession, folder).publishing() as draft:
+    dealt = lines.select(*place, "line_text").repartitionByRange(*place)
+    in_order = dealt.sortWithinPartitions(*place)
+    if lines.where(F.col("line_text").startswith(_BYTE_ORDER_MARK)).count():
+        in_order = _with_marks_protected(in_order).sortWithinPartitions(*place)
+    with Folder(lines.sparkSession, folder).appearing_whole() as draft:
         in_order.select("file_name", "line_text").write.partitionBy("file_name").text(draft.path)
 
 
@@ -66,9 +95,9 @@ def json_lines(records: DataFrame, *keep: str) -> DataFrame:
 
 
 def write_json_lines(records: DataFrame, folder: str, *partition_by: str) -> None:
-    """Write one JSON object per line to the new ``folder``. A failed job leaves nothing there."""
-    with Folder(records.sparkSession, folder).publishing() as draft:
-        json_lines(records, *partition_by).write.partitionBy(*partition_by).text(draft.path)
+    """Write one JSON object per line to the unused ``folder``. ``_SUCCESS`` marks it as whole."""
+    Folder(records.sparkSession, folder).require_unused()
+    json_lines(records, *partition_by).write.mode("append").partitionBy(*partition_by).text(folder)
 
 
 def json_lines_sink(records: DataFrame, folder: str) -> DataStreamWriter:
@@ -81,6 +110,32 @@ def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> Dat
     return spark.read.json(folder, schema=schema, mode="FAILFAST")
 
 
+def _refuse_hidden_files(spark: SparkSession, patterns: str | list[str]) -> None:
+    for pattern in [patterns] if isinstance(patterns, str) else patterns:
+        matched = Folder(spark, pattern)
+        for path in (*matched.matches(), *(matched / "[_.]*").matches()):
+            name = path.rsplit("/", 1)[1]
+            if name.startswith(("_", ".")) and not _BOOKKEEPING.fullmatch(name):
+                raise ValueError(f"Spark would skip {path} because of its name; rename it")
+
+
+def _with_marks_protected(in_order: DataFrame) -> DataFrame:
+    """Readers drop a byte order mark at the start of a file, so a first line with one gets two."""
+    mark = _BYTE_ORDER_MARK
+
+    def protect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_name = pa.array([None], pa.string())
+        for batch in batches:
+            names, numbers, texts = batch.columns
+            opens = pc.not_equal(names, pa.concat_arrays([last_name, names[:-1]])).fill_null(True)
+            at_risk = pc.and_(opens, pc.starts_with(texts, mark))
+            texts = pc.if_else(at_risk, pc.binary_join_element_wise(mark, texts, ""), texts)
+            last_name = names[-1:]
+            yield pa.record_batch([names, numbers, texts], schema=batch.schema)
+
+    return in_order.mapInArrow(protect, in_order.schema)
+
+
 def _named_lines(files: DataFrame, *extra: Column) -> DataFrame:
     path = F.col("_metadata.file_path")
     parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)

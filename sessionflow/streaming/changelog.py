@@ -2,44 +2,35 @@
 
 import sys
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from itertools import groupby
 from operator import itemgetter
 
-import pyarrow as pa
+import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType, TimestampType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StringType
 
-from sessionflow.operators.measures import count
-from sessionflow.operators.rules import Session, apply_session_rule
-from sessionflow.operators.session_table import SHELF, shelf, shelves_in_reach
-from sessionflow.operators.sessions import BOUNDS, CELL, cell_spans, widen_spans
+from sessionflow.functions.times import micros
+from sessionflow.operators.sessions import BOUNDS, CELL, with_cell
 from sessionflow.rides.points import RIDE, TIME, timed_points
 from sessionflow.schemas import SESSION_GAP, struct_of
 from sessionflow.sources.feed import Feed
-from sessionflow.sources.storage import Folder, cached
-from sessionflow.sources.tables import StepLog
-from sessionflow.streaming.runner import StreamJob, on_each_step
+from sessionflow.sources.storage import Folder
+from sessionflow.streaming.combining import combined_per_task
+from sessionflow.streaming.runner import StreamJob, append_to_table
 
 ADD, RETRACT = "add", "retract"
 
-CHANGE = struct_of(
+_STANDING = "starts array<long>, ends array<long>, counts array<long>"
+_CHANGE = struct_of(
     batch_no=LongType(),
     change=StringType(),
     ride_id=StringType(),
-    window_start=TimestampType(),
-    window_end=TimestampType(),
-    count=LongType(),
-)
-
-_SPAN_CHANGE = struct_of(
-    batch_no=LongType(),
-    change=StringType(),
-    start=TimestampType(),
-    end=TimestampType(),
+    window_start=LongType(),
+    window_end=LongType(),
     count=LongType(),
 )
 
@@ -50,57 +41,47 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def start_session_changelog(feed: Feed, folder: Folder, gap: timedelta = SESSION_GAP) -> StreamJob:
     """After each batch, retract the sessions that it changed and add their successors.
 
-    No point is too late. The log is its own state: a step reads back only the partitions in reach.
+    No point is too late, so Spark's state holds the standing sessions of every ride. A step touches
+    only the rides that it brings, and those as a span per cell and batch, not point by point.
     """
-    log = StepLog(folder / "output", StructType([*CHANGE, *struct_of(shelf=StringType())]), [SHELF])
-
-    def publish(points: DataFrame, step: int) -> None:
-        cells = cell_spans(points, [*RIDE, "batch_no"], TIME, gap, {"count": count()})
-        with cached(cells.drop(CELL)) as arriving:
-            nearby = log.before(step).where(F.col(SHELF).isin(shelves_in_reach(arriving)))
-            standing = current_sessions(nearby.join(arriving, list(RIDE), "left_semi"))
-            spans = arriving.unionByName(standing, allowMissingColumns=True)
-            log.append(step, _changes(spans).withColumn(SHELF, shelf()))
-
-    query = on_each_step(timed_points(feed.deliveries()), folder, publish)
-    return StreamJob(query, lambda: log.read().drop(SHELF))
-
-
-def current_sessions(changes: DataFrame) -> DataFrame:
-    """Replay a change log: the sessions that were added and not retracted."""
-    sessions = changes.groupBy(*RIDE, *BOUNDS, "count")
-    standing = sessions.agg(F.every(F.col("change") == ADD).alias("standing"))
-    return standing.where("standing").drop("standing")
-
-
-def _changes(spans: DataFrame) -> DataFrame:
-    """The changes that spans make batch by batch. Spans without a batch are standing sessions.
-
-    Only spans that end up in the same session can affect each other, so each such session is
-    replayed on its own. It has a span per cell and batch, however many points these stand for.
-    """
-    own_bounds = {"start": F.unix_micros("window_start"), "end": F.unix_micros("window_end")}
-    tagged = widen_spans(spans.withColumns(own_bounds), RIDE)
-    changes = apply_session_rule(tagged, RIDE, ["batch_no", "start"], _replay, _SPAN_CHANGE)
-    return changes.select("batch_no", "change", *RIDE, "start", "end", "count").toDF(*CHANGE.names)
-
-
-def _replay(session: Session, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    fields = ["batch_no", "start", "end", "count"]
-    spans = (span for batch in batches for span in zip(*batch.select(fields).to_pydict().values()))
-    standing = []
-    for batch_no, arriving in groupby(spans, key=itemgetter(0)):
-        added, absorbed = set(), set()
-        for _, start, end, size in arriving:
-            overlapping = slice(
-                bisect_right(standing, start, key=itemgetter(1)),
-                bisect_left(standing, end, key=itemgetter(0)),
-            )
-            starts, ends, sizes = zip((start, end, size), *standing[overlapping])
-            successor = (min(starts), max(ends), sum(sizes))
-            absorbed.update(standing[overlapping])
-            added.add(successor)
-            standing[overlapping] = [successor]
-        if batch_no is not None:
-            yield from ((batch_no, RETRACT, *former) for former in absorbed - added)
-            yield from ((batch_no, ADD, *new) for new in added - absorbed)
+    at = F.unix_micros(TIME)
+    points = with_cell(timed_points(feed.deliveries()), TIME, gap).withColumns(
+        {"start": at, "end": at + micros(gap), "count": F.lit(1).cast("long")}
+    )
+    cell = [*RIDE, "batch_no", CELL]
+    spans = combined_per_task(points, cell, start="min", end="max", count="sum").drop(CELL)
+    changes = spans.groupBy(*RIDE).applyInPandasWithState(
+        _follow_ride, _CHANGE, _STANDING, "append", GroupStateTimeout.NoTimeout
+    )
+    timed = changes.withColumns({bound: F.timestamp_micros(bound) for bound in BOUNDS})
+    return append_to_table(timed, folder)
+
+
+def _follow_ride(
+    ride: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    standing = list(zip(*state.get)) if state.exists else []
+    spans = sorted(span for frame in frames for _, *span in frame.to_numpy().tolist())
+    changes = [
+        (batch_no, change, *ride, *session)
+        for batch_no, arriving in groupby(spans, key=itemgetter(0))
+        for change, session in _absorb(standing, arriving)
+    ]
+    state.update(tuple(map(list, zip(*standing))))
+    yield pd.DataFrame(changes, columns=_CHANGE.names, dtype=object)
+
+
+def _absorb(standing: list[tuple], arriving: Iterable[list]) -> list[tuple[str, tuple]]:
+    """Merge one batch's spans into the sorted ``standing`` sessions, and say what has changed."""
+    added, absorbed = set(), set()
+    for _, start, end, size in arriving:
+        overlapping = slice(
+            bisect_right(standing, start, key=itemgetter(1)),
+            bisect_left(standing, end, key=itemgetter(0)),
+        )
+        starts, ends, sizes = zip((start, end, size), *standing[overlapping])
+        successor = (min(starts), max(ends), sum(sizes))
+        absorbed.update(standing[overlapping])
+        added.add(successor)
+        standing[overlapping] = [successor]
+    return [(RETRACT, it) for it in absorbed - added] + [(ADD, it) for it in added - absorbed]

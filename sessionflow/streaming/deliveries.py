@@ -14,11 +14,10 @@ from sessionflow.schemas import DELIVERY, SESSION_GAP, struct_of
 from sessionflow.sources.feed import Feed
 from sessionflow.sources.storage import Folder
 from sessionflow.sources.tables import StepLog
-from sessionflow.streaming.runner import StreamJob, append_to_table, on_each_step
+from sessionflow.streaming.runner import StreamJob, append_stateful, append_to_table, on_each_step
 
 MAIN_OUTPUT, LATE_OUTPUT = "main", "late"
 
-_CHARGE = struct_of(message_id=LongType(), event_time=TimestampType(), amount=DoubleType())
 _TAKINGS = struct_of(period=TimestampType(), messages=LongType(), amount=DoubleType())
 
 
@@ -37,27 +36,25 @@ def start_late_routing(feed: Feed, folder: Folder, gap: timedelta = SESSION_GAP)
     return append_to_table(routed, folder, "route")
 
 
-def first_deliveries(deliveries: DataFrame, seen: DataFrame) -> DataFrame:
-    """The delivery with the lowest ``batch_no`` of each message that is not among those ``seen``.
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each message's delivery with the lowest ``batch_no``, once, as a stream in update mode.
 
-    Only the ids of ``seen`` are read, and only in the range of the new ones. Where ids rise over
-    time, Parquet's statistics thus skip most of the history, yet no redelivery is too old to catch.
+    ``dropDuplicates`` would keep any of the copies that one step brings. Spark's state holds a row
+    per message, so no redelivery is too old to catch, and a step looks up only its own messages.
     """
-    low, high = deliveries.agg(F.min("message_id"), F.max("message_id")).first()
-    known = seen.select("message_id").where(F.col("message_id").between(low, high))
+    # The time of a step is kept in its checkpoint, and so is the same when the step is run again.
+    this_step = F.current_timestamp()
     first = F.min_by(F.struct(*deliveries.drop("message_id").columns), "batch_no").alias("first")
-    messages = deliveries.groupBy("message_id").agg(first)
-    return messages.join(known, "message_id", "left_anti").select("message_id", "first.*")
+    messages = deliveries.withColumn("seen", this_step).groupBy("message_id")
+    known = messages.agg(first, F.min("seen").alias("first_seen"))
+    return known.where(F.col("first_seen") == this_step).select("message_id", "first.*")
 
 
 def start_deduplication(feed: Feed, folder: Folder) -> StreamJob:
     """Turn the at-least-once feed into a table that holds each message once."""
     output = StepLog(folder / "output", DELIVERY)
-
-    def append_new(deliveries: DataFrame, step: int) -> None:
-        output.append(step, first_deliveries(deliveries, output.before(step)))
-
-    query = on_each_step(feed.deliveries().select(*DELIVERY.names), folder, append_new)
+    new = first_deliveries(feed.deliveries().select(*DELIVERY.names))
+    query = on_each_step(new, folder, lambda rows, n: append_stateful(output, n, rows), "update")
     return StreamJob(query, output.read)
 
 
@@ -67,14 +64,12 @@ def start_revenue_rate(feed: Feed, folder: Folder, minutes: int = 5) -> StreamJo
     A step adds each new message to the takings of its own minute, however late it is. Windows are
     formed from these few rows, instead of putting every message into each of its windows.
     """
-    charges, takings = StepLog(folder / "state", _CHARGE), StepLog(folder / "output", _TAKINGS)
+    takings = StepLog(folder / "output", _TAKINGS)
 
-    def add_up(deliveries: DataFrame, step: int) -> None:
-        charges.append(step, first_deliveries(deliveries, charges.before(step)))
-        by_minute = charges.at(step).dropna().groupBy(floor_time(TIME, MINUTE).alias("period"))
-        takings.append(
-            step, by_minute.agg(F.count("*").alias("messages"), F.sum("amount").alias("amount"))
-        )
+    def add_up(charges: DataFrame, step: int) -> None:
+        by_minute = charges.dropna().groupBy(floor_time(TIME, MINUTE).alias("period"))
+        sums = by_minute.agg(F.count("*").alias("messages"), F.sum("amount").alias("amount"))
+        append_stateful(takings, step, sums)
 
     def rates() -> DataFrame:
         window = F.window("period", f"{micros(minutes * MINUTE)} microseconds", "1 minute")
@@ -84,4 +79,4 @@ def start_revenue_rate(feed: Feed, folder: Folder, minutes: int = 5) -> StreamJo
 
     amount = finite(F.col("meter_increment")).alias("amount")
     offered = assign_event_time(feed.deliveries()).select("message_id", "batch_no", TIME, amount)
-    return StreamJob(on_each_step(offered, folder, add_up), rates)
+    return StreamJob(on_each_step(first_deliveries(offered), folder, add_up, "update"), rates)

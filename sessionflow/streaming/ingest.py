@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructType, TimestampType
 
 from sessionflow.rides.lines import accepted, check_lines, rejected, without_valid_text
 from sessionflow.rides.points import TIME
-from sessionflow.schemas import POINT, struct_of
+from sessionflow.schemas import POINT, REJECTED_LINE, struct_of
 from sessionflow.sources.storage import Folder, cached
 from sessionflow.sources.tables import StepLog
 from sessionflow.streaming.runner import on_each_step
@@ -15,7 +15,6 @@ from sessionflow.streaming.runner import on_each_step
 INGESTED_POINT = StructType(
     [*struct_of(file_name=StringType()), *POINT, *struct_of(event_time=TimestampType())]
 )
-REJECTED_LINE = struct_of(file_name=StringType(), reason=StringType(), line_text=StringType())
 
 
 class StreamingIngest:

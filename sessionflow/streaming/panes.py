@@ -1,36 +1,29 @@
 """Firing windows against the feed's watermark: on time, late, early, and by the wall clock.
 
-Spark's own windows fire exactly once. Jobs that fire a window more often keep what they need in a
-table, and work out each step's panes from it with ordinary aggregations. That stays in the JVM and
-reduces a flooding ride before the shuffle, neither of which a per-key state function could do.
+Counts live in Spark's state, which reduces a flooding ride before the shuffle. Its windows fire
+exactly once, so a job that fires more often gives each pane a key of its own there.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from sessionflow.functions.panes import EARLY, LATE, ON_TIME
-from sessionflow.functions.times import HOUR, MINUTE, SECOND, micros, shift, utc_date
+from sessionflow.functions.times import HOUR, MINUTE, SECOND, micros, shift
 from sessionflow.functions.values import holds
-from sessionflow.operators.measures import count
-from sessionflow.operators.sessions import CELL, cell_spans, merge_spans
+from sessionflow.operators.measures import count, highest
 from sessionflow.operators.windows import Tumbling
-from sessionflow.rides.lateness import is_late
-from sessionflow.rides.points import RIDE, RIDE_LOG, TIME, timed_points
-from sessionflow.schemas import SESSION_GAP, SUMMARY, struct_of
-from sessionflow.sources.feed import (
-    ENVELOPE,
-    Feed,
-    advance_in,
-    deliveries_in,
-    progress_in,
-    with_closing_batch,
-)
+from sessionflow.rides.points import RIDE, TIME, assign_event_time, timed_points
+from sessionflow.schemas import SUMMARY, struct_of
+from sessionflow.sources.feed import PROGRESS, Feed, advance_in, with_closing_batch
 from sessionflow.sources.storage import Folder, cached
-from sessionflow.sources.tables import StepLog, StepState, empty_table, on_dates_of
-from sessionflow.streaming.runner import StreamJob, append_stateful, on_each_step, start
+from sessionflow.sources.tables import StepLog
+from sessionflow.streaming.runner import StreamJob, on_each_step, start
+
+PROGRESS_PANE = StructType([*struct_of(pane_no=LongType(), emitted_at=TimestampType()), *SUMMARY])
 
 _WINDOW = struct_of(ride_id=StringType(), window_start=TimestampType())
 
@@ -45,13 +38,15 @@ def start_on_time_counts(feed: Feed, folder: Folder, size: timedelta = MINUTE) -
     _, end = windows.bounds(TIME)
     points = timed_points(feed.deliveries()).where(~holds(end <= F.col("arrival_watermark")))
     timed = feed.own_watermark(flush=False).attach(points, TIME)
-    closed = windows.aggregate(timed, RIDE, TIME, {"count": count()})
+    closed = windows.aggregate(timed, RIDE, TIME, {"count": count(), "heard": highest("batch_no")})
     fields = struct_of(window_end=TimestampType(), count=LongType(), fired_batch=LongType())
     output = StepLog(folder / "output", StructType([*_WINDOW, *fields]))
 
     def publish(counts: DataFrame, step: int) -> None:
-        fired = with_closing_batch(counts, "fired_batch", F.col("window_end"), feed.progress())
-        append_stateful(output, step, fired)
+        with cached(counts):
+            claims = feed.progress(since=counts.agg(F.min("heard")).first()[0])
+            fired = with_closing_batch(counts, "fired_batch", F.col("window_end"), claims)
+            output.append(step, fired)
 
     return StreamJob(on_each_step(closed, folder, publish), output.read)
 
@@ -61,76 +56,85 @@ def start_discarding_panes(
 ) -> StreamJob:
     """Emit an on-time pane per ride and window, and a late one for each batch within ``lateness``.
 
-    A pane counts only its own points. A window is forgotten when its lateness has passed.
+    A pane counts only its own points, and leaves the state when it fires. A late one does so once
+    the watermark has left the window in which it stood when the pane's batch arrived.
     """
+    windows, arrival = Tumbling(size), F.col("arrival_watermark")
+    opens, end = windows.bounds(TIME)
+    points = timed_points(feed.deliveries()).where(~holds(shift(end, lateness) <= arrival))
+    keyed = points.select(
+        *RIDE,
+        opens.alias("opens"),
+        F.when(end <= arrival, F.col("batch_no")).alias("late_batch"),
+        F.greatest(TIME, arrival).alias("due"),
+    )
+    timed = feed.own_watermark().attach(keyed, "due")
+    closed = windows.aggregate(timed, [*RIDE, "opens", "late_batch"], "due", {"count": count()})
+    fired = closed.select(*RIDE, closed.opens.alias("window_start"), "late_batch", "count")
     counted = struct_of(pane_index=LongType(), trigger=StringType(), count=LongType())
-    status = struct_of(late_batch=LongType(), fired=BooleanType(), fired_before=BooleanType())
     output = StepLog(folder / "output", StructType([*_WINDOW, *counted]))
-    state = StepState(folder / "state", StructType([*output.schema, *status]))
-    end, arrival = shift("window_start", size), F.col("arrival_watermark")
-
-    def fire(wrapped: DataFrame, step: int) -> None:
-        advance = advance_in(wrapped)
-        points = _windowed_points(wrapped, size).where(~holds(shift(end, lateness) <= arrival))
-        new = points.select(
-            *_WINDOW.names,
-            F.when(end <= arrival, F.col("batch_no")).alias("late_batch"),
-            F.lit(1).alias("count"),
-            F.lit(False).alias("fired"),
-        )
-        held = state.at(step - 1).where(shift(end, lateness) > advance.before).select(*new.columns)
-        by_arrival = Window.partitionBy(*_WINDOW.names).orderBy(F.asc_nulls_first("late_batch"))
-        panes = (
-            new.union(held)
-            .groupBy(*_WINDOW.names, "late_batch")
-            .agg(F.sum("count").alias("count"), F.max("fired").alias("fired_before"))
-            .withColumns(
-                {
-                    "pane_index": F.row_number().over(by_arrival).cast("long") - 1,
-                    "trigger": F.when(F.col("late_batch").isNull(), ON_TIME).otherwise(LATE),
-                    "fired": F.lit(advance.ended) | (end <= advance.after),
-                }
-            )
-        )
-        output.append(step, state.save(step, panes).where(F.col("fired") & ~F.col("fired_before")))
-
-    return StreamJob(on_each_step(feed.stream(), folder, fire), output.read)
+    is_late = F.col("late_batch").isNotNull()
+    by_arrival = Window.partitionBy(*_WINDOW.names).orderBy(F.asc_nulls_first("late_batch"))
+
+    def number(panes: DataFrame, step: int) -> None:
+        """Only late panes have predecessors, so Parquet's statistics skip all older output."""
+        with cached(panes):
+            (oldest,) = panes.agg(F.min(F.when(is_late, F.unix_micros("window_start")))).first()
+            recent = F.col("window_start") >= F.timestamp_micros(F.lit(oldest).cast("long"))
+            earlier = output.before(step).where(recent).groupBy(*_WINDOW.names)
+            placed = panes.join(earlier.agg(F.count("*").alias("earlier")), _WINDOW.names, "left")
+            index = F.zeroifnull("earlier") + F.row_number().over(by_arrival) - 1
+            trigger = F.when(is_late, LATE).otherwise(ON_TIME)
+            output.append(step, placed.withColumns({"pane_index": index, "trigger": trigger}))
+
+    return StreamJob(on_each_step(fired, folder, number), output.read)
 
 
 def start_accumulating_panes(feed: Feed, folder: Folder, size: timedelta = HOUR) -> StreamJob:
     """Fire a ride's window after each batch that adds to it, and when the watermark closes it.
 
-    A pane counts all of the window's points so far, and no point is too late. The panes are their
-    own state: a step reads back only the windows that it touches or closes.
+    A pane counts all of the window's points so far, and no point is too late, so Spark's state
+    keeps every count. A step reads back earlier panes only of the windows that it closes.
     """
-    fields = struct_of(batch_no=LongType(), trigger=StringType(), count=LongType(), day=DateType())
-    output = StepLog(folder / "output", StructType([*_WINDOW, *fields]), ["day"])
+    fields = struct_of(batch_no=LongType(), trigger=StringType(), count=LongType(), ends=LongType())
+    output = StepLog(folder / "output", StructType([*_WINDOW, *fields]), ["ends"])
     end, batch, closing = shift("window_start", size), F.col("batch_no"), F.col("closing_batch")
+    trigger = (
+        F.when(F.col("closed_before") | (batch > closing), LATE)
+        .when(batch == closing, ON_TIME)
+        .otherwise(EARLY)
+    )
 
-    def fire(wrapped: DataFrame, step: int) -> None:
-        advance = advance_in(wrapped)
-        added = _windowed_points(wrapped, size).groupBy(*_WINDOW.names, "batch_no").count()
-        with cached(added):
-            closing_days = (utc_date(shift(at, -size)) for at in (advance.before, advance.after))
-            earlier = output.before(step)
-            added_to = earlier.where(on_dates_of(added, "window_start", "day"))
-            closed_now = earlier.where(F.col("day").between(*closing_days) & (end > advance.before))
-            known = added_to.join(added, _WINDOW.names, "left_semi").unionByName(closed_now)
+    def fire(updates: DataFrame, step: int) -> None:
+        with cached(updates):
+            before, after = advance_in(updates)
+            counted = updates.dropna(subset=list(RIDE)).select(*_WINDOW.names, batch, "count")
+            unchanged = F.when(batch.isNull(), F.col("count")).otherwise(-F.col("count"))
+            added_to = counted.groupBy(*_WINDOW.names).agg(F.sum(unchanged).alias("count"))
+            closes_now = F.col("ends").between(F.unix_micros(before) + 1, F.unix_micros(after))
+            known = added_to.union(output.before(step).where(closes_now).select(added_to.columns))
             so_far = known.groupBy(*_WINDOW.names).agg(F.max("count").alias("count"))
 
-            counts = added.unionByName(so_far, allowMissingColumns=True)
-            counts = with_closing_batch(counts, "closing_batch", end, progress_in(wrapped))
-            panes = _accumulate(counts.withColumn("closed_before", end <= advance.before))
-            trigger = (
-                F.when(F.col("closed_before") | (batch > closing), LATE)
-                .when(batch == closing, ON_TIME)
-                .otherwise(EARLY)
-            )
-            output.append(
-                step, panes.withColumns({"trigger": trigger, "day": utc_date("window_start")})
-            )
+            counts = counted.dropna().unionByName(so_far, allowMissingColumns=True)
+            counts = counts.where(F.col("count") > 0)
+            counts = with_closing_batch(counts, "closing_batch", end, updates)
+            panes = _accumulate(counts.withColumn("closed_before", end <= before))
+            output.append(step, panes.withColumns({"trigger": trigger, "ends": F.unix_micros(end)}))
 
-    return StreamJob(on_each_step(feed.stream(), folder, fire), lambda: output.read().drop("day"))
+    query = on_each_step(_running_counts(feed, size), folder, fire, "update")
+    return StreamJob(query, lambda: output.read().drop("ends"))
+
+
+def _running_counts(feed: Feed, size: timedelta) -> DataFrame:
+    """Each window's count per batch and, under a null batch, in all. Claims have no ride."""
+    window_start, _ = Tumbling(size).bounds(TIME)
+    is_claim = F.col("kind") == PROGRESS
+    is_point = F.col("ride_id").isNotNull() & F.col(TIME).isNotNull()
+    batches = F.when(is_claim, F.array("batch_no")).when(is_point, F.array("batch_no", F.lit(None)))
+    watermarks = (F.max(name).alias(name) for name in ("arrival_watermark", "watermark_time"))
+    rows = assign_event_time(feed.stream()).withColumn("batch_no", F.explode(batches))
+    panes = rows.groupBy(*RIDE, window_start, "batch_no")
+    return panes.agg(F.count("*").alias("count"), *watermarks)
 
 
 def _accumulate(counts: DataFrame) -> DataFrame:
@@ -148,53 +152,20 @@ def _accumulate(counts: DataFrame) -> DataFrame:
 
 
 def start_progress_panes(
-    feed: Feed, folder: Folder, every: timedelta | None = 30 * SECOND, gap: timedelta = SESSION_GAP
+    open_sessions: Callable[[], DataFrame], folder: Folder, every: timedelta = 30 * SECOND
 ) -> StreamJob:
-    """Emit a provisional summary of each open session ``every`` so often by the wall clock.
+    """Append a pane of the ``open_sessions`` now, and then ``every`` so often by the wall clock.
 
-    Open sessions are labelled early. A session that has closed since the last pane appears one last
-    time, on time, so that a display can retire it. Panes keep coming while the feed is idle. With
-    ``every=None`` there is no clock, and each step of the feed gives one pane.
+    They are the ``open_windows`` of a job of live summaries, which reads them from its state. That
+    job runs at its own pace, and panes keep coming while the feed is idle.
     """
-    stamp = struct_of(pane_no=LongType(), emitted_at=TimestampType())
-    output = StepLog(folder / "output", StructType([*stamp, *SUMMARY]))
-    layout = _arriving_spans(empty_table(folder.spark, ENVELOPE), gap).schema.toNullable()
-    state = StepState(folder / "state", StructType([*layout, *struct_of(open=BooleanType())]))
-
-    def fire(wrapped: DataFrame, step: int) -> None:
-        advance = advance_in(wrapped)
-        held = state.at(step - 1).where("open").drop("open")
-        merged = merge_spans(_arriving_spans(wrapped, gap).union(held), RIDE, RIDE_LOG.measures())
-        still_open = F.lit(not advance.ended) & (F.col("window_end") > advance.after)
-        sessions = state.save(step, merged.withColumn("open", still_open))
-        pane = RIDE_LOG.records(
-            sessions.withColumn("window_start", F.col("first")[TIME]),
-            trigger=F.when(F.col("open"), EARLY).otherwise(ON_TIME),
-        )
-        now = {"pane_no": F.lit(step).cast("long"), "emitted_at": F.current_timestamp()}
-        output.append(step, pane.withColumns(now))
-
-    rows = feed.stream()
-    if every is None:
-        return StreamJob(on_each_step(rows, folder, fire), output.read)
-
-    # Spark skips a trigger that finds no input, so a heartbeat is mixed into the feed.
-    heartbeat = folder.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1)
-    beats = heartbeat.option("numPartitions", 1).load().select(F.lit("heartbeat").alias("kind"))
-    writer = rows.unionByName(beats, allowMissingColumns=True).writeStream.foreachBatch(fire)
-    timed = writer.trigger(processingTime=f"{micros(every)} microseconds")
-    return StreamJob(start(folder.spark, timed, folder / "checkpoint"), output.read)
-
-
-def _arriving_spans(wrapped: DataFrame, gap: timedelta) -> DataFrame:
-    """Spans of the points that are not late, each starting no earlier than it arrived."""
-    points = timed_points(deliveries_in(wrapped)).where(~is_late(gap))
-    spans = cell_spans(points, [*RIDE, "arrival_watermark"], TIME, gap, RIDE_LOG.measures())
-    entered = F.greatest("window_start", "arrival_watermark")
-    return spans.withColumn("window_start", entered).drop("arrival_watermark", CELL)
-
-
-def _windowed_points(wrapped: DataFrame, size: timedelta) -> DataFrame:
-    window_start, _ = Tumbling(size).bounds(TIME)
-    points = timed_points(deliveries_in(wrapped))
-    return points.select(*RIDE, window_start, "batch_no", "arrival_watermark")
+    output = StepLog(folder / "output", PROGRESS_PANE)
+
+    def show(_: DataFrame, pane_no: int) -> None:
+        now = {"pane_no": F.lit(pane_no).cast("long"), "emitted_at": F.current_timestamp()}
+        output.append(pane_no, open_sessions().withColumns(now))
+
+    ticks = folder.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    timed = ticks.writeStream.trigger(processingTime=f"{micros(every)} microseconds")
+    query = start(folder.spark, timed.foreachBatch(show), folder / "checkpoint")
+    return StreamJob(query, output.read)

@@ -2,11 +2,14 @@
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionflow.functions.values import long_array
+from sessionflow.operators.lookup import with_count_below
 from sessionflow.sources.feed import CHANNEL, Feed, envelopes
 from sessionflow.sources.storage import Folder, scratch_folder
 from sessionflow.streaming.runner import StreamJob
@@ -16,22 +19,42 @@ JobStarter = Callable[[Feed, Folder], StreamJob]
 _LEAST_ROWS_PER_FILE = 20_000
 
 
+@dataclass(frozen=True)
+class StepSize:
+    """A step takes whole batches, up to either limit. It always takes at least one."""
+
+    rows: int = 4_000_000
+    batches: int = 96
+
+    def first_batches(self, sizes: dict[int, int], least_steps: int) -> list[int]:
+        """The batch with which each step begins, given the rows of each batch."""
+        most_batches = min(self.batches, math.ceil(len(sizes) / least_steps))
+        firsts, rows, batches = [], 0, 0
+        for batch_no, size in sorted(sizes.items()):
+            if not firsts or rows + size > self.rows or batches == most_batches:
+                firsts.append(batch_no)
+                rows = batches = 0
+            rows, batches = rows + size, batches + 1
+        return firsts or [0]
+
+
 def replay(
     start_job: JobStarter,
     deliveries: DataFrame,
     progress: DataFrame | None = None,
     *,
-    steps: int = 3,
+    step: StepSize = StepSize(),
     runs: int = 1,
+    between_steps: Callable[[StreamJob], object] = lambda job: None,
 ) -> DataFrame:
     """Feed a recording to a job, by rising ``batch_no`` and to its end, and return the output.
 
-    The batches arrive in up to ``steps`` parcels, each once the job has caught up. The parcels are
-    shared among up to ``runs`` runs of the job, which is stopped in between and resumes from its
-    checkpoint. Unless a job says otherwise, its output depends on neither number.
+    The batches arrive in two or more parcels of at most one ``step``, each once the job has caught
+    up. The parcels are shared among up to ``runs`` runs of the job, which is stopped in between and
+    resumes from its checkpoint. Unless a job says otherwise, its output depends on neither.
     """
     scratch = scratch_folder(deliveries.sparkSession, "replay")
-    parcels = _pack(deliveries, progress, steps, scratch / "recording")
+    parcels = _pack(deliveries, progress, step, max(runs, 2), scratch / "recording")
     feed = Feed(scratch / "feed")
 
     def hand_over(first_batch: int) -> None:
@@ -43,6 +66,7 @@ def replay(
         try:
             job.query.processAllAvailable()
             for parcel in arriving:
+                between_steps(job)
                 hand_over(parcel)
                 job.query.processAllAvailable()
         finally:
@@ -53,23 +77,21 @@ def replay(
 
 
 def _pack(
-    deliveries: DataFrame, progress: DataFrame | None, steps: int, folder: Folder
+    deliveries: DataFrame, progress: DataFrame | None, step: StepSize, least: int, folder: Folder
 ) -> dict[int, Folder]:
     """Write the recording as parcels of consecutive batches, by first batch, with no shuffle."""
     numbers = deliveries.select("batch_no")
     if progress is not None:
         numbers = numbers.union(progress.select("batch_no"))
-    extent = numbers.agg(F.min("batch_no"), F.max("batch_no"), F.count("*")).first()
-    low, high, size = (number or 0 for number in extent)
-    firsts = range(low, high + 1, (high - low) // steps + 1)
-    passed = ((F.col("batch_no") >= first).cast("int") for first in firsts[1:])
+    sizes = dict(numbers.groupBy("batch_no").count().collect())
+    firsts = step.first_batches(sizes, least)
 
     wrapped = envelopes(folder.spark, deliveries, progress, end=True)
-    packed = wrapped.withColumn("parcel", sum(passed, F.lit(0)))
+    preceding = long_array(first - 1 for first in firsts)
+    packed = with_count_below(wrapped, "parcel", preceding, len(firsts), F.col("batch_no"))
 
     # A recording in batch order would otherwise give parcels of too few files to occupy all cores.
-    share = size // (steps * folder.spark.sparkContext.defaultParallelism)
+    share = sum(sizes.values()) // (len(firsts) * folder.spark.sparkContext.defaultParallelism)
     writer = packed.write.option("maxRecordsPerFile", max(share, _LEAST_ROWS_PER_FILE))
     writer.partitionBy("parcel", CHANNEL).parquet(folder.path)
-    parcels = {first: folder / f"parcel={number}" for number, first in enumerate(firsts)}
-    return {first: parcel for first, parcel in parcels.items() if parcel.exists()}
+    return {first: folder / f"parcel={number}" for number, first in enumerate(firsts, 1)}

@@ -1,31 +1,23 @@
-"""Jobs that follow each ride on the live feed: its current state, its silences and its trips."""
+"""Jobs that follow each ride on the live feed: its current state and its trips."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampType
 
-from sessionflow.functions.times import floor_time, seconds_between, shift
+from sessionflow.functions.times import floor_time, micros, seconds_between, shift
 from sessionflow.operators.lookup import with_next_event
 from sessionflow.operators.measures import count, lowest, partials
-from sessionflow.operators.watermarks import start_of_time
+from sessionflow.operators.salting import join_groups
+from sessionflow.operators.watermarks import Watermark
 from sessionflow.rides.points import RIDE, TIME, has_status, timed_points
-from sessionflow.rides.trips import LONGEST_TRIP, end_points
-from sessionflow.schemas import DROPOFF, PICKUP, SESSION_GAP, struct_of
-from sessionflow.sources.feed import (
-    Advance,
-    Feed,
-    advance_in,
-    deliveries_in,
-    progress_in,
-    with_closing_batch,
-)
+from sessionflow.rides.trips import LONGEST_TRIP, ROUTE, end_points, priced_trips
+from sessionflow.schemas import DROPOFF, PICKUP, struct_of
+from sessionflow.sources.feed import Feed
 from sessionflow.sources.storage import Folder
-from sessionflow.sources.tables import StepLog
-from sessionflow.streaming.runner import StreamJob, on_each_step, upsert_to_table
-
-ALERT = struct_of(ride_id=StringType(), last_time=TimestampType(), alert_batch=LongType())
+from sessionflow.sources.tables import StepLog, in_partitions_of
+from sessionflow.streaming.runner import StreamJob, append_to_table, on_each_step, upsert_to_table
 
 MATCH = struct_of(
     ride_id=StringType(),
@@ -34,16 +26,10 @@ MATCH = struct_of(
     duration=DoubleType(),
 )
 
-_SIGHTING = struct_of(
-    ride_id=StringType(),
-    batch_no=LongType(),
-    arrival_watermark=TimestampType(),
-    last_time=TimestampType(),
-    drops_off=BooleanType(),
+_TRIP_END = struct_of(
+    ride_id=StringType(), event_time=TimestampType(), drops_off=BooleanType(), period=LongType()
 )
 
-_TRIP_END = struct_of(ride_id=StringType(), event_time=TimestampType(), drops_off=BooleanType())
-
 
 def start_current_state(feed: Feed, folder: Folder) -> StreamJob:
     """Keep a table of each ride's latest status, position and meter, in any order of arrival."""
@@ -61,60 +47,19 @@ def start_current_state(feed: Feed, folder: Folder) -> StreamJob:
     return upsert_to_table(state, folder, *RIDE)
 
 
-def start_silence_alerts(feed: Feed, folder: Folder, silence: timedelta = SESSION_GAP) -> StreamJob:
-    """Alert when the watermark is ``silence`` past a ride's latest point, and that is no dropoff.
+def start_fare_check(
+    feed: Feed, folder: Folder, usual_fares: DataFrame, watermark: Watermark | None = None
+) -> StreamJob:
+    """Append each finished trip with the ``past_trips`` and the ``usual_fare`` of its route.
 
-    The state is a log with a ride's newest point in each batch, so a step writes only its own part.
+    By default this waits for the end of the feed, so that nothing is dropped as late. On a feed
+    without an end, pass ``feed.own_watermark()`` or a delay as the ``watermark``. Routes that were
+    busy in the past are salted, as they are likely to be busy again.
     """
-    sightings, alerts = StepLog(folder / "state", _SIGHTING), StepLog(folder / "output", ALERT)
-    deadline = shift("last_time", silence)
-
-    def watch(wrapped: DataFrame, step: int) -> None:
-        advance = advance_in(wrapped)
-        point = F.struct(F.col(TIME).alias("last_time"), has_status(DROPOFF).alias("drops_off"))
-        arrival = ("batch_no", "arrival_watermark")
-        per_batch = timed_points(deliveries_in(wrapped)).groupBy(*RIDE, *arrival)
-        sightings.append(step, per_batch.agg(F.max(point).alias("it")).select("*", "it.*"))
-
-        # Of earlier rides only those matter that have not timed out yet, or that are heard again.
-        new, earlier = sightings.at(step), sightings.before(step).drop(*arrival)
-        waiting = F.col("last_time") > shift(advance.before, -silence)
-        heard_again = earlier.where(~waiting).join(new, list(RIDE), "left_semi")
-        known = earlier.where(waiting).unionByName(heard_again)
-
-        spells = _silent_spells(known, new, advance, silence)
-        timed = with_closing_batch(spells, "timed_out", deadline, progress_in(wrapped))
-        timed_out = F.when(deadline > advance.before, F.col("timed_out"))
-        alerts.append(step, timed.withColumn("alert_batch", F.greatest("since", timed_out)))
-
-    return StreamJob(on_each_step(feed.stream(), folder, watch), alerts.read)
-
-
-def _silent_spells(
-    known: DataFrame, new: DataFrame, advance: Advance, silence: timedelta
-) -> DataFrame:
-    """Each ride and ``last_time`` that is first silent in this step, and ``since`` which batch.
-
-    A ride's state holds from one of its batches until the next, so it is silent at some moment of
-    that stretch if it is at the end. A null batch stands for the state at the start of the step.
-    """
-    newest = F.max(F.struct("last_time", "drops_off"))
-    carried = known.groupBy(*RIDE).agg(newest.alias("state")).select(*RIDE, "state.*")
-    in_order = Window.partitionBy(*RIDE).orderBy(F.asc_nulls_first("batch_no"))
-    next_arrival = F.lead(F.coalesce("arrival_watermark", start_of_time())).over(in_order)
-    stretches = new.unionByName(carried, allowMissingColumns=True).select(
-        *RIDE,
-        "batch_no",
-        newest.over(in_order).alias("state"),
-        F.coalesce(next_arrival, advance.after).alias("until"),
-    )
-    deadline = shift("last_time", silence)
-    silent = stretches.select("*", "state.*").where(
-        ~F.col("drops_off") & (deadline <= F.col("until"))
-    )
-    since = F.min(F.struct("batch_no"))["batch_no"]
-    spells = silent.groupBy(*RIDE, "last_time").agg(since.alias("since"))
-    return spells.where(F.col("since").isNotNull() | (deadline > advance.before))
+    points = (watermark or feed.wait_for_end()).attach(timed_points(feed.deliveries()), TIME)
+    trips = join_groups(priced_trips(points), usual_fares, ROUTE, "past_trips", how="left")
+    checked = trips.select(*RIDE, "pickup_time", "fare", "past_trips", "usual_fare")
+    return append_to_table(checked.fillna({"past_trips": 0}), folder)
 
 
 def start_trip_matching(feed: Feed, folder: Folder, within: timedelta = LONGEST_TRIP) -> StreamJob:
@@ -122,17 +67,18 @@ def start_trip_matching(feed: Feed, folder: Folder, within: timedelta = LONGEST_
 
     A pickup is listed at once and revised when a dropoff, or an earlier one, turns up, however
     late. A join of the two streams would pair every pickup of a flooding id with every dropoff.
+    Trip ends are stored by period, and a step reads only the periods next to those that it brings.
     """
-    ends, matches = StepLog(folder / "state", _TRIP_END), StepLog(folder / "output", MATCH)
-    period = floor_time(TIME, within)
+    ends = StepLog(folder / "state", _TRIP_END, ["period"])
+    matches = StepLog(folder / "output", MATCH)
+    adjoining = F.array(*(F.col("period") + way * micros(within) for way in (-1, 0, 1)))
 
     def match(points: DataFrame, step: int) -> None:
         ends.append(step, points.distinct())
         new = ends.at(step)
-        adjoining = F.explode(F.array(*(shift(period, way * within) for way in (-1, 0, 1))))
-        in_reach = new.select(*RIDE, adjoining.alias("period")).distinct()
-        earlier = ends.before(step).withColumn("period", period)
-        nearby = earlier.join(in_reach, [*RIDE, "period"], "left_semi").drop("period")
+        in_reach = new.select(*RIDE, F.explode(adjoining).alias("period"))
+        earlier = ends.before(step).where(in_partitions_of(in_reach, "period"))
+        nearby = earlier.join(in_reach.distinct(), [*RIDE, "period"], "semi").select(new.columns)
         events = new.withColumn("new", F.lit(True)).union(nearby.withColumn("new", F.lit(False)))
 
         dropoff = F.when(F.col("drops_off"), F.struct(TIME, "new"))
@@ -143,6 +89,7 @@ def start_trip_matching(feed: Feed, folder: Folder, within: timedelta = LONGEST_
         matches.append(step, revisions.toDF(*MATCH.names))
 
     trip_ends = timed_points(feed.deliveries().where(F.col("ride_status").isin(PICKUP, DROPOFF)))
-    flagged = trip_ends.select(*RIDE, TIME, has_status(DROPOFF).alias("drops_off"))
+    period = F.unix_micros(floor_time(TIME, within)).alias("period")
+    flagged = trip_ends.select(*RIDE, TIME, has_status(DROPOFF).alias("drops_off"), period)
     query = on_each_step(flagged, folder, match)
     return StreamJob(query, lambda: matches.latest([*RIDE, "pickup_time"]))

@@ -7,10 +7,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from sessionflow.operators.counters import REMEMBERED_STEPS, Counters
+from sessionflow.operators.counters import Counters
 from sessionflow.sources.storage import Folder
-from sessionflow.sources.tables import StepLog
+from sessionflow.sources.tables import StepLog, empty_table
+from sessionflow.streaming.totals import StreamTotals
 
 REQUIRED_SETTINGS = {
     # A source's own marks move the watermark although the rows beside them do not.
@@ -30,7 +32,6 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.numRecentProgressUpdates": str(REMEMBERED_STEPS),
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
@@ -42,19 +43,33 @@ LOCAL_DISK_SETTINGS = {
     ),
 }
 
+_POLL_SECONDS = 0.1
+
 _starting = Lock()
 
 
 class StreamJob(NamedTuple):
-    """A running query, a function that reads its output so far, and what it counts, if anything."""
+    """A running query and a function that reads its output so far.
+
+    Some jobs also have ``counters``, and a function that reads their ``open_windows``.
+    """
 
     query: StreamingQuery
     result: Callable[[], DataFrame]
-    counters: Counters | None = None
+    counters: StreamTotals | None = None
+    open_windows: Callable[[], DataFrame] | None = None
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: Folder) -> StreamingQuery:
+def start(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: Folder,
+    totals: StreamTotals | None = None,
+) -> StreamingQuery:
     """Start or resume ``writer``. The query gets its own settings; the session keeps its own."""
+    if totals:
+        spark.streams.addListener(totals)
+        writer = writer.queryName(totals.query_name)
     defaults = DEFAULT_SETTINGS
     if checkpoint.is_local():
         # State is not coalesced at run time, so on one machine 200 partitions would only cost time.
@@ -74,18 +89,48 @@ def run_until_idle(query: StreamingQuery) -> None:
         query.stop()
 
 
-def append_to_table(rows: DataFrame, folder: Folder, *partition_by: str) -> StreamJob:
-    """Append a stream's rows, each exactly once, to the Parquet table ``<folder>/output``."""
+def await_step(query: StreamingQuery, step: int) -> None:
+    """Wait until ``query`` has finished ``step``, or has stopped."""
+    while not (query.lastProgress and query.lastProgress.batchId >= step):
+        if query.awaitTermination(_POLL_SECONDS):
+            return
+
+
+def append_to_table(
+    rows: DataFrame, folder: Folder, *partition_by: str, counters: Counters | None = None
+) -> StreamJob:
+    """Append a stream's rows, each exactly once, to the Parquet table ``<folder>/output``.
+
+    ``counters`` that watch the stream are added up in ``<folder>/counters``.
+    """
     output = folder / "output"
     writer = rows.writeStream.format("parquet").option("path", output.path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    totals = counters and StreamTotals(counters.name, folder / "counters", counters.in_step)
     return StreamJob(
-        start(folder.spark, writer, folder / "checkpoint"),
+        start(folder.spark, writer, folder / "checkpoint", totals),
         lambda: folder.spark.read.schema(rows.schema).parquet(output.path).select(*rows.columns),
+        totals,
     )
 
 
+def held_aggregates(folder: Folder, layout: StructType) -> DataFrame:
+    """What the aggregation of the query in ``folder`` held in its state after its last step.
+
+    Spark names the parts of a state row by their functions, in an order of its own, so each field
+    of ``layout`` is found by its type, which no other part may have.
+    """
+    checkpoint = folder / "checkpoint"
+    if not (checkpoint / "commits/[0-9]*").has_match():
+        return empty_table(folder.spark, layout)
+    state = folder.spark.read.format("statestore").load(checkpoint.path).select("value.*")
+    types = [part.dataType.simpleString() for part in state.schema]
+    parts = state.toDF(*map(str, range(len(types))))
+    found = (str(types.index(field.dataType.simpleString())) for field in layout)
+    return parts.select(*found).toDF(*layout.names)
+
+
 def on_each_step(
     rows: DataFrame, folder: Folder, step: Callable[[DataFrame, int], object], mode: str = "append"
 ) -> StreamingQuery:

@@ -3,27 +3,17 @@
 from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, TimestampType
-
-from sessionflow.functions.times import (
-    HOUR,
-    MINUTE,
-    instant,
-    last_instant,
-    seconds_between,
-    shift,
-    utc_date,
-)
+
+from sessionflow.functions.panes import EARLY
+from sessionflow.functions.times import HOUR, MINUTE, instant, last_instant, seconds_between, shift
 from sessionflow.functions.values import holds
 from sessionflow.operators.counters import Counters
 from sessionflow.operators.measures import count, total
-from sessionflow.operators.session_table import SessionTable
 from sessionflow.operators.sessions import BOUNDS
-from sessionflow.operators.summary import summary_records
-from sessionflow.operators.watermarks import Watermark, start_of_time
-from sessionflow.operators.windows import Sessions, Tumbling
+from sessionflow.operators.watermarks import Watermark
+from sessionflow.operators.windows import Sessions, Tumbling, sessions_of_spans
 from sessionflow.rides.lateness import is_late
 from sessionflow.rides.points import (
     RIDE,
@@ -34,22 +24,11 @@ from sessionflow.rides.points import (
     ride_sessions,
     timed_points,
 )
-from sessionflow.schemas import DROPOFF, PICKUP, SESSION_GAP, struct_of
-from sessionflow.sources.feed import Feed, advance_in, deliveries_in
+from sessionflow.schemas import DROPOFF, PICKUP, SESSION_GAP
+from sessionflow.sources.feed import Feed
 from sessionflow.sources.storage import Folder
-from sessionflow.sources.tables import StepLog, on_dates_of
-from sessionflow.streaming.runner import StreamJob, append_to_table, on_each_step
-
-_DISTINCT_POINT = struct_of(
-    ride_id=StringType(), point_idx=LongType(), event_time=TimestampType(), day=DateType()
-)
-_DISTINCT_SESSION = struct_of(
-    ride_id=StringType(),
-    window_start=TimestampType(),
-    window_end=TimestampType(),
-    count=LongType(),
-    duration=DoubleType(),
-)
+from sessionflow.sources.tables import StepLog
+from sessionflow.streaming.runner import StreamJob, append_to_table, held_aggregates
 
 
 def start_live_summaries(feed: Feed, folder: Folder, gap: timedelta = SESSION_GAP) -> StreamJob:
@@ -62,8 +41,15 @@ def start_live_summaries(feed: Feed, folder: Folder, gap: timedelta = SESSION_GA
     counters = Counters("live_summaries", dropped_points=is_late(gap))
     points = counters.watch(timed_points(feed.deliveries())).where(~is_late(gap))
     entered = feed.own_watermark().attach(points, F.greatest(TIME, "arrival_watermark"))
-    summaries = summary_records(entered, RIDE_LOG, Sessions(gap))
-    return append_to_table(summaries, folder)._replace(counters=counters)
+    sessions = Sessions(gap).aggregate(entered, RIDE, TIME, RIDE_LOG.measures())
+
+    def provisional() -> DataFrame:
+        held = held_aggregates(folder, sessions.select(*RIDE, *RIDE_LOG.measures()).schema)
+        bounds = F.col("first")[TIME], shift(F.col("last")[TIME], gap)
+        return RIDE_LOG.records(held.withColumns(dict(zip(BOUNDS, bounds))), trigger=EARLY)
+
+    job = append_to_table(RIDE_LOG.records(sessions), folder, counters=counters)
+    return job._replace(open_windows=provisional)
 
 
 def start_delayed_sessions(
@@ -84,7 +70,7 @@ def start_delayed_sessions(
     points = counters.watch(timed_points(feed.deliveries())).where(~from_the_future)
     timed = replace(feed.wait_for_end(), delay=delay).attach(points, TIME)
     sessions = ride_sessions(timed, {"count": count()}, gap).select(*RIDE, *BOUNDS, "count")
-    return append_to_table(sessions, folder)._replace(counters=counters)
+    return append_to_table(sessions, folder, counters=counters)
 
 
 def start_distinct_sessions(
@@ -94,35 +80,16 @@ def start_distinct_sessions(
 
     Sessions are appended when the feed ends. With a ``lateness``, points further behind the feed's
     watermark than that are dropped, and a session is appended as soon as no point can reach it.
-
-    Every point has to be remembered. A Parquet table does that in a few bytes each, and a step
-    reads back only the dates that it touches, which is far cheaper than a state row per point.
+    Spark's state remembers each point until then.
     """
-    seen = StepLog(folder / "points", _DISTINCT_POINT, ["day"])
-    table = SessionTable(folder / "sessions", _DISTINCT_POINT, RIDE, TIME, gap, {"count": count()})
-    output = StepLog(folder / "output", _DISTINCT_SESSION)
-    identity = [*RIDE, "point_idx", TIME]
-
-    def settled(watermark: Column) -> Column:
-        return start_of_time() if lateness is None else shift(watermark, -lateness)
-
-    def advance_sessions(wrapped: DataFrame, step: int) -> None:
-        overdue = holds(F.col(TIME) < settled(F.col("arrival_watermark")))
-        points = timed_points(deliveries_in(wrapped)).where(~overdue).select(*identity)
-        known = seen.before(step).where(on_dates_of(points, TIME, "day"))
-        same = [points[name].eqNullSafe(known[name]) for name in identity]
-        new = points.distinct().join(known, same, "left_anti")
-        seen.append(step, new.withColumn("day", utc_date(TIME)))
-        table.merge(f"step{step}", seen.at(step))
-
-        advance, end = advance_in(wrapped), F.col("window_end")
-        if advance.ended or lateness is not None:
-            closed = F.lit(advance.ended) | (end <= settled(advance.after))
-            sessions = table.read().where(closed & (end > settled(advance.before)))
-            duration = seconds_between("window_start", shift(end, -gap))
-            output.append(step, sessions.withColumn("duration", duration))
-
-    return StreamJob(on_each_step(feed.stream(), folder, advance_sessions), output.read)
+    points, watermark = timed_points(feed.deliveries()), feed.wait_for_end()
+    if lateness is not None:
+        points = points.where(~holds(shift(TIME, lateness) < F.col("arrival_watermark")))
+        watermark = feed.own_watermark().held_back(lateness)
+    distinct = watermark.attach_distinct(points.select(*RIDE, "point_idx", TIME), TIME)
+    duration = seconds_between("window_start", "last_time").alias("duration")
+    sessions = ride_sessions(distinct, {"count": count()}, gap)
+    return append_to_table(sessions.select(*RIDE, *BOUNDS, "count", duration), folder)
 
 
 def start_hourly_totals(
@@ -148,19 +115,27 @@ def start_hourly_totals(
 
 
 def start_from_history(
-    feed: Feed, folder: Folder, history: DataFrame, handover: datetime, gap: timedelta = SESSION_GAP
+    feed: Feed,
+    folder: Folder,
+    history: DataFrame,
+    handover: datetime,
+    watermark: Watermark | None = None,
+    gap: timedelta = SESSION_GAP,
 ) -> StreamJob:
-    """Store the sessions of ``history`` in a batch run, and keep them current from the feed.
+    """Store the sessions of ``history`` in a batch run, and carry them on from the feed.
 
     Deliveries published before ``handover`` are taken from ``history`` and all others from the
-    feed, so the two may overlap. A session that spans the handover is extended, not split.
+    feed, so the two may overlap. The stored sessions enter Spark's state in the first step, where
+    streamed points extend or join them. ``watermark`` is as in :func:`start_hourly_totals`.
     """
     is_history = F.col("publish_time") < instant(handover)
-    past = timed_points(history.where(is_history))
     measures = {"history_points": count(is_history), "stream_points": count(~is_history)}
-    table = SessionTable(folder / "output", past.schema, RIDE, TIME, gap, measures)
-    table.merge("history", past)
+    past = Sessions(gap).aggregate(timed_points(history.where(is_history)), RIDE, TIME, measures)
+    stored = StepLog(folder / "history", past.schema)
+    stored.append(0, past)
 
     live = timed_points(feed.deliveries().where(~is_history))
-    query = on_each_step(live, folder, lambda points, step: table.merge(f"step{step}", points))
-    return StreamJob(query, table.read)
+    single_points = live.select(*RIDE, TIME, shift(TIME, gap), F.lit(0), F.lit(1))
+    spans = stored.stream_at(0).union(single_points)
+    timed = (watermark or feed.wait_for_end()).attach(spans, "window_start")
+    return append_to_table(sessions_of_spans(timed, RIDE, measures), folder)

@@ -33,6 +33,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Folders of tables: recordings of three sizes, made-up awkward rows, and no rows at all."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     recorded = Path(os.environ["TEST_DATA_DIR"])
     return {
         "small": str(recorded / "sf0.001"),

@@ -90,18 +90,80 @@ def test_a_restart_neither_loses_nor_splits_nor_repeats(spark, tmp_path):
 
     put(tmp_path / "in/b.txt", point(time=START + 400 * SECOND), point("long ago", -HOUR), "{}")
     os.utime(tmp_path / "in/b.txt", (0, 0))
-    assert job.run_stream(state)["correct_timestamps"] == 2
+    assert job.run_stream(state)["correct_timestamps"] == 4
     files = sorted(tmp_path.glob("[ob]*/part-*"))
-    assert job.run_stream(state)["correct_timestamps"] == 0
+    assert job.run_stream(state)["correct_timestamps"] == 4
     assert sorted(tmp_path.glob("[ob]*/part-*")) == files
     assert_same_rows(job.summaries().select("ride_id", "count"), [("ride", 3), ("long ago", 1)])
     assert sorted(line["line_text"] for line in written(tmp_path / "bad")) == ["", "{}"]
 
     put(tmp_path / "in/c.txt", point("after the end"))
-    with pytest.raises(RuntimeError, match="already ended"):
+    with pytest.raises(PySparkException, match="already ended"):
         job.run_stream(state)
 
 
+def test_counters_cover_all_steps_and_runs(spark, tmp_path):
+    job, state = job_in(spark, tmp_path), str(tmp_path / "state")
+    with setting(spark, "spark.sql.streaming.numRecentProgressUpdates", "4"):
+        for run in range(2):
+            for step in range(5):
+                put(tmp_path / f"in/{run}{step}.txt", point(), point(timestamp="no clock"), "", "")
+            counters = job.run_stream(state, more_to_come=run == 0, files_per_step=1)
+    assert counters == {"correct_timestamps": 10, "wrong_timestamps": 10, "bad_lines": 30}
+    assert len(written(tmp_path / "bad")) == 30
+
+
+def test_a_used_output_is_refused_under_a_new_checkpoint(spark, tmp_path):
+    job = job_in(spark, tmp_path, quarantine=False)
+    put(tmp_path / "in/a.txt", point())
+    job.run_stream(str(tmp_path / "state"))
+    put(tmp_path / "in/a.txt", point("would be lost"))
+    with pytest.raises(FileExistsError, match="in use"):
+        job.run_stream(str(tmp_path / "new state"))
+    with pytest.raises(FileExistsError, match="without merging"):
+        job.run_merging(RideStatsJob.run_batch)
+
+
+def test_merging_runs_share_an_output_and_can_be_repeated(spark, tmp_path):
+    job = job_in(spark, tmp_path)
+    places = [f"--input={job.input}", f"--output={job.output}", f"--quarantine={job.quarantine}"]
+
+    def run(*mode: str) -> list[Path]:
+        cli.run(spark, cli.parse_arguments([*places, "--merge", *mode]))
+        return sorted(tmp_path.rglob("part-*"))
+
+    put(tmp_path / "in/a.txt", point("stays"), point("replaced"), "")
+    run()
+    put(tmp_path / "in/a.txt", point("replaced"), point("replaced"), point("added"), "{}")
+    assert run("--streaming") == run()
+    expected = [("stays", 1), ("replaced", 2), ("added", 1)]
+    assert_same_rows(job.summaries().select("ride_id", "count"), expected)
+
+
+@pytest.mark.parametrize("pattern", ["in/*.txt", "in"])
+@pytest.mark.parametrize("read", [read_lines, read_numbered_lines, stream_lines])
+def test_a_file_that_spark_would_skip_is_refused_by_name(spark, tmp_path, read, pattern):
+    for name in ("a.txt", "_SUCCESS", ".b.txt.crc"):
+        put(tmp_path / "in" / name, point())
+    read(spark, str(tmp_path / pattern))
+    put(tmp_path / "in/_x.txt", point())
+    with pytest.raises(ValueError, match="_x.txt"):
+        read(spark, str(tmp_path / pattern))
+
+
+def test_a_line_with_a_byte_order_mark_survives_being_first_in_its_file(spark, tmp_path):
+    marked, plain = f"\ufeff{json.dumps(point('marked'))}", json.dumps(point())
+    texts = {"a": [marked, marked, plain], "b": [marked], "c": [plain, marked]}
+    rows = [(name, *line) for name, lines in texts.items() for line in enumerate(lines, 1)]
+    lines = frame(spark, "file_name string, line_no long, line_text string", rows)
+    write_captures(lines, str(tmp_path / "in"))
+    assert_same_rows(read_numbered_lines(spark, str(tmp_path / "in")), rows)
+
+    job = RideStatsJob(spark, *(str(tmp_path / name) for name in ("in", "out", "bad")))
+    assert job.run_batch()["bad_lines"] == 4
+    assert_same_rows(job.summaries(), rows_of(ride_stats(lines, quarantine=lambda bad: None)))
+
+
 def test_with_a_delay_sessions_are_written_while_the_input_goes_on(spark, tmp_path, caplog):
     newest = START + GAP + HOUR
     put(tmp_path / "in/a.txt", point("closed"), point("open", START + SECOND), point("new", newest))

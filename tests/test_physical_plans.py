@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from sessionflow import ride_stats, tag_sessions
-from sessionflow.operators import salting
+from sessionflow.operators import chunks, salting
 from sessionflow.plans import fleet, maintenance, quality, steps, windows
+from sessionflow.rides import stats
 from sessionflow.schemas import SESSION_GAP
 from sessionflow.sources import datasets
+from sessionflow.sources.storage import materialize
 from tests.frames import setting
 
 
@@ -35,6 +37,38 @@ def test_the_core_transform_reduces_before_it_shuffles_and_parses_once(spark, da
     assert plan.count("from_json") == 1
 
 
+def test_all_kinds_of_window_are_counted_from_one_scan(spark, data, plan_of):
+    names = operators(plan_of(windows.count_per_window(spark, data["small"])))
+    assert (names.count("Scan"), names.count("Exchange")) == (1, 2)
+
+
+@pytest.fixture
+def stored_by(monkeypatch):
+    def watch(module) -> list:
+        """The tables that ``module`` stores from now on, as they are before being stored."""
+        tables = []
+        monkeypatch.setattr(module, "materialize", lambda it: tables.append(it) or materialize(it))
+        return tables
+
+    return watch
+
+
+def test_points_are_shuffled_once_and_most_sessions_are_then_done(spark, data, plan_of, stored_by):
+    tables = stored_by(chunks)
+    assert "ride_points" not in plan_of(windows.group_points(spark, data["medium"]))
+    (pieces,) = tables
+    plan = plan_of(pieces)
+    assert (plan.count("ride_points.parquet"), operators(plan).count("Exchange")) == (1, 1)
+    assert pieces.where("_finished").count() > 0.9 * pieces.count()
+
+
+def test_quarantine_mode_parses_once_and_stores_no_row_per_line(spark, data, plan_of, stored_by):
+    lines, tables = spark.read.parquet(f"{data['medium']}/ride_lines.parquet"), stored_by(stats)
+    assert "from_json" not in plan_of(ride_stats(lines, quarantine=lambda bad: None))
+    (sifted,) = tables
+    assert plan_of(sifted).count("from_json") == 1 and sifted.count() < lines.count() / 4
+
+
 def test_only_the_needed_columns_are_read(spark, data, plan_of):
     plan = plan_of(steps.point_count(spark, data["small"]))
     assert "ReadSchema: struct<ride_id:string,timestamp:string>" in plan

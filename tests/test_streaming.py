@@ -1,6 +1,5 @@
 """Streaming jobs: when they emit, what they forget, and how they take stops and retried steps."""
 
-import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import timedelta
@@ -15,13 +14,21 @@ from sessionflow.plans import live
 from sessionflow.rides.points import RIDE, TIME, timed_points
 from sessionflow.schemas import SESSION_GAP
 from sessionflow.sources.datasets import feed_batches, ride_points
-from sessionflow.streaming import changelog, deliveries, monitoring, panes, ride_state, sessions
-from sessionflow.streaming.replay import replay
-from sessionflow.streaming.runner import run_until_idle
+from sessionflow.streaming import (
+    alerts,
+    changelog,
+    deliveries,
+    monitoring,
+    panes,
+    ride_state,
+    sessions,
+)
+from sessionflow.streaming.replay import StepSize, replay
+from sessionflow.streaming.runner import await_step, run_until_idle
 from tests import awkward, brute_force
 from tests.awkward import GAP, HOUR, MINUTE, SECOND, START, point
 from tests.compare import assert_matches_sql, assert_same_rows, records_of, rows_of
-from tests.frames import deliveries_of, progress_of
+from tests.frames import deliveries_of, progress_of, setting
 
 
 @contextmanager
@@ -59,16 +66,26 @@ def test_a_session_fires_once_when_the_watermark_reaches_its_end(folder):
 
 
 @pytest.mark.parametrize(
-    "tables, steps, runs", [("awkward", 1, 1), ("awkward", 7, 3), ("medium", 3, 2)]
+    "tables, batches, runs", [("awkward", 99, 1), ("awkward", 2, 2), ("medium", 96, 2)]
 )
-def test_live_summaries_are_those_of_one_batch_at_a_time(spark, data, caplog, tables, steps, runs):
+def test_live_summaries_and_counters_do_not_depend_on_steps_or_restarts(
+    spark, data, caplog, tables, batches, runs
+):
     recording = ride_points(spark, data[tables]), feed_batches(spark, data[tables])
-    with caplog.at_level("INFO", "sessionflow"):
-        found = replay(sessions.start_live_summaries, *recording, steps=steps, runs=runs)
+    step = StepSize(batches=batches)
+    short_memory = setting(spark, "spark.sql.streaming.numRecentProgressUpdates", "4")
+    with short_memory, caplog.at_level("INFO", "sessionflow"):
+        found = replay(sessions.start_live_summaries, *recording, step=step, runs=runs)
     fired, dropped = brute_force.live_sessions(data[tables])
     assert_same_rows(found, map(brute_force.summary, fired))
     reports = [record.args[1] for record in caplog.records if record.name.startswith("sessionflow")]
-    assert sum(report["dropped_points"] for report in reports) == dropped
+    assert len(reports) == runs and reports[-1] == {"dropped_points": dropped}
+
+
+def test_steps_are_bounded_by_rows_and_by_batches():
+    sizes = {1: 40, 2: 40, 3: 40, 7: 500, 8: 1, 9: 1, 10: 1, 11: 1}
+    assert StepSize(rows=100, batches=3).first_batches(sizes, 1) == [1, 3, 7, 8, 11]
+    assert StepSize().first_batches(sizes, 2) == [1, 8]
 
 
 def test_starting_a_job_leaves_the_sessions_settings_alone(spark, folder):
@@ -84,7 +101,7 @@ def test_a_delivery_that_is_repeated_adds_nothing(spark, folder):
     assert_same_rows(feed.progress().select("batch_no"), [(1,), (2,), (3,)])
 
 
-def test_late_panes_come_at_once_and_their_window_is_then_forgotten(spark, folder):
+def test_late_panes_follow_their_batch_and_their_window_is_then_forgotten(folder):
     with running(panes.start_discarding_panes, folder) as (job, deliver):
 
         def emitted():
@@ -96,8 +113,16 @@ def test_late_panes_come_at_once_and_their_window_is_then_forgotten(spark, folde
         deliver(point(), watermark=START + MINUTE + HOUR)
         assert emitted() == [(0, "ON TIME", 2), (1, "LATE", 1)]
         deliver(point())
-        assert len(emitted()) == 2
-        assert spark.read.parquet((folder / "job/state/step=3").path).isEmpty()
+        assert (len(emitted()), rows_in_state(job)) == (2, 0)
+
+
+def test_an_alert_comes_when_its_timer_is_due_and_each_ride_takes_one_row(folder):
+    with running(alerts.start_silence_alerts, folder) as (job, deliver):
+        deliver(point(), point("done", ride_status="dropoff"), watermark=START + GAP - 1)
+        deliver(point(time=START - HOUR))
+        assert job.result().isEmpty()
+        deliver(watermark=START + GAP)
+        assert (rows_of(job.result()), rows_in_state(job)) == ([("ride", START, 3)], 2)
 
 
 def test_a_match_is_listed_at_once_and_revised(folder):
@@ -128,7 +153,10 @@ def test_a_delay_bounds_the_state_and_a_fast_clock_cannot_move_it(folder):
 
 
 @pytest.mark.parametrize("tables", ["awkward", "medium"])
-def test_a_delay_loses_nothing_but_overdue_points(spark, data, tables):
+def test_a_delay_loses_only_overdue_points_and_bounds_the_state(spark, data, monkeypatch, tables):
+    held = []
+    watched = partial(replay, between_steps=lambda job: held.append(rows_in_state(job)))
+    monkeypatch.setattr(live, "replay", watched)
     points = brute_force.points(data[tables])
     points = [dict(row) for row in points if row["t"] <= row["publish_time"] + 10 * MINUTE]
     newest = float("-inf")
@@ -151,6 +179,9 @@ def test_a_delay_loses_nothing_but_overdue_points(spark, data, tables):
             covered += overdue.count(False)
         assert covered == sum(not row["overdue"] for row in ride)
     assert not found
+    if tables == "medium":
+        sessions_per_hour = len(result) / 72
+        assert sum(held) / len(held) <= 2 * sessions_per_hour
 
 
 def test_totals_appear_while_the_feed_runs_if_its_watermark_is_trusted(folder):
@@ -173,24 +204,30 @@ def test_distinct_sessions_close_while_the_feed_runs_if_lateness_is_limited(fold
         assert_same_rows(job.result().select("ride_id", "count"), [("ride", 2), ("open", 1)])
 
 
-def test_closed_sessions_leave_the_display_as_the_live_summaries(spark, data):
-    shown = live.wall_clock_progress_panes(spark, data["awkward"])
-    fired, _ = brute_force.live_sessions(data["awkward"])
-    final = shown.where(F.col("trigger") == "ON TIME").drop("pane_no")
-    assert_same_rows(final, map(brute_force.summary, fired))
-    assert {row["pane_no"] for row in records_of(shown) if row["trigger"] == "EARLY"} == {0, 1}
+def test_the_display_shows_the_open_sessions_of_the_recording(spark, data):
+    shown = records_of(live.wall_clock_progress_panes(spark, data["medium"], timedelta(seconds=2)))
+    fired, _ = brute_force.live_sessions(data["medium"])
+    by_ride = brute_force.grouped(fired, lambda session: session[0]["ride_id"])
+    assert len({row["emitted_at"] for row in shown}) == len({row["pane_no"] for row in shown}) >= 2
+    for row in shown:
+        began = brute_force.time_of(row["min_timestamp"])
+        sizes = [len(it) for it in by_ride[row["ride_id"]] if began in (each["t"] for each in it)]
+        assert row["trigger"] == "EARLY" and row["count"] <= max(sizes)
 
 
 def test_panes_keep_coming_by_the_wall_clock_while_the_feed_is_idle(folder):
-    every_second = partial(panes.start_progress_panes, every=timedelta(seconds=1))
-    with running(every_second, folder) as (job, deliver):
-        deliver(point(), watermark=START, wait=False)
-        patience = time.monotonic() + 120
-        while job.result().count() < 3 and job.query.isActive and time.monotonic() < patience:
-            time.sleep(0.5)
-        shown = records_of(job.result())
+    with running(sessions.start_live_summaries, folder) as (job, deliver):
+        assert job.open_windows().isEmpty()
+        deliver(point("closed", START - GAP), point(), point(time=START + SECOND), watermark=START)
+        display = panes.start_progress_panes(job.open_windows, folder, timedelta(seconds=1))
+        await_step(display.query, 2)
+        display.query.stop()
+        deliver(end=True)
+        (final,) = records_of(job.result().where("ride_id = 'ride'"))
+
+    shown = records_of(display.result())
     assert len({row["emitted_at"] for row in shown}) == len(shown) >= 3
-    assert {(row["count"], row["trigger"]) for row in shown} == {(1, "EARLY")}
+    assert all(row | final | {"trigger": "EARLY"} == row for row in shown)
 
 
 def test_windows_on_a_stream_must_be_able_to_close(folder):
@@ -208,7 +245,7 @@ RESTARTABLE = {
     panes.start_discarding_panes: live.DISCARDING_PANES_SQL,
     panes.start_accumulating_panes: live.ACCUMULATING_PANES_SQL,
     changelog.start_session_changelog: live.SESSION_CHANGES_SQL,
-    ride_state.start_silence_alerts: live.SILENCE_ALERTS_SQL,
+    alerts.start_silence_alerts: live.SILENCE_ALERTS_SQL,
     ride_state.start_current_state: live.CURRENT_STATE_SQL,
     ride_state.start_trip_matching: live.TRIP_MATCHES_SQL,
     deliveries.start_deduplication: live.FIRST_DELIVERIES_SQL,

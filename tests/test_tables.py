@@ -1,5 +1,6 @@
 """Stored tables: repeated loads, failed loads, and what a load leaves untouched."""
 
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -11,10 +12,11 @@ from pyspark.sql.types import LongType
 from sessionflow.plans import captures, maintenance
 from sessionflow.rides.ingest import DistinctPointTable, PointTable
 from sessionflow.rides.publishing import DailySessionTable, SessionsByDate
+from sessionflow.rides.recovery import SessionsWithQuarantine
 from sessionflow.schemas import struct_of
 from sessionflow.sources import datasets
-from sessionflow.sources.storage import scratch_folder
-from sessionflow.sources.tables import ReplacingTable, StepLog, StepState
+from sessionflow.sources.storage import Folder, ScratchTable, scratch_folder
+from sessionflow.sources.tables import MergedJsonLines, ReplacingTable, SnapshotTable, StepLog
 from tests.awkward import HOUR, MINUTE, at, point
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.frames import deliveries_of, frame, points_of
@@ -30,10 +32,30 @@ def files_in(folder) -> list[Path]:
     return sorted(Path(folder.path).rglob("*"))
 
 
+@contextmanager
+def dying_before_the_marker():
+    """Lets a load store all its files, and stops it before it is marked as finished."""
+
+    def die(*_):
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "write_bytes", die)
+        yield
+
+
 def test_scratch_space_is_in_the_shared_folder(spark):
     scratch = scratch_folder(spark, "test")
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert scratch.path.startswith(root) and scratch.exists()
+    assert scratch.path.startswith(spark.conf.get("spark.checkpoint.dir", "file:"))
+    assert scratch.exists()
+
+
+def test_a_released_scratch_table_takes_no_space(spark):
+    table = ScratchTable(pairs(spark, (1, 2)))
+    files = [Folder(spark, path) for path in table.rows.inputFiles()]
+    assert files and rows_of(table.rows) == [(1, 2)]
+    table.release()
+    assert not any(file.exists() for file in files)
 
 
 def test_a_step_is_appended_once_and_only_whole(spark, folder):
@@ -48,12 +70,56 @@ def test_a_step_is_appended_once_and_only_whole(spark, folder):
     assert_same_rows(log.latest(["key"]), [(1, 10), (2, 21)])
 
 
-def test_state_removes_only_old_versions_of_its_own_run(spark, folder):
-    StepState(folder, PAIR).save(0, pairs(spark, (0, 0)))
-    state = StepState(folder, PAIR)
-    for step in range(4):
-        assert rows_of(state.save(step, pairs(spark, (step, step)))) == [(step, step)]
-    assert {path.name for path in Path(folder.path).iterdir()} == {"step=0", "step=2", "step=3"}
+def test_a_half_written_step_is_not_read_and_its_retry_completes_it(spark, folder):
+    log = StepLog(folder, PAIR)
+    with dying_before_the_marker():
+        log.append(0, pairs(spark, (1, 10)))
+    assert list(Path(folder.path).rglob("*.parquet")) and log.read().isEmpty()
+    assert log.append(0, pairs(spark, (1, 10), (2, 20)))
+    assert_same_rows(log.read(), [(1, 10), (2, 20)])
+
+
+@pytest.mark.parametrize("kind", ["partitions", "snapshot", "json"])
+def test_a_half_written_load_is_not_read_and_its_retry_completes_it(spark, folder, kind):
+    table = {
+        "partitions": ReplacingTable(folder, PAIR, "key"),
+        "snapshot": SnapshotTable(folder, PAIR),
+        "json": MergedJsonLines(folder, PAIR, ["key"]),
+    }[kind]
+
+    def load(*rows):
+        if kind == "partitions":
+            table.replace("daily", pairs(spark, *rows), ())
+        elif kind == "json":
+            table.merge(pairs(spark, *rows))
+        else:
+            with table.replacing("daily") as store:
+                store(pairs(spark, *rows))
+
+    load((1, 10))
+    with dying_before_the_marker():
+        load((1, 11))
+    assert rows_of(table.read()) == [(1, 10)]
+    load((1, 11), (2, 20))
+    assert_same_rows(table.read(), [(1, 11), (2, 20)])
+
+
+def test_replaying_the_quarantine_moves_each_mended_line_once(spark, data, folder):
+    lines, table = datasets.ride_lines(spark, data["awkward"]), SessionsWithQuarantine(folder)
+    table.load("captures", lines)
+    set_aside = set(rows_of(table.quarantine()))
+    with dying_before_the_marker():
+        table.replay_quarantine()
+    table.replay_quarantine()
+    stored = files_in(folder)
+    table.load("captures", lines)
+    SessionsWithQuarantine(folder).replay_quarantine()
+
+    assert files_in(folder) == stored
+    assert_matches_sql(table.sessions(), maintenance.RECOVERED_SESSIONS_SQL, data["awkward"])
+    left = rows_of(table.quarantine())
+    assert set(left) < set_aside
+    assert table.sessions().agg(F.sum("count")).first()[0] + len(left) == lines.count()
 
 
 def test_replacing_covers_only_the_given_partitions(spark, folder):
