@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.llm.arrays import bounds_of, lengths_of, run_starts
+from sessionflow.llm.memory import releasing_memory
 
 SLICE_BYTES = 4 << 20
 _BYTES_PER_ELEMENT = 8
@@ -67,8 +68,8 @@ def vectorized(compute: Callable[[pa.Array], pa.Array], values: Column, kind: st
     """Apply ``compute``, which gives values of type ``kind``, to a column's :func:`slices`."""
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(compute, slices(batch))
+        with releasing_memory():
+            yield from (compute(part) for batch in batches for part in slices(batch))
 
     return F.arrow_udf(by_slice, kind)(values)
 

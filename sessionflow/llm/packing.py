@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.llm.arrays import bounds_of, lengths_of, lists
+from sessionflow.llm.memory import releasing_memory
 
 PIECES = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids array<int>"
 _WINDOWS_PER_BATCH = 128
@@ -61,7 +62,8 @@ def pack(
         packer = SumOfSquares(window, open_windows, tolerated_gap)
         sequences = packer.pack(_documents(batches, ending))
         numbered = enumerate(sequences, TaskContext.get().partitionId() << 32)
-        yield from map(_piece_rows, batched(numbered, _WINDOWS_PER_BATCH))
+        with releasing_memory():
+            yield from map(_piece_rows, batched(numbered, _WINDOWS_PER_BATCH))
 
     ids = docs.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
     return ids.mapInArrow(pack_partition, PIECES)

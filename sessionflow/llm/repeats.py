@@ -39,6 +39,7 @@ from sessionflow.llm.arrays import (
     words_at,
 )
 from sessionflow.llm.columns import whole_text
+from sessionflow.llm.memory import releasing_memory
 from sessionflow.llm.suffix_sort import SuffixSorter
 
 BLOCK_BYTES = 8 << 20
@@ -114,13 +115,13 @@ def _cut(
     ).schema
 
     def per_shard(parcels: DataFrame, step: Callable, schema: str) -> DataFrame:
-        return parcels.groupBy("shard").applyInArrow(lambda rows: step(rows), schema)
+        return parcels.groupBy("shard").applyInArrow(lambda rows: _run(step, rows), schema)
 
     def per_block(answers: DataFrame, step: Callable, schema: str | StructType) -> DataFrame:
         # The answers derive from the blocks, which therefore need fresh column identities.
         # All uses of the blocks still read one shuffle.
         both = dealt.toDF(*dealt.columns).groupBy("block").cogroup(answers.groupBy("block"))
-        return both.applyInArrow(lambda rows, parcels: step(rows, parcels), schema)
+        return both.applyInArrow(lambda rows, parcels: _run(step, rows, parcels), schema)
 
     anchors = dealt.groupBy("block").applyInArrow(lambda rows: search.list_anchors(rows), _ANCHORS)
     census = per_shard(anchors, search.count_anchors, _CENSUS)
@@ -129,6 +130,11 @@ def _cut(
     return per_block(spans, search.cut, cut_schema)
 
 
+def _run(step: Callable[..., pa.Table], *tables: pa.Table) -> pa.Table:
+    with releasing_memory():
+        return step(*tables)
+
+
 class _Block:
     """The texts of a block end to end, in an order that does not depend on how they arrived."""
 
