@@ -34,7 +34,8 @@ class Vocabulary:
         self._tokens = pa.array([by_id.get(number) for number in range(max(by_id) + 1)])
 
         self._pattern = splitters[0]["pattern"]["Regex"]
-        self._normalizer = Tokenizer.from_str(description).normalizer
+        without_tokens = spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        self._normalizer = Tokenizer.from_str(json.dumps(without_tokens)).normalizer
         self._inner_bytes = np.array([ids[symbol] for symbol in _byte_symbols()])
         self._last_bytes = np.array([ids[symbol + self._word_end] for symbol in _byte_symbols()])
         self._merged = np.array([ids[left + right] for left, right in model["merges"]])
