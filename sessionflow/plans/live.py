@@ -207,14 +207,15 @@ QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY batch_no) = 1
 
 
 def stream_sessions_with_delay(
-    spark: SparkSession, data_dir: str, delay: timedelta = HOUR
+    spark: SparkSession, data_dir: str, delay: timedelta = HOUR, least_rows: int = 2_000
 ) -> DataFrame:
     """Sessions from a stream with bounded state, which waits ``delay`` for stragglers.
 
-    The watermark moves once per step, so a step covers no more of the feed than twice the delay.
+    The watermark moves once per step, so a step covers no more of the feed than twice the delay,
+    or than it takes to gather ``least_rows``.
     """
     start = partial(sessions.start_delayed_sessions, delay=delay)
-    step = StepSize(batches=max(2 * delay // BATCH_INTERVAL, 1))
+    step = StepSize(batches=max(2 * delay // BATCH_INTERVAL, 1), least_rows=least_rows)
     return replay(start, _recorded(spark, data_dir, "publish_time"), step=step)
 
 

@@ -21,17 +21,22 @@ _LEAST_ROWS_PER_FILE = 20_000
 
 @dataclass(frozen=True)
 class StepSize:
-    """A step takes whole batches, up to either limit. It always takes at least one."""
+    """A step takes whole batches, up to either limit. It always takes at least one.
+
+    The limit on ``batches`` ends no step of fewer than ``least_rows``, as each has a fixed cost.
+    """
 
     rows: int = 4_000_000
     batches: int = 96
+    least_rows: int = 0
 
     def first_batches(self, sizes: dict[int, int], least_steps: int) -> list[int]:
         """The batch with which each step begins, given the rows of each batch."""
         most_batches = min(self.batches, math.ceil(len(sizes) / least_steps))
         firsts, rows, batches = [], 0, 0
         for batch_no, size in sorted(sizes.items()):
-            if not firsts or rows + size > self.rows or batches == most_batches:
+            long_enough = batches >= most_batches and rows >= self.least_rows
+            if not firsts or rows + size > self.rows or long_enough:
                 firsts.append(batch_no)
                 rows = batches = 0
             rows, batches = rows + size, batches + 1

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from sessionflow.operators.counters import Counters
+from sessionflow.schemas import struct_of
 from sessionflow.sources.storage import Folder
 from sessionflow.sources.tables import StepLog, empty_table
 from sessionflow.streaming.totals import StreamTotals
@@ -41,6 +42,8 @@ LOCAL_DISK_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.checkpointing."
         "FileSystemBasedCheckpointFileManager"
     ),
+    # The local file system keeps checksums of its own.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 _POLL_SECONDS = 0.1
@@ -124,11 +127,12 @@ def held_aggregates(folder: Folder, layout: StructType) -> DataFrame:
     checkpoint = folder / "checkpoint"
     if not (checkpoint / "commits/[0-9]*").has_match():
         return empty_table(folder.spark, layout)
-    state = folder.spark.read.format("statestore").load(checkpoint.path).select("value.*")
-    types = [part.dataType.simpleString() for part in state.schema]
-    parts = state.toDF(*map(str, range(len(types))))
-    found = (str(types.index(field.dataType.simpleString())) for field in layout)
-    return parts.select(*found).toDF(*layout.names)
+    state = folder.spark.read.format("statestore").load(checkpoint.path)
+    parts = {f"part_{n}": part.dataType for n, part in enumerate(state.schema["value"].dataType)}
+    by_type = {kind.simpleString(): name for name, kind in parts.items()}
+    value = state["value"].cast(struct_of(**parts))
+    found = (value[by_type[field.dataType.simpleString()]] for field in layout)
+    return state.select(*found).toDF(*layout.names)
 
 
 def on_each_step(

@@ -31,6 +31,13 @@ from tests.compare import assert_matches_sql, assert_same_rows, records_of, rows
 from tests.frames import deliveries_of, progress_of, setting
 
 
+@pytest.fixture(scope="module", autouse=True)
+def few_state_partitions(spark):
+    """Each partition of a state costs some files per step."""
+    with setting(spark, "spark.sql.shuffle.partitions", "2"):
+        yield
+
+
 @contextmanager
 def running(start, folder):
     """Start a job on an empty feed. Yields it and a function that delivers the next batch."""
@@ -85,6 +92,7 @@ def test_live_summaries_and_counters_do_not_depend_on_steps_or_restarts(
 def test_steps_are_bounded_by_rows_and_by_batches():
     sizes = {1: 40, 2: 40, 3: 40, 7: 500, 8: 1, 9: 1, 10: 1, 11: 1}
     assert StepSize(rows=100, batches=3).first_batches(sizes, 1) == [1, 3, 7, 8, 11]
+    assert StepSize(batches=1, least_rows=50).first_batches(sizes, 1) == [1, 3, 8]
     assert StepSize().first_batches(sizes, 2) == [1, 8]
 
 
@@ -277,7 +285,7 @@ def after_crashes(spark, tmp_path_factory):
                 (commits / name).unlink()
         return job.result()
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
         yield tables, {start: pool.submit(run, start) for start in RESTARTABLE}
 
 
