@@ -56,8 +56,11 @@ def drop_near_duplicates(
     key, row = unused_name(docs, "key"), unused_name(docs, "row")
     grouped = _grouped(docs, shingle_words, radius, bucket_size)
     firsts = grouped.where(F.col("key") == F.col("first")).select(F.col("key").alias(key))
-    kept = docs.withColumn(key, document_key("text")).join(firsts, key, "left_semi")
-    return kept.groupBy(key).agg(F.first(F.struct("*")).alias(row)).select(f"{row}.*").drop(key)
+    # With the type of the stored keys, the join needs no cast and reuses the grouping's shuffle.
+    own_key = document_key("text").cast(firsts.schema[key].dataType)
+    repeats = docs.withColumn(key, own_key).groupBy(key)
+    distinct = repeats.agg(F.first(F.struct("*")).alias(row))
+    return distinct.join(firsts, key, "left_semi").select(f"{row}.*").drop(key)
 
 
 def covering_masks(free: np.ndarray, radius: int) -> np.ndarray:

@@ -16,6 +16,7 @@ from sessionflow.llm.simhash import (
     near_duplicate_groups,
 )
 from tests.compare import assert_same_rows, rows_of
+from tests.frames import setting
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose, stored, with_clashing_columns
 
 
@@ -83,6 +84,13 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept, [(*row, *CLASHING) for row in survivors])
 
 
+def test_the_texts_are_shuffled_once(spark, data):
+    docs = queries.read_table(spark, data["small"], "documents")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = drop_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("FileScan")[0].count("Exchange") == 1
+
+
 def test_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
