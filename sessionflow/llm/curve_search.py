@@ -1,10 +1,10 @@
 """Approximate search for the largest inner products, along shifted space-filling curves.
 
 After Liao, Lopez and Leutenegger, "High dimensional similarity search with space filling curves"
-(2001). Every item lies on every curve. The keys of sampled items are *marks* that cut a curve into
-*places* of about equally many items, and consecutive places form the ranges that Spark partitions
-by. A query scores the items within a window of places around its own, also across the ends of
-ranges, and the best of all its windows are merged.
+(2001). Every item lies on every curve. The keys of sampled items are *marks*, and the stretch from
+one mark to the next is cut evenly into *places*, about one for each item. Consecutive places form
+the ranges that Spark partitions by. A query scores the items within a window of places around its
+own, also across the ends of ranges, and the best of all its windows are merged.
 
 How wide a window must be depends on the data, so it is measured: sampled queries are answered by
 brute force, and the window is the narrowest that would have found enough of their neighbours.
@@ -18,18 +18,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from sessionflow.llm.arrays import lists
 from sessionflow.llm.hilbert import ShiftedCurves
 from sessionflow.llm.shipping import broadcast_with_code
 from sessionflow.llm.vectors import best_ranked, matrix, one_per_id
+from sessionflow.operators.salting import join_groups
 from sessionflow.sources.storage import materialize
 
 _LOG = logging.getLogger(__name__)
 _SCORES = "query_id long, vec_id long, score double"
 _QUERIES_AT_ONCE = 64
+_RANGE = ["curve", "range"]
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class CurveSearch:
 
     The grids and marks are fitted on at most ``sample_items`` items, and the window is set for the
     ``recall`` of at most ``sample_queries`` queries. A task holds a range of about ``range_rows``
-    items, or one place if that is more.
+    items, or one place if that is more, and up to about ``batch_queries`` queries.
     """
 
     k: int = 20
@@ -47,6 +49,7 @@ class CurveSearch:
     sample_items: int = 8_192
     sample_queries: int = 256
     range_rows: int = 16_384
+    batch_queries: int = 16_384
 
     def nearest(self, queries: DataFrame, items: DataFrame) -> DataFrame:
         """For each query, the ``k`` best items found among those with other ids.
@@ -60,83 +63,142 @@ class CurveSearch:
         items = materialize(self._contenders(_non_zero(items)))
         if queries.isEmpty() or items.isEmpty():
             return best_ranked(items.sparkSession.createDataFrame([], _SCORES), self.k)
-        index = self._fit(queries, items)
-        reach = self._measured_reach(queries, items, index)
-        k, width, marks = self.k, index.value.width, index.value.marks.shape[1]
-        per_range = max(1, self.range_rows * marks // items.count())
-
+        index, reach = self._fit(queries, items)
+        found = self._search(queries, items, index, reach)
+
+        # Marks are items, so a window that passes this many always holds k others, if there are.
+        sure_reach = (self.k + 1) * index.value.places_per_mark
+        if reach >= sure_reach:
+            return found
+        found = materialize(found)
+        served = found.where(F.col("rank") == self.k).select(F.col("query_id").alias("vec_id"))
+        short = materialize(queries.join(served, "vec_id", "left_anti"))
+        if short.isEmpty():
+            return found
+        whole = found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti")
+        return whole.union(self._search(short, items, index, sure_reach))
+
+    def _search(
+        self, queries: DataFrame, items: DataFrame, index: Broadcast, reach: int
+    ) -> DataFrame:
+        """The best items within ``reach`` places of each query, on any curve."""
+        k, width, last = self.k, index.value.width, index.value.last_place
         place = F.col("place")
-        window = F.greatest(place - reach, F.lit(0)), F.least(place + reach, F.lit(marks))
-        touched = F.explode(F.sequence(*(F.floor(end / per_range) for end in window)))
+        window = F.greatest(place - reach, F.lit(0)), F.least(place + reach, F.lit(last))
+        touched = F.explode(F.sequence(*(F.floor(end / self.range_rows) for end in window)))
         asked = _on_curves(queries, index, as_queries=True).withColumn("range", touched)
-        held = _on_curves(items, index).withColumn("range", F.floor(place / per_range))
+        held = _on_curves(items, index).withColumn("range", F.floor(place / self.range_rows))
 
         def search(asking: pa.Table, holding: pa.Table) -> pa.Table:
             return _best_in_windows(asking, holding, width, reach, k)
 
-        ranges = asked.groupBy("curve", "range").cogroup(held.groupBy("curve", "range"))
-        scores = ranges.applyInArrow(search, _SCORES)
-        return best_ranked(scores.repartition("query_id").distinct(), self.k)
+        scores = self._tiles(asked, held).applyInArrow(search, _SCORES)
+        return best_ranked(scores.repartition("query_id").distinct(), k)
+
+    def _tiles(self, asked: DataFrame, held: DataFrame) -> PandasCogroupedOps:
+        """Each range with its queries. One that too many ask for is copied to batches of them."""
+        demand = asked.groupBy(_RANGE).count()
+        crowded = materialize(demand.where(F.col("count") > self.batch_queries))
+        if crowded.isEmpty():
+            return asked.groupBy(_RANGE).cogroup(held.groupBy(_RANGE))
+        batches = F.ceil(F.coalesce("count", F.lit(1)) / self.batch_queries)
+        one, each = F.pmod(F.hash("vec_id"), batches), F.explode(F.sequence(F.lit(0), batches - 1))
+        dealt = join_groups(asked, crowded, _RANGE, "count", how="left").withColumn("batch", one)
+        copied = held.join(crowded, _RANGE, "left").withColumn("batch", each)
+        return dealt.groupBy(*_RANGE, "batch").cogroup(copied.groupBy(*_RANGE, "batch"))
 
     def _contenders(self, items: DataFrame) -> DataFrame:
         """Of equal vectors, only the ``k + 1`` smallest ids can be among any query's best."""
         copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
         return items.withColumn("copy", copy).where(F.col("copy") <= self.k + 1).drop("copy")
 
-    def _fit(self, queries: DataFrame, items: DataFrame) -> Broadcast["_Index"]:
+    def _fit(self, queries: DataFrame, items: DataFrame) -> tuple[Broadcast["_Index"], int]:
+        """The curves with their marks, and the reach of a window on them."""
         norm = F.aggregate("embedding", F.lit(0.0), lambda total, x: F.hypot(total, x))
-        radius, width = items.agg(F.max(norm), F.max(F.size("embedding"))).first()
-        width = max(width, *queries.agg(F.max(F.size("embedding"))).first())
+        longest = F.max(F.size("embedding"))
+        radius, width, count = items.agg(F.max(norm), longest, F.count("*")).first()
+        width = max(width, *queries.agg(longest).first())
+        probes = _sample(queries, self.sample_queries).sort_by("vec_id")
+        truth = _true_neighbours(probes, items, width, self.k)
+        usual = np.median(_lengths(matrix(truth["embedding"], width))) if len(truth) else radius
+
         sample = _sample(items, self.sample_items)
         points = _on_sphere(matrix(sample["embedding"], width), radius)
         curves = ShiftedCurves.fit(points, self.curves)
         marks = np.sort(curves.keys(sample["vec_id"].to_numpy(), points))
-        return broadcast_with_code(items.sparkSession, _Index(width, radius, curves, marks))
-
-    def _measured_reach(self, queries: DataFrame, items: DataFrame, index: Broadcast) -> int:
-        """How many places a window needs on either side. It always spans ``k`` other items."""
-        k, fitted = self.k, index.value
-        probes = _sample(queries, self.sample_queries).sort_by("vec_id")
-
-        def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                sides = (_at_one_place(side) for side in (probes, pa.table(batch)))
-                yield from _best_in_windows(*sides, index.value.width, 0, k).to_batches()
+        index = _Index(width, radius, usual, curves, marks, math.ceil(count / len(sample)))
+        reach = self._measured_reach(probes, truth, index)
+        return broadcast_with_code(items.sparkSession, index), reach
 
-        truth = best_ranked(items.mapInArrow(brute_force, _SCORES), k)
-        truth = truth.join(items, "vec_id").toArrow()
+    def _measured_reach(self, probes: pa.Table, truth: pa.Table, index: "_Index") -> int:
+        """How many places a window needs on either side; more than ``k`` in any case."""
         asker = np.searchsorted(probes["vec_id"].to_numpy(), truth["query_id"].to_numpy())
-        own = fitted.places(probes["vec_id"], probes["embedding"], as_queries=True)[asker]
-        needed = np.abs(fitted.places(truth["vec_id"], truth["embedding"]) - own).min(axis=1)
-        reach = max(math.ceil(np.quantile(needed, self.recall)) if len(needed) else 0, k + 1)
-        _LOG.info("windows reach %d of %d places on either side", reach, fitted.marks.shape[1])
+        own = index.places(probes["vec_id"], probes["embedding"], as_queries=True)[asker]
+        needed = np.abs(index.places(truth["vec_id"], truth["embedding"]) - own).min(axis=1)
+        reach = max(math.ceil(np.quantile(needed, self.recall)) if len(needed) else 0, self.k + 1)
+        _LOG.info("windows reach %d of %d places on either side", reach, index.last_place + 1)
         return reach
 
 
 @dataclass(frozen=True)
 class _Index:
+    """A query's length changes no ranking, so it is placed at the usual length of the answers."""
+
     width: int
     radius: float
+    query_length: float
     curves: ShiftedCurves
     marks: np.ndarray
+    places_per_mark: int
+
+    @property
+    def last_place(self) -> int:
+        return (self.marks.shape[1] + 1) * self.places_per_mark - 1
 
     def places(self, ids: pa.Array, vectors: pa.Array, as_queries: bool = False) -> np.ndarray:
         """Per vector, its place on each curve."""
-        points = _on_sphere(matrix(vectors, self.width), None if as_queries else self.radius)
-        keys = self.curves.keys(ids.to_numpy(), points)
-        return np.stack(list(map(np.searchsorted, self.marks, keys)), axis=1).astype(np.int32)
+        rows = matrix(vectors, self.width)
+        if as_queries:
+            rows = rows / _lengths(rows) * self.query_length
+        keys = self.curves.keys(ids.to_numpy(), _on_sphere(rows, self.radius))
+        on_each = zip(self.marks, keys)
+        return np.stack([places_of(*curve, self.places_per_mark) for curve in on_each], axis=1)
 
 
-def _on_sphere(vectors: np.ndarray, radius: float | None) -> np.ndarray:
-    """Unit vectors that are the closer, the larger the inner product of a query and an item.
+def places_of(marks: np.ndarray, keys: np.ndarray, places_per_mark: int) -> np.ndarray:
+    """Numbers that rise with ``keys``. Each of the sorted ``marks`` ends a stretch of places."""
+    ends = np.concatenate([np.uint64([0]), marks, ~np.uint64([0])])
+    stretch = np.searchsorted(marks, keys)
+    share_left = (ends[stretch + 1] - keys) / np.diff(ends).clip(min=1)[stretch]
+    places_left = (share_left * places_per_mark).astype(np.int64).clip(max=places_per_mark - 1)
+    return (stretch + 1) * places_per_mark - 1 - places_left
 
-    Items are divided by the ``radius`` that holds them all, and queries by their own length. An
-    added component then makes up the length (Neyshabur and Srebro, 2015).
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.hypot.reduce(np.abs(vectors), axis=1, keepdims=True)
+
+
+def _on_sphere(vectors: np.ndarray, radius: float) -> np.ndarray:
+    """Unit vectors that are close only if the originals are alike in direction and in length.
+
+    They are divided by the ``radius`` that holds them all, and an added component makes up the
+    length (Neyshabur and Srebro, 2015).
     """
-    scaled = vectors / (radius or np.hypot.reduce(np.abs(vectors), axis=1, keepdims=True))
+    scaled = vectors / radius
     return np.column_stack([scaled, np.sqrt((1 - (scaled**2).sum(axis=1)).clip(min=0))])
 
 
+def _true_neighbours(probes: pa.Table, items: DataFrame, width: int, k: int) -> pa.Table:
+    """The ``k`` best of all items, with their vectors, for each of a few queries."""
+
+    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = (_at_one_place(side) for side in (probes, pa.table(batch)))
+            yield from _best_in_windows(*sides, width, 0, k).to_batches()
+
+    return best_ranked(items.mapInArrow(brute_force, _SCORES), k).join(items, "vec_id").toArrow()
+
+
 def _best_in_windows(
     queries: pa.Table, items: pa.Table, width: int, reach: int, k: int
 ) -> pa.Table:
@@ -186,7 +248,7 @@ def _on_curves(rows: DataFrame, index: Broadcast, as_queries: bool = False) -> D
         found = index.value.places(ids, vectors, as_queries)
         return lists(np.arange(len(found) + 1) * found.shape[1], found.ravel())
 
-    placed = F.arrow_udf(places, "array<int>")("vec_id", "embedding")
+    placed = F.arrow_udf(places, "array<long>")("vec_id", "embedding")
     return rows.select("*", F.posexplode(placed).alias("curve", "place"))
 
 

@@ -4,15 +4,19 @@ import math
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from sessionflow.llm import queries
-from sessionflow.llm.curve_search import CurveSearch
+from sessionflow.llm.curve_search import CurveSearch, places_of
 from sessionflow.llm.exact_search import BlockIndex, exact_top_k, quantize
 from sessionflow.llm.hilbert import hilbert_index
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import by_sql, stored, with_clashing_columns
 
+KEYS = st.integers(0, 2**64 - 1)
 UNUSABLE = [(90, None), (91, [1.0, None]), (92, [math.nan]), (93, [-math.inf]), (None, [1.0, 1.0])]
 
 
@@ -103,6 +107,53 @@ def test_narrow_windows_suffice_for_clusters_in_any_ranges(spark, caplog):
     assert all(record.args[0] < 40 for record in caplog.records)
 
 
+@given(st.sets(KEYS, min_size=1), st.lists(KEYS), st.sampled_from([1, 7, 10**6]))
+@settings(deadline=None, database=None)
+def test_places_keep_the_order_of_keys(marks, others, per_mark):
+    marks, keys = np.uint64(sorted(marks)), np.uint64(sorted([0, *marks, *others, 2**64 - 1]))
+    places = places_of(marks, keys, per_mark)
+    assert (np.diff(places, prepend=0) >= 0).all() and places[-1] < (len(marks) + 1) * per_mark
+    assert (np.diff(places_of(marks, marks, per_mark), prepend=-1) == per_mark).all()
+
+
+def test_windows_stay_narrow_when_the_table_outgrows_the_sample(spark, caplog):
+    chance = np.random.default_rng(4)
+    points = chance.normal(size=(300, 48)).repeat(10, axis=0) + chance.normal(0, 0.05, (3000, 48))
+    items = dict(enumerate(points.tolist()))
+    table = vectors(spark, items.items())
+    with caplog.at_level("INFO", "sessionflow"):
+        search = CurveSearch(5, curves=8, sample_items=30, sample_queries=20, range_rows=500)
+        found = rows_of(search.nearest(table.where("vec_id % 61 = 0"), table))
+    assert recall(found, brute_force(items, range(0, 3000, 61), 5)) >= 0.9
+    ((reach, places),) = (record.args for record in caplog.records)
+    assert reach / places < 0.01
+
+
+def test_queries_with_too_few_candidates_get_wider_windows(spark, monkeypatch):
+    monkeypatch.setattr(CurveSearch, "_measured_reach", lambda *arguments: 2)
+    table = vectors(spark, enumerate(np.random.default_rng(5).normal(size=(200, 16)).tolist()))
+    found = CurveSearch(5, curves=1, sample_items=20).nearest(table, table)
+    assert_same_rows(found.select("query_id", "rank"), product(range(200), range(1, 6)))
+
+
+def test_a_flood_of_equal_queries_is_answered_in_batches(spark, monkeypatch):
+    points = np.random.default_rng(6).normal(size=(200, 16)).tolist()
+    table = vectors(spark, enumerate(points + points[:1] * 400))
+    expected = rows_of(CurveSearch(5, curves=2, range_rows=50).nearest(table, table))
+
+    made, tiles = [], CurveSearch._tiles
+
+    def recorded(*arguments):
+        made.append(tiles(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr(CurveSearch, "_tiles", recorded)
+    search = CurveSearch(5, curves=2, range_rows=50, batch_queries=60)
+    assert_same_rows(search.nearest(table, table), expected)
+    sizes = made[0].applyInArrow(lambda asked, _: pa.table({"n": [asked.num_rows]}), "n long")
+    assert max(rows_of(sizes)) < (120,)
+
+
 def test_approximate_search_returns_all_of_few_candidates(spark):
     items = {1: [1.0, 2.0], 2: [-3.0], 3: [1.0, 2.0], 4: [1e30, -1e-30, 5.0]}
     table = vectors(spark, [*items.items(), *items.items(), *UNUSABLE, (5, [0.0, -0.0]), (6, [])])
