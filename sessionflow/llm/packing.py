@@ -53,6 +53,9 @@ def pack(
 
     Every row is packed, also with a null or repeated ``doc_id``. A null list is empty, null ids are
     skipped, and a document without any id has no piece. Sequence ids are unique but not dense.
+
+    The packing follows the order of the rows, which a shuffle does not repeat when a task is run
+    again. Unless ``docs`` come straight from files, write the pieces before grouping them.
     """
     if window < 1:
         raise ValueError("window must be positive")
