@@ -1,6 +1,8 @@
 """A byte-pair vocabulary with word ends, as a ``tokenizers`` JSON file describes it."""
 
 import json
+from collections import defaultdict
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +10,10 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
-from sessionflow.llm.arrays import bounds_of, byte_view, lengths_of, lists
+from sessionflow.llm.arrays import bounds_of, byte_view, lengths_of, lists, run_starts
 
 _NO_MERGE = np.iinfo(np.int32).max
+_LONG_WORD_BYTES = 4096
 _WORD_LAYOUT = (["NFC", "Replace", "Lowercase"], ["Split", "ByteLevel"])
 
 # Every Unicode version and regex engine agrees on visible Latin-1, which NFC also leaves alone.
@@ -52,45 +55,83 @@ class Vocabulary:
         return interleave(unusual, self._split_any(chunks.filter(unusual)), plain)
 
     def merge(self, words: pa.Array) -> pa.ListArray:
-        """The ids of non-empty words. In each pass, every word applies its lowest-ranked merge."""
+        """The ids of non-empty words."""
+        long = np.diff(byte_view(words)[0]) > _LONG_WORD_BYTES
+        singly = [self._merge_long(word.encode()) for word in words.filter(long).to_pylist()]
+        together = self._merge_short(words.filter(~long))
+        return interleave(long, pa.array(singly, together.type), together)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The tokens, as the vocabulary spells them, joined by spaces.
+
+        Null and unknown ids are skipped, and a null list is empty.
+        """
+        return _joined(self._tokens, ids, " ")
+
+    def restore(self, ids: pa.ListArray) -> pa.Array:
+        """Like :meth:`decode`, but as readable text: the normalized words, joined by spaces."""
+        tokens = pc.replace_substring(self._tokens, self._word_end, _byte_symbols()[ord(" ")])
+        as_bytes = {ord(symbol): byte for byte, symbol in enumerate(_byte_symbols())}
+        spelled = _joined(tokens, ids, "").to_pylist()
+        data = (text.translate(as_bytes).encode("latin-1").rstrip(b" ") for text in spelled)
+        return pa.array([text.decode(errors="replace") for text in data], pa.string())
+
+    def _merge_short(self, words: pa.Array) -> pa.ListArray:
+        """In each pass, every word applies its lowest-ranked merge."""
         bounds, data = byte_view(words)
         symbols = self._inner_bytes[data]
         symbols[bounds[1:] - 1] = self._last_bytes[data[bounds[1:] - 1]]
         places, lengths, final = np.arange(len(data)), np.diff(bounds), np.full(len(data), -1)
-        ranks = self._ranks(symbols, places)
+        ranks = self._ranks(symbols, np.roll(symbols, -1))
         while len(lengths):
             firsts = bounds_of(lengths)[:-1]
             best = np.minimum.reduceat(ranks, firsts)
             stays = np.repeat(best != _NO_MERGE, lengths)
             final[places[~stays]] = symbols[~stays]
 
-            lefts = _without_overlaps(np.flatnonzero(stays & (ranks == np.repeat(best, lengths))))
+            lefts = np.flatnonzero(stays & (ranks == np.repeat(best, lengths)))
+            lefts = _without_overlaps(lefts, lefts + 1)
             symbols[lefts], ranks[lefts], stays[lefts + 1] = self._merged[ranks[lefts]], -1, False
             lengths = np.add.reduceat(stays, firsts)[best != _NO_MERGE]
             symbols, ranks, places = symbols[stays], ranks[stays], places[stays]
             merged = np.flatnonzero(ranks < 0)
             for changed in (merged, merged - 1):
-                ranks[changed] = self._ranks(symbols, changed)
+                following = symbols.take(changed + 1, mode="wrap")
+                ranks[changed] = self._ranks(symbols[changed], following)
         return lists(bounds_of(final >= 0)[bounds], final[final >= 0].astype(np.int32))
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The tokens, as the vocabulary spells them, joined by spaces.
-
-        Null and unknown ids are skipped, and a null list is empty.
-        """
-        return _joined(self._tokens, ids, " ")
-
-    def restore(self, ids: pa.ListArray) -> pa.Array:
-        """Like :meth:`decode`, but as readable text: the normalized words, joined by spaces."""
-        tokens = pc.replace_substring(self._tokens, self._word_end, _byte_symbols()[ord(" ")])
-        as_bytes = {ord(symbol): byte for byte, symbol in enumerate(_byte_symbols())}
-        spelled = _joined(tokens, ids, "").to_pylist()
-        data = (text.translate(as_bytes).encode("latin-1").rstrip(b" ") for text in spelled)
-        return pa.array([text.decode(errors="replace") for text in data], pa.string())
-
-    def _ranks(self, symbols: np.ndarray, lefts: np.ndarray) -> np.ndarray:
-        """The rank of merging each of ``lefts`` with the next. No merge starts with a word end."""
-        pairs = symbols[lefts] << 32 | symbols.take(lefts + 1, mode="wrap")
+    def _merge_long(self, word: bytes) -> np.ndarray:
+        """Merge within a ring of linked symbols, so that a pass reads only the pairs it joins."""
+        data = np.frombuffer(word, np.uint8)
+        symbols = np.append(self._inner_bytes[data[:-1]], self._last_bytes[data[-1]])
+        places, ranks = np.arange(len(data), dtype=np.int32), np.empty(len(data), np.int32)
+        before, after = np.roll(places, 1), np.roll(places, -1)
+        waiting, agenda = defaultdict(list), []
+
+        def enlist(lefts: np.ndarray) -> None:
+            ranks[lefts] = self._ranks(symbols[lefts], symbols[after[lefts]])
+            lefts = lefts[ranks[lefts] != _NO_MERGE]
+            lefts = lefts[np.argsort(ranks[lefts])]
+            for group in np.split(lefts, run_starts(ranks[lefts]))[1:]:
+                if (rank := int(ranks[group[0]])) not in waiting:
+                    heappush(agenda, rank)
+                waiting[rank].append(group)
+
+        enlist(places)
+        while agenda:
+            best = heappop(agenda)
+            lefts = np.unique(np.concatenate(waiting.pop(best)))
+            lefts = lefts[ranks[lefts] == best]
+            lefts = _without_overlaps(lefts, after[lefts])
+            rights = after[lefts]
+            symbols[lefts], symbols[rights], ranks[rights] = self._merged[best], -1, _NO_MERGE
+            after[lefts], before[after[rights]] = after[rights], lefts
+            enlist(np.concatenate([before[lefts], lefts]))
+        return symbols[symbols >= 0].astype(np.int32)
+
+    def _ranks(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """The rank of merging each pair of symbols. No merge starts with a word end."""
+        pairs = lefts << 32 | rights
         found = np.searchsorted(self._pairs, pairs).clip(max=len(self._pairs) - 1)
         return np.where(self._pairs[found] == pairs, self._pair_ranks[found], _NO_MERGE)
 
@@ -129,10 +170,11 @@ def interleave(condition: np.ndarray, where_true: pa.Array, where_false: pa.Arra
     return pa.concat_arrays([where_true, where_false]).take(places - 1)
 
 
-def _without_overlaps(lefts: np.ndarray) -> np.ndarray:
-    """Of pairs that overlap, as in "aaaa", every other one from the left."""
-    run_firsts = np.maximum.accumulate(lefts * (np.diff(lefts, prepend=-2) != 1))
-    return lefts[(lefts - run_firsts) % 2 == 0]
+def _without_overlaps(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    """The ``lefts`` of rising pairs. Of pairs that overlap, as in "aaaa", only every other one."""
+    numbers = np.arange(len(lefts))
+    run_firsts = np.maximum.accumulate(numbers * (lefts != np.roll(rights, 1)))
+    return lefts[(numbers - run_firsts) % 2 == 0]
 
 
 def _joined(tokens: pa.Array, ids: pa.ListArray, separator: str) -> pa.Array:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sessionflow.llm import queries
 from sessionflow.llm.bpe import BytePairCodec
 from sessionflow.llm.transducer import Lexicon, compile_lexicon
+from sessionflow.llm.vocabulary import Vocabulary
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, stored, with_clashing_columns
 
@@ -66,6 +67,14 @@ def test_ids_and_decoded_text(spark, tokenizer, lexicon_size):
     )
 
 
+@pytest.mark.parametrize("parts", ["a", "ab", "acgt", "etaoinshrdlucmfwyp", "日本語のテキスト"])
+def test_very_long_words_are_merged_exactly(tokenizer, parts):
+    chance = random.Random(6)
+    words = ["".join(chance.choices(parts, k=size)) for size in (200_001, 3, 4_096, 4_097)]
+    expected = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    assert Vocabulary(tokenizer.to_str()).merge(pa.array(words)).to_pylist() == expected
+
+
 def test_readable_text_comes_back(spark):
     codec = queries.word_codec(spark)
     docs = documents(spark, [(1, "Grüße,\n  WORLD 日本語 😀<|endoftext|>"), (2, None)])
