@@ -13,6 +13,9 @@ from typing import NamedTuple
 
 from sessionflow.llm.feistel import Feistel
 
+# The scripts that set no space between a word and a value: Thai, Lao, Chinese, Japanese and Korean.
+UNSPACED_SCRIPTS = r"\u0e00-\u0eff\u2e80-\ud7ff"
+
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _MONTHS = (
     "January February March April May June July August September October November December"
@@ -22,6 +25,7 @@ _MONTH = "|".join(_MONTHS)
 # Each written form of a date, and how to write a date in it.
 _DATE_FORMS = {
     r"(?P<y>[0-9]{4})-(?P<m>[0-9]{2})-(?P<d>[0-9]{2})": "{y}-{m:02}-{d:02}",
+    r"(?P<y>[0-9]{4})/(?P<m>[0-9]{2})/(?P<d>[0-9]{2})": "{y}/{m:02}/{d:02}",
     r"(?P<d>[0-9]{2})\.(?P<m>[0-9]{2})\.(?P<y>[0-9]{4})": "{d:02}.{m:02}.{y}",
     r"(?P<m>[0-9]{2})/(?P<d>[0-9]{2})/(?P<y>[0-9]{4})": "{m:02}/{d:02}/{y}",
     rf"(?P<m>{_MONTH}) (?P<d>[1-9][0-9]?), (?P<y>[0-9]{{4}})": "{month} {d}, {y}",
@@ -51,6 +55,10 @@ def _swap_email(cipher: Feistel, value: str) -> str:
     return f"{_in_place(cipher, mailbox, 'mailbox')}@{_in_place(cipher, name, 'domain')}.{top}"
 
 
+def _swap_international_email(cipher: Feistel, value: str) -> str | None:
+    return None if re.search(_EMAIL, value) else _swap_email(cipher, value)
+
+
 def _swap_iban(cipher: Feistel, value: str) -> str | None:
     def check_digits(account: str) -> str:
         spelled = "".join(str(int(symbol, 36)) for symbol in f"{account}{value[:2]}00")
@@ -140,9 +148,18 @@ def _refilled(layout: str, symbols: Iterable[str]) -> str:
 
 
 _SIXTEEN_DIGITS = "[0-9]{16}|[0-9]{4}(?:[ -][0-9]{4}){3}"
+_IN_WORD = rf"[^\W{UNSPACED_SCRIPTS}]"
+_EMAIL = (
+    rf"(?=[\w.%+-]{{1,64}}+@){_IN_WORD}(?:{_IN_WORD}|[.%+-])*+"
+    rf"@(?:(?:{_IN_WORD}|-){{1,63}}+\.){{1,8}}[^\W\d_{UNSPACED_SCRIPTS}]{{2,24}}"
+)
 
 FORMATS = {
-    "email": Format(r"\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}+\.){1,8}[^\W\d_]{2,24}", _swap_email),
+    "email": Format(_EMAIL, _swap_email),
+    # An address that is itself in an unspaced script. It takes in the words that touch it.
+    "international_email": Format(
+        r"\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}+\.){1,8}[^\W\d_]{2,24}", _swap_international_email
+    ),
     "iban": Format(
         "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _swap_iban
     ),

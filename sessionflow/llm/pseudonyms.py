@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from sessionflow.llm.columns import unused_name, vectorized
 from sessionflow.llm.feistel import Feistel
-from sessionflow.llm.personal_formats import FORMATS
+from sessionflow.llm.personal_formats import FORMATS, UNSPACED_SCRIPTS
 
 _FINDINGS = "array<struct<kind: string, start: long, pseudonym: string>>"
 
-# A value is no part of a longer word or of a longer dotted number.
-_STANDING_ALONE = r"(?<![^\W_])(?<![0-9]\.)(?:{})(?![^\W_]|\.[0-9])"
+# A value is no part of a longer word or of a longer dotted number, but an ISO time may follow it.
+_JOINING = rf"[^\W_{UNSPACED_SCRIPTS}]"
+_STANDING_ALONE = rf"(?<!{_JOINING})(?<![0-9]\.)(?:{{}})(?:(?!{_JOINING}|\.[0-9])|(?=T\d\d:))"
 
 
 def pseudonymize(

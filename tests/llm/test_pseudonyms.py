@@ -19,6 +19,7 @@ from tests.llm.corpus import CLASHING, documents, odd_rows, stored, with_clashin
 KEY = b"made up for the tests"
 VALUES = {
     "Zoé.99@mail7.example.com": "email",
+    "用户@例子.测试": "international_email",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
     "4111 1111 1111 1111": "card",
@@ -31,6 +32,7 @@ VALUES = {
     "+44 20 7946 0958": "phone",
     "192.0.2.146": "ip_address",
     "1984-02-29": "date",
+    "1984/02/29": "date",
     "29.02.1984": "date",
     "February 29, 1984": "date",
 }
@@ -84,6 +86,21 @@ def test_spellings_of_one_value_stay_linked(pseudonym):
     assert datetime.strptime(pseudonym["February 29, 1984"], "%B %d, %Y").date() == day
 
 
+@pytest.mark.parametrize(
+    "layout, values",
+    [
+        ("请拨打{}或写信给{}。谢谢", ["202-555-0143", "Zoé.99@mail7.example.com"]),
+        ("あ" * 100 + "{}まで、カード{}です", ["Zoé.99@mail7.example.com", "4111111111111111"]),
+        ("born {}T08:15:00Z", ["1984-02-29"]),
+    ],
+    ids=["chinese", "japanese", "timestamp"],
+)
+def test_values_without_a_space_around_them_are_replaced(spark, pseudonym, layout, values):
+    hidden = pseudonymize(documents(spark, [(1, layout.format(*values))]), KEY)
+    assert hidden.first().text == layout.format(*map(pseudonym.get, values))
+    assert pseudonymize(hidden, KEY, inverse=True).first().text == layout.format(*values)
+
+
 def test_the_key_restores_every_text(spark):
     rows = [(1, "; ".join(VALUES) * 200), (None, "\n".join(VALUES))]
     hidden = pseudonymize(documents(spark, rows), KEY)
