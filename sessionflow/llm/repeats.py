@@ -7,6 +7,7 @@ anchors into shards, and the two exchange one row per block and shard:
 
 1. Shards count the anchors of all blocks. A window whose anchor occurs once cannot repeat.
 2. Blocks send every other passage to its anchor's shard, where all copies of a window thus meet.
+   Of equal passages, a block sends only the first.
 3. Each shard builds the suffix array of its windows. Equal ones are neighbours in it, and all but
    those of the earliest document are reported to their blocks, which cut them out.
 
@@ -41,6 +42,7 @@ from sessionflow.llm.arrays import (
 from sessionflow.llm.columns import whole_text
 from sessionflow.llm.memory import releasing_memory
 from sessionflow.llm.suffix_sort import SuffixSorter
+from sessionflow.sources.storage import materialize
 
 BLOCK_BYTES = 8 << 20
 CROWDED_ANCHOR = 20_000
@@ -51,10 +53,11 @@ _UNIQUE, _SHARED, _CROWDED = range(3)
 
 _ANCHORS = "shard long, block long, tags array<int>, counts array<int>"
 _CENSUS = "shard long, block long, kinds array<tinyint>"
-_PASSAGES = (
-    "shard long, block long, starts array<int>, ends array<int>, ids array<long>, texts binary"
-)
-_SPANS = "block long, starts array<int>, ends array<int>"
+
+# A span with a shift of 0 is repeated. Any other is an *echo*: it equals the span so many bytes
+# before it, under the same id, and is repeated wherever that one is.
+_SPANS = "block long, starts array<int>, ends array<int>, shifts array<int>"
+_PASSAGES = f"shard long, {_SPANS}, ids array<long>, texts binary"
 
 
 def remove_repeats(
@@ -98,16 +101,9 @@ def _cut(
     """``kept``, ``removed``, and the ``carried`` row, whose ``text`` only says if it had one."""
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0]
-    blocks = math.ceil((total or 1) / block_bytes)
+    dealt, blocks = _deal(docs, block_bytes)
     # An anchor takes far less room than its windows, and a passage several times as much.
     search = _Search(min_bytes, math.ceil(blocks / 3), 3 * blocks, crowded_anchor, whole_characters)
-    dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
-        whole_text().cast("binary").alias("text"),
-        F.struct("*").withField("text", F.col("text").isNotNull()).alias("carried"),
-    )
     cut_schema = dealt.select(
         "carried",
         F.lit(None).cast("binary").alias("kept"),
@@ -130,6 +126,24 @@ def _cut(
     return per_block(spans, search.cut, cut_schema)
 
 
+def _deal(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Each row's ``block``, ``id``, ``text`` and what is ``carried``, and the number of blocks."""
+    size, count = F.col("size"), F.col("count")
+    alike = docs.groupBy("doc_id", F.octet_length("text").alias("size")).count()
+    total, flood = alike.agg(F.sum(size * count), F.max(size * (count - 1))).first()
+    blocks = math.ceil((total or 1) / block_bytes)
+    rows = docs.select(
+        F.xxhash64("doc_id", "text").alias("block"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
+        whole_text().cast("binary").alias("text"),
+        F.struct("*").withField("text", F.col("text").isNotNull()).alias("carried"),
+    )
+    if (flood or 0) > block_bytes:
+        # Only numbering can part equal rows. The numbers are stored, so that a retry keeps them.
+        rows = materialize(rows.withColumn("block", F.xxhash64(F.monotonically_increasing_id())))
+    return rows.withColumn("block", F.pmod("block", F.lit(blocks))), blocks
+
+
 def _run(step: Callable[..., pa.Table], *tables: pa.Table) -> pa.Table:
     with releasing_memory():
         return step(*tables)
@@ -162,11 +176,17 @@ class _Block:
         pieces = (data[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
         return pa.array(pieces, pa.binary(), size=len(starts))
 
-    def copied_here(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Which of these ascending passages equal one of them in an earlier document."""
+    def split_off_copies(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first of each set of equal passages, and the start, end and shift of the others.
+
+        The first two rows of ``passages`` are their rising starts and their ends.
+        """
+        starts, ends = passages[:2]
         codes = self.slices(starts, ends).dictionary_encode().indices.to_numpy()
-        ids = self.ids[self.row_at(starts)]
-        return ids > ids[run_starts(np.maximum.accumulate(codes))][codes]
+        first = run_starts(np.maximum.accumulate(codes))[codes]
+        ids, distances = self.ids[self.row_at(starts)], starts - starts[first]
+        copies = np.stack([starts, ends, distances * (ids == ids[first])])
+        return passages[:, distances == 0], copies[:, distances > 0]
 
 
 @dataclass(frozen=True)
@@ -199,25 +219,22 @@ class _Search:
     def send_passages(self, rows: pa.Table, census: pa.Table) -> pa.Table:
         """Send each shard its passages.
 
-        A passage that an earlier document of the same block also has needs no search. It travels
-        without its text, so that a flood of copies reaches a shard only once per block.
+        A later copy of a passage in the same block needs no search: it is repeated, or an echo. It
+        travels without its text, so that a flood of copies reaches a shard only once per block.
         """
         block = _Block(rows)
         starts, ends, anchors = block.passages(self.window)
         kinds = flat(census.sort_by("shard")["kinds"])[np.unique(anchors, return_inverse=True)[1]]
         found = np.stack([starts, ends, _shard_of(anchors, self.passage_shards), kinds])
-        found = found[:, kinds != _UNIQUE]
-        copied = block.copied_here(*found[:2])
-        crowded = ~copied & (found[3] == _CROWDED)
-        windows = self._single_windows(block, *found[:2, crowded])
-        copied_windows = block.copied_here(*windows[:2])
-
-        open_passages = np.hstack([found[:3, ~copied & ~crowded], windows[:, ~copied_windows]])
-        settled = np.hstack([found[:3, copied], windows[:, copied_windows]])
-        settled[2] = block.number
-        return pa.concat_tables(
-            [_passage_rows(block, *open_passages), _passage_rows(block, *settled, texts=False)]
-        )
+        firsts, copies = block.split_off_copies(found[:, kinds != _UNIQUE])
+        crowded = firsts[3] == _CROWDED
+        windows = self._single_windows(block, *firsts[:2, crowded])
+        first_windows, copied_windows = block.split_off_copies(windows)
+        parcels = [
+            _passage_rows(block, *np.hstack([firsts[:3, ~crowded], first_windows])),
+            _copy_rows(block, np.hstack([copies, copied_windows])),
+        ]
+        return pa.concat_tables(parcels, promote_options="default")
 
     def find_repeats(self, parcels: pa.Table) -> pa.Table:
         """Tell each block which of the spans that it sent repeat an earlier document."""
@@ -229,16 +246,17 @@ class _Search:
         data = b"".join(map(zstandard.decompress, parcels["texts"].drop_null().to_pylist()))
 
         passages = binaries(bounds_of(ends - starts), data)
-        passage, low, high = _repeated_runs(passages, flat(parcels["ids"])[sent], self.window)
+        passage, low, high = _repeated_runs(passages, flat(parcels["ids"]), self.window)
         repeated = np.stack([blocks[passage], starts[passage] + low, starts[passage] + high])
         blocks, *edges = np.hstack([repeated, spans[:, ~sent]])
-        parcels = _parcels(blocks, *(edge.astype(np.int32) for edge in edges))
-        return pa.table(parcels, names=["block", "starts", "ends"])
+        shifts = np.pad(flat(parcels["shifts"]), (len(passage), 0))
+        parcels = _parcels(blocks, *(column.astype(np.int32) for column in (*edges, shifts)))
+        return pa.table(parcels, names=["block", "starts", "ends", "shifts"])
 
     def cut(self, rows: pa.Table, spans: pa.Table) -> pa.Table:
         """Merge the spans that touch within a document, and take them out."""
         block = _Block(rows)
-        starts, ends = np.sort(flat(spans["starts"])), np.sort(flat(spans["ends"]))
+        starts, ends = np.sort(self._follow_echoes(spans))
         apart = np.ones(len(starts) + 1, bool)
         apart[1:-1] = (starts[1:] > ends[:-1]) | (np.diff(block.row_at(starts)) > 0)
         starts, ends = starts[apart[:-1]], ends[apart[1:]]
@@ -260,6 +278,19 @@ class _Search:
             }
         )
 
+    def _follow_echoes(self, spans: pa.Table) -> np.ndarray:
+        """The starts and the ends of all repeated spans, including those within echoes."""
+        starts, ends, shifts = (flat(spans[name]) for name in ("starts", "ends", "shifts"))
+        found = known = np.stack([starts, ends])[:, shifts == 0]
+        starts, ends, shifts = np.stack([starts, ends, shifts])[:, shifts > 0]
+        # Two passes, because the single windows of an echoed passage can be echoes themselves.
+        for _ in range(2):
+            found = found[:, np.argsort(found[0], kind="stable")]
+            low = np.searchsorted(found[0], starts - shifts)
+            counts = np.searchsorted(found[0], ends - shifts - self.window, side="right") - low
+            found = np.hstack([known, found[:, ranges(low, counts)] + np.repeat(shifts, counts)])
+        return found
+
     def _single_windows(self, block: _Block, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The start, the end and the shard of each window, dealt by a hash of all its bytes."""
         starts = ranges(starts, ends - starts - self.window + 1)
@@ -332,17 +363,22 @@ def _parcels(addresses: np.ndarray, *columns: np.ndarray) -> list:
 
 
 def _passage_rows(
-    block: _Block, starts: np.ndarray, ends: np.ndarray, shards: np.ndarray, *, texts: bool = True
+    block: _Block, starts: np.ndarray, ends: np.ndarray, shards: np.ndarray
 ) -> pa.Table:
     columns = starts.astype(np.int32), ends.astype(np.int32), block.ids[block.row_at(starts)]
     shards, starts, ends, ids = _parcels(shards, *columns)
-    packed = [None] * len(shards)
-    if texts:
-        bounds, data = byte_view(block.slices(flat(starts), flat(ends)))
-        compress = zstandard.ZstdCompressor(level=1).compress
-        packed = [compress(data[a:b]) for a, b in pairwise(bounds[starts.offsets.to_numpy()])]
+    bounds, data = byte_view(block.slices(flat(starts), flat(ends)))
+    compress = zstandard.ZstdCompressor(level=1).compress
+    packed = [compress(data[a:b]) for a, b in pairwise(bounds[starts.offsets.to_numpy()])]
     blocks = np.full(len(shards), block.number)
     return pa.table(
         [shards, blocks, starts, ends, ids, pa.array(packed, pa.binary())],
         names=["shard", "block", "starts", "ends", "ids", "texts"],
     )
+
+
+def _copy_rows(block: _Block, copies: np.ndarray) -> pa.Table:
+    """Copies only have to come back to their block, so the shard of its own number takes them."""
+    shards, *columns = _parcels(np.full(copies.shape[1], block.number), *copies.astype(np.int32))
+    names = ["shard", "block", "starts", "ends", "shifts"]
+    return pa.table([shards, shards, *columns], names=names)

@@ -6,11 +6,13 @@ import random
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sessionflow.llm import queries
+from sessionflow.llm import queries, repeats
+from sessionflow.llm.arrays import flat
 from sessionflow.llm.repeats import remove_repeats, without_repeats
 from sessionflow.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 from tests.compare import assert_same_rows, records_of
@@ -52,6 +54,16 @@ def spliced_rows() -> list[tuple]:
     return [(chance.randrange(90), f"{quote()}{prose(n, 3)}{line}{n}{quote()}") for n in range(150)]
 
 
+def echoing_rows() -> list[tuple]:
+    """Documents that repeat a line of their own many times, of which an earlier one has a part."""
+    rows = []
+    for n in range(8):
+        line = prose(200 + n, 30)
+        endings = "".join(f"{line[:-cut]}|" for cut in range(1, 60))
+        rows += [(100 + n, line[20 : 70 + 9 * n]), *[(200 + n, f"{line}\n{endings}" * 3)] * 2]
+    return rows
+
+
 def test_the_cover_has_every_difference():
     assert set(np.subtract.outer(COVER, COVER).ravel() % PERIOD) == set(range(PERIOD))
 
@@ -69,7 +81,7 @@ def test_buckets_are_the_suffix_array_in_bounded_parts(text, step, size):
     "tuning", [{}, {"block_bytes": 20_000}, {"block_bytes": 20_000, "crowded_anchor": 3}]
 )
 def test_any_tuning_gives_the_defined_result(spark, tuning):
-    rows = odd_rows() + spliced_rows()
+    rows = odd_rows() + spliced_rows() + echoing_rows()
     assert_same_rows(remove_repeats(documents(spark, rows), **tuning), by_definition(rows))
 
 
@@ -80,6 +92,24 @@ def test_other_lengths(spark, length):
     assert_same_rows(found, by_definition(rows, length))
 
 
+def test_a_flood_of_equal_rows_is_dealt_over_all_blocks(spark):
+    text = prose(5, 60)
+    rows = [(1, text[100:200]), *[(2, text)] * 300, (3, text), (None, None)]
+    docs = with_clashing_columns(documents(spark, rows))
+    dealt, blocks = repeats._deal(docs, 20_000)
+    sizes = [row["count"] for row in dealt.groupBy("block").count().collect()]
+    assert len(sizes) == blocks and max(sizes) < len(rows) / 3
+    found = remove_repeats(docs, block_bytes=20_000, crowded_anchor=100)
+    assert_same_rows(found.select("doc_id", "kept", "removed"), by_definition(rows))
+
+
+def test_a_line_that_fills_a_document_is_searched_once():
+    line, search = prose(5, 15).encode(), repeats._Search(50, 1, 4, 100, False)
+    rows = pa.table({"block": [0], "id": [1], "text": [line * 20_000]})
+    sent = search.send_passages(rows, search.count_anchors(search.list_anchors(rows)))
+    assert len(flat(sent["ids"])) <= len(line)
+
+
 def test_matches_do_not_cross_documents(spark):
     text = prose(5, 30, "ka lo mi nu pe")[:80]
     rows = [(1, text[:40]), (2, text[40:]), (3, text), (4, text[:49]), (5, text[:50])]
