@@ -11,9 +11,9 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionflow.llm.columns import SLICE_BYTES
 from sessionflow.llm.language import LanguageIdentifier
 from sessionflow.llm.language_model import LanguageModel
+from sessionflow.llm.memory import use_small_batches
 from sessionflow.llm.packing import pack
 from sessionflow.llm.queries import END_OF_DOCUMENT, read_table, word_codec
 from sessionflow.llm.repeats import without_repeats
@@ -22,28 +22,26 @@ from sessionflow.llm.secret_scan import SecretScanner
 from sessionflow.llm.simhash import drop_near_duplicates
 from sessionflow.sources.storage import materialize
 
-_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not confidently in a language of the labelled ones in ``sf_dir``.
 
     That includes null and empty texts, and all others without a letter.
     """
-    _use_small_batches(spark)
+    use_small_batches(spark)
     model = LanguageModel.train(read_table(spark, sf_dir, "documents"))
     return LanguageIdentifier(model).keep_accepted(docs)
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies, and a repeated row once."""
-    _use_small_batches(spark)
+    use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 50 bytes or more that an earlier document has; drop emptied documents."""
-    _use_small_batches(spark)
+    use_small_batches(spark)
     return _recounted(without_repeats(docs, min_bytes=50))
 
 
@@ -55,7 +53,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces, with their token ids, of sequences of 4,096 tokens. A null text is empty."""
-    _use_small_batches(spark)
+    use_small_batches(spark)
     ids = word_codec(spark).encode(F.col("text")).alias("ids")
     pieces = pack(docs.select("doc_id", ids), window=4096, end_id=END_OF_DOCUMENT)
     return pieces.withColumn("length", F.size("ids").cast("long"))
@@ -78,15 +76,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _use_small_batches(spark: SparkSession) -> None:
-    """Unless the session says otherwise, send Python no more text than it works on at a time.
-
-    Larger batches only take memory outside the heap, several times over for each task.
-    """
-    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, SLICE_BYTES)
-
-
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.llm.arrays import bounds_of, lengths_of, run_starts
-from sessionflow.llm.memory import releasing_memory
+from sessionflow.llm.memory import SLICE_BYTES, releasing_memory
 
-SLICE_BYTES = 4 << 20
 _BYTES_PER_ELEMENT = 8
 
 

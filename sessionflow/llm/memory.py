@@ -10,6 +10,19 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+SLICE_BYTES = 4 << 20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python no more text than it works on at a time.
+
+    Larger batches only take memory outside the heap, several times over for each task.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, SLICE_BYTES)
 
 
 @contextmanager

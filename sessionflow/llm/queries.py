@@ -19,6 +19,7 @@ from sessionflow.llm.exact_search import exact_top_k, quantize
 from sessionflow.llm.language import LanguageIdentifier
 from sessionflow.llm.language_model import LanguageModel
 from sessionflow.llm.licenses import LicenseScanner
+from sessionflow.llm.memory import use_small_batches
 from sessionflow.llm.packing import pack
 from sessionflow.llm.pages import as_documents
 from sessionflow.llm.pseudonyms import pseudonymize
@@ -99,6 +100,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum."""
+    use_small_batches(spark)
     ids = word_codec(spark).encode(F.col("text")).alias("ids")
     pieces = pack(_texts(spark, data_dir).select("doc_id", ids), end_id=END_OF_DOCUMENT)
     return pieces.select(
@@ -128,6 +130,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
+    use_small_batches(spark)
     docs = _texts(spark, data_dir)
     codec = word_codec(spark).with_lexicon(docs)
     return docs.select("doc_id", codec.encode(F.col("text")).alias("ids")).select(
