@@ -4,9 +4,11 @@ A small random sample of the rows serves as *cuts*. Each cut ends a *slice* of i
 cut as often as its size calls for, wherever its rows are dense, and window functions run per slice.
 A cut is itself a row, the last of its slice, and so it also tells the next slice what came before.
 Only equal rows cannot be cut apart; when the sample shows many of them, they are counted instead.
-The sample decides where work is done and has no effect on any result.
+The sample also tells how many rows there are, so that more rows get more tasks, not larger ones.
+It decides where work is done and has no effect on any result.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,11 +19,14 @@ from pyspark.sql import functions as F
 from sessionflow.operators.lookup import with_count_below
 from sessionflow.operators.measures import Measures, finish, merges, partials
 from sessionflow.operators.salting import BROADCAST_BYTES, shuffle_partitions
+from sessionflow.sources.storage import cached
 
 SLICE = "_slice"
 
 SMALLEST_MEAN_SLICE = 2_000
 SLICES_PER_PARTITION = 16
+ROWS_PER_TASK = 250_000
+MOST_CUTS = 500_000
 
 
 @dataclass(frozen=True)
@@ -31,6 +36,19 @@ class Sliced:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    tasks: int
+
+    @property
+    def dealt(self) -> DataFrame:
+        """The rows for :attr:`window` to run over: whole slices, dealt out to ``tasks`` or more.
+
+        Left to itself, Spark sizes tasks by compressed bytes, a small part of what it takes to sort
+        and group the rows, and never makes more tasks than there are shuffle partitions.
+        """
+        if self.tasks <= 1:
+            return self.rows
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return self.rows.repartition(max(self.tasks, cores), *self.keys, SLICE)
 
     @property
     def window(self) -> WindowSpec:
@@ -40,7 +58,7 @@ class Sliced:
     def with_previous(self) -> DataFrame:
         """The rows with ``previous``: the key's preceding row as a struct, null for its first."""
         within = F.lag(F.struct(*self.order)).over(self.window)
-        return self.rows.withColumn("previous", F.coalesce(within, "_before")).drop("_before")
+        return self.dealt.withColumn("previous", F.coalesce(within, "_before")).drop("_before")
 
     def with_local_runs(self, continues: Column) -> DataFrame:
         """The rows with ``_run``, counted within the slice, and ``_ends`` for the slice's last.
@@ -83,7 +101,10 @@ def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """
     rows = rows.select(*keys, *order)
     row = F.struct(*order)
-    cuts = _sample_cuts(rows, keys, row, SLICES_PER_PARTITION * shuffle_partitions(rows))
+    with cached(rows.sample(1 / SMALLEST_MEAN_SLICE, seed=0)) as drawn:
+        tasks = math.ceil(drawn.count() * SMALLEST_MEAN_SLICE / ROWS_PER_TASK)
+        lots = SLICES_PER_PARTITION * max(tasks, shuffle_partitions(rows))
+        cuts = _sample_cuts(drawn, keys, row, min(lots, MOST_CUTS))
     if any(cuts["repeats"].to_pylist()):
         rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     else:
@@ -97,19 +118,19 @@ def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
         "_before": F.get("_cuts", F.col(SLICE) - 1),
         "_is_cut": F.get("_cuts", F.col(SLICE)).isNotNull(),
     }
-    return Sliced(rows.withColumns(neighbours).drop("_cuts"), keys, order)
+    return Sliced(rows.withColumns(neighbours).drop("_cuts"), keys, order, tasks)
 
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], row: Column, lots: int) -> pa.Table:
+def _sample_cuts(drawn: DataFrame, keys: Sequence[str], row: Column, lots: int) -> pa.Table:
     """The sorted ``_cuts`` per key, how many they are, and whether any of them ``repeats``.
 
-    Each cut is the winner of one of so many ``lots``, which bounds their number by the size of the
-    cluster instead of the data. If they are too large to broadcast even so, there are fewer lots.
+    Each cut is the ``drawn`` row that wins one of so many ``lots``, which bounds their number
+    however large the sample. If they are too large to broadcast even so, there are fewer lots.
     """
-    drawn = rows.sample(1 / SMALLEST_MEAN_SLICE if lots else 0.0, seed=0)
     ticket, cuts = F.col("_ticket"), F.col("_cuts")
     sample = (
-        drawn.withColumn("_ticket", F.rand(seed=1))
+        drawn.where(F.lit(lots > 0))
+        .withColumn("_ticket", F.rand(seed=1))
         .groupBy(F.floor(ticket * lots))
         .agg(F.min_by(F.struct(*keys, row.alias("_cut")), ticket).alias("winner"))
         .select("winner.*")
@@ -119,4 +140,4 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], row: Column, lots: int) -
     equals_next = F.transform(cuts, lambda cut, at: cut == F.get(cuts, at + 1))
     table = sample.withColumn("repeats", F.array_contains(equals_next, True)).toArrow()
     fits = table.nbytes <= BROADCAST_BYTES or not lots
-    return table if fits else _sample_cuts(rows, keys, row, lots // 4)
+    return table if fits else _sample_cuts(drawn, keys, row, lots // 4)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.values import long_array
+from sessionflow.operators.barriers import evaluate_once
 from sessionflow.operators.ordered import SLICE, slice_in_order
 
 # An estimated quantile is off by at most one row in this many.
@@ -47,11 +48,14 @@ def _middle(counts: DataFrame, within: Sequence[str], order: str, skipped: Colum
 def with_rank(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Number all ``rows`` from 1 by the rising columns ``order``, which must tell them apart."""
     others = [column for column in rows.columns if column not in order]
-    sliced = slice_in_order(rows.withColumn("_all", F.lit(0)), ["_all"], [*order, *others])
 
-    # There is one size per slice, and the number of slices does not grow with the rows.
+    # Spark would drop a plain constant from the window's keys, and shuffle the rows a second time.
+    keyed = evaluate_once(rows, "_all", F.lit(0))
+    sliced = slice_in_order(keyed, ["_all"], [*order, *others])
+
+    # There is one size per slice, and the number of slices is bounded however many the rows.
     sizes = dict(sliced.rows.groupBy(SLICE).count().collect())
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     skipped = long_array(accumulate(in_order, initial=0))[F.col(SLICE)]
     rank = skipped + F.row_number().over(sliced.window)
-    return sliced.rows.select(*rows.columns, rank.alias(name))
+    return sliced.dealt.select(*rows.columns, rank.alias(name))

@@ -139,6 +139,44 @@ def test_results_survive_many_cuts_and_a_flood_of_copies(
     assert_matches_sql(query(spark, tables), statement, tables)
 
 
+@pytest.mark.parametrize("keys", [1, 50_000])
+def test_more_rows_are_ordered_by_more_tasks_not_larger_ones(spark, keys):
+    size = 3_000_000
+    rows = spark.range(size).withColumn("key", F.col("id") % keys)
+    follows = F.col("id") - F.col("previous.id") == keys
+    with setting(spark, "spark.sql.shuffle.partitions", "2"):
+        steps = ordered.slice_in_order(rows, ["key"], ["id"]).with_previous()
+        per_task = steps.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(follows))
+        _, sizes, following = zip(*per_task.collect())
+    assert (sum(sizes), sum(following)) == (size, size - keys)
+    assert max(sizes) < size / 4
+
+
+@pytest.fixture
+def many_tasks(many_cuts, monkeypatch):
+    """Deal even small tables out to as many tasks as large ones get."""
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 100)
+
+
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (fleet.ride_stops, fleet.STOPS_SQL),
+        (windows.group_points, windows.POINT_LISTS_SQL),
+        (windows.sessions_closed_by_dropoff, windows.DROPOFF_SESSIONS_SQL),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_results_survive_many_tasks(spark, data, many_tasks, query, statement):
+    assert_matches_sql(query(spark, data["awkward"]), statement, data["awkward"])
+
+
+def test_many_tasks_share_a_ranking(spark, many_tasks):
+    ranked = with_rank(spark.range(2000), "rank", ["id"])
+    assert_same_rows(ranked, [(value, value + 1) for value in range(2000)])
+    assert len(ranked.groupBy(F.spark_partition_id()).agg(F.max("rank")).collect()) > 10
+
+
 def test_chunks_have_the_given_size(spark, many_cuts):
     rows = skewed(spark, 20).where(F.col("key") == "large")
     chunks = session_chunks(rows, ["key"], ["t", "value"], 60 * MINUTE, ["value"], size=7)
