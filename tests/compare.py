@@ -2,19 +2,18 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("ride_lines", "ride_points", "feed_batches", "stage_elements", "events")
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of ``statement`` in DuckDB, with the tables of ``data_dir`` as views."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(statement).to_arrow_table()
 
 

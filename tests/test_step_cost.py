@@ -6,6 +6,7 @@ from functools import partial
 from itertools import pairwise
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from sessionflow.streaming import alerts, changelog, deliveries, panes, ride_state, sessions
 from sessionflow.streaming.replay import StepSize, replay
@@ -56,14 +57,22 @@ class RowMeter:
         for job_id in set(tracker.getJobIdsForGroup(job.query.runId)) - self._jobs_seen:
             self._jobs_seen.add(job_id)
             for stage_id in tracker.getJobInfo(job_id).stageIds:
-                if tracker.getStageInfo(stage_id):
-                    stage = scala_context.statusStore().lastStageAttempt(stage_id)
+                if stage := self._stage(stage_id):
                     self._rows["stage", stage_id] = stage.inputRecords() + stage.outputRecords()
         for step in job.query.recentProgress[-2:]:
             changed = sum(operator.numRowsUpdated for operator in step.stateOperators)
             self._rows["step", step.batchId] = changed
         self.readings.append(sum(self._rows.values()))
 
+    def _stage(self, stage_id: int):
+        """The stage's figures, or None if Spark has dropped them, which it may do at any moment."""
+        try:
+            return self._context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+        except Py4JJavaError:
+            if self._context.statusTracker().getStageInfo(stage_id):
+                raise
+            return None
+
 
 @pytest.fixture(scope="module")
 def rows_per_step(spark):
