Silence alerts: convert fewer columns to pandas for each ride

Symptom: stream_silent_ride_alerts spent 87% of its CPU in Python, for a few comparisons per ride.
Evidence: On 2.05M points it took 3,210 CPU s a GB (JVM 376, Python 2,804, GC 15), mostly in the state function's stages, where PySpark converts and null-checks each of five columns anew for every ride.
Fix: A sighting's three numbers travel in one array column, and the watermarked column that only the timers need carries no values. The state and the alerts are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1632 -> 1096 s, shuffle 0.05 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 8503 -> 5892 s, shuffle 0.33 -> 0.35 GB, spill 5.22 -> 5.49 GB, read 3.00 -> 3.00 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1583 -> 1126 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -86,12 +86,12 @@ class Watermark:
     def attach_for_timers(self, rows: DataFrame) -> DataFrame:
         """Let the marks set off a state function's timers, while no row counts as late.
 
-        The state clock is beyond the range of pandas, so the function gets it as a number.
+        Timers need a watermarked column, but not its values. The function gets it as untyped nulls,
+        which are never late and are the cheapest to convert to pandas for each key.
         """
         timed = self.attach(rows, instant(datetime.max))
         is_watermarked = timed.schema[STATE_CLOCK].metadata
-        ticks = F.unix_micros(STATE_CLOCK).alias(STATE_CLOCK, metadata=is_watermarked)
-        return timed.select(*rows.columns, ticks)
+        return timed.select(*rows.columns, F.lit(None).alias(STATE_CLOCK, metadata=is_watermarked))
 
     def held_back(self, lateness: timedelta) -> "Watermark":
         """This watermark with its marks ``lateness`` earlier."""

@@ -39,7 +39,9 @@ def start_silence_alerts(feed: Feed, folder: Folder, silence: timedelta = SESSIO
     arrival = F.unix_micros(state_clock(F.coalesce("arrival_watermark", start_of_time())))
     deadline = F.unix_micros(state_clock(shift(TIME, silence))) + has_status(DROPOFF).cast("long")
     points = timed_points(feed.deliveries()).withColumns({"arrival": arrival, "deadline": deadline})
-    sightings = combined_per_task(points, [*RIDE, "batch_no", "arrival"], deadline="max")
+    latest = combined_per_task(points, [*RIDE, "batch_no", "arrival"], deadline="max")
+    # Spark converts every column to pandas anew for each ride, so the numbers share one column.
+    sightings = latest.select(*RIDE, F.array("batch_no", "arrival", "deadline").alias("sighting"))
     rides = feed.own_watermark().attach_for_timers(sightings).groupBy(*RIDE)
     due = rides.applyInPandasWithState(
         _watch_ride, _DUE, _WATCH, "append", GroupStateTimeout.EventTimeTimeout
@@ -86,8 +88,8 @@ def _watch_ride(
 ) -> Iterator[pd.DataFrame]:
     watch, due, newest = _Watch(*state.get) if state.exists else _Watch(), [], {}
     for frame in frames:
-        columns = (frame[name].tolist() for name in ("batch_no", "arrival", "deadline"))
-        for batch_no, *sighting in zip(*columns):
+        for _, numbers, _ in frame.to_numpy().tolist():
+            batch_no, *sighting = numbers.tolist()
             newest[batch_no] = max(sighting, newest.get(batch_no, sighting))
 
     for batch_no, (arrival, deadline) in sorted(newest.items()):

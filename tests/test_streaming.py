@@ -7,6 +7,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from sessionflow import AllTime, Feed, Folder, Sessions, Watermark, measures
@@ -133,6 +134,44 @@ def test_an_alert_comes_when_its_timer_is_due_and_each_ride_takes_one_row(folder
         assert (rows_of(job.result()), rows_in_state(job)) == ([("ride", START, 3)], 2)
 
 
+@pytest.mark.parametrize("start", [alerts.start_silence_alerts])
+def test_a_state_function_gets_one_column_of_values_beside_its_key(folder, monkeypatch, start):
+    types, apply = [], GroupedData.applyInPandasWithState
+
+    def noting_types(groups, *arguments):
+        types.extend(kind for _, kind in groups._df.dtypes if kind != "void")
+        return apply(groups, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", noting_types)
+    with running(start, folder):
+        assert types == ["string", "array<bigint>"]
+
+
+@pytest.mark.parametrize("start", [alerts.start_silence_alerts])
+def test_nulls_repeats_and_far_off_times_pass_through_the_state_exactly(spark, tmp_path, start):
+    # These rows, broken clocks included, are made up for the test.
+    odd = [
+        point(None),
+        point("no time", timestamp=None),
+        point("no time", timestamp=""),
+        point("", point_idx=None, ride_status=None),
+        point("ancient", awkward.at("1601-01-01T00:00:00.000001")),
+        point("distant", awkward.at("9999-01-01T00:00:00.000001")),
+        point("done", START + 1),
+        point("done", START + 1, ride_status="dropoff"),
+    ]
+    again = [each | {"batch_no": 3} for each in [*odd, point("", START + GAP - 1)]]
+    claims = [
+        {"batch_no": batch_no, "delivered_at": START, "watermark_time": claim}
+        for batch_no, claim in {1: None, 2: START + GAP, 3: START, 4: START + HOUR}.items()
+    ]
+    sent = awkward.delivered(odd + again) * 2
+    tables = awkward.write_tables(tmp_path, ride_points=sent, feed_batches=claims)
+    found = replay(start, ride_points(spark, tables), feed_batches(spark, tables))
+    assert not found.isEmpty()
+    assert_matches_sql(found, RESTARTABLE[start], tables)
+
+
 def test_a_match_is_listed_at_once_and_revised(folder):
     with running(ride_state.start_trip_matching, folder) as (job, deliver):
         durations = []
