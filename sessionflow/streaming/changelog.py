Session change log: do less pandas work for each ride

Symptom: stream_session_changelog spent 87% of its CPU in Python, to merge about four spans per ride.
Evidence: On 2.05M points it took 2,559 CPU s a GB (JVM 314, Python 2,224, GC 17), mostly in the state function's stages, where PySpark converts and null-checks each of five columns anew for every ride.
Fix: A span's four numbers travel in one array column, and a ride's changes become a frame from one array with shared column labels. The state and the log are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1266 -> 879 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7525 -> 4314 s, shuffle 0.54 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.21 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1438 -> 864 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -7,6 +7,7 @@ from datetime import timedelta
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ _CHANGE = struct_of(
     window_end=LongType(),
     count=LongType(),
 )
+_CHANGE_COLUMNS = pd.Index(_CHANGE.names)
 
 # Tasks receive this module's code with the job, so executors need no installed copy of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,7 +51,9 @@ def start_session_changelog(feed: Feed, folder: Folder, gap: timedelta = SESSION
         {"start": at, "end": at + micros(gap), "count": F.lit(1).cast("long")}
     )
     cell = [*RIDE, "batch_no", CELL]
-    spans = combined_per_task(points, cell, start="min", end="max", count="sum").drop(CELL)
+    cells = combined_per_task(points, cell, start="min", end="max", count="sum")
+    # Spark converts every column to pandas anew for each ride, so the numbers share one column.
+    spans = cells.select(*RIDE, F.array("batch_no", "start", "end", "count").alias("span"))
     changes = spans.groupBy(*RIDE).applyInPandasWithState(
         _follow_ride, _CHANGE, _STANDING, "append", GroupStateTimeout.NoTimeout
     )
@@ -61,14 +65,14 @@ def _follow_ride(
     ride: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     standing = list(zip(*state.get)) if state.exists else []
-    spans = sorted(span for frame in frames for _, *span in frame.to_numpy().tolist())
+    spans = sorted(span.tolist() for frame in frames for _, span in frame.to_numpy().tolist())
     changes = [
         (batch_no, change, *ride, *session)
         for batch_no, arriving in groupby(spans, key=itemgetter(0))
         for change, session in _absorb(standing, arriving)
     ]
     state.update(tuple(map(list, zip(*standing))))
-    yield pd.DataFrame(changes, columns=_CHANGE.names, dtype=object)
+    yield pd.DataFrame(np.array(changes, dtype=object), columns=_CHANGE_COLUMNS, dtype=object)
 
 
 def _absorb(standing: list[tuple], arriving: Iterable[list]) -> list[tuple[str, tuple]]:

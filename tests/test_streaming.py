@@ -134,7 +134,10 @@ def test_an_alert_comes_when_its_timer_is_due_and_each_ride_takes_one_row(folder
         assert (rows_of(job.result()), rows_in_state(job)) == ([("ride", START, 3)], 2)
 
 
-@pytest.mark.parametrize("start", [alerts.start_silence_alerts])
+STATE_FUNCTION_JOBS = [alerts.start_silence_alerts, changelog.start_session_changelog]
+
+
+@pytest.mark.parametrize("start", STATE_FUNCTION_JOBS)
 def test_a_state_function_gets_one_column_of_values_beside_its_key(folder, monkeypatch, start):
     types, apply = [], GroupedData.applyInPandasWithState
 
@@ -147,7 +150,7 @@ def test_a_state_function_gets_one_column_of_values_beside_its_key(folder, monke
         assert types == ["string", "array<bigint>"]
 
 
-@pytest.mark.parametrize("start", [alerts.start_silence_alerts])
+@pytest.mark.parametrize("start", STATE_FUNCTION_JOBS)
 def test_nulls_repeats_and_far_off_times_pass_through_the_state_exactly(spark, tmp_path, start):
     # These rows, broken clocks included, are made up for the test.
     odd = [
