Distinct sessions: stop searching the state for points that cannot expire

Symptom: stream_deduplicated_sessions took 1,153 CPU s a GB, three quarters of it in the stages that drop repeated points.
Evidence: The watermarked clock was part of the key, so each step scanned all remembered points although the watermark moves only at the feed's end, and the closing step spent 11.2 CPU s deleting 2M of them.
Fix: Without a lateness limit, repeats are dropped before the watermark is attached. The points now stay in the checkpoint after the end, and as the key is narrower, such a job needs a new checkpoint. With a limit, nothing changes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 783 -> 769 s, shuffle 1.22 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5740 -> 3839 s, shuffle 7.43 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.33 GB, longest task 100 -> 17 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 875 -> 836 s, shuffle 1.16 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -78,10 +78,17 @@ class Watermark:
         """Add the watermarked state clock, set from ``time``, that windows on a stream group by."""
         return self._attach(rows, state_clock(time))
 
-    def attach_distinct(self, rows: DataFrame, time: str) -> DataFrame:
-        """:meth:`attach`, and drop repeats of a row until the watermark has passed it."""
+    def attach_distinct(self, rows: DataFrame, time: str, *, forget: bool = True) -> DataFrame:
+        """:meth:`attach`, and drop repeats of a row until the watermark has passed it.
+
+        To find such rows, every step reads all that are remembered. If the watermark moves only
+        when the input ends, turn ``forget`` off: rows are then kept, and a step reads only its own.
+        """
         # Spark also discards rows that are exactly at the watermark, so these go half a tick later.
-        return self._attach(rows, shift(state_clock(time), MICROSECOND)).dropDuplicates()
+        clock = shift(state_clock(time), MICROSECOND)
+        if forget:
+            return self._attach(rows, clock).dropDuplicates()
+        return self._attach(rows.dropDuplicates(), clock)
 
     def attach_for_timers(self, rows: DataFrame) -> DataFrame:
         """Let the marks set off a state function's timers, while no row counts as late.

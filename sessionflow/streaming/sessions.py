@@ -80,13 +80,14 @@ def start_distinct_sessions(
 
     Sessions are appended when the feed ends. With a ``lateness``, points further behind the feed's
     watermark than that are dropped, and a session is appended as soon as no point can reach it.
-    Spark's state remembers each point until then.
+    Spark's state then forgets the points that are too old to come again; otherwise it keeps all.
     """
     points, watermark = timed_points(feed.deliveries()), feed.wait_for_end()
     if lateness is not None:
         points = points.where(~holds(shift(TIME, lateness) < F.col("arrival_watermark")))
         watermark = feed.own_watermark().held_back(lateness)
-    distinct = watermark.attach_distinct(points.select(*RIDE, "point_idx", TIME), TIME)
+    identities = points.select(*RIDE, "point_idx", TIME)
+    distinct = watermark.attach_distinct(identities, TIME, forget=lateness is not None)
     duration = seconds_between("window_start", "last_time").alias("duration")
     sessions = ride_sessions(distinct, {"count": count()}, gap)
     return append_to_table(sessions.select(*RIDE, *BOUNDS, "count", duration), folder)

@@ -150,7 +150,7 @@ def test_a_state_function_gets_one_column_of_values_beside_its_key(folder, monke
         assert types == ["string", "array<bigint>"]
 
 
-@pytest.mark.parametrize("start", STATE_FUNCTION_JOBS)
+@pytest.mark.parametrize("start", [*STATE_FUNCTION_JOBS, sessions.start_distinct_sessions])
 def test_nulls_repeats_and_far_off_times_pass_through_the_state_exactly(spark, tmp_path, start):
     # These rows, broken clocks included, are made up for the test.
     odd = [
@@ -254,6 +254,16 @@ def test_distinct_sessions_close_while_the_feed_runs_if_lateness_is_limited(fold
         assert_same_rows(job.result().select("ride_id", "count"), [("ride", 2), ("open", 1)])
 
 
+@pytest.mark.parametrize("lateness, forgotten", [(None, 0), (timedelta(hours=1), 2)])
+def test_distinct_points_are_expired_only_if_lateness_is_limited(folder, lateness, forgotten):
+    start = partial(sessions.start_distinct_sessions, lateness=lateness)
+    with running(start, folder) as (job, deliver):
+        deliver(point(), point(), point(point_idx=None), point(point_idx=None), end=True)
+        assert rows_of(job.result().select("count")) == [(2,)]
+        stores = [store for step in job.query.recentProgress for store in step.stateOperators]
+        assert sum(it.numRowsRemoved for it in stores if it.operatorName == "dedupe") == forgotten
+
+
 def test_the_display_shows_the_open_sessions_of_the_recording(spark, data):
     shown = records_of(live.wall_clock_progress_panes(spark, data["medium"], timedelta(seconds=2)))
     fired, _ = brute_force.live_sessions(data["medium"])
